@@ -1,0 +1,45 @@
+"""The few file operations that jobs need, on whichever file system a path names."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on any file system that the session's Hadoop configuration can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether there is a single file here."""
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When the file or folder last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file, creating its folder if need be."""
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
