@@ -122,4 +122,4 @@ def trim_values(df: DataFrame, by: Sequence[str] = (), **sequences: Sequence[Cut
         for flag, cuts in sequences.items()
         for cut in cuts
     }
-    return derive(flagged, **blanks).drop(*known)
+    return derive(flagged, **blanks).select(*df.columns, *sequences)
