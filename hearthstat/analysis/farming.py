@@ -13,15 +13,17 @@ from hearthstat.measures.inputs import HIRED_DAYS
 from hearthstat.measures.money import deflate
 from hearthstat.measures.panels import relink
 from hearthstat.measures.units import HARVEST_QUANTITIES
-from hearthstat.operators.quantiles import median, summarize
+from hearthstat.operators.quantiles import Quantile, median, summarize
 from hearthstat.operators.relational import stack
-from hearthstat.operators.statistics import describe, melt
+from hearthstat.operators.statistics import describe, distribution_profile, melt
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize
 
 MAIN_USES = ("sell", "cons", "store", "gift")
 # A household is counted as selling, eating, storing or giving away above this many kilograms.
 NOTABLE_KG = 10
+# Output, land, intermediate inputs and labour.
+FARM_SIZES = ("y", "area", "m", "l")
 PRODUCTION_FACTORS = {"area": "lnarea", "labor": "lnl", "inputs": "lnm"}
 
 
@@ -79,12 +81,41 @@ def price_basis_sensitivity(valued: DataFrame, rules: Rules = STANDARD) -> DataF
     )
 
 
+def profit_by_price_basis(valued: DataFrame, farm_income: DataFrame) -> DataFrame:
+    """Each harvesting household's crop revenue, cost and profit under every price basis."""
+    revenue = valued.groupBy(*HOUSEHOLD, "basis").agg(*named(crop_revenue=total("revenue")))
+    costed = revenue.join(farm_income.select(*HOUSEHOLD, "crop_cost"), HOUSEHOLD)
+    return derive(costed, crop_profit="crop_revenue - crop_cost")
+
+
+def farm_size_profile(plot_panel: DataFrame) -> DataFrame:
+    """The distribution of farms' long-run size: yearly totals, averaged over each farm's waves.
+
+    Area is the mean of the two seasons, not their sum. A yearly total of 0 is left out.
+    """
+    sums = {name: f"nullif(sum({name}), 0)" for name in FARM_SIZES}
+    years = plot_panel.groupBy(*HOUSEHOLD).agg(*named(**sums))
+    means = {name: f"avg({name})" for name in FARM_SIZES} | {"area": "avg(area) / 2"}
+    return distribution_profile(materialize(years.groupBy("hh").agg(*named(**means))), FARM_SIZES)
+
+
+def crop_yields(plot_panel: DataFrame) -> DataFrame:
+    """Quartiles of kilograms per acre, and median dollars per acre, for each crop and period."""
+    figures = {
+        "records": "count(*)",
+        **{f"kg_per_acre_p{p}": Quantile("kg_over_area", p / 100) for p in (25, 50, 75)},
+        "output_per_acre": median("y_over_area"),
+    }
+    measured = plot_panel.where("kg_over_area IS NOT NULL")
+    return summarize(measured, ["crop", "wave", "season", "t"], figures)
+
+
 def farm_trim_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Households' total output, area, intermediates and labour with and without the outliers."""
-    amounts = ("y", "area", "m", "l")
     stages = stack([derive(before, stage="'before'"), derive(after, stage="'after'")])
-    sums = materialize(stages.groupBy("stage", *HOUSEHOLD).agg(*totals(*amounts)))
-    return describe(melt(sums, amounts, ["stage", "wave"]), "value", ["stage", "wave", "measure"])
+    sums = materialize(stages.groupBy("stage", *HOUSEHOLD).agg(*totals(*FARM_SIZES)))
+    by = ["stage", "wave"]
+    return describe(melt(sums, FARM_SIZES, by), "value", [*by, "measure"])
 
 
 def production_functions(plot_panel: DataFrame) -> DataFrame:

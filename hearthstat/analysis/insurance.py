@@ -17,6 +17,8 @@ from hearthstat.analysis.samples import (
     SAMPLE,
     SUBSAMPLES,
     by_ranking,
+    estimation_sample,
+    with_permanent_quintiles,
 )
 from hearthstat.estimation.fixed_effects import entity_moments, fit_within, panel_fe
 from hearthstat.estimation.least_squares import INTERCEPT, ols, ols_robust, residualize
@@ -24,6 +26,7 @@ from hearthstat.estimation.two_way import two_way_effects
 from hearthstat.functions.expressions import derive, fan_out, literal, named
 from hearthstat.functions.text import cell_label
 from hearthstat.operators.relational import complete, stack
+from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize, side_by_side
 
 # Each equation's outcome, regional consumption and income.
@@ -51,6 +54,12 @@ _GROUPS = {"subsample": SUBSAMPLES, "ranking": RANKINGS, "quintile": QUINTILES}
 _REGRESSORS = ("regional", "income")
 
 
+def risk_sharing(variables: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """All tests on a panel with its model variables: samples, quintiles and then the grid."""
+    sample = materialize(estimation_sample(variables, rules))
+    return risk_sharing_grid(with_permanent_quintiles(sample))
+
+
 def risk_sharing_grid(
     ranked: DataFrame, scope: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
@@ -138,3 +147,9 @@ def trait_regressions(variables: DataFrame) -> DataFrame:
 def trait_residuals(variables: DataFrame) -> DataFrame:
     """What `trait_regressions` leaves unexplained of each household's logs."""
     return residualize(variables, RESIDUALS, TRAITS).select("hh", "wave", *RESIDUALS)
+
+
+def net_of_traits(variables: DataFrame) -> DataFrame:
+    """The panel with those residuals in place of its logs."""
+    residuals = residualize(variables, RESIDUALS, TRAITS)
+    return derive(residuals, **{log: name for name, log in RESIDUALS.items()}).drop(*RESIDUALS)

@@ -7,18 +7,25 @@ the tests can hold the two against each other. Each lies in the `sql` folder bes
 
 from __future__ import annotations
 
+from functools import cache
 from importlib import resources
 
 _PACKAGES = ("hearthstat.plans", "hearthstat.streaming")
 _USES = "-- uses:"
 
 
+@cache
 def _texts() -> dict[str, str]:
     folders = (resources.files(package) / "sql" for package in _PACKAGES)
     files = (file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql"))
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
 
 
+def defined_names() -> list[str]:
+    """The names of all definitions."""
+    return sorted(_texts())
+
+
 def definition(name: str) -> str:
     """One statement that computes the named result from the input tables."""
     texts, steps = _texts(), {}

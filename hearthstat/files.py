@@ -28,6 +28,10 @@ class Location:
         """When the file or folder last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def remove_at_exit(self) -> None:
+        """Remove this when the application ends. Only for a folder that the caller just made."""
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.expressions import literal
 
+_PLAIN_WORDS = literal(r"\A[A-Za-z ]*\z")
 _LETTER_RUNS = literal(r"\p{L}+|\P{L}+")
 _STARTS_WITH_LETTER = literal(r"^\p{L}")
 # Up to 18 digits, which always fit a bigint, and the ".0" that a float column leaves behind.
@@ -20,7 +21,7 @@ def title_case(text: str) -> Column:
     capitalised = "concat(upper(left(run, 1)), lower(substring(run, 2)))"
     runs = f"regexp_extract_all({text}, {_LETTER_RUNS}, 0)"
     cased = f"transform({runs}, run -> if(run RLIKE {_STARTS_WITH_LETTER}, {capitalised}, run))"
-    return F.expr(f"array_join({cased}, '')")
+    return F.expr(f"if({text} RLIKE {_PLAIN_WORDS}, initcap({text}), array_join({cased}, ''))")
 
 
 def normalize_key(text: str) -> Column:

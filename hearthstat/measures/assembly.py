@@ -81,12 +81,19 @@ def trim_components(
         "_profit": [Cut("profit_lvstk", *LIVESTOCK_PROFIT_CUTS)],
     }
     blanked = trim_values(materialize(joined), by, **sequences).drop(*sequences)
-    cuts = [
+    liquid = rules.in_waves(lambda wave: wave.reserves_are_liquid)
+    settled = derive(
+        blanked,
+        profit_lvstk="nullif(profit_lvstk, 0)",
+        liquid_wealth=row_sum("liquid_wealth", *(f"if({liquid}, {r}, NULL)" for r in RESERVES)),
+    )
+    other_income = _upper_cuts(rules, lambda wave: wave.other_income_cut, "other_inc")
+    earnings = [
         *_upper_cuts(rules, lambda wave: wave.earnings_cut, "wage_total", "bs_profit"),
         Cut("bs_profit", low=BUSINESS_LOSS_CUT),
         *_upper_cuts(rules, lambda wave: wave.crop_revenue_cut, "crop_revenue"),
     ]
-    return trim_rows(derive(blanked, profit_lvstk="nullif(profit_lvstk, 0)"), cuts, by)
+    return trim_rows(trim_values(settled, by, _other=other_income).drop("_other"), earnings, by)
 
 
 def household_totals(
@@ -124,15 +131,8 @@ def assemble_waves(
 ) -> DataFrame:
     """The household file of every wave: totals, components, the head's traits, model variables."""
     traits = demographics.select(*HOUSEHOLD, *HEAD_TRAITS)
-    liquid = rules.in_waves(lambda wave: wave.reserves_are_liquid)
-    with_reserves = derive(
-        components,
-        liquid_wealth=row_sum("liquid_wealth", *(f"if({liquid}, {r}, NULL)" for r in RESERVES)),
-    )
-    cuts = _upper_cuts(rules, lambda wave: wave.other_income_cut, "other_inc")
-    trimmed = trim_values(with_reserves, ["wave"], _other=cuts).drop("_other")
     households = derive(
-        household_totals(trimmed, rules).join(traits, HOUSEHOLD, "left"),
+        household_totals(components, rules).join(traits, HOUSEHOLD, "left"),
         **{name: row_sum(*parts) for name, parts in CONSUMPTION_VARIANTS.items()},
     )
     return model_variables(materialize(households))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthstat.functions.aggregates import total
@@ -28,12 +30,15 @@ def household_assets(hh_records: DataFrame, rules: Rules = STANDARD) -> DataFram
     )
 
 
-def wealth_account(assets: DataFrame, farm_wealth: DataFrame, land: DataFrame) -> DataFrame:
+def wealth_account(
+    assets: DataFrame, farm_wealth: DataFrame, land: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """All three kinds of wealth side by side; `liquid_wealth` adds saleable assets and animals."""
+    keys = [*scope, *HOUSEHOLD]
     accounts = [
         assets,
-        farm_wealth.select(*HOUSEHOLD, "wealth_agrls", "wealth_lvstk", "farm_capital"),
-        land.select(*HOUSEHOLD, "land_value_hat"),
+        farm_wealth.select(*keys, "wealth_agrls", "wealth_lvstk", "farm_capital"),
+        land.select(*keys, "land_value_hat"),
     ]
     liquid = row_sum("liquid_asset", "wealth_lvstk")
-    return derive(join_modules(accounts, HOUSEHOLD), liquid_wealth=liquid)
+    return derive(join_modules(accounts, keys), liquid_wealth=liquid)

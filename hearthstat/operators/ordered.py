@@ -26,7 +26,7 @@ def _over_earlier_rows(by: Sequence[str], order: str) -> str:
 
 
 def _in_ranges(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Number consecutive stretches of the sorted rows as `_range`; the checkpoint fixes them."""
+    """Number consecutive stretches of the sorted rows as `_range`; storing them fixes them."""
     ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(ranges, *by, order)
     return materialize(derive(ranged, _range="spark_partition_id()"))

@@ -60,6 +60,18 @@ def crop_production_functions(
     return farming.production_functions(Study(spark, data_dir, output_dir).plot_crop_panel)
 
 
+def crop_yields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What an acre of each crop yields, season after season."""
+    return farming.crop_yields(Study(spark, data_dir, output_dir).plot_crop_panel)
+
+
+def farm_size_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How output, land, intermediates and labour are distributed among farms in the long run."""
+    return farming.farm_size_profile(Study(spark, data_dir, output_dir).plot_crop_panel)
+
+
 def crop_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest records and growers per crop, ranked within each wave and region."""
     return farming.crop_frequency(*Study(spark, data_dir).build("named_harvest", "geography"))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.expressions import derive, literal, named
-from hearthstat.operators.relational import stack
+from hearthstat.operators.relational import attach, stack
 from hearthstat.plans.study import open_store
 from hearthstat.plans.tables import Tables, shared, stored
 from hearthstat.runtime import materialize, side_by_side
@@ -110,8 +110,9 @@ def harmonize_files(
     The tables are named so that the store's folder can serve as the input of the other jobs. The
     report gives each file's table (null if no layout knows it) and its loaded and rejected records.
     """
-    files = deliveries.with_layouts(deliveries.latest_deliveries(raw_files), layouts)
-    listing = materialize(files.drop("payload", "layout"))
+    latest = deliveries.latest_deliveries(raw_files)
+    listing = materialize(deliveries.with_layouts(latest.drop("payload"), layouts))
+    files = attach(latest, listing.select("file_id", "layout"), ["file_id"])
 
     def load(table: str) -> DataFrame:
         records = materialize(deliveries.harmonize(files, table, layouts))
@@ -141,3 +142,10 @@ def harmonize_all_modules(
 ) -> DataFrame:
     """`harmonize_files` on the `raw_files` table, whatever sections, waves and formats it holds."""
     return harmonize_files(read_table(spark, data_dir, "raw_files"), Store(spark, output_dir))
+
+
+def harmonize_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """`harmonize_files` on CSV and Stata files that lie in one subfolder per wave."""
+    return harmonize_files(deliveries.scan_deliveries(spark, data_dir), Store(spark, output_dir))

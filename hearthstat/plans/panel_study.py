@@ -89,7 +89,7 @@ class CompanionPanel(PanelStudy):
         return one_row_per_wave(self.delivered)
 
     def narrow_panel(self, *columns: str) -> DataFrame:
-        """`panel` for a job that needs few columns: no others are read or checkpointed."""
+        """`panel` for a job that needs few columns: no others are read or shuffled."""
         return materialize(one_row_per_wave(self.delivered.select("row_id", "hh", "wave", *columns)))
 
     @view

@@ -56,6 +56,14 @@ def price_basis_sensitivity(
     return farming.price_basis_sensitivity(valued)
 
 
+def crop_profit_by_price_basis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each household's crop revenue and profit under all eight bases, not only the main one."""
+    priced, income = Study(spark, data_dir, output_dir).build("priced_harvest", "farm_income")
+    return farming.profit_by_price_basis(prices.value_harvest(priced), income)
+
+
 def livestock_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

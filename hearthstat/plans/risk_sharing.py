@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.analysis import imputation, insurance, samples
 from hearthstat.measures.assembly import LOGS, TOTALS
 from hearthstat.measures.panels import one_row_per_wave
 from hearthstat.plans.panel_study import CompanionPanel
+from hearthstat.rules import STANDARD
 
 
 def panel_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,18 @@ def risk_sharing_grid(
     return study.build("insurance_coefficients", "sample_sizes")[0]
 
 
+def risk_sharing_early_waves(spark: SparkSession, data_dir: str, last: int = 2011) -> DataFrame:
+    """The 360 tests on the waves up to `last`, which lie a year apart and share one id format."""
+    rules = replace(STANDARD, waves=tuple(wave for wave in STANDARD.waves if wave.year <= last))
+    early = CompanionPanel(spark, data_dir).variables.where(f"wave <= {last}")
+    return insurance.risk_sharing(early, rules)
+
+
+def risk_sharing_on_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 360 tests on logs net of household traits, so that ageing or a birth is not a shock."""
+    return insurance.risk_sharing(insurance.net_of_traits(CompanionPanel(spark, data_dir).variables))
+
+
 def risk_sharing_with_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled test with household traits as controls: every coefficient, with robust errors."""
     study = CompanionPanel(spark, data_dir)

@@ -44,7 +44,7 @@ def view(recipe: Recipe) -> property:
 
 
 def shared(recipe: Recipe) -> property:
-    """A working table that is read several times, and therefore checkpointed."""
+    """A working table that is read several times, and therefore materialized."""
     return _declare(recipe, lambda tables: materialize(recipe(tables)))
 
 

@@ -1,4 +1,4 @@
-"""Checkpoints, size limits and checked broadcasts: what every operator needs from the cluster."""
+"""Working tables, size limits and checked broadcasts: what operators need from the cluster."""
 
 from __future__ import annotations
 
@@ -14,11 +14,14 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthstat.files import Location
+
 T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.hearthstat.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.hearthstat.maxBroadcastRows"
 
+_INLINE_ROWS = 5000
 _folder_lock = threading.Lock()
 
 
@@ -29,7 +32,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a computed table that may be sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, "50000"))
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,24 +56,33 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute `df` once into a working table in the shared folder, where it outlives any executor.
+
+    Unlike `checkpoint()`, Parquet lets each later pass read only its own columns and tells Spark
+    the table's true size. The folder is newly made here and goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
+    df.write.parquet(path, mode="errorifexists")
+    Location(spark, path).remove_at_exit()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
     """Compute a table of group statistics once and prepare it for joining onto many rows.
 
-    It is broadcast if it proves to be within `max_broadcast_rows`; no more than that is ever
-    fetched. A larger table is checkpointed and joins by shuffle. Either way its values are
-    fixed, so a retried task sees the same bounds and coefficients as every other.
+    It is broadcast if it proves to be within `max_broadcast_rows`, and else joins by shuffle. Its
+    values are fixed, so a retried task sees the same bounds and coefficients as every other: a
+    handful of rows become part of the plan, and more are materialized.
     """
     spark = df.sparkSession
     limit = max_broadcast_rows(spark)
-    head = df.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return materialize(df)
-    return F.broadcast(spark.createDataFrame(head, df.schema))
+    inline = min(limit, _INLINE_ROWS)
+    head = df.limit(inline + 1).toArrow()
+    if head.num_rows <= inline:
+        return F.broadcast(spark.createDataFrame(head, df.schema))
+    table = materialize(df)
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 def groups_fit_in_task(df: DataFrame, by: Sequence[str]) -> bool:

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthstat.files import Location
 from hearthstat.functions.expressions import Scalar, one_of
 from hearthstat.operators.relational import apply_overrides
 from hearthstat.runtime import materialize, new_folder
-from hearthstat.sources.folders import Location
 
 # Tables are partitioned by wave or year; more partitions than this mean a wrong column.
 MAX_PARTITIONS = 10_000

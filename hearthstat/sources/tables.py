@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthstat.files import Location
 from hearthstat.functions.expressions import all_present, literal
 from hearthstat.operators.relational import stack
 from hearthstat.runtime import side_by_side
-from hearthstat.sources.folders import Location
 from hearthstat.sources.schemas import SCHEMAS
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthstat.sources.folders import Location
+from hearthstat.files import Location
 from hearthstat.sources.schemas import SCHEMAS
 from hearthstat.sources.store import Store
 from hearthstat.sources.tables import table_path
