@@ -36,8 +36,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation == DataFrame.__name__
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation == DataFrame.__name__
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthstat.functions.expressions import Expression, Scalar, derive, literal, named
 from hearthstat.runtime import lookup_side
@@ -71,8 +70,7 @@ def join_groups(df: DataFrame, prepared: DataFrame, by: Sequence[str]) -> DataFr
     """`attach` for a table that has already been through `lookup_side`."""
     if by:
         return df.join(prepared, list(by), "left")
-    row = prepared.first() or dict.fromkeys(prepared.columns)
-    return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in prepared.schema})
+    return df.withColumns({name: prepared.select(name).scalar() for name in prepared.columns})
 
 
 def attach_levels(

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,10 @@ from hearthstat.definitions import definition
 from hearthstat.sources.schemas import MODULES, SCHEMAS
 
 
+class Stop(Exception):
+    """Raised to end a job at a chosen point, as a crash would."""
+
+
 def session_with(spark, settings):
     session = spark.newSession()
     for name, value in settings.items():
@@ -49,7 +54,7 @@ def codebook(spark, *entries):
 
 def rows(df, *columns):
     """The given columns, or all, as sorted tuples with nulls first."""
-    selected = df.select(*columns or df.columns)
+    selected = df.select(*columns or "*")
     return sorted(map(tuple, selected.collect()), key=lambda row: [(x is not None, x) for x in row])
 
 
@@ -57,6 +62,11 @@ def column(df, name, order="row_id"):
     return [value for _, value in rows(df, order, name)]
 
 
+def close_to(values, tolerance):
+    """A row to compare with: its floats to a relative tolerance, all else exactly."""
+    return type(values)(pytest.approx(x, tolerance) if isinstance(x, float) else x for x in values)
+
+
 def assert_same_table(found, expected, tolerance=1e-9):
     """Equal as bags of rows, doubles to a tolerance. `found` is a DataFrame and sets the types."""
     found = found.toArrow()
@@ -83,7 +93,8 @@ class Inputs:
         self.db = duckdb.connect()
         self.db.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            self.db.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            if (file := Path(folder, f"{name}.parquet")).exists():
+                self.db.execute(f"CREATE VIEW {name} AS FROM '{file}'")
 
     def run(self, job):
         stores = "output_dir" in inspect.signature(job).parameters
