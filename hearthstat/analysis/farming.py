@@ -8,7 +8,7 @@ from hearthstat.estimation.least_squares import ols_robust
 from hearthstat.functions.aggregates import total, totals
 from hearthstat.functions.arithmetic import row_sum
 from hearthstat.functions.expressions import all_present, derive, named
-from hearthstat.measures.geography import HOUSEHOLD, with_places
+from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.measures.inputs import HIRED_DAYS
 from hearthstat.measures.money import deflate
 from hearthstat.measures.panels import relink
@@ -32,7 +32,7 @@ def crop_frequency(harvest: DataFrame, geography: DataFrame) -> DataFrame:
     keys = ["wave", "region", "crop"]
     grown = harvest.groupBy(*HOUSEHOLD, "crop")
     growers = grown.agg(*named(records="count(*)", with_total="count(total)"))
-    crops = with_places(growers, geography).where(all_present(keys)).groupBy(*keys)
+    crops = growers.join(geography, HOUSEHOLD).where(all_present(keys)).groupBy(*keys)
     counts = crops.agg(*totals("records", "with_total"), *named(growers="count(*)"))
     rank = "row_number() OVER (PARTITION BY wave, region ORDER BY records DESC, crop)"
     return derive(counts, crop_rank=rank)
@@ -66,7 +66,7 @@ def farm_output_by_wave(
     harvest_kg: DataFrame, crosswalk: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
     """One row per linked household, with its harvest in kilograms in a column for each wave."""
-    harvests = harvest_kg.groupBy(*HOUSEHOLD).agg(*named(kg=total("total_kg")))
+    harvests = materialize(harvest_kg.groupBy(*HOUSEHOLD).agg(*named(kg=total("total_kg"))))
     waves = {f"kg_{year}": f"sum(kg) FILTER (WHERE wave = {year})" for year in rules.years}
     farms = relink(harvests, crosswalk).groupBy("hh").agg(*named(**waves))
     return derive(farms, waves_farmed=" + ".join(f"int({name} IS NOT NULL)" for name in waves))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hearthstat.functions.expressions import derive, fan_out, named
 from hearthstat.measures.codebook import code_list
 from hearthstat.operators.relational import keep_first
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.rules import STANDARD, Rules
 
 HOUSEHOLD = ["wave", "hh"]
@@ -26,7 +27,8 @@ def resolve_geography(cover: DataFrame, codebook: DataFrame, rules: Rules = STAN
     of its own it stays one in `price_region` and joins region 1 in `region`.
     """
     answers = ["region", "urban", "district_code", "county", "subcounty"]
-    first = keep_first(cover.select("row_id", *HOUSEHOLD, *answers), HOUSEHOLD, cover_rows="count(*)")
+    sheets = cover.select("row_id", *HOUSEHOLD, *answers)
+    first = keep_first(sheets, HOUSEHOLD, cover_rows="count(*)")
     districts = code_list(codebook, "district", {"district_code": "code"}, district="term")
     counties = code_list(codebook, "county", {"subcounty": "term"}, listed_county="maps_to")
     placed = (
@@ -49,7 +51,7 @@ def resolve_geography(cover: DataFrame, codebook: DataFrame, rules: Rules = STAN
 
 def with_places(df: DataFrame, geography: DataFrame) -> DataFrame:
     """Add where the household lives; nulls if it has no usable cover sheet."""
-    return df.join(geography.drop("cover_rows"), HOUSEHOLD, "left")
+    return join_many_to_one(df, geography.drop("cover_rows"), HOUSEHOLD)
 
 
 def at_every_level(placed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hearthstat.measures.codebook import code_list
 from hearthstat.measures.geography import HOUSEHOLD
-from hearthstat.operators.relational import lookup_first
+from hearthstat.operators.relational import keep_first
 from hearthstat.operators.variables import divide
 from hearthstat.rules import STANDARD, Rules
 
@@ -18,8 +18,9 @@ def deflate(df: DataFrame, columns: Sequence[str], rules: Rules = STANDARD) -> D
     return divide(df, columns, rules.deflator)
 
 
-def with_month_index(df: DataFrame, cover: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Add `month_index`: the price index of the month of the household's first interview."""
+def with_month_index(households: DataFrame, cover: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Add `month_index`: the price index of the month of each household's first interview."""
     visits = cover.selectExpr("row_id", *HOUSEHOLD, "visit_year * 100L + visit_month AS month")
     index = code_list(codebook, "cpi", {"month": "bigint(code)"}, month_index="amount")
-    return lookup_first(df, visits, HOUSEHOLD).join(index, "month", "left").drop("month")
+    months = keep_first(visits, HOUSEHOLD).join(index, "month").select(*HOUSEHOLD, "month_index")
+    return households.join(months, HOUSEHOLD, "left")

@@ -12,6 +12,7 @@ from hearthstat.functions.expressions import derive, named, one_of
 from hearthstat.functions.text import normalize_key, slice_key
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import keep_first
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.operators.variables import shifted_log
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize
@@ -41,23 +42,28 @@ def link_ids(cover: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """
     numeric = rules.in_waves(lambda wave: wave.id_format == "number")
     long = rules.in_waves(lambda wave: wave.id_format == "long")
-    sheets = keep_first(cover.select("row_id", *HOUSEHOLD, "hh_old"), HOUSEHOLD)
     shortened = F.when(F.expr(long), slice_key("hh", SHORT_ID_SLICES)).otherwise(F.col("hh"))
-    later = derive(sheets.where(f"NOT {numeric}"), short_id=shortened)
-
-    quotes = later.groupBy("short_id").agg(
-        *named(
-            quoted=f"min_by(hh_old, row_id) FILTER (WHERE {long})",
-            in_both_formats=f"bool_or({long}) AND bool_or(NOT {long})",
+    sheets = derive(cover, short_id=shortened)
+
+    quotes = (
+        sheets.where(f"NOT {numeric}")
+        .groupBy("short_id")
+        .agg(
+            *named(
+                quoted=f"min_by(hh_old, row_id) FILTER (WHERE {long})",
+                in_both_formats=f"bool_or({long}) AND bool_or(NOT {long})",
+            )
         )
     )
     if rules.link_needs_both_id_formats:
         quotes = quotes.where("in_both_formats")
-    numbers = derive(quotes, digits=slice_key("short_id", NEW_ID_SLICES)).select(
-        "short_id", *named(old_id=normalize_key("quoted"), new_id=normalize_key("digits"))
-    )
-    candidates = derive(sheets.where(numeric), own=normalize_key("hh")).unionByName(
-        later.join(numbers, "short_id", "left"), allowMissingColumns=True
+    quotes = derive(quotes, digits=slice_key("short_id", NEW_ID_SLICES))
+    households = sheets.groupBy(*HOUSEHOLD, "short_id").agg(*named(first_row="min(row_id)"))
+    candidates = derive(
+        join_many_to_one(materialize(households), quotes, ["short_id"]),
+        own=normalize_key(f"if({numeric}, hh, NULL)"),
+        old_id=normalize_key(f"if({numeric}, NULL, quoted)"),
+        new_id=normalize_key(f"if({numeric}, NULL, digits)"),
     )
     links = ("own", "old_id", "new_id")
     link = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in links)
@@ -65,14 +71,14 @@ def link_ids(cover: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         *HOUSEHOLD,
         f"coalesce({', '.join(links)}) AS linked_hh",
         f"CASE {link} ELSE 'none' END AS link",
-        "row_id AS first_row",
+        "first_row",
     )
 
 
 def relink(df: DataFrame, crosswalk: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Put the linked id in `hh` and the wave's own in `source_hh`; drop rows without a link."""
     links = crosswalk.where("linked_hh IS NOT NULL").drop("link")
-    linked = df.join(links, [*scope, *HOUSEHOLD])
+    linked = join_many_to_one(df, links, [*scope, *HOUSEHOLD], "inner")
     return derive(linked, source_hh="hh", hh="linked_hh").drop("linked_hh")
 
 
@@ -86,11 +92,11 @@ def household_panel(waves: DataFrame, crosswalk: DataFrame, scope: Sequence[str]
 
 def link_problems(waves: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The households that are `unlinked`, or `repeated` because they share an id within a wave."""
-    links = waves.select(*HOUSEHOLD).join(crosswalk, HOUSEHOLD, "left")
+    links = materialize(waves.select(*HOUSEHOLD).join(crosswalk, HOUSEHOLD, "left"))
     linked_id = ["wave", "linked_hh"]
     shared_ids = links.groupBy(*linked_id).count().where("`count` > 1")
-    problems = links.join(shared_ids, linked_id, "left").where("linked_hh IS NULL OR `count` > 1")
-    return problems.selectExpr(
+    counted = join_many_to_one(links, shared_ids, linked_id)
+    return counted.where("linked_hh IS NULL OR `count` > 1").selectExpr(
         *HOUSEHOLD, "linked_hh", "if(linked_hh IS NULL, 'unlinked', 'repeated') AS problem"
     )
 

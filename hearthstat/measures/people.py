@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
-from hearthstat.functions.aggregates import total, totals
+from hearthstat.functions.aggregates import total
 from hearthstat.functions.arithmetic import recode
 from hearthstat.functions.expressions import derive, literal, named
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import keep_first
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.rules import STANDARD, Rules
+from hearthstat.runtime import materialize
 
 PERSON = ["wave", "pid"]
 HEAD = 1
@@ -27,28 +31,38 @@ HEAD_RECODES = {
 }
 
 
-def _form(person_records: DataFrame, form: str) -> DataFrame:
-    return person_records.where(f"form = {literal(form)} AND pid IS NOT NULL")
-
+def persons(person_records: DataFrame) -> DataFrame:
+    """One row per wave and person, from a single shuffle of all their forms.
 
-def _first_answers(person_records: DataFrame, form: str, *answers: str) -> DataFrame:
-    rows = _form(person_records, form).select("row_id", *PERSON, *answers)
-    return keep_first(rows, PERSON).drop("row_id")
+    It has the answers of the first row of each form, which `has_<form>` says exists, and the sums
+    over all health rows.
+    """
+    figures = {}
+    for form, answers in {"roster": ("hh", "age"), **HEAD_ANSWERS}.items():
+        on_form = f"form = {literal(form)}"
+        figures[f"has_{form}"] = f"bool_or({on_form})"
+        figures |= {name: f"min_by({name}, row_id) FILTER (WHERE {on_form})" for name in answers}
+    on_health = "form = 'health'"
+    rows = person_records.where("pid IS NOT NULL AND form <> 'jobs'")
+    return rows.groupBy(*PERSON).agg(
+        *named(
+            **figures,
+            has_health=f"bool_or({on_health})",
+            ill=f"count_if({on_health} AND illyes = {WAS_ILL})",
+            illdays=total("illdays", on_health),
+            ill_stop_activity=total("ill_stop_activity", on_health),
+        )
+    )
 
 
-def household_health(person_records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Illness and days lost per household, in all and for children and adults.
+def household_health(people: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Illness and days lost per household of `persons`, in all and for children and adults.
 
     The roster decides a person's household and age. Someone of unknown age counts only in all.
     """
-    reports = (
-        _form(person_records, "health")
-        .groupBy(*PERSON)
-        .agg(*named(ill=f"count_if(illyes = {WAS_ILL})"), *totals("illdays", "ill_stop_activity"))
-    )
-    people = reports.join(_first_answers(person_records, "roster", "hh", "age"), PERSON)
     child, adult = f"age < {rules.child_below_age}", f"age >= {rules.adult_from_age}"
-    return people.groupBy(*HOUSEHOLD).agg(
+    households = people.where("has_roster AND has_health").groupBy(*HOUSEHOLD)
+    return households.agg(
         *named(
             ill_members=total("ill"),
             ill_children=total("ill", child),
@@ -64,16 +78,20 @@ def household_health(person_records: DataFrame, rules: Rules = STANDARD) -> Data
 def household_demographics(person_records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The head's traits, the family's size and its health, for households with a full head record.
 
-    Of several heads, the first on the roster who has both a background and an education form counts.
+    Of several heads, the first on the roster with both a background and an education form counts.
     """
-    heads = _form(person_records, "roster").where(f"hh_member = {HEAD}")
-    heads = heads.select("row_id", *PERSON, "hh", "sex", "age")
-    for form, answers in HEAD_ANSWERS.items():
-        heads = heads.join(_first_answers(person_records, form, *answers), PERSON)
+    people = materialize(persons(person_records))
+    roster = person_records.where("form = 'roster'")
+    documented = people.where(" AND ".join(f"has_{form}" for form in HEAD_ANSWERS))
+    heads = join_many_to_one(
+        roster.where(f"hh_member = {HEAD}").select("row_id", *PERSON, "hh", "sex", "age"),
+        documented.select(*PERSON, *chain(*HEAD_ANSWERS.values())),
+        PERSON,
+        "inner",
+    )
     traits = derive(
         keep_first(heads.drop("pid"), HOUSEHOLD).drop("row_id"),
         **{name: recode(name, codes) for name, codes in HEAD_RECODES.items()},
     )
-    rosters = person_records.where("form = 'roster'").groupBy(*HOUSEHOLD)
-    sized = traits.join(rosters.agg(*named(familysize="count(*)")), HOUSEHOLD)
-    return sized.join(household_health(person_records, rules), HOUSEHOLD, "left")
+    sizes = roster.groupBy(*HOUSEHOLD).agg(*named(familysize="count(*)"))
+    return traits.join(sizes, HOUSEHOLD).join(household_health(people, rules), HOUSEHOLD, "left")

@@ -13,10 +13,10 @@ from hearthstat.measures.geography import PRICE_LEVELS, at_every_level, with_pla
 from hearthstat.measures.units import HARVEST_QUANTITIES
 from hearthstat.operators.quantiles import median, summarize
 from hearthstat.operators.relational import (
-    apply_overrides,
     attach_levels,
     borrow_from,
     constant_table,
+    first_available,
     join_modules,
 )
 from hearthstat.operators.trimming import Cut, trim_rows
@@ -58,7 +58,8 @@ def producer_prices(placed_harvest: DataFrame, rules: Rules = STANDARD) -> DataF
     per_local_unit = rules.in_seasons(lambda wave: wave.price_per_local_unit_seasons)
     unit_price = ratio("value_sells", f"if({per_local_unit}, sell_units, sell_kg)")
     sales = derive(placed_harvest, price=unit_price).where("crop IS NOT NULL AND price IS NOT NULL")
-    cut = Cut("price", high=UNIT_PRICE_CUT, where=rules.in_seasons(lambda w: w.trimmed_price_seasons))
+    trimmed = rules.in_seasons(lambda wave: wave.trimmed_price_seasons)
+    cut = Cut("price", high=UNIT_PRICE_CUT, where=trimmed)
     kept = trim_rows(sales, [cut], ["wave", "season", "crop"])
     medians = summarize(at_every_level(kept), CROP_PRICE_CELL, _MEDIAN_PRICE)
     return derive(medians, price=null_outside("price", *PLAUSIBLE_PRICES))
@@ -94,8 +95,7 @@ def crop_price_table(
         *["wave", f"{PATCHED_SEASON} AS season", "crop", "'nation' AS geo_level", "'all' AS place"],
         *(f"price AS {kind}" for kind in PRICE_KINDS),
     )
-    overrides = materialize(apply_overrides(borrowed, patched, CROP_PRICE_CELL))
-    return apply_overrides(prices, overrides, CROP_PRICE_CELL)
+    return first_available([patched, borrowed, prices], CROP_PRICE_CELL)
 
 
 def _food_items(codebook: DataFrame, rules: Rules) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hearthstat.functions.expressions import all_present, derive, named
 from hearthstat.operators.relational import attach
-from hearthstat.runtime import groups_fit_in_task, materialize
+from hearthstat.runtime import groups_fit_in_task, materialize, shuffle_partitions
 
 
 def _over(by: Sequence[str], order: str, frame: str = "") -> str:
@@ -27,8 +27,7 @@ def _over_earlier_rows(by: Sequence[str], order: str) -> str:
 
 def _in_ranges(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Number consecutive stretches of the sorted rows as `_range`; storing them fixes them."""
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(ranges, *by, order)
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *by, order)
     return materialize(derive(ranged, _range="spark_partition_id()"))
 
 

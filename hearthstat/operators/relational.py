@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.expressions import Expression, Scalar, derive, literal, named
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.runtime import lookup_side
 
 
@@ -44,7 +45,7 @@ def lookup_first(
     df: DataFrame, table: DataFrame, on: Sequence[str], order: str = "row_id"
 ) -> DataFrame:
     """Left join that takes the first match only. Null keys match nothing."""
-    return df.join(keep_first(table, on, order).drop(order), list(on), "left")
+    return join_many_to_one(df, keep_first(table, on, order).drop(order), on)
 
 
 def join_modules(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
@@ -97,9 +98,16 @@ def attach_levels(
     return df.drop("_cell")
 
 
+def first_available(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its row from the first of the tables that has one."""
+    ranked = stack(derive(table, _rank=str(rank)) for rank, table in enumerate(tables))
+    return keep_first(ranked, keys, "_rank").drop("_rank")
+
+
 def apply_overrides(df: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all rows of the keys that `patches` lists, and add the keys that are new."""
-    return df.join(patches.select(*keys).distinct(), list(keys), "left_anti").unionByName(patches)
+    kept = join_many_to_one(df, patches.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(patches)
 
 
 def borrow_from(df: DataFrame, donors: DataFrame, column: str) -> DataFrame:

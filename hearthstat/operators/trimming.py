@@ -13,6 +13,7 @@ from hearthstat.functions.arithmetic import exceeds
 from hearthstat.functions.expressions import derive
 from hearthstat.operators.quantiles import Quantile, summarize
 from hearthstat.operators.relational import attach, join_groups
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.runtime import groups_fit_in_task, lookup_side, materialize
 
 
@@ -74,7 +75,7 @@ def trim_rows(
     if not entity:
         return flagged.where("NOT _extreme").drop("_extreme")
     extreme = flagged.where("_extreme").select(*entity).distinct()
-    return df.join(extreme, list(entity), "left_anti")
+    return join_many_to_one(df, extreme, entity, "left_anti")
 
 
 def trim_entities(
@@ -87,7 +88,8 @@ def trim_entities(
     """Sum `amounts` per entity, apply the cuts to the sums, and drop all rows of extreme ones."""
     keys = [*by, *entity]
     sums = materialize(df.groupBy(*keys).agg(*totals(*amounts)))
-    return df.join(flag_outliers(sums, cuts, by).where("outlier").select(*keys), keys, "left_anti")
+    extreme = flag_outliers(sums, cuts, by).where("outlier").select(*keys)
+    return join_many_to_one(df, lookup_side(extreme), keys, "left_anti")
 
 
 def trim_values(df: DataFrame, by: Sequence[str] = (), **sequences: Sequence[Cut]) -> DataFrame:

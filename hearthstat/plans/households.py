@@ -37,7 +37,7 @@ def nonfarm_income(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def household_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Illness and days lost per household, in all and for children and adults."""
-    return people.household_health(read_table(spark, data_dir, "person_records"))
+    return people.household_health(people.persons(read_table(spark, data_dir, "person_records")))
 
 
 def household_demographics(

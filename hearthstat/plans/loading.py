@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.functions.expressions import derive, literal, named
 from hearthstat.operators.relational import attach, stack
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.plans.study import open_store
 from hearthstat.plans.tables import Tables, shared, stored
 from hearthstat.runtime import materialize, side_by_side
@@ -93,9 +94,10 @@ def merge_food_revisits(
 
     def latest_reports() -> DataFrame:
         lines = Revisits(spark, data_dir).parsed_csv.where("problem IS NULL AND code IS NOT NULL")
-        latest = lines.groupBy(*item).agg(*named(file_id="max(file_id)"))
+        latest = lines.groupBy(*item).agg(*named(latest="max(file_id)"))
         source = ["'revisit' AS origin", "file_id AS source_id", "line_no"]
-        return lines.join(latest, [*item, "file_id"]).selectExpr(*source, *_FOOD_COLUMNS)
+        reports = join_many_to_one(lines, latest, item, "inner").where("file_id = latest")
+        return reports.selectExpr(*source, *_FOOD_COLUMNS)
 
     _, changes = side_by_side(spark, first_interviews, latest_reports)
     store.upsert("food", changes, item, "wave")
@@ -112,7 +114,9 @@ def harmonize_files(
     """
     latest = deliveries.latest_deliveries(raw_files)
     listing = materialize(deliveries.with_layouts(latest.drop("payload"), layouts))
-    files = attach(latest, listing.select("file_id", "layout"), ["file_id"])
+    # Sorting the files once saves every table and format from reading all the others' payloads.
+    sorted_out = attach(latest, listing.select("file_id", "layout", "table_name"), ["file_id"])
+    files = materialize(sorted_out, ["table_name", "file_format"])
 
     def load(table: str) -> DataFrame:
         records = materialize(deliveries.harmonize(files, table, layouts))
@@ -133,7 +137,7 @@ def harmonize_files(
             first_problem="min_by(problem, if(problem IS NULL, NULL, coalesce(record_no, 0)))",
         )
     )
-    report = listing.join(counts, "file_id", "left")
+    report = listing.drop("layout").join(counts, "file_id", "left")
     return derive(report, loaded="coalesce(loaded, 0)", rejected="coalesce(rejected, 0)")
 
 

@@ -35,6 +35,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
 
@@ -55,7 +60,7 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into a working table in the shared folder, where it outlives any executor.
 
     Unlike `checkpoint()`, Parquet lets each later pass read only its own columns and tells Spark
@@ -63,7 +68,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
-    df.write.parquet(path, mode="errorifexists")
+    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
     Location(spark, path).remove_at_exit()
     return spark.read.schema(df.schema).parquet(path)
 

@@ -46,12 +46,10 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the table is finished. A replacement that was cut short is completed first."""
+        self._swap_in(name)
         note = self.recorded(name)
         if note.get("version") != self._version:
             return False
-        if "staged" in note:
-            self._swap_in(name, StructType.fromJson(note["schema"]), note["staged"])
-            return True
         folder = Location(self.spark, self.path(name))
         return folder.exists() and folder.size() == note["bytes"]
 
@@ -63,8 +61,9 @@ class Store:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `df` as the whole table and return it as stored."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        self._mark_finished(name, df.schema)
+        writer = df.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        self._mark_finished(name, self._describe(df, partition_by))
         return self._scan(name, df.schema)
 
     def export_csv(self, name: str, df: DataFrame) -> None:
@@ -78,7 +77,7 @@ class Store:
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
             )
-            self._mark_finished(name, df.schema)
+            self._mark_finished(name, self._describe(df))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table, or just the partitions that `df` has, with rows derived from it.
@@ -87,16 +86,17 @@ class Store:
         table; a stop after it leaves a note from which the next reader completes the change.
         """
         df.write.parquet(self.path(f"_staged/{name}"), mode="overwrite")
-        self._write_note(name, df.schema, staged=list(partition_by))
-        self._swap_in(name, df.schema, partition_by)
+        self.record(f"{name}.staged", self._describe(df, partition_by))
+        self._swap_in(name)
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], partition: str) -> None:
         """Replace the stored rows of the changed keys and add those of new ones.
 
         The keys must determine `partition`. Other partitions are neither read nor written, and
-        applying the same changes again leaves the same rows.
+        applying the same changes again leaves the same rows. A damaged table is an error here,
+        since the changes alone cannot rebuild it.
         """
-        if not self.has(name):
+        if not self.has(name) and not self.recorded(name):
             self.write(name, changes, [partition])
             return
         changes = materialize(changes)
@@ -120,18 +120,21 @@ class Store:
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema.toNullable())
 
-    def _swap_in(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        writer = self._scan(f"_staged/{name}", schema).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path(name), mode="overwrite", partitionBy=list(partition_by)
-        )
-        self._mark_finished(name, schema)
-
-    def _mark_finished(self, name: str, schema: StructType) -> None:
-        self._write_note(name, schema, bytes=Location(self.spark, self.path(name)).size())
-
-    def _write_note(self, name: str, schema: StructType, **state: object) -> None:
-        self.record(name, {"version": self._version, "schema": schema.jsonValue(), **state})
+    def _swap_in(self, name: str) -> None:
+        """Copy staged rows into the table, if any are waiting. This can be repeated at any point."""
+        if waiting := self.recorded(f"{name}.staged"):
+            rows = self._scan(f"_staged/{name}", StructType.fromJson(waiting["schema"]))
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path(name), mode="overwrite", partitionBy=waiting["partition_by"])
+            self._mark_finished(name, waiting)
+            self.record(f"{name}.staged", {})
+
+    def _describe(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+        schema = df.schema.jsonValue()
+        return {"version": self._version, "schema": schema, "partition_by": list(partition_by)}
+
+    def _mark_finished(self, name: str, description: dict) -> None:
+        self.record(name, {**description, "bytes": Location(self.spark, self.path(name)).size()})
 
     def _note(self, name: str) -> Location:
         return Location(self.spark, self.path(f"_finished/{name}.json"))

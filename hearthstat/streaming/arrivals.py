@@ -54,7 +54,9 @@ def keep_up_to_date(
 ) -> DataFrame:
     """Upsert the rows that each batch changes in a streaming aggregation; return the stored table."""
     drain(totals, store, name, lambda rows, _: store.upsert(name, rows, keys, partition), "update")
-    return store.read(name) if store.has(name) else store.spark.createDataFrame([], totals.schema)
+    if not store.recorded(name):
+        return store.spark.createDataFrame([], totals.schema)
+    return store.read(name)
 
 
 @dataclass(frozen=True)

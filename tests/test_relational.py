@@ -1,8 +1,12 @@
 """Joins and de-duplication."""
 
+import pytest
+
 from hearthstat.operators import relational
 from hearthstat.operators.chains import follow_chains
-from tests.support import frame, rows
+from hearthstat.operators.skew import join_many_to_one
+from hearthstat.runtime import MAX_GROUP_ROWS
+from tests.support import frame, rows, session_with
 
 
 def test_keep_first_takes_one_whole_row_nulls_included(spark):
@@ -23,6 +27,24 @@ def test_lookup_first_never_multiplies_rows_and_null_matches_nothing(spark):
     assert found == [(None, None), (1, "first"), (1, "first"), (2, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_hot_key_is_joined_in_many_tasks_with_the_same_result(spark, how):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    session = session_with(spark, {MAX_GROUP_ROWS: 1000, **settings})
+    keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
+    many = session.range(0, 9000, 1, 16).selectExpr(keys, "id")
+    one = session.range(0, 9000, 2).selectExpr("id AS k", "-id AS x")
+    joined = join_many_to_one(many, one, ["k"], how)
+    assert rows(joined) == rows(many.join(one, "k", how))
+    tasks = joined.selectExpr("k", "spark_partition_id() AS task").groupBy("k", "task").count()
+    assert max(rows(tasks, "count")) < (1500,)
+
+
+def test_first_available_prefers_earlier_tables_even_with_nulls(spark):
+    tables = [frame(spark, "k int, x int", part) for part in ([(1, None)], [(1, 5), (2, 6)])]
+    assert rows(relational.first_available(tables, ["k"])) == [(1, None), (2, 6)]
+
+
 def test_join_modules_is_a_full_outer_join(spark):
     a = frame(spark, "k int, a int", [(1, 10), (2, None)])
     b = frame(spark, "b string, k int", [("x", 1), ("y", 3)])

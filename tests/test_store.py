@@ -11,6 +11,7 @@ from hearthstat.sources.tables import SchemaError, check_inputs
 from tests.support import Inputs, Stop, arrow_module, assert_same_table, data_files, frame, rows
 
 DDL = "k int, wave int, x string"
+KEYS = ["k", "wave"]
 
 
 def test_a_table_reads_back_as_written_even_without_rows(spark, tmp_path):
@@ -28,14 +29,17 @@ def test_a_damaged_or_outdated_table_is_not_finished(spark, tmp_path):
     assert not Store(spark, tmp_path, version="two").has("t")
     data_files(tmp_path / "t")[0].write_bytes(b"cut short")
     assert not store.has("t")
+    with pytest.raises(FileNotFoundError):
+        store.upsert("t", frame(spark, DDL, [(2, 2009, "b")]), KEYS, "wave")
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     store = Store(spark, tmp_path)
-    store.upsert("t", frame(spark, DDL, [(1, 2009, "a"), (1, 2010, "b"), (2, 2010, "c")]), ["k"], "wave")
+    first = frame(spark, DDL, [(1, 2009, "a"), (1, 2010, "b"), (2, 2010, "c")])
+    store.upsert("t", first, KEYS, "wave")
     untouched = data_files(tmp_path / "t/wave=2009")
     for _ in range(2):
-        store.upsert("t", frame(spark, DDL, [(1, 2010, None), (3, 2011, "d")]), ["k", "wave"], "wave")
+        store.upsert("t", frame(spark, DDL, [(1, 2010, None), (3, 2011, "d")]), KEYS, "wave")
     assert rows(store.read("t")) == [(1, 2009, "a"), (1, 2010, None), (2, 2010, "c"), (3, 2011, "d")]
     assert data_files(tmp_path / "t/wave=2009") == untouched
 
@@ -44,14 +48,14 @@ def test_an_upsert_that_stopped_while_swapping_is_completed(spark, tmp_path, mon
     store = Store(spark, tmp_path)
     store.write("t", frame(spark, DDL, [(1, 2009, "old"), (2, 2009, "kept")]), ["wave"])
 
-    def ruin_the_partition(*_):
-        for file in data_files(tmp_path / "t"):
+    def ruin_table_and_note(*_):
+        for file in [*data_files(tmp_path / "t"), tmp_path / "_finished/t.json"]:
             file.write_bytes(b"")
         raise Stop
 
-    monkeypatch.setattr(store, "_swap_in", ruin_the_partition)
+    monkeypatch.setattr(store, "_mark_finished", ruin_table_and_note)
     with pytest.raises(Stop):
-        store.upsert("t", frame(spark, DDL, [(1, 2009, "new")]), ["k", "wave"], "wave")
+        store.upsert("t", frame(spark, DDL, [(1, 2009, "new")]), KEYS, "wave")
     assert rows(Store(spark, tmp_path).read("t"), "x") == [("kept",), ("new",)]
 
 
