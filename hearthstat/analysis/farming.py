@@ -75,8 +75,8 @@ def farm_output_by_wave(
 def price_basis_sensitivity(valued: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The distribution of households' crop revenue, in constant dollars, under each price basis."""
     revenue = valued.groupBy(*HOUSEHOLD, "basis").agg(*totals("revenue")).where("revenue <> 0")
-    figures = describe(materialize(deflate(revenue, ["revenue"], rules)), "revenue", ["wave", "basis"])
-    return figures.selectExpr(
+    dollars = materialize(deflate(revenue, ["revenue"], rules))
+    return describe(dollars, "revenue", ["wave", "basis"]).selectExpr(
         "wave", "basis", "n AS households", "mean_value", "sd", "median_value", "max_value"
     )
 

@@ -19,8 +19,8 @@ CONSUMPTION_MODEL = LogLinearModel(
     "ctotal",
     categories=("region", "district_code", "urban", "sex", "writeread"),
     numbers=(
-        *("ln(inctotal / 1000)", "pow(ln(inctotal / 1000), 2)", "ln(wtotal / 1000)"),
-        *("ln(familysize / 5)", "ln(age / 45)", "pow(ln(age / 45), 2)"),
+        "ln(inctotal / 1000)", "pow(ln(inctotal / 1000), 2)", "ln(wtotal / 1000)",
+        "ln(familysize / 5)", "ln(age / 45)", "pow(ln(age / 45), 2)",
         "if(classeduc BETWEEN 0 AND 30, classeduc / 6 - 1, NULL)",
     ),
 )
@@ -38,12 +38,14 @@ def _stated_prices(screened: DataFrame, wave: int) -> DataFrame:
 
 
 def predict_land_prices(screened: DataFrame, model_path: str) -> DataFrame:
-    """The parcels of all other waves with `price_hat`, a price per acre at the base wave's level."""
+    """All other waves' parcels with `price_hat`, a price per acre at the base wave's level."""
     training, others = _stated_prices(screened, BASE_WAVE), screened.where(f"wave <> {BASE_WAVE}")
     return LAND_PRICE_MODEL.fit_and_predict(training, others, model_path, "price_hat")
 
 
-def land_price_errors(predicted: DataFrame, screened: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def land_price_errors(
+    predicted: DataFrame, screened: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
     """Errors on the test wave's stated prices; the baseline is the county's geometric mean."""
     training, mean = _stated_prices(screened, BASE_WAVE), "exp(avg(ln(p_acre)))"
     tested = derive(_stated_prices(predicted, TEST_WAVE), price_wave=str(BASE_WAVE))
@@ -61,7 +63,9 @@ def predict_consumption(panel: DataFrame, model_path: str, rules: Rules = STANDA
     return derive(predicted, is_gap="ctotal IS NULL")
 
 
-def consumption_errors(predicted: DataFrame, panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Errors where the last wave reports consumption; the baseline is the earlier geometric mean."""
+def consumption_errors(
+    predicted: DataFrame, panel: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
+    """Errors on the last wave's known consumption; the baseline is the earlier geometric mean."""
     earlier = panel.where(f"wave < {rules.years[-1]}").agg(*named(overall="exp(avg(ln(ctotal)))"))
     return _log_errors(attach(predicted, earlier, []), "ctotal", "ctotal_hat", "overall")

@@ -29,9 +29,9 @@ from hearthstat.runtime import groups_fit_in_task, materialize, ship_to_executor
 # By where the household lives in that wave, unlike the estimation samples.
 AREAS = {"national": "true", "rural": "urban = 0", "urban": "urban = 1"}
 REPORTED_COMPONENTS = (
-    *("cfood", "cnodur"),
-    *("crop_revenue", "bs_profit", "profit_lvstk", "wage_total"),
-    *("asset_value", "land_value_hat", "wealth_lvstk", "farm_capital"),
+    "cfood", "cnodur",
+    "crop_revenue", "bs_profit", "profit_lvstk", "wage_total",
+    "asset_value", "land_value_hat", "wealth_lvstk", "farm_capital",
 )
 HOLDINGS = ("asset_value", "wealth_lvstk", "farm_capital")
 WAVE_MEASURE = ["wave", "measure"]
@@ -59,9 +59,10 @@ def inequality_table(panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         *named(n="sum(n)", mean_value="avg(mean_value)", gini="avg(gini)")
     )
     labels = [*map(str, rules.years), _AVERAGE]
-    table = complete(figures, {"subsample": AREAS, "measure": measures, "wave_label": labels}, ["n"])
     return derive(
-        table, n=f"if(wave_label = '{_AVERAGE}', NULL, n)", gini_text=format_stat("gini", 2, "({})")
+        complete(figures, {"subsample": AREAS, "measure": measures, "wave_label": labels}, ["n"]),
+        n=f"if(wave_label = '{_AVERAGE}', NULL, n)",
+        gini_text=format_stat("gini", 2, "({})"),
     )
 
 
@@ -94,7 +95,7 @@ def district_inequality(panel: DataFrame) -> DataFrame:
         summarize(values, keys, deciles, groups_fit), keys
     )
     return districts.selectExpr(
-        *[*keys, "n", "mean_value", "gini"],
+        *keys, "n", "mean_value", "gini",
         "if(p10 > 0, try_divide(p90, p10), NULL) AS p90_p10",
         "rank() OVER (PARTITION BY wave ORDER BY round(gini, 9) DESC) AS gini_rank",
     )
@@ -136,12 +137,13 @@ def gini_with_bootstrap_error(panel: DataFrame, resamples: int = 1000, seed: int
     however many households there are, while every far outlier keeps a bin to itself.
     """
     values = melt(panel, list(TOTALS), ["wave"])
-    ranked = materialize(ranked_values(values, "value", WAVE_MEASURE))
+    # Equal values are always merged here, so that the bins depend on nothing but the values.
+    ranked = materialize(ranked_values(values, "value", WAVE_MEASURE, groups_fit=False))
     exact = ranked.groupBy(*WAVE_MEASURE).agg(*named(n="sum(copies)", gini=gini_of_ranks()))
     bins = (
         attach(lifted(ranked, WAVE_MEASURE), exact, WAVE_MEASURE)
         .groupBy(
-            *[*WAVE_MEASURE, "n", "gini"],
+            *WAVE_MEASURE, "n", "gini",
             *named(by_value="floor(ln(value) * 100)", by_rank="floor(below / n * 1000)"),
         )
         .agg(*named(value="(min(value) + max(value)) / 2", copies="sum(copies)"))

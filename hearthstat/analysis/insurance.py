@@ -91,11 +91,11 @@ def risk_sharing_grid(
     grid = complete(fits, {**scope, MODEL: MODELS, **_GROUPS}, counts=["n", "entities"])
     same_ranking = f"PARTITION BY {', '.join(fitted_on)}, ranking"
     return grid.selectExpr(
-        *[*scope, *MODEL, *_GROUPS, "n"],
+        *scope, *MODEL, *_GROUPS, "n",
         # A pooled model uses the same rows as its twin with effects, which counted the households.
         f"max(entities) OVER ({same_ranking}, quintile) AS households",
         f"min(n) OVER ({same_ranking}) AS min_n",
-        *["coef", "se", "half_width"],
+        "coef", "se", "half_width",
     )
 
 
@@ -131,8 +131,8 @@ def risk_sharing_two_way(variables: DataFrame) -> DataFrame:
     cell = cell_label(["district_code", "wave"])
     fits = two_way_effects(rows, "y", "lny", "hh", cell, ["outcome"])
     return complete(fits, {"outcome": outcomes}, counts=["n", "entities", "cells"]).selectExpr(
-        *["outcome", "n", "entities AS households", "cells"],
-        *["coef", "se", "ssr", "converged", "iterations"],
+        "outcome", "n", "entities AS households", "cells",
+        "coef", "se", "ssr", "converged", "iterations",
     )
 
 

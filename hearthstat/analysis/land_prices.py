@@ -19,12 +19,12 @@ Factors = tuple[str, ...]
 # The wave whose land prices serve all later ones, and the earlier wave that can test them.
 BASE_WAVE, TEST_WAVE = 2010, 2009
 FULL_MODEL = (
-    *("county", "quality", "distance", "tenure"),
-    *("water_source", "topography", "usage_a", "certificate"),
+    "county", "quality", "distance", "tenure",
+    "water_source", "topography", "usage_a", "certificate",
 )
 _SINGLE_FACTORS = (
-    *("county", "district", "distance", "tenure"),
-    *("usage_a", "quality", "water_source", "topography"),
+    "county", "district", "distance", "tenure",
+    "usage_a", "quality", "water_source", "topography",
 )
 CANDIDATE_MODELS: dict[int, list[Factors]] = {
     TEST_WAVE: [
@@ -64,7 +64,9 @@ def hedonic_coefficients(
     return ols_categorical(screened.where(f"wave = {wave} AND {PRICE_EVIDENCE}"), "p_acre", factors)
 
 
-def validate_imputation(screened: DataFrame, prices: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def validate_imputation(
+    screened: DataFrame, prices: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
     """Imputed against stated prices and values, by a wave's own medians and by another wave's."""
     trials = [(f"{wave}_in", wave, wave) for wave in (TEST_WAVE, BASE_WAVE)]
     trials.append((f"{TEST_WAVE}_out", TEST_WAVE, BASE_WAVE))

@@ -38,7 +38,9 @@ def missing_amounts(consumption: DataFrame, harvest: DataFrame) -> DataFrame:
 def sample_coverage(cover: DataFrame) -> DataFrame:
     """Interviews and households in each district, county, subcounty, parish and month."""
     cells = cover.select(*HOUSEHOLD, "urban", fan_out(["breakdown", "cell"], COVERAGE_CELLS))
-    counts = named(interviews="count(*)", households="count(DISTINCT hh)", urban_known="count(urban)")
+    counts = named(
+        interviews="count(*)", households="count(DISTINCT hh)", urban_known="count(urban)"
+    )
     return cells.where("cell <> ''").groupBy("wave", "breakdown", "cell").agg(*counts)
 
 

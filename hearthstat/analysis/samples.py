@@ -38,7 +38,9 @@ def classify_households(
     That is `rural` or `urban` if it always was, `migrated` if it was both, and else `unknown`.
     """
     household = f"OVER (PARTITION BY {', '.join([*scope, 'hh'])})"
-    seen = derive(panel, waves_seen=f"int(count(*) {household})", urban_share=f"avg(urban) {household}")
+    seen = derive(
+        panel, waves_seen=f"int(count(*) {household})", urban_share=f"avg(urban) {household}"
+    )
     return derive(
         seen,
         balanced=f"waves_seen = {len(rules.waves)}",
@@ -147,7 +149,8 @@ def quintile_mobility(panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     labels = {column: measure for measure, column in QUINTILE_COLUMNS.items()}
     binned = quantile_bins(panel.select("hh", "wave", *RANKINGS), labels, len(QUINTILES), ["wave"])
     later = "OVER (PARTITION BY hh ORDER BY wave)"
-    paired = derive(binned, **{f"next_{name}": f"lead({name}) {later}" for name in ("wave", *labels)})
+    following = {f"next_{name}": f"lead({name}) {later}" for name in ("wave", *labels)}
+    paired = derive(binned, **following)
     successor = choose("wave", dict(zip(rules.years, map(str, rules.years[1:]))))
     quintiles = {measure: (column, f"next_{column}") for column, measure in labels.items()}
     moves = paired.where(f"next_wave = {successor}").select(

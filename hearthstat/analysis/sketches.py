@@ -30,7 +30,7 @@ def approx_trim_bounds(
 
 
 def approx_consumer_prices(placed_prices: DataFrame, accuracy: int = 500) -> DataFrame:
-    """Median food prices at every level in one pass, with a rank error of at most 1 / `accuracy`."""
+    """Median food prices at every level in one pass, to a rank error of 1 / `accuracy`."""
     figures = named(price=f"percentile_approx(price, 0.5, {accuracy})", reports="count(*)")
     return at_every_level(placed_prices).groupBy(*FOOD_PRICE_CELL).agg(*figures)
 

@@ -64,4 +64,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "rules" in arguments:
         options["rules"] = RULES[arguments.rules]
     result = job(spark, arguments.data_dir, **options)
-    Store(spark, arguments.output_dir).write(f"results/{arguments.job}", result).show(arguments.show)
+    stored = Store(spark, arguments.output_dir).write(f"results/{arguments.job}", result)
+    stored.show(arguments.show)

@@ -64,7 +64,7 @@ def compare_factor_models(
         solution = _solve(products)
         return pd.DataFrame([(*key, solution.rank, solution.ssr)])
 
-    schema = StructType(cells.select(keys).schema.fields).add("rank", "integer").add("ssr", "double")
+    schema = StructType([*cells.select(keys).schema]).add("rank", "integer").add("ssr", "double")
     products = _within_products(cells, _level_means(_with_outcome(cells), keys), keys)
     solved = products.groupBy(*keys).applyInPandas(solve, schema)
     totals = cells.groupBy(*keys).agg(
@@ -79,7 +79,7 @@ def compare_factor_models(
     fits = derive(totals.join(solved, keys), k="int(absorbed_levels + rank)")
     unexplained = "if(n > k, try_divide(least(ssr + in_cells, tss), tss), NULL)"
     return fits.selectExpr(
-        *[*keys, "n", "k"],
+        *keys, "n", "k",
         f"1 - {unexplained} AS r2",
         f"1 - {unexplained} * try_divide(n - 1, n - k) AS adj_r2",
     )
@@ -256,7 +256,7 @@ def _absorbed_contrasts(
             sign = (~batch["is_base"]).to_numpy(float)
             shares = np.vstack(batch["shares"]) - np.outer(sign, first["shares"])
             score = np.vstack(batch["score"]) - np.outer(sign, first["score"])
-            from_slopes = (shares * (shares @ covariance - 2 * score @ solution.inverse)).sum(axis=1)
+            from_slopes = np.vecdot(shares, shares @ covariance - 2 * score @ solution.inverse)
             variance = batch["own_variance"] + sign * first["own_variance"] + from_slopes
             coef = batch["effect"] - sign * first["effect"]
             yield batch[["absorbed", "is_base"]].assign(coef=coef, se=np.sqrt(variance.clip(0)))

@@ -37,7 +37,8 @@ def _complete_rows(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str])
 def _fit(rows: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per group: `n`, the `means`, the `intercept` and the columns of `solve`."""
     variables, k = [*xs, y], len(xs)
-    means = rows.groupBy(*by).agg(*named(**{f"_m{i}": f"avg({v})" for i, v in enumerate(variables)}))
+    averages = {f"_m{i}": f"avg({v})" for i, v in enumerate(variables)}
+    means = rows.groupBy(*by).agg(*named(**averages))
     centred = derive(
         attach(rows, means, by), **{f"_c{i}": f"{v} - _m{i}" for i, v in enumerate(variables)}
     )

@@ -67,7 +67,7 @@ def two_way_effects(
 
 
 def _links(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per variable and linked pair of cells: the link's `weight` and the weighted `gap` across it."""
+    """Per variable and pair of linked cells: the `weight` and the weighted `gap` between them."""
     entities = rows.groupBy(*by, "entity").agg(*named(periods="collect_list(struct(cell, x, y))"))
     pairs = (
         entities.selectExpr("*", "1 / size(periods) AS share", "explode(periods) AS here")
@@ -103,7 +103,7 @@ def _solve_in_tasks(links: DataFrame, system: list[str], max_iterations: int) ->
         outcome = {"effect": effect, "iterations": iterations, "converged": error <= goal}
         return pd.DataFrame({**keys, "cell": cells, **outcome})
 
-    schema = StructType(links.select(*system, "cell").schema.fields)
+    schema = StructType([*links.select(*system, "cell").schema])
     schema.add("effect", "double").add("iterations", "integer").add("converged", "boolean")
     return links.groupBy(*system).applyInPandas(solve, schema)
 

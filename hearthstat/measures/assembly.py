@@ -27,14 +27,14 @@ TOTALS = {
 COMPONENTS = (
     *TOTALS["ctotal"],
     *TOTALS["inctotal"],
-    *("asset_value", "wealth_agrls", "wealth_lvstk", "land_value_hat"),
+    "asset_value", "wealth_agrls", "wealth_lvstk", "land_value_hat",
 )
 # Amounts that enter no total, but that the household file carries for other uses.
 FURTHER_AMOUNTS = (
-    *("cdur", "cfood_own", "cnodur_own", "cfood_gift", "cnodur_gift"),
-    *("bs_revenue", "other_inc", "remittances"),
-    *("crop_cost", "crop_profit", "rent_owner", "rent_tenant"),
-    *("farm_capital", "stored_crops", "liquid_wealth"),
+    "cdur", "cfood_own", "cnodur_own", "cfood_gift", "cnodur_gift",
+    "bs_revenue", "other_inc", "remittances",
+    "crop_cost", "crop_profit", "rent_owner", "rent_tenant",
+    "farm_capital", "stored_crops", "liquid_wealth",
 )
 # Other definitions of consumption, for checking that results do not hinge on the main one.
 CONSUMPTION_VARIANTS = {

@@ -19,7 +19,7 @@ ANIMAL_PRODUCE = (117, 125)
 
 
 def yearly_spending(consumption: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Add to each line its yearly value bought (`purch`), produced (`own`) and received (`gift`)."""
+    """Add each line's yearly value bought (`purch`), produced (`own`) and received (`gift`)."""
     periods = choose("basket", {basket: str(n) for basket, n in PERIODS_PER_YEAR.items()})
     bought_only = f"basket = 'durable' AND {rules.in_waves(lambda w: w.durables_bought_only)}"
     eaten_out = "if(basket = 'food', coalesce(away_value, 0), 0)"

@@ -18,8 +18,8 @@ from hearthstat.operators.variables import scale
 from hearthstat.rules import STANDARD, Rules
 
 FARM_INCOME = [
-    *["area", "crop_revenue", "crop_cost", "crop_profit"],
-    *["profit_lvstk", "rent_owner", "rent_tenant"],
+    "area", "crop_revenue", "crop_cost", "crop_profit",
+    "profit_lvstk", "rent_owner", "rent_tenant",
 ]
 FARM_WEALTH = ["wealth_lvstk", "farm_capital", "wealth_agrls"]
 _HIRED_SERVICES = ("labor_payment", "trans_cost")
@@ -81,7 +81,7 @@ def farm_account(
 def plot_crop_records(valued_with_inputs: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Per harvest: output `y` and intermediates `m` in constant dollars, `area` and labour `l`."""
     records = valued_with_inputs.select(
-        *["row_id", *PLOT, "crop", "region", "urban", "total2_kg"],
+        "row_id", *PLOT, "crop", "region", "urban", "total2_kg",
         *named(
             y="revenue",
             area="nullif(area, 0)",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthstat.functions.aggregates import total
 from hearthstat.functions.arithmetic import array_sum, row_sum
 from hearthstat.functions.expressions import choose, derive, fan_out, literal, named, one_of
 from hearthstat.measures.geography import HOUSEHOLD

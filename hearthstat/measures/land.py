@@ -18,8 +18,8 @@ from hearthstat.operators.trimming import Cut, flag_outliers
 from hearthstat.rules import STANDARD, LandCells, Rules
 
 ATTRIBUTES = (
-    *("distance", "tenure", "usage_a", "usage_b"),
-    *("quality", "water_source", "topography", "certificate"),
+    "distance", "tenure", "usage_a", "usage_b",
+    "quality", "water_source", "topography", "certificate",
 )
 # "Other" says nothing about a parcel; two of the topography codes form one category.
 ATTRIBUTE_RECODES = {
@@ -84,8 +84,8 @@ def screen_parcels(parcels: DataFrame, geography: DataFrame, rules: Rules = STAN
         donors = constant_table(parcels.sparkSession, ["target", "donor"], sources)
         geography = borrow_from(geography, donors, "wave")
     return with_places(flag_outliers(owned, cuts, ["wave"]), geography).select(
-        *["row_id", *HOUSEHOLD, "district", "county", "land_size", "sell_value"],
-        *["p_acre", "value_to_rent", "outlier", *ATTRIBUTES],
+        "row_id", *HOUSEHOLD, "district", "county", "land_size", "sell_value",
+        "p_acre", "value_to_rent", "outlier", *ATTRIBUTES,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthstat.functions.aggregates import totals
 from hearthstat.functions.arithmetic import array_sum, row_sum
-from hearthstat.functions.expressions import choose, derive, named
+from hearthstat.functions.expressions import choose, named
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.quantiles import median, summarize
 from hearthstat.operators.relational import stack

@@ -120,8 +120,8 @@ def plot_crop_panel(records: DataFrame, crosswalk: DataFrame, rules: Rules = STA
     )
     crops = shifted_log(linked, PLOT_LOGS).where(f"NOT {one_of('crop', NOT_CROPS)}")
     return crops.select(
-        *["row_id", "hh", "wave", "season", "t", "plot", "crop", "region"],
-        *["y", "area", "m", "l", "y_over_area", "kg_over_area", *PLOT_LOGS],
+        "row_id", "hh", "wave", "season", "t", "plot", "crop", "region",
+        "y", "area", "m", "l", "y_over_area", "kg_over_area", *PLOT_LOGS,
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthstat.functions.arithmetic import null_outside, ratio, row_sum
-from hearthstat.functions.expressions import all_present, derive, fan_out
+from hearthstat.functions.expressions import all_present, derive, fan_out, named
 from hearthstat.measures.codebook import code_list
 from hearthstat.measures.geography import PRICE_LEVELS, at_every_level, with_places
 from hearthstat.measures.units import HARVEST_QUANTITIES
@@ -35,7 +35,6 @@ UNSOLD_USES = ("gift", "cons", "food_prod", "animal", "store")
 
 FOOD_PRICE_CELL = ["wave", "code", "geo_level", "place"]
 CROP_PRICE_CELL = ["wave", "season", "crop", "geo_level", "place"]
-_MEDIAN_PRICE = {"price": median("price"), "reports": "count(*)"}
 
 
 def placed_food_prices(food: DataFrame, geography: DataFrame) -> DataFrame:
@@ -45,9 +44,15 @@ def placed_food_prices(food: DataFrame, geography: DataFrame) -> DataFrame:
 
 
 def consumer_prices(food: DataFrame, geography: DataFrame) -> DataFrame:
-    """The exact median price per kilogram of each item and wave, in every place at every level."""
-    prices = materialize(placed_food_prices(food, geography))
-    return summarize(at_every_level(prices), FOOD_PRICE_CELL, _MEDIAN_PRICE)
+    """The exact median price per kilogram of each item and wave, in every place at every level.
+
+    Prices heap on round amounts, so equal reports from one place are counted before the rows are
+    repeated for the four levels.
+    """
+    reports = placed_food_prices(food, geography)
+    counted = materialize(reports.groupBy(reports.columns).agg(*named(copies="count(*)")))
+    figures = {"price": median("price"), "reports": "sum(copies)"}
+    return summarize(at_every_level(counted), FOOD_PRICE_CELL, figures, copies="copies")
 
 
 def producer_prices(placed_harvest: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -61,7 +66,8 @@ def producer_prices(placed_harvest: DataFrame, rules: Rules = STANDARD) -> DataF
     trimmed = rules.in_seasons(lambda wave: wave.trimmed_price_seasons)
     cut = Cut("price", high=UNIT_PRICE_CUT, where=trimmed)
     kept = trim_rows(sales, [cut], ["wave", "season", "crop"])
-    medians = summarize(at_every_level(kept), CROP_PRICE_CELL, _MEDIAN_PRICE)
+    figures = {"price": median("price"), "reports": "count(*)"}
+    medians = summarize(at_every_level(kept), CROP_PRICE_CELL, figures)
     return derive(medians, price=null_outside("price", *PLAUSIBLE_PRICES))
 
 
@@ -92,7 +98,7 @@ def crop_price_table(
     borrowed = borrow_from(prices.where("geo_level = 'nation'"), donor_crops, "crop")
     patches = code_list(codebook, "price_patch", {"wave": "code", "crop": "term"}, price="amount")
     patched = patches.dropna().selectExpr(
-        *["wave", f"{PATCHED_SEASON} AS season", "crop", "'nation' AS geo_level", "'all' AS place"],
+        "wave", f"{PATCHED_SEASON} AS season", "crop", "'nation' AS geo_level", "'all' AS place",
         *(f"price AS {kind}" for kind in PRICE_KINDS),
     )
     return first_available([patched, borrowed, prices], CROP_PRICE_CELL)

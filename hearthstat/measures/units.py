@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.arithmetic import ratio, row_median, row_sum
-from hearthstat.functions.expressions import choose, derive, fan_out, literal, named
+from hearthstat.functions.expressions import choose, derive, fan_out, literal, named, one_of
 from hearthstat.measures.codebook import code_list, entries
 from hearthstat.operators.quantiles import median, summarize
 from hearthstat.operators.relational import keep_first
@@ -123,7 +123,7 @@ def food_in_kg(
     )
     quoted = f"if({rules.in_waves(lambda wave: wave.quoted_price_fallback)}, market_price, NULL)"
     return derive(lines, to_kg="coalesce(crop_factor, unit_factor)").select(
-        *["row_id", "wave", "hh", "code", "to_kg"],
+        "row_id", "wave", "hh", "code", "to_kg",
         *named(
             **{f"{source}_kg": f"{source}_quant * to_kg" for source in FOOD_SOURCES},
             price=ratio(f"coalesce(purch_value, {quoted})", "purch_quant * to_kg"),
@@ -138,7 +138,8 @@ def harvest_in_kg(harvest: DataFrame, factors: DataFrame, rules: Rules = STANDAR
     stands in for a missing total. A quantity that cannot be converted is taken to be in kilograms.
     """
     crop_factors = factors.selectExpr("wave", "unit", "crop", "kg AS crop_factor")
-    own_only = f"unit IN {SELF_REPORTED_UNITS} AND {rules.in_seasons(lambda w: w.own_factor_seasons)}"
+    trusted = rules.in_seasons(lambda wave: wave.own_factor_seasons)
+    own_only = f"{one_of('unit', SELF_REPORTED_UNITS)} AND {trusted}"
     records = derive(
         harvest.join(crop_factors, ["wave", "unit", "crop"], "left"),
         to_kg=f"coalesce(if({own_only}, NULL, crop_factor), {_OWN_FACTOR})",
@@ -148,8 +149,8 @@ def harvest_in_kg(harvest: DataFrame, factors: DataFrame, rules: Rules = STANDAR
     summed = derive(capped, total2_kg=F.coalesce(row_sum(*uses, zero_as_null=True), "total_kg"))
     from_uses = f"if({rules.in_seasons(lambda w: w.total_from_uses_seasons)}, total2_kg, NULL)"
     return summed.selectExpr(
-        *["row_id", "wave", "season", "hh", "plot", "crop", "to_kg"],
+        "row_id", "wave", "season", "hh", "plot", "crop", "to_kg",
         f"coalesce(total_kg, {from_uses}, total) AS total_kg",
         *(f"coalesce({use}_kg, {use}) AS {use}_kg" for use in HARVEST_USES),
-        *["total2_kg", "value_sells", "trans_cost", "sell AS sell_units"],
+        "total2_kg", "value_sells", "trans_cost", "sell AS sell_units",
     )

@@ -47,7 +47,7 @@ def total_before(
 ) -> DataFrame:
     """Add `name`: the sum of `amount` over the group's earlier rows.
 
-    Keys must not be null, and `order` must be unique within a group.
+    Keys must not be null. Rows that tie on `order` follow each other in no particular order.
     """
     if groups_fit:
         return derive(df, **{name: f"coalesce(sum({amount}) {_over_earlier_rows(by, order)}, 0)"})

@@ -9,7 +9,7 @@ outside the bracket are then moved onto its ends, which changes no rank inside i
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.expressions import (
     Expression,
     all_present,
+    choose,
     derive,
     fan_out,
     literal,
@@ -46,81 +47,102 @@ def summarize(
     by: Sequence[str],
     figures: Mapping[str, Quantile | Expression],
     groups_fit: bool | None = None,
+    copies: str = "1",
 ) -> DataFrame:
     """One row per group with exact quantiles and any ordinary aggregates, named as in `figures`.
 
-    Values must be finite; nulls are skipped, as are rows with a missing key. A caller that already
-    knows the answer of `groups_fit_in_task` passes it as `groups_fit`. `df` is read more than once,
-    so materialize it if it is costly.
+    Values must be finite; nulls are skipped, as are rows with a missing key. In the quantiles a
+    pre-aggregated row stands for `copies` rows. A caller that already knows the answer of
+    `groups_fit_in_task` passes it as `groups_fit`. `df` is read more than once, so materialize it
+    if it is costly.
     """
     rows = df.where(all_present(by))
     wanted = {name: each for name, each in figures.items() if isinstance(each, Quantile)}
-    if groups_fit is None:
-        groups_fit = groups_fit_in_task(rows, by)
-    if not groups_fit:
-        rows = attach(rows, _brackets(rows, by, list(wanted.values())), by)
-        wanted = {name: _clamped(each, i) for i, (name, each) in enumerate(wanted.items())}
-
-    def exact(quantile: Quantile) -> str:
-        # Quantiles of one value are the same aggregate, which Spark then evaluates once.
-        shared = [each.p for each in wanted.values() if each.value == quantile.value]
-        listed = ", ".join(literal(float(p)) for p in shared)
-        position = shared.index(quantile.p)
-        return f"percentile({quantile.value}, array({listed}))[{position}]"
-
-    computed = {**figures, **{name: exact(each) for name, each in wanted.items()}}
+    probabilities: dict[str, list[float]] = {}
+    for value, p in sorted(set(wanted.values())):
+        probabilities.setdefault(value, []).append(float(p))
+
+    inputs = {value: value for value in probabilities}
+    if not (groups_fit_in_task(rows, by) if groups_fit is None else groups_fit):
+        rows = attach(rows, _brackets(rows, by, probabilities, copies), by)
+        inputs = {v: _clamped(v, i, len(ps)) for i, (v, ps) in enumerate(probabilities.items())}
+
+    def exact(value: str, p: float) -> str:
+        # All quantiles of one value are the same aggregate, which Spark then evaluates once.
+        listed = ", ".join(map(literal, probabilities[value]))
+        aggregate = f"percentile({inputs[value]}, array({listed}), bigint({copies}))"
+        return f"{aggregate}[{probabilities[value].index(p)}]"
+
+    computed = {**figures, **{name: exact(*quantile) for name, quantile in wanted.items()}}
     return rows.groupBy(*by).agg(*named(**computed))
 
 
-def _clamped(quantile: Quantile, target: int) -> Quantile:
-    value, low, high = f"({quantile.value})", f"_low{target}", f"_high{target}"
-    moved = f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high}"
-    return Quantile(f"{moved} ELSE {value} END", quantile.p)
+def _clamped(value: str, column: int, targets: int) -> str:
+    """The value if it lies in one of its brackets or the group has none, else a bracket's end."""
+    value, cases = f"({value})", []
+    for target in range(targets):
+        low, high = f"_low{column}_{target}", f"_high{column}_{target}"
+        cases += [f"WHEN {value} < {low} THEN {low}", f"WHEN {value} <= {high} THEN {value}"]
+    return f"CASE {' '.join(cases)} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
-def _brackets(df: DataFrame, by: Sequence[str], wanted: Sequence[Quantile]) -> DataFrame:
-    """For each oversized group, the ends `_low<i>` and `_high<i>` around the i-th quantile."""
-    keys = [*by, "_target", "_p"]
-    targets = {i: (literal(float(q.p)), f"double({q.value})") for i, q in enumerate(wanted)}
-    values = df.select(*by, fan_out(["_target", "_p", "_value"], targets))
+def _brackets(
+    df: DataFrame, by: Sequence[str], probabilities: Mapping[str, Sequence[float]], copies: str
+) -> DataFrame:
+    """Per oversized group, `_low<i>_<j>` and `_high<i>_<j>` around quantile j of value i."""
+    keys = [*by, "_column"]
+    columns = {i: f"double({value})" for i, value in enumerate(probabilities)}
+    values = df.select(*by, *named(_copies=copies), fan_out(["_column", "_value"], columns))
     values = values.where("_value IS NOT NULL")
     crowded = f"_rows > {max_group_rows(df.sparkSession)} AND _low < _high"
 
-    whole_range = values.groupBy(*keys).agg(
-        *named(
-            _position="_p * (count(*) - 1)",
-            _low="min(_value)",
-            _high="if(max(abs(_value)) < double('inf'), max(_value), "
-            "raise_error('quantiles need finite values'))",
-            _rows="count(*)",
-        )
-    )
-    passes = [lookup_side(whole_range.where(crowded))]
+    passes = [lookup_side(_whole_ranges(values, keys, probabilities.values()).where(crowded))]
     while not (wide := passes[-1].where(crowded)).isEmpty():
         passes.append(lookup_side(_narrow(values, wide, keys)))
 
     ends = {
-        f"{end}{i}": f"max({end}) FILTER (WHERE _target = {i})"
-        for i in targets
+        f"{end}{i}_{j}": f"max({end}) FILTER (WHERE _column = {i} AND _target = {j})"
+        for i, ps in enumerate(probabilities.values())
+        for j in range(len(ps))
         for end in ("_low", "_high")
     }
     return stack(passes).where(f"NOT ({crowded})").groupBy(*by).agg(*named(**ends))
 
 
+def _whole_ranges(
+    values: DataFrame, keys: list[str], probabilities: Iterable[Sequence[float]]
+) -> DataFrame:
+    """A first bracket for each wanted quantile, and its `_position` among the sorted values."""
+    finite = "max(abs(_value)) < double('inf')"
+    ranges = values.groupBy(*keys).agg(
+        *named(
+            _n="sum(_copies)",
+            _low="min(_value)",
+            _high=f"if({finite}, max(_value), raise_error('quantiles need finite values'))",
+            _rows="count(*)",
+        )
+    )
+    lists = {i: f"array({', '.join(map(literal, ps))})" for i, ps in enumerate(probabilities)}
+    targets = ranges.selectExpr("*", f"posexplode({choose('_column', lists)}) AS (_target, _p)")
+    return derive(targets, _position="_p * (_n - 1)").drop("_n", "_p")
+
+
 def _narrow(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     """Shrink each bracket to the histogram bin that holds its two neighbouring ranks."""
+    span = [*keys, "_low", "_high"]
     # Bin 0 gathers everything below the bracket, so running totals are ranks in the whole group.
     binned = derive(
-        values.join(brackets, keys).where("_value <= _high"),
+        values.join(brackets.select(span).distinct(), keys).where("_value <= _high"),
         _bin=f"width_bucket(_value, _low, _high, {HISTOGRAM_BINS})",
     )
-    bins = binned.groupBy(*keys, "_position", "_bin").agg(
-        *named(_count="count(*)", _min="min(_value)", _max="max(_value)")
+    bins = binned.groupBy(*span, "_bin").agg(
+        *named(_ranks="sum(_copies)", _count="count(*)", _min="min(_value)", _max="max(_value)")
     )
-    ranked = derive(bins, _upto=F.sum("_count").over(Window.partitionBy(*keys).orderBy("_bin")))
-    holding = ranked.where("_upto > floor(_position) AND _upto - _count <= ceil(_position)")
+    ranked = derive(bins, _upto=F.sum("_ranks").over(Window.partitionBy(*span).orderBy("_bin")))
+    holds_a_rank = "_upto > floor(_position) AND _upto - _ranks <= ceil(_position)"
+    holding = ranked.join(brackets, span).where(holds_a_rank)
     # Ranks in two different bins are the last value of one and the first value of the other.
-    return holding.groupBy(*keys, "_position").agg(
+    return holding.groupBy(*keys, "_target", "_position").agg(
         *named(
             _low="if(count(*) = 1, min(_min), min(_max))",
             _high="if(count(*) = 1, max(_max), max(_min))",

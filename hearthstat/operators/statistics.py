@@ -65,12 +65,18 @@ def describe(
 def ranked_values(
     df: DataFrame, value: str, by: Sequence[str] = (), groups_fit: bool | None = None
 ) -> DataFrame:
-    """Each group's distinct values with their number of `copies` and the count of rows `below`."""
+    """Each `value` with the number of `copies` that its row stands for and of values `below` it.
+
+    In an oversized group equal values are merged before they are shuffled and sorted.
+    """
     values = df.select(*by, *named(value=value)).where(all_present([*by, "value"]))
     if groups_fit is None:
         groups_fit = groups_fit_in_task(values, by)
-    distinct = values.groupBy(*by, "value").agg(*named(copies="count(*)"))
-    return total_before(distinct, by, "value", "copies", "below", groups_fit)
+    if groups_fit:
+        counted = derive(values, copies="1L")
+    else:
+        counted = values.groupBy(*by, "value").agg(*named(copies="count(*)"))
+    return total_before(counted, by, "value", "copies", "below", groups_fit)
 
 
 def gini_of_ranks(negatives: str = "subtract_min") -> str:
@@ -82,7 +88,7 @@ def gini_of_ranks(negatives: str = "subtract_min") -> str:
     n, amount = "double(sum(copies))", "sum(value * copies)"
     spread = f"sum(value * copies * (2D * below + copies)) - {n} * {amount}"
     shifted = f"{amount} + {n} * ({GINI_SHIFTS[negatives]}) + {n} * {literal(GINI_FLOOR)}"
-    return f"if(count(*) = 1, 0D, try_divide({spread}, {n} * ({shifted})))"
+    return f"if(min(value) = max(value), 0D, try_divide({spread}, {n} * ({shifted})))"
 
 
 def gini(

@@ -29,7 +29,8 @@ def module_link_audit(
     study = Study(spark, data_dir, output_dir)
     modules = {name: study.input(name) for name in MODULES if name != "cover"}
     counts = materialize(quality.rows_per_household(study.input("cover"), modules))
-    study.store.write("module_link_problems", quality.badly_linked_households(counts, list(modules)))
+    problems = quality.badly_linked_households(counts, list(modules))
+    study.store.write("module_link_problems", problems)
     return quality.link_audit(counts, list(modules))
 
 

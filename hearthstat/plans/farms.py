@@ -44,7 +44,7 @@ def farm_account(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def plot_crop_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each harvest's output, area, intermediates and labour, and what trimming did to them."""
+    """Store each harvest's output, area, intermediates and labour, and the effect of trimming."""
     return Study(spark, data_dir, output_dir).build("plot_crop_table", "plot_crop_trim_report")[0]
 
 

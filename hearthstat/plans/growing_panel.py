@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.functions.expressions import named
+from hearthstat.functions.expressions import named, one_of
 from hearthstat.measures.assembly import TOTALS
 from hearthstat.measures.panels import one_row_per_wave
 from hearthstat.rules import STANDARD
@@ -52,6 +52,13 @@ def _summarize(facts: DataFrame) -> DataFrame:
     )
 
 
+def _checksums(delivered: DataFrame, waves: Sequence[int]) -> dict[int, str]:
+    """For each wave, text that changes with its rows but not with their order."""
+    checksum = f"string(sum(cast(xxhash64({', '.join(delivered.columns)}) AS decimal(28, 0))))"
+    found = delivered.where(one_of("wave", waves)).groupBy("wave").agg(*named(checksum=checksum))
+    return dict.fromkeys(waves, "no rows") | dict(found.take(len(waves)))
+
+
 def panel_wave_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -65,9 +72,7 @@ def panel_wave_upsert(
     """
     store = Store(spark, output_dir)
     delivered = read_table(spark, data_dir, "companion_panel")
-    checksum = f"sum(decimal(hash({', '.join(delivered.columns)})))"
-    found = delivered.groupBy("wave").agg(*named(checksum=f"count(*) || ' ' || {checksum}"))
-    checksums = dict.fromkeys(waves, "0") | dict(found.where(found["wave"].isin(*waves)).take(len(waves)))
+    checksums = _checksums(delivered, waves)
     if not store.has(SUMMARY):
         store.record("loaded_waves", {})
     loaded = store.recorded("loaded_waves")

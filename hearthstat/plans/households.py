@@ -64,8 +64,8 @@ def wave_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store each wave's household file and a profile of its totals; return the main columns."""
     waves, _ = Study(spark, data_dir, output_dir).build("household_waves", "totals_profile")
     return waves.select(
-        *["wave", "hh", "region", "urban", "sex", "age", "classeduc", "familysize", "cfood"],
-        *[*TOTALS, *(f"{name}_cap" for name in TOTALS), "lnc", "lncfood", "lny"],
+        "wave", "hh", "region", "urban", "sex", "age", "classeduc", "familysize", "cfood",
+        *TOTALS, *(f"{name}_cap" for name in TOTALS), "lnc", "lncfood", "lny",
     )
 
 
@@ -73,6 +73,6 @@ def household_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the panel as Parquet and CSV, and the ids that link badly; return the main columns."""
     panel, _ = Study(spark, data_dir, output_dir).build("exported_panel", "panel_link_problems")
     return panel.select(
-        *["hh", "wave", "source_hh", "waves_seen", "region", "urban", "familysize"],
-        *["cfood", *TOTALS, "lnc", "lncfood", "lny"],
+        "hh", "wave", "source_hh", "waves_seen", "region", "urban", "familysize",
+        "cfood", *TOTALS, "lnc", "lncfood", "lny",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.analysis import imputation, land_prices
 from hearthstat.measures import land
 from hearthstat.plans.study import Study
+from hearthstat.runtime import materialize
 
 
 def land_parcel_screening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def parcel_price_forward_fill(
 def parcel_price_median_fill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Prices from the base wave's medians of ever coarser groups, whatever the order of the rows."""
+    """Prices from the base wave's medians of ever coarser groups, in any order of the rows."""
     study = Study(spark, data_dir, output_dir)
     parcels = land.parcels_to_price(study.screened_parcels)
     priced = land.price_by_medians(
@@ -72,6 +73,7 @@ def land_price_model(
     """Predicted prices per acre. Stores the model and its test error beside a baseline's."""
     study = Study(spark, data_dir, output_dir)
     parcels = study.screened_parcels
-    predicted = imputation.predict_land_prices(parcels, study.store.path("land_price_model"))
+    model_path = study.store.path("land_price_model")
+    predicted = materialize(imputation.predict_land_prices(parcels, model_path))
     study.store.write("land_price_errors", imputation.land_price_errors(predicted, parcels))
     return predicted.select("row_id", "wave", "price_hat")

@@ -64,7 +64,9 @@ class Revisits(Tables):
         return rejected.select("file_id", "file_path", "wave", "problem")
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the lines of the delivered CSV files as one typed table, and quarantine bad lines."""
     return Revisits(spark, data_dir, output_dir).build("csv_revisits", "csv_quarantine")[0]
 

@@ -12,7 +12,7 @@ from hearthstat.sources.tables import read_table
 
 
 def household_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's district, county and region, from its first cover sheet and the code lists."""
+    """Each household's district, county and region, from its first cover and the code lists."""
     study = Study(spark, data_dir)
     return geography.resolve_geography(study.input("cover"), study.codebook)
 
@@ -56,7 +56,9 @@ def reported_unit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).reported_factors
 
 
-def unit_factor_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unit_factor_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the reconciled kilograms per unit, crop and wave, and the fallback weight per unit."""
     return Study(spark, data_dir, output_dir).build("unit_factors", "unit_fallbacks")[0]
 

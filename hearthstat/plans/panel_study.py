@@ -90,7 +90,8 @@ class CompanionPanel(PanelStudy):
 
     def narrow_panel(self, *columns: str) -> DataFrame:
         """`panel` for a job that needs few columns: no others are read or shuffled."""
-        return materialize(one_row_per_wave(self.delivered.select("row_id", "hh", "wave", *columns)))
+        rows = self.delivered.select("row_id", "hh", "wave", *columns)
+        return materialize(one_row_per_wave(rows))
 
     @view
     def variables(self) -> DataFrame:

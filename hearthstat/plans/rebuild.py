@@ -11,14 +11,14 @@ from hearthstat.runtime import side_by_side
 from hearthstat.sources.tables import check_inputs
 
 MEASUREMENTS = (
-    *("unit_factors", "unit_fallbacks"),
-    *("land_values", "land_fill_report"),
-    *("consumer_prices", "consumption_account", "animal_produce"),
-    *("producer_prices", "crop_prices", "livestock_prices", "farm_income", "farm_wealth"),
-    *("plot_crop_table", "plot_crop_trim_report"),
-    *("nonfarm_income", "demographics", "wealth_account"),
-    *("household_waves", "totals_profile"),
-    *("exported_panel", "panel_link_problems"),
+    "unit_factors", "unit_fallbacks",
+    "land_values", "land_fill_report",
+    "consumer_prices", "consumption_account", "animal_produce",
+    "producer_prices", "crop_prices", "livestock_prices", "farm_income", "farm_wealth",
+    "plot_crop_table", "plot_crop_trim_report",
+    "nonfarm_income", "demographics", "wealth_account",
+    "household_waves", "totals_profile",
+    "exported_panel", "panel_link_problems",
 )
 RESULTS = ("insurance_coefficients", "sample_sizes", "inequality_table", "composition_table")
 

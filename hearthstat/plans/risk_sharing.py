@@ -26,8 +26,8 @@ def location_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_model_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts per head, shifted logs, age squared, and dummies for sex and region."""
     return CompanionPanel(spark, data_dir).variables.select(
-        *["hh", "wave", *(f"{name}_cap" for name in TOTALS), *LOGS],
-        *["age_sq", "female", "region2", "region3", "region4"],
+        "hh", "wave", *(f"{name}_cap" for name in TOTALS), *LOGS,
+        "age_sq", "female", "region2", "region3", "region4",
     )
 
 
@@ -64,7 +64,8 @@ def risk_sharing_early_waves(spark: SparkSession, data_dir: str, last: int = 201
 
 def risk_sharing_on_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 360 tests on logs net of household traits, so that ageing or a birth is not a shock."""
-    return insurance.risk_sharing(insurance.net_of_traits(CompanionPanel(spark, data_dir).variables))
+    variables = CompanionPanel(spark, data_dir).variables
+    return insurance.risk_sharing(insurance.net_of_traits(variables))
 
 
 def risk_sharing_with_controls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def risk_sharing_with_controls(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_sharing_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely consumption follows income in each district."""
     study = CompanionPanel(spark, data_dir)
-    return insurance.risk_sharing_by_district(samples.estimation_sample(study.variables), study.panel)
+    sample = samples.estimation_sample(study.variables)
+    return insurance.risk_sharing_by_district(sample, study.panel)
 
 
 def risk_sharing_two_way_effects(

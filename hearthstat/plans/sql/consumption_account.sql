@@ -3,7 +3,8 @@ WITH baskets AS (
     SELECT wave, hh, basket,
         CASE basket WHEN 'food' THEN 52 WHEN 'nondurable' THEN 12 ELSE 1 END AS periods,
         CASE WHEN basket = 'durable' AND wave <= 2010 THEN 0 ELSE periods END AS in_kind,
-        periods * list_sum([0, sum(purch_value), sum(away_value) FILTER (basket = 'food')]) AS purch,
+        periods * list_sum([0, sum(purch_value), sum(away_value) FILTER (basket = 'food')])
+            AS purch,
         in_kind * coalesce(sum(own_value), 0) AS own,
         in_kind * coalesce(sum(gift_value), 0) AS gift,
         52 * sum(coalesce(own_value, 0)) FILTER (code BETWEEN 117 AND 125) AS animal

@@ -22,7 +22,8 @@ WITH records AS (
         FROM cover JOIN expected USING (wave) GROUP BY ALL
     ) USING (table_name, wave, hh)
 )
-SELECT table_name, wave, coalesce(sum(answers), 0)::BIGINT AS row_count, count(answers) AS households,
+SELECT table_name, wave, coalesce(sum(answers), 0)::BIGINT AS row_count,
+    count(answers) AS households,
     count(answers) FILTER (sheets IS NULL) AS orphan_households,
     coalesce(sum(answers) FILTER (sheets IS NULL), 0)::BIGINT AS orphan_rows,
     count(answers) FILTER (sheets > 1) AS ambiguous_households,

@@ -17,5 +17,6 @@ WITH linked AS (
 )
 SELECT * FROM logged
 WHERE crop IS NULL OR crop NOT IN (
-    'Other', 'Others', 'Natural Pastures', 'Plantation Trees', 'Other Forest Trees', 'Fallow', 'Bush'
+    'Other', 'Others', 'Natural Pastures', 'Plantation Trees', 'Other Forest Trees',
+    'Fallow', 'Bush'
 )

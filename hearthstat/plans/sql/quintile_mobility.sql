@@ -4,7 +4,8 @@ WITH edges AS (
     SELECT wave, measure, unnest(quantile_cont(x, [0.2, 0.4, 0.6, 0.8])) AS edge
     FROM companion_totals GROUP BY wave, measure
 ), ranked AS (
-    SELECT hh, wave, ordinal, measure, count(*) FILTER (x > edge + 1e-9 * abs(edge))::INT AS quintile
+    SELECT hh, wave, ordinal, measure,
+        count(*) FILTER (x > edge + 1e-9 * abs(edge))::INT AS quintile
     FROM companion_totals JOIN edges USING (wave, measure) JOIN wave_indexes USING (wave)
     GROUP BY ALL
 ), moves AS (

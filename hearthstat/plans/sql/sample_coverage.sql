@@ -4,7 +4,8 @@ SELECT wave, breakdown, cell, count(*) AS interviews, count(DISTINCT hh) AS hous
 FROM (
     SELECT *, unnest(['district', 'county', 'subcounty', 'parish', 'month']) AS breakdown,
         unnest([
-            district_code::VARCHAR, county, upper(subcounty), parish, visit_year || '-' || visit_month
+            district_code::VARCHAR, county, upper(subcounty), parish,
+            visit_year || '-' || visit_month
         ]) AS cell
     FROM cover
 )

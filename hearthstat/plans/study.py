@@ -1,4 +1,4 @@
-"""How each table on the way from the questionnaire modules to the panels is made from the others."""
+"""How each table between the questionnaire modules and the panels is made from the others."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ def open_store(
     """The output folder, in which only tables made from these very inputs and rules are trusted."""
     if output_dir is None:
         return Store(spark)
-    return Store(spark, output_dir, f"{__version__} {input_version(spark, data_dir, reads)} {rules}")
+    version = f"{__version__} {input_version(spark, data_dir, reads)} {rules}"
+    return Store(spark, output_dir, version)
 
 
 class Study(Tables):

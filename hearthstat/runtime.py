@@ -21,13 +21,12 @@ T = TypeVar("T")
 MAX_GROUP_ROWS = "spark.hearthstat.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.hearthstat.maxBroadcastRows"
 
-_INLINE_ROWS = 5000
 _folder_lock = threading.Lock()
 
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold or sort."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -76,18 +75,11 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def lookup_side(df: DataFrame) -> DataFrame:
     """Compute a table of group statistics once and prepare it for joining onto many rows.
 
-    It is broadcast if it proves to be within `max_broadcast_rows`, and else joins by shuffle. Its
-    values are fixed, so a retried task sees the same bounds and coefficients as every other: a
-    handful of rows become part of the plan, and more are materialized.
+    It is broadcast if it proves to be within `max_broadcast_rows`, and else joins by shuffle. Being
+    stored, it shows a retried task the same bounds and coefficients as every other.
     """
-    spark = df.sparkSession
-    limit = max_broadcast_rows(spark)
-    inline = min(limit, _INLINE_ROWS)
-    head = df.limit(inline + 1).toArrow()
-    if head.num_rows <= inline:
-        return F.broadcast(spark.createDataFrame(head, df.schema))
     table = materialize(df)
-    return F.broadcast(table) if table.count() <= limit else table
+    return F.broadcast(table) if table.count() <= max_broadcast_rows(df.sparkSession) else table
 
 
 def groups_fit_in_task(df: DataFrame, by: Sequence[str]) -> bool:
@@ -104,5 +96,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 
 def ship_to_executors(module: str) -> None:
-    """Send a module's functions along with their tasks, so executors need no copy of the library."""
+    """Send a module's functions with their tasks, so that executors need no copy of it."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -21,7 +21,7 @@ _LINE_END = literal(r"\r?\n|\r\z")
 
 
 def read_as(text: str, field: StructField) -> str:
-    """Expression for text as the field's type; null unless a number is a plain decimal that fits."""
+    """Expression for text as the field's type. A number must be a plain decimal that fits it."""
     kind = field.dataType.simpleString()
     if isinstance(field.dataType, IntegralType):
         return f"try_cast(regexp_extract({text}, {_WHOLE}, 1) AS {kind})"

@@ -121,7 +121,7 @@ class Store:
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema.toNullable())
 
     def _swap_in(self, name: str) -> None:
-        """Copy staged rows into the table, if any are waiting. This can be repeated at any point."""
+        """Copy staged rows into the table, if any are waiting. It can be repeated at will."""
         if waiting := self.recorded(f"{name}.staged"):
             rows = self._scan(f"_staged/{name}", StructType.fromJson(waiting["schema"]))
             writer = rows.write.option("partitionOverwriteMode", "dynamic")

@@ -29,8 +29,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # The file source takes a folder or a pattern, but not the plain name of a file.
         folder, _, file = path.rpartition("/")
         path = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", folder) + "/{" + file + "}"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", spark.conf.get(MAX_BATCH_FILES, "5000")).parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", spark.conf.get(MAX_BATCH_FILES, "5000"))
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def drain(
@@ -52,7 +52,7 @@ def drain(
 def keep_up_to_date(
     totals: DataFrame, store: Store, name: str, keys: Sequence[str], partition: str
 ) -> DataFrame:
-    """Upsert the rows that each batch changes in a streaming aggregation; return the stored table."""
+    """Upsert the rows of a streaming aggregation that each batch changes; return the table."""
     drain(totals, store, name, lambda rows, _: store.upsert(name, rows, keys, partition), "update")
     if not store.recorded(name):
         return store.spark.createDataFrame([], totals.schema)

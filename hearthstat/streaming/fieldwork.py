@@ -95,8 +95,8 @@ def stream_lines_to_covers(
         for table, answer in {"consumption": "code", "cover": "district_code"}.items()
     ).where("recorded_at IS NOT NULL")
     seen = BatchLog(store, "matchable_rows", uploads.schema, ["module", "wave"])
-    nothing = seen.read("false")
-    pairs = BatchLog(store, "matched_lines", monitors.match_lines_to_covers(nothing, nothing).schema)
+    pair_up, nothing = monitors.match_lines_to_covers, seen.read("false")
+    pairs = BatchLog(store, "matched_lines", pair_up(nothing, nothing).schema)
 
     def match(arrived: DataFrame, batch: int) -> None:
         seen.append(arrived, batch)
@@ -105,8 +105,8 @@ def stream_lines_to_covers(
         def rows(module: str, since: str) -> DataFrame:
             return seen.read(f"module = '{module}' AND {waves} AND batch {since} {batch}")
 
-        for_new_lines = monitors.match_lines_to_covers(rows("consumption", "="), rows("cover", "<="))
-        for_old_lines = monitors.match_lines_to_covers(rows("consumption", "<"), rows("cover", "="))
+        for_new_lines = pair_up(rows("consumption", "="), rows("cover", "<="))
+        for_old_lines = pair_up(rows("consumption", "<"), rows("cover", "="))
         pairs.append(for_new_lines.unionByName(for_old_lines), batch)
 
     drain(uploads, store, "lines_to_covers", match)

@@ -38,7 +38,7 @@ def basket_totals(consumption: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def cover_register(cover: DataFrame) -> DataFrame:
-    """Each household's most recently recorded sheet, and whether its sheets `disagree` on its place."""
+    """Each household's last recorded sheet, and whether its sheets `disagree` on its place."""
     households = cover.groupBy(*HOUSEHOLD).agg(
         *named(
             latest=f"max(struct(recorded_at, row_id, {', '.join(_PLACE_ANSWERS)}))",
@@ -53,7 +53,8 @@ def cover_register(cover: DataFrame) -> DataFrame:
 def weekly_unit_values(consumption: DataFrame) -> DataFrame:
     """What was bought and paid per food item and unit, in weeks from Monday 00:00 UTC."""
     known = all_present(["recorded_at", "code", "unit"])
-    purchases = consumption.where(f"basket = 'food' AND {known} AND purch_quant > 0 AND purch_value > 0")
+    food = consumption.where(f"basket = 'food' AND {known}")
+    purchases = food.where("purch_quant > 0 AND purch_value > 0")
     instant = "unix_micros(recorded_at)"
     week_start = f"timestamp_micros({instant} - pmod({instant} - {_FIRST_MONDAY}, {WEEK}))"
     return purchases.groupBy(*named(week_start=week_start), "code", "unit").agg(
@@ -109,11 +110,11 @@ def match_lines_to_covers(lines: DataFrame, covers: DataFrame) -> DataFrame:
         *HOUSEHOLD, "row_id AS line_row_id", "code", "instant", f"{stretch} AS stretch"
     )
     interviews = timed(covers).selectExpr(
-        *[*HOUSEHOLD, "row_id AS cover_row_id", "district_code", "instant AS began"],
+        *HOUSEHOLD, "row_id AS cover_row_id", "district_code", "instant AS began",
         f"explode(array({stretch}, {stretch} + 1)) AS stretch",
     )
     pairs = recorded.join(interviews, [*HOUSEHOLD, "stretch"])
     return pairs.where(f"instant - began BETWEEN 0 AND {MATCH_WINDOW}").selectExpr(
-        *["line_row_id", "cover_row_id", *HOUSEHOLD, "code", "district_code"],
+        "line_row_id", "cover_row_id", *HOUSEHOLD, "code", "district_code",
         f"(instant - began) DIV {SECOND} AS lag_seconds",
     )

@@ -1,5 +1,6 @@
 -- Each household's most recently recorded cover sheet, and whether its sheets disagree.
-SELECT wave, hh, row_id, recorded_at, region, urban, district_code, count(*) OVER household AS sheets,
+SELECT wave, hh, row_id, recorded_at, region, urban, district_code,
+    count(*) OVER household AS sheets,
     greatest(
         count(DISTINCT region) OVER household, count(DISTINCT urban) OVER household,
         count(DISTINCT district_code) OVER household

@@ -12,7 +12,8 @@ FROM (
         list_min(amounts) < 0 AS negative,
         (crop IS NULL OR crop = '')
             AND NOT EXISTS (FROM codebook WHERE kind = 'crop' AND code = crop_code) AS no_crop,
-        known_total > 0 AND NOT EXISTS (FROM codebook WHERE kind = 'unit' AND code = unit) AS no_unit,
+        known_total > 0
+            AND NOT EXISTS (FROM codebook WHERE kind = 'unit' AND code = unit) AS no_unit,
         list_max([nullif(part, 99999) FOR part IN uses]) > known_total AS use_above_total,
         nullif(sell, 99999) > 0 AND nullif(value_sells, 99999) IS NULL AS sale_without_value
     FROM records

@@ -81,7 +81,7 @@ def estimation_sample(panel, waves):
     for design, in_design in designs.items():
         for subsample, in_place in places.items():
             usable = panel["lnc"].notna() & panel["lny"].notna() & in_design & in_place
-            part = panel[usable].sort_values(["hh", "wave"]).assign(design=design, subsample=subsample)
+            part = panel[usable].sort_values("wave").assign(design=design, subsample=subsample)
             part["avgc"] = part.groupby(["wave", "region"])["lnc"].transform("mean")
             for name in ("lnc", "lncfood", "lny", "avgc"):
                 part[f"d_{name}"] = part.groupby("hh")[name].diff()
@@ -112,10 +112,10 @@ def insurance_grid(panel, waves=5):
     for design, equation, estimator in models:
         usable = sample[sample["design"] == design].dropna(subset=equations[equation])
         for subsample, ranking, quintile in groups:
-            part = usable[(usable["subsample"] == subsample) & (usable[f"rank_{ranking}"] == quintile)]
+            chosen = (usable["subsample"] == subsample) & (usable[f"rank_{ranking}"] == quintile)
+            part, cell = usable[chosen], (design, equation, estimator, subsample, ranking, quintile)
             estimates = _income_effect(part, equations[equation], estimator)
-            counts = (len(part), part["hh"].nunique(), 0)
-            table.append((design, equation, estimator, subsample, ranking, quintile, *counts, *estimates))
+            table.append((*cell, len(part), part["hh"].nunique(), 0, *estimates))
     keys = ["design", "equation", "estimator", "subsample", "ranking"]
     figures = ["quintile", "n", "households", "min_n", "coef", "se", "half_width"]
     grid = pd.DataFrame(table, columns=keys + figures)

@@ -48,10 +48,11 @@ def regular(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def rough(spark, small_dir, tmp_path_factory):
-    """Small tables full of nulls, repeats and one huge household, in a session that splits groups."""
+    """Small tables with nulls, repeats and a huge household, in a session that splits groups."""
     folder = roughen(small_dir, tmp_path_factory.mktemp("rough-input"))
     settings = {MAX_GROUP_ROWS: 15, "spark.sql.session.timeZone": "Pacific/Auckland"}
-    return Inputs(session_with(spark, settings), folder, str(tmp_path_factory.mktemp("rough-output")))
+    output_dir = str(tmp_path_factory.mktemp("rough-output"))
+    return Inputs(session_with(spark, settings), folder, output_dir)
 
 
 @pytest.fixture(scope="session", params=["regular", "rough"])

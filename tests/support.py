@@ -36,7 +36,7 @@ def frame(spark, ddl, rows):
 
 
 def arrow_module(name, records, **common):
-    """An input table from dicts. Rows are numbered, and belong to one household unless they say so."""
+    """An input table from dicts. Rows are numbered, and by default belong to one household."""
     defaults = {"wave": 2009, "hh": "1", "season": 1, **common}
     rows = [{"row_id": number, **defaults, **record} for number, record in enumerate(records, 1)]
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name].toNullable()))
@@ -106,8 +106,8 @@ class Inputs:
 
     def pandas(self, name):
         """An input table or the result of a definition."""
-        table = self.db.sql(f"FROM {name}").to_arrow_table() if name in SCHEMAS else self.defined(name)
-        return table.to_pandas()
+        query = f"FROM {name}" if name in SCHEMAS else definition(name)
+        return self.db.sql(query).to_arrow_table().to_pandas()
 
     def stored(self, name):
         return self.spark.read.parquet(f"{self.output_dir}/{name}")

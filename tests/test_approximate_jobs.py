@@ -129,7 +129,7 @@ def test_land_model_beats_county_means_on_another_wave(request, size, at_most):
     assert np.isfinite(np.log(predicted["price_hat"])).all()
 
     stated = parcels[~parcels["outlier"] & (parcels["p_acre"] > 0)]
-    training, tested = stated[stated["wave"] == 2010], stated[stated["wave"] == 2009].merge(predicted)
+    training, tested = stated.query("wave == 2010"), stated.query("wave == 2009").merge(predicted)
     logs = np.log(training["p_acre"])
     baseline = tested["county"].map(logs.groupby(training["county"]).mean()).fillna(logs.mean())
     actual = tested["p_acre"] * 0.77845969 / 0.709890102
@@ -145,7 +145,7 @@ def test_consumption_model_beats_the_mean_on_the_last_wave(regular):
     assert np.isfinite(np.log(last["ctotal_hat"])).all()
     assert (last["is_gap"] == last["ctotal"].isna()).all()
 
-    earlier, tested = panel[(panel["wave"] < 2015) & (panel["ctotal"] > 0)], last[last["ctotal"] > 0]
+    earlier, tested = panel.query("wave < 2015 and ctotal > 0"), last.query("ctotal > 0")
     baseline = np.exp(np.log(earlier["ctotal"]).mean())
     errors = rmse(tested["ctotal"], tested["ctotal_hat"]), rmse(tested["ctotal"], baseline)
     assert errors[0] <= 0.7 * errors[1]

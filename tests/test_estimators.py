@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.support import close_to, column, frame, rows
 
 LINE = list(zip([1, 2, 3, 4, 5, None], [2, 4, 5, 4, 5, 9]))
+NESTED = list(zip([*"aabbcc", None], [1, 1, 1, 1, 2, 2, 2], [1, 3, 5, 7, 4, 4, 9]))
 TWO_HOUSEHOLDS = list(zip([1, 1, 1, 2, 2, 2], [1, 2, 3] * 2, [2, 4, 7, 5, 6, 7]))
 
 
@@ -77,9 +78,6 @@ def test_two_way_effects_match_explicit_dummies(either):
     assert rows(stopped, "converged", "iterations") == [(False, 1)]
 
 
-NESTED = [("a", 1, 1), ("a", 1, 3), ("b", 1, 5), ("b", 1, 7), ("c", 2, 4), ("c", 2, 4), (None, 2, 9)]
-
-
 def test_collinear_levels_count_once_in_a_comparison(spark):
     table = frame(spark, "county string, zone int, y double", NESTED)
     models = {("county", "zone"): "true", ("zone",): "y = 4"}

@@ -27,7 +27,8 @@ def test_excluding_codes_keeps_missing_ones(spark):
 
 def test_fan_out_repeats_each_row_per_entry(spark):
     wide = frame(spark, "a int, b int", [(1, None)])
-    assert rows(wide.select(fan_out(["name", "x"], {"a": "a", "b": "b"}))) == [("a", 1), ("b", None)]
+    long = wide.select(fan_out(["name", "x"], {"a": "a", "b": "b"}))
+    assert rows(long) == [("a", 1), ("b", None)]
 
 
 def test_row_statistics_skip_missing_values(spark):
@@ -46,7 +47,8 @@ def test_array_sum_counts_missing_as_zero(spark):
 
 
 def test_division_by_zero_and_infinities_are_missing(spark):
-    assert evaluate(spark, "x double", [2, 0, None], arithmetic.ratio("1", "x")) == [0.5, None, None]
+    inverse = arithmetic.ratio("1", "x")
+    assert evaluate(spark, "x double", [2, 0, None], inverse) == [0.5, None, None]
     odd = [1, math.inf, -math.inf, math.nan]
     assert evaluate(spark, "x double", odd, arithmetic.finite("x")) == [1, None, None, None]
 

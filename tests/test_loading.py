@@ -21,12 +21,14 @@ from tests.support import arrow_module, assert_same_table, data_files, module, r
 NAMES = {"hhid": "hh", "q1": "code", "itm": "code", "q2": "unit", "unt": "unit"}
 NAMES |= {"q3": "purch_quant", "qty": "purch_quant", "q4": "purch_value", "paid": "purch_value"}
 NAMES |= {"q5": "own_value", "own": "own_value", "q6": "gift_value", "gift": "gift_value"}
+MISSING = ("", "NA", "nan", "inf", "-inf")
+WHOLE, DECIMAL = r"-?\d+(\.0+)?", r"-?\d+(\.\d+)?"
 
 
-def delivered(file_format, *payloads):
+def delivered(kind, *payloads):
     return [
-        {"file_id": i, "file_path": f"food_{i}.{file_format}", "file_format": file_format, "payload": p}
-        for i, p in enumerate(payloads, 1)
+        {"file_id": i, "file_path": f"food_{i}.{kind}", "file_format": kind, "payload": payload}
+        for i, payload in enumerate(payloads, 1)
     ]
 
 
@@ -47,10 +49,10 @@ def read_csv_plainly(inputs):
         lines = list(csv.reader(file.payload.decode("utf-8-sig").splitlines()))
         for number, fields in enumerate(lines[1:], 2):
             given = zip(map(str.lower, lines[0]), map(str.strip, fields))
-            known = {NAMES[k]: v for k, v in given if k in NAMES and v not in ("", "NA", "nan", "inf")}
+            known = {NAMES[k]: v for k, v in given if k in NAMES and v not in MISSING}
             hh = known.pop("hh", None)
             readable = all(
-                re.fullmatch(r"-?\d+(\.0+)?" if name in ("code", "unit") else r"-?\d+(\.\d+)?", text)
+                re.fullmatch(WHOLE if name in ("code", "unit") else DECIMAL, text)
                 for name, text in known.items()
             )
             if len(fields) == len(lines[0]) and hh and readable:
@@ -120,7 +122,7 @@ def test_a_stata_file_counts_only_if_its_last_observation_is_whole(spark, monkey
     columns = {"HhId": [1e17, 2.5, np.nan], "Q2": [1.0, 2.0, np.nan], "q4": np.float32([0.5, 1, 2])}
     whole = stata(columns, value_labels={"Q2": {1: "bâton"}})
     end_of_data = len(stata(columns))
-    payloads = [whole, whole[: end_of_data + 20], whole[: end_of_data - 1], b"", b"not Stata at all"]
+    payloads = [whole, whole[: end_of_data + 20], whole[: end_of_data - 1], b"", b"no Stata file"]
     payloads.append(stata({"hhid": np.array([], float)}))
     parsed = deliveries.stata_revisits(module(spark, "raw_files", delivered("dta", *payloads)))
     found = rows(parsed, "file_id", "record_no", "hh", "unit", "unit_label", "purch_value", "code")
@@ -129,7 +131,8 @@ def test_a_stata_file_counts_only_if_its_last_observation_is_whole(spark, monkey
         (1, 2, None, 2, None, 1, None),
         (1, 3, None, None, None, 2, None),
     ]
-    assert [row[:2] for row in found[3:]] == [(2, 1), (2, 2), (2, 3), (3, None), (4, None), (5, None)]
+    assert [row[:2] for row in found[3:6]] == [(2, 1), (2, 2), (2, 3)]
+    assert [row[:2] for row in found[6:]] == [(3, None), (4, None), (5, None)]
     assert rows(parsed.where("problem IS NOT NULL"), "file_id") == [(3,), (4,), (5,)]
 
 
@@ -154,7 +157,8 @@ def test_revisits_replace_their_items_and_leave_other_waves_untouched(inputs):
     lines = lines[lines["file_id"] == lines.groupby(item)["file_id"].transform("max")]
     food = inputs.pandas("consumption").query("basket == 'food'")
     food = food.merge(lines[item].drop_duplicates(), how="left", indicator="match")
-    kept = food[food["match"] == "left_only"].assign(origin="survey", source_id=food["row_id"], line_no=0)
+    kept = food[food["match"] == "left_only"]
+    kept = kept.assign(origin="survey", source_id=kept["row_id"], line_no=0)
     expected = pd.concat([kept, lines.assign(origin="revisit", source_id=lines["file_id"])])
 
     merged = inputs.run(loading.merge_food_revisits)
@@ -174,7 +178,7 @@ def test_layouts_cover_every_module_and_name_only_declared_columns():
 
 def test_harmonized_revisits_are_the_lines_of_both_formats(inputs):
     report = inputs.run(loading.harmonize_all_modules).toPandas()
-    columns = ["wave", "string(hh) AS hh", "code", "unit", "purch_quant", "purch_value", "own_value"]
+    columns = ["wave", "string(hh) AS hh", *deliveries.REVISIT_SCHEMA.names[1:]]
     csv_lines, stata_lines, harmonized = (
         table.where("hh IS NOT NULL").selectExpr(*columns)
         for table in (
@@ -196,7 +200,7 @@ def test_a_folder_of_sections_becomes_input_for_the_other_jobs(spark, tmp_path):
         "2013/agsec2a.csv": b"HHID,a2aq14,a2aq17,a2aq18\nH1,50,2,3\n",
         "2013/agsec2b.csv": b"HHID,a2bq9,a2bq13\nH1,20,NA\n",
         "2013/agsec3b.csv": b"HHID,plotID,a3bq33a_1,a3bq33c_1\nH1,4,1,2\n",
-        "2013/gsec15d.csv": b"HHID,a,b,c,d,e\nH1,201,1,10,20,30\n",
+        "2013/gsec15d.csv": b"HHID,a,b,c,d,e\nH1,201,1,5,6,7\n",
         "2013/weights.csv": b"HHID,weight\nH1,1\n",
     }
     for name, payload in files.items():
@@ -213,7 +217,7 @@ def test_a_folder_of_sections_becomes_input_for_the_other_jobs(spark, tmp_path):
         "herds": (("hh", "size_class", "species", "head"), [("7", "small", "Goats", 4)]),
         "parcels": (("quality", "water_source"), [(None, None), (1, None), (2, 3)]),
         "plot_inputs": (("season", "plot", "family_days"), [(2, 4, [1, None, 2, None, None])]),
-        "consumption": (("basket", "code", "purch_value", "gift_value"), [("durable", 201, 10, 30)]),
+        "consumption": (("basket", "code", "purch_value", "gift_value"), [("durable", 201, 5, 7)]),
     }
     for table, (columns, values) in expected.items():
         assert rows(read_table(spark, out, table), *columns) == values

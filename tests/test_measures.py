@@ -90,7 +90,8 @@ def test_prices_fall_back_through_every_level(spark):
     table = frame(spark, f"{CROP_PRICES}, p_sell double, p_c double", listed)
     places = [("Yam", 3, "d", "c"), ("Yam", 3, "d", "x"), ("Yam", 3, "x", None)]
     places += [("Yam", None, None, None), (None, 3, "d", "c")]
-    ddl = "row_id long, wave int, season int, crop string, price_region int, district string, county string"
+    ddl = "row_id long, wave int, season int, crop string, "
+    ddl += "price_region int, district string, county string"
     harvest = frame(spark, ddl, [(i, 2009, 1, *place) for i, place in enumerate(places)])
     priced = prices.resolve_prices(harvest, table)
     assert column(priced, "p_c_county") == [1, 2, 3, 4, None]
@@ -100,7 +101,8 @@ def test_prices_fall_back_through_every_level(spark):
 
 def test_consumption_is_annualised_and_early_durables_count_purchases_only(spark):
     amounts = {"purch_value": 1, "away_value": 2, "own_value": 4, "gift_value": 8}
-    lines = [{"basket": "food", "code": 117}, {"basket": "durable"}, {"basket": "durable", "wave": 2011}]
+    lines = [{"basket": "food", "code": 117}]
+    lines += [{"basket": "durable", "wave": wave} for wave in (2009, 2011)]
     account = consumption.consumption_account(module(spark, "consumption", lines, **amounts))
     assert rows(account, "wave", "cfood", "cnodur", "cdur", "animal_own") == [
         (2009, 15 * 52, None, 1, 4 * 52),
@@ -127,7 +129,7 @@ def test_sixteen_is_adult_and_an_unknown_age_is_neither(spark):
     ages = {"a": 15, "b": 16, "c": None}
     forms = [{"form": "roster", "pid": pid, "age": age} for pid, age in ages.items()]
     forms += [{"form": "health", "pid": pid, "illyes": 2} for pid in [*ages, "not on the roster"]]
-    records = module(spark, "person_records", forms)
+    records = people.persons(module(spark, "person_records", forms))
     counts = ("ill_members", "ill_children", "ill_adults")
     assert rows(people.household_health(records), *counts) == [(3, 1, 1)]
     assert rows(people.household_health(records, ORIGINAL), *counts) == [(3, 1, 0)]
@@ -138,7 +140,8 @@ def test_an_untraded_species_takes_its_class_mean_and_a_herd_without_costs_count
     sales += [{"species": "pig", "sold": 1, "sold_value": 50}, {"species": "sheep", "head": 3}]
     herds = module(spark, "herds", sales, size_class="small")
     valued = livestock.value_herds(herds, livestock.livestock_prices(herds))
-    others = module(spark, "hh_records", []), frame(spark, "wave int, hh string, animal_own double", [])
+    nothing_eaten = frame(spark, "wave int, hh string, animal_own double", [])
+    others = module(spark, "hh_records", []), nothing_eaten
     account = livestock.livestock_account(valued, *others)
     assert rows(account) == [(2009, "1", 140, None, 140, 90, 0)]
     assert livestock.livestock_account(valued, *others, ORIGINAL).isEmpty()

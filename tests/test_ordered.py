@@ -1,6 +1,5 @@
 """Differences, running totals and carried values."""
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,7 +9,8 @@ from tests.support import column, frame, rows
 
 def test_differences_bridge_gaps_but_not_missing_values(spark):
     values = [(1, 2013, 7), (1, 2009, 1), (1, 2010, 3), (2, 2009, None), (2, 2010, 5)]
-    changes = first_difference(frame(spark, "hh int, wave int, x int", values), ["hh"], "wave", ["x"])
+    panel = frame(spark, "hh int, wave int, x int", values)
+    changes = first_difference(panel, ["hh"], "wave", ["x"])
     assert [row[2] for row in rows(changes, "hh", "wave", "d_x")] == [None, 2, 4, None, None]
 
 
@@ -42,5 +42,6 @@ def test_each_fill_pass_sees_the_one_before(either):
 
 def test_a_value_is_carried_over_ranges_that_have_none(cramped):
     known = {3: 1.0, 250: 2.0}
-    table = frame(cramped, "row_id long, k int, x double", [(i, 1, known.get(i)) for i in range(300)])
+    values = [(i, 1, known.get(i)) for i in range(300)]
+    table = frame(cramped, "row_id long, k int, x double", values)
     assert column(forward_fill(table, "x", [["k"]]), "x") == [None] * 3 + [1] * 247 + [2] * 50

@@ -47,8 +47,9 @@ def test_awkward_distributions_match_numpy(either):
 
 
 def test_narrowing_leaves_no_more_distinct_values_than_a_task_may_hold(cramped):
-    wanted = list(all_quantiles("x").values())
-    for name, *ends in quantiles._brackets(awkward_groups(cramped), ["name"], wanted).collect():
+    brackets = quantiles._brackets(awkward_groups(cramped), ["name"], {"x": PROBABILITIES}, "1")
+    assert brackets.count() == 5
+    for name, *ends in brackets.collect():
         values = DISTRIBUTIONS[name]
         for low, high in zip(ends[::2], ends[1::2]):
             assert len(set(values[(low <= values) & (values <= high)])) <= 3
@@ -61,6 +62,13 @@ def test_missing_keys_are_dropped_and_other_aggregates_see_the_true_values(eithe
     assert found == [(1, 4.5, 9, 10), (2, None, None, 1)]
 
 
+def test_a_row_can_stand_for_several(either):
+    values, copies = np.arange(40.0) ** 2, np.arange(40) % 7 + 1
+    table = frame(either, "x double, n long", zip(values, copies))
+    found = rows(summarize(table, [], all_quantiles("x"), copies="n"))
+    assert found == [pytest.approx(np.quantile(np.repeat(values, copies), PROBABILITIES))]
+
+
 def test_narrowing_refuses_infinite_values(cramped):
     with pytest.raises(Exception, match="finite"):
         summarize(frame(cramped, "x double", [1, 2, 3, 4, math.inf]), [], {"mid": median("x")})

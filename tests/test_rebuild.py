@@ -48,9 +48,10 @@ def test_the_grid_is_that_of_the_defined_panel(rebuilt):
 def test_the_stored_reports_describe_the_built_panel(rebuilt):
     inputs = rebuilt.inputs
     panel, waves = inputs.pandas("household_panel"), inputs.pandas("wave_dataset")
-    table = inputs.stored("inequality_table").where("subsample = 'national' AND wave_label = '2013'")
+    cell = "subsample = 'national' AND wave_label = '2013' AND measure = 'wtotal'"
     expected = brute_force.gini(panel.query("wave == 2013")["wtotal"])
-    assert rows(table.where("measure = 'wtotal'"), "gini") == [pytest.approx((expected,))]
+    found = rows(inputs.stored("inequality_table").where(cell), "gini")
+    assert found == [pytest.approx((expected,))]
     assert inputs.stored("composition_table").count() == 300
     assert inputs.stored("totals_profile").count() == 15
 
@@ -146,7 +147,7 @@ def test_stacked_variants_equal_separate_runs_under_their_rules(rebuilt):
 
     moved = shifts[shifts["cells_moved"] > 0].groupby("slip")["figure"].apply(set)
     assert moved["local_samples_keep_gaps"] == {"income_coefficient"}
-    # Trimming has removed every loss from this panel, so the slip in the Gini has nothing to act on.
+    # Trimming has removed every loss from this panel, so the slip in the Gini cannot show.
     assert inputs.stored("household_panel").where("least(ctotal, inctotal, wtotal) < 0").isEmpty()
     assert set(replication.SLIPS) - set(moved.index) == {"gini_adds_negative_minimum"}
 
@@ -156,9 +157,10 @@ def test_the_slip_in_the_gini_moves_only_a_measure_with_losses(regular):
     variants = replication.Replication(Study(regular.spark, regular.folder), [slip])
     incomes = [(name, hh, x) for name in variants.variants for hh, x in enumerate((-1, 2, 5))]
     panel = frame(regular.spark, "slip string, hh long, inctotal double", incomes).selectExpr(
-        *["*", "2009 AS wave", "1 AS region", "0 AS urban"],
+        "*", "2009 AS wave", "1 AS region", "0 AS urban",
         *(f"double(hh) AS {name}" for name in ("ctotal", "wtotal", "lnc", "lncfood", "lny")),
     )
-    moved = replication.shifts(variants.results(panel)).where(f"slip = '{slip}' AND cells_moved > 0")
+    shifts = replication.shifts(variants.results(panel))
+    moved = shifts.where(f"slip = '{slip}' AND cells_moved > 0")
     found = rows(moved, "figure", "mean_corrected", "mean_with_slip")
     assert found == [pytest.approx(("gini_inctotal", 4 / 9, 4 / 3))]

@@ -125,8 +125,9 @@ def test_trait_residuals(inputs, residuals):
 
 def test_production_functions(inputs):
     factors = ["lnarea", "lnl", "lnm"]
+    records = inputs.pandas("plot_crop_panel").dropna(subset=["lny", *factors])
     expected = []
-    for crop, part in inputs.pandas("plot_crop_panel").dropna(subset=["lny", *factors]).groupby("crop"):
+    for crop, part in records.groupby("crop"):
         fit = brute_force.least_squares(part["lny"], part[factors])
         usable = fit and fit.r2 is not None
         estimates = (*fit.coef[1:], *fit.robust[1:], fit.r2) if usable else [np.nan] * 7

@@ -22,7 +22,8 @@ def test_drop_ambiguous_drops_every_row_of_a_repeated_key(spark):
 
 def test_lookup_first_never_multiplies_rows_and_null_matches_nothing(spark):
     left = frame(spark, "k int", [1, 1, 2, None])
-    right = frame(spark, "row_id long, k int, x string", [(9, 1, "late"), (3, 1, "first"), (1, None, "?")])
+    matches = [(9, 1, "late"), (3, 1, "first"), (1, None, "?")]
+    right = frame(spark, "row_id long, k int, x string", matches)
     found = rows(relational.lookup_first(left, right, ["k"]))
     assert found == [(None, None), (1, "first"), (1, "first"), (2, None)]
 
@@ -87,5 +88,6 @@ def test_chains_of_any_length_end_and_loops_do_not(either):
     chain = [(f"n{i}", f"n{i - 1}") for i in range(1, 41)]
     loops = [("a", "b"), ("b", "a"), ("into", "a"), ("self", "self")]
     found = rows(follow_chains(frame(either, "source string, target string", chain + loops)))
-    expected = [(f"n{i}", "n0", i) for i in range(1, 41)] + [(name, None, None) for name, _ in loops]
+    expected = [(f"n{i}", "n0", i) for i in range(1, 41)]
+    expected += [(name, None, None) for name, _ in loops]
     assert found == sorted(expected)

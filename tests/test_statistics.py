@@ -60,17 +60,20 @@ def test_correlations_are_pairwise(spark):
 
 
 def test_missing_report(spark):
-    report = statistics.missing_report(frame(spark, "x int", [None, 99, 0, -1, 5]), ["x"], unknown=[99])
+    answers = frame(spark, "x int", [None, 99, 0, -1, 5])
+    report = statistics.missing_report(answers, ["x"], unknown=[99])
     assert rows(report) == [("x", 5, 1, 1, 1, 1, 0.4)]
 
 
 def test_a_part_is_capped_only_if_both_sides_are_known(spark):
-    table = frame(spark, "row_id long, part int, whole int", [(1, 9, 5), (2, 9, None), (3, None, 5)])
+    values = [(1, 9, 5), (2, 9, None), (3, None, 5)]
+    table = frame(spark, "row_id long, part int, whole int", values)
     assert column(variables.cap_to_total(table, ["part"], "whole"), "part") == [5, 9, None]
 
 
 def test_dummies_are_zero_for_a_missing_value(spark):
-    assert column(variables.one_hot(numbered(spark, [1, 2, None]), "x", {"two": 2}), "two") == [0, 1, 0]
+    dummies = variables.one_hot(numbered(spark, [1, 2, None]), "x", {"two": 2})
+    assert column(dummies, "two") == [0, 1, 0]
 
 
 def test_logs_are_shifted_even_by_a_positive_minimum(spark):
@@ -83,7 +86,8 @@ def test_logs_are_shifted_even_by_a_positive_minimum(spark):
 
 def test_gaps_take_the_mean_of_their_group(spark):
     table = frame(spark, "g int, x double", [(1, 1), (1, 5), (1, None), (2, None)])
-    assert rows(variables.fill_with_mean(table, ["x"], ["g"])) == [(1, 1), (1, 3), (1, 5), (2, None)]
+    filled = variables.fill_with_mean(table, ["x"], ["g"])
+    assert rows(filled) == [(1, 1), (1, 3), (1, 5), (2, None)]
 
 
 def test_equal_values_share_a_bin(either):

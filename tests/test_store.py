@@ -40,7 +40,8 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     untouched = data_files(tmp_path / "t/wave=2009")
     for _ in range(2):
         store.upsert("t", frame(spark, DDL, [(1, 2010, None), (3, 2011, "d")]), KEYS, "wave")
-    assert rows(store.read("t")) == [(1, 2009, "a"), (1, 2010, None), (2, 2010, "c"), (3, 2011, "d")]
+    expected = [(1, 2009, "a"), (1, 2010, None), (2, 2010, "c"), (3, 2011, "d")]
+    assert rows(store.read("t")) == expected
     assert data_files(tmp_path / "t/wave=2009") == untouched
 
 
@@ -89,13 +90,15 @@ def test_a_growing_panel_resumes_in_any_order_and_takes_a_corrected_wave(
     monkeypatch.setattr(growing_panel, "update_summary", stop_at_the_third_wave)
     with pytest.raises(Stop):
         growing_panel.panel_wave_upsert(spark, inputs.folder, inputs.output_dir, (2015, 2010, 2013))
-    assert_same_table(inputs.run(growing_panel.panel_wave_upsert), inputs.defined("panel_wave_upsert"))
+    summary = inputs.run(growing_panel.panel_wave_upsert)
+    assert_same_table(summary, inputs.defined("panel_wave_upsert"))
     assert updated == [2015, 2010, 2013, 2009, 2011, 2013]
 
     untouched = data_files(tmp_path / "out/panel/wave=2009")
     corrected = panel.filter((pc.field("wave") != 2011) | (pc.field("urban") == 1))
     pq.write_table(corrected, tmp_path / "companion_panel.parquet")
     inputs = Inputs(spark, inputs.folder, inputs.output_dir)
-    assert_same_table(inputs.run(growing_panel.panel_wave_upsert), inputs.defined("panel_wave_upsert"))
+    summary = inputs.run(growing_panel.panel_wave_upsert)
+    assert_same_table(summary, inputs.defined("panel_wave_upsert"))
     assert updated[6:] == [2011]
     assert data_files(tmp_path / "out/panel/wave=2009") == untouched

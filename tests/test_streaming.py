@@ -34,7 +34,9 @@ def and_then_stop(write):
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, rough, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_without_losing_or_doubling_rows(
+    spark, rough, tmp_path, monkeypatch, name
+):
     session = session_with(spark, {MAX_BATCH_FILES: 1, "spark.sql.shuffle.partitions": 2})
 
     def run():
@@ -56,7 +58,7 @@ def test_a_line_matches_from_the_interview_to_exactly_a_week_after_it(spark):
     def timed(instants):
         table = frame(spark, "row_id long, micros long", list(enumerate(instants)))
         return table.selectExpr(
-            *["row_id", "2009 AS wave", "'1' AS hh", "1 AS code", "1 AS district_code"],
+            "row_id", "2009 AS wave", "'1' AS hh", "1 AS code", "1 AS district_code",
             "timestamp_micros(micros) AS recorded_at",
         )
 
