@@ -14,7 +14,7 @@ from hearthstat.functions.arithmetic import row_sum
 from hearthstat.functions.expressions import all_present, derive
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.measures.money import deflate
-from hearthstat.operators.trimming import Cut, trim_rows, trim_values
+from hearthstat.operators.trimming import Cut, flag_outliers, trim_rows, trim_values
 from hearthstat.operators.variables import divide, one_hot, shifted_log
 from hearthstat.rules import STANDARD, Rules, Wave
 from hearthstat.runtime import materialize
@@ -93,7 +93,8 @@ def trim_components(
         Cut("bs_profit", low=BUSINESS_LOSS_CUT),
         *_upper_cuts(rules, lambda wave: wave.crop_revenue_cut, "crop_revenue"),
     ]
-    return trim_rows(trim_values(settled, by, _other=other_income).drop("_other"), earnings, by)
+    kept = flag_outliers(settled, by, _other=other_income, _earner=earnings).where("NOT _earner")
+    return derive(kept, other_inc="if(_other, NULL, other_inc)").drop("_other", "_earner")
 
 
 def household_totals(

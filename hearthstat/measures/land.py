@@ -83,7 +83,7 @@ def screen_parcels(parcels: DataFrame, geography: DataFrame, rules: Rules = STAN
         sources = [(wave.year, wave.parcel_places_from or wave.year) for wave in rules.waves]
         donors = constant_table(parcels.sparkSession, ["target", "donor"], sources)
         geography = borrow_from(geography, donors, "wave")
-    return with_places(flag_outliers(owned, cuts, ["wave"]), geography).select(
+    return with_places(flag_outliers(owned, ["wave"], outlier=cuts), geography).select(
         "row_id", *HOUSEHOLD, "district", "county", "land_size", "sell_value",
         "p_acre", "value_to_rent", "outlier", *ATTRIBUTES,
     )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -57,21 +57,26 @@ def _any_crossed(bounds: Sequence[_Bound]) -> str:
     return "(" + (" OR ".join(bound.crossed for bound in bounds) or "false") + ")"
 
 
-def flag_outliers(
-    df: DataFrame, cuts: Sequence[Cut], by: Sequence[str] = (), flag: str = "outlier"
-) -> DataFrame:
-    """Add `flag`: whether any cut finds the row extreme. All bounds come from the same rows."""
-    bounds = _bounds(cuts, flag)
-    if bounds:
-        df = attach(df, summarize(df, by, {bound.name: bound.quantile for bound in bounds}), by)
-    return derive(df, **{flag: _any_crossed(bounds)}).drop(*(bound.name for bound in bounds))
+def _with_flags(bounded: DataFrame, bounds: Mapping[str, Sequence[_Bound]]) -> DataFrame:
+    return derive(bounded, **{flag: _any_crossed(each) for flag, each in bounds.items()})
+
+
+def flag_outliers(df: DataFrame, by: Sequence[str] = (), **flags: Sequence[Cut]) -> DataFrame:
+    """Add a column per keyword: whether any of its cuts finds the row extreme.
+
+    All bounds are taken together, from the same rows.
+    """
+    bounds = {flag: _bounds(cuts, flag) for flag, cuts in flags.items()}
+    wanted = {bound.name: bound.quantile for bound in chain(*bounds.values())}
+    bounded = attach(df, summarize(df, by, wanted), by) if wanted else df
+    return _with_flags(bounded, bounds).select(*df.columns, *flags)
 
 
 def trim_rows(
     df: DataFrame, cuts: Sequence[Cut], by: Sequence[str] = (), entity: Sequence[str] = ()
 ) -> DataFrame:
     """Drop the extreme rows or, given an `entity`, all rows of every entity that has one."""
-    flagged = flag_outliers(df, cuts, by, "_extreme")
+    flagged = flag_outliers(df, by, _extreme=cuts)
     if not entity:
         return flagged.where("NOT _extreme").drop("_extreme")
     extreme = flagged.where("_extreme").select(*entity).distinct()
@@ -88,7 +93,7 @@ def trim_entities(
     """Sum `amounts` per entity, apply the cuts to the sums, and drop all rows of extreme ones."""
     keys = [*by, *entity]
     sums = materialize(df.groupBy(*keys).agg(*totals(*amounts)))
-    extreme = flag_outliers(sums, cuts, by).where("outlier").select(*keys)
+    extreme = flag_outliers(sums, by, _extreme=cuts).where("_extreme").select(*keys)
     return join_many_to_one(df, lookup_side(extreme), keys, "left_anti")
 
 
@@ -118,10 +123,9 @@ def trim_values(df: DataFrame, by: Sequence[str] = (), **sequences: Sequence[Cut
         table = lookup_side(summarize(bounded, by, figures, groups_fit=groups_fit))
         bounded, known = join_groups(df, table, by), list(figures)
 
-    flagged = derive(bounded, **{flag: _any_crossed(each) for flag, each in bounds.items()})
     blanks = {
         cut.value: f"if({flag}, NULL, {cut.value})"
         for flag, cuts in sequences.items()
         for cut in cuts
     }
-    return derive(flagged, **blanks).select(*df.columns, *sequences)
+    return derive(_with_flags(bounded, bounds), **blanks).select(*df.columns, *sequences)

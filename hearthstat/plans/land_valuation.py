@@ -73,7 +73,7 @@ def land_price_model(
     """Predicted prices per acre. Stores the model and its test error beside a baseline's."""
     study = Study(spark, data_dir, output_dir)
     parcels = study.screened_parcels
-    model_path = study.store.path("land_price_model")
+    model_path = study.store.claim("land_price_model")
     predicted = materialize(imputation.predict_land_prices(parcels, model_path))
     study.store.write("land_price_errors", imputation.land_price_errors(predicted, parcels))
     return predicted.select("row_id", "wave", "price_hat")

@@ -105,6 +105,6 @@ def consumption_gap_model(
 ) -> DataFrame:
     """Predicted consumption in the last wave. Stores the model and its test error."""
     study = CompanionPanel(spark, data_dir, output_dir)
-    predicted = imputation.predict_consumption(study.panel, study.store.path("consumption_model"))
+    predicted = imputation.predict_consumption(study.panel, study.store.claim("consumption_model"))
     study.store.write("consumption_errors", imputation.consumption_errors(predicted, study.panel))
     return predicted.select("hh", "ctotal_hat", "is_gap")

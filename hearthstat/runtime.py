@@ -19,7 +19,7 @@ from hearthstat.files import Location
 T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.hearthstat.maxGroupRows"
-MAX_BROADCAST_ROWS = "spark.hearthstat.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.hearthstat.maxBroadcastBytes"
 
 _folder_lock = threading.Lock()
 
@@ -29,9 +29,9 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """The most rows of a computed table that may be sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest stored size of a computed table that may be sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, "16000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -63,23 +63,28 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into a working table in the shared folder, where it outlives any executor.
 
     Unlike `checkpoint()`, Parquet lets each later pass read only its own columns and tells Spark
-    the table's true size. The folder is newly made here and goes when the application ends.
+    the table's true size. The table is removed when the application ends.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
-    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
-    Location(spark, path).remove_at_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    return _working_table(df, partition_by)[0]
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
     """Compute a table of group statistics once and prepare it for joining onto many rows.
 
-    It is broadcast if it proves to be within `max_broadcast_rows`, and else joins by shuffle. Being
-    stored, it shows a retried task the same bounds and coefficients as every other.
+    It is broadcast if it proves to be within `max_broadcast_bytes`, and else joins by shuffle.
+    Being stored, it shows a retried task the same bounds and coefficients as every other.
     """
-    table = materialize(df)
-    return F.broadcast(table) if table.count() <= max_broadcast_rows(df.sparkSession) else table
+    table, folder = _working_table(df)
+    return F.broadcast(table) if folder.size() <= max_broadcast_bytes(df.sparkSession) else table
+
+
+def _working_table(df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, Location]:
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
+    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    folder = Location(spark, path)
+    folder.remove_at_exit()
+    return spark.read.schema(df.schema).parquet(path), folder
 
 
 def groups_fit_in_task(df: DataFrame, by: Sequence[str]) -> bool:

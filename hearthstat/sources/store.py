@@ -44,6 +44,17 @@ class Store:
         """The folder of a table."""
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The folder of a table that is about to be written.
+
+        Something that already lies there and that no store put there is never overwritten.
+        """
+        if not self._note(name).exists():
+            if Location(self.spark, self.path(name)).exists():
+                raise FileExistsError(f"{self.path(name)} exists and is not one of our tables")
+            self.record(name, {})
+        return self.path(name)
+
     def has(self, name: str) -> bool:
         """Whether the table is finished. A replacement that was cut short is completed first."""
         self._swap_in(name)
@@ -62,7 +73,7 @@ class Store:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `df` as the whole table and return it as stored."""
         writer = df.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        writer.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by))
         self._mark_finished(name, self._describe(df, partition_by))
         return self._scan(name, df.schema)
 
@@ -70,7 +81,7 @@ class Store:
         """Write `df` as CSV files with a header, for tools that read nothing else."""
         if not self.has(name):
             df.write.csv(
-                self.path(name),
+                self.claim(name),
                 mode="overwrite",
                 header=True,
                 escape='"',
@@ -85,7 +96,8 @@ class Store:
         The rows are staged in full before the table is touched. A stop before that leaves the old
         table; a stop after it leaves a note from which the next reader completes the change.
         """
-        df.write.parquet(self.path(f"_staged/{name}"), mode="overwrite")
+        self.claim(name)
+        df.write.parquet(self.claim(f"_staged/{name}"), mode="overwrite")
         self.record(f"{name}.staged", self._describe(df, partition_by))
         self._swap_in(name)
 

@@ -70,7 +70,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as all that this batch adds."""
-        path = self.store.path(f"{self.name}/batch={batch}")
+        path = f"{self.store.claim(self.name)}/batch={batch}"
         writer = rows.select(self.schema.names).write
         writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hearthstat.runtime import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from hearthstat.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from hearthstat.session import build_session
 from tests.support import Inputs, roughen, session_with
 
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def cramped(spark):
     """A session in which a handful of rows already count as too many for a task or a broadcast."""
-    return session_with(spark, {MAX_GROUP_ROWS: 3, MAX_BROADCAST_ROWS: 3})
+    return session_with(spark, {MAX_GROUP_ROWS: 3, MAX_BROADCAST_BYTES: 0})
 
 
 @pytest.fixture(scope="session", params=["spark", "cramped"])

@@ -86,7 +86,7 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_a_half_written_one(
 
     def stop_halfway_through_wealth(store, name, table, partition_by=()):
         if name == "wealth_account":
-            table.limit(3).write.parquet(store.path(name), mode="overwrite")
+            table.limit(3).write.parquet(store.claim(name), mode="overwrite")
             raise Stop
         return write(store, name, table, partition_by)
 

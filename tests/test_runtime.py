@@ -24,11 +24,11 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("size", "broadcast"), [(10, True), (6000, True), (6001, False)])
+@pytest.mark.parametrize(("size", "broadcast"), [(10, True), (9000, False)])
 def test_a_table_is_broadcast_only_within_the_limit(spark, size, broadcast):
-    settings = {runtime.MAX_BROADCAST_ROWS: 6000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    settings = {runtime.MAX_BROADCAST_BYTES: 9000, "spark.sql.autoBroadcastJoinThreshold": -1}
     session = session_with(spark, settings)
-    joined = session.range(10_000).join(runtime.lookup_side(session.range(size)), "id")
+    joined = session.range(10_000).join(runtime.lookup_side(session.range(0, size, 1, 1)), "id")
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         joined.explain()
     assert ("BroadcastHashJoin" in plan.getvalue(), joined.count()) == (broadcast, size)

@@ -33,6 +33,13 @@ def test_a_damaged_or_outdated_table_is_not_finished(spark, tmp_path):
         store.upsert("t", frame(spark, DDL, [(2, 2009, "b")]), KEYS, "wave")
 
 
+def test_what_the_store_did_not_write_it_does_not_overwrite(spark, tmp_path):
+    (tmp_path / "t").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        Store(spark, tmp_path).write("t", frame(spark, DDL, []))
+    assert (tmp_path / "t").read_text() == "someone else's"
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     store = Store(spark, tmp_path)
     first = frame(spark, DDL, [(1, 2009, "a"), (1, 2010, "b"), (2, 2010, "c")])

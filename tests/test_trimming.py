@@ -36,9 +36,9 @@ def test_sequential_trimming_matches_a_plain_loop(either):
 def test_a_cut_applies_only_where_it_says_and_rounding_noise_is_a_tie(spark):
     values = zip(range(5), ["cut"] * 4 + ["free"], [0.3, 0.3, 0.1 + 0.2, 9, 99])
     table = frame(spark, "row_id long, kind string, x double", values)
-    flagged = flag_outliers(table, [Cut("x", high=0.25, where="kind = 'cut'")])
+    flagged = flag_outliers(table, outlier=[Cut("x", high=0.25, where="kind = 'cut'")])
     assert column(flagged, "outlier") == [False, False, False, True, False]
-    assert not any(column(flag_outliers(table, []), "outlier"))
+    assert not any(column(flag_outliers(table, outlier=[]), "outlier"))
 
 
 def test_an_entity_loses_all_its_rows(spark):
