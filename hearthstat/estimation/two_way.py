@@ -20,6 +20,7 @@ from hearthstat.functions.expressions import all_present, derive, fan_out, liter
 from hearthstat.operators.relational import attach
 from hearthstat.runtime import groups_fit_in_task, materialize, ship_to_executors
 
+MAX_PERIODS = 100
 # The iteration stops when the squared residual is this share of the variable's sum of squares.
 _CONVERGED_SHARE = 1e-26
 # The effects explain the regressor completely if they leave less than this share of its variation.
@@ -40,10 +41,12 @@ def two_way_effects(
     """Per group: `n`, `entities`, `cells`, the slope `coef`, its entity-clustered `se` and `ssr`.
 
     `converged` and `iterations` describe the solution for the cell effects. `df` is a panel, in
-    which an entity has one row per period; an entity's rows are gathered in one array.
+    which an entity has one row per period and at most `MAX_PERIODS` of them.
     """
     selected = df.select(*by, *named(entity=entity, cell=cell, x=x, y=y))
     rows = materialize(selected.where(all_present(selected.columns)))
+    if not rows.groupBy(*by, "entity").count().where(f"`count` > {MAX_PERIODS}").isEmpty():
+        raise ValueError(f"an entity may have {MAX_PERIODS} rows, one per period")
     system = [*by, "variable"]
     links = materialize(_links(rows, by))
     solver = _solve_in_tasks if groups_fit_in_task(links, system) else _solve_by_joins

@@ -46,7 +46,7 @@ def placed_food_prices(food: DataFrame, geography: DataFrame) -> DataFrame:
 def consumer_prices(food: DataFrame, geography: DataFrame) -> DataFrame:
     """The exact median price per kilogram of each item and wave, in every place at every level.
 
-    Prices heap on round amounts, so equal reports from one place are counted before the rows are
+    Prices heap on a few amounts, so equal reports from one place are counted before the rows are
     repeated for the four levels.
     """
     reports = placed_food_prices(food, geography)

@@ -12,20 +12,29 @@ from hearthstat.sources.tables import read_table
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, unknown, zero and negative answers for each consumption and harvest amount."""
+    """Missing, unknown, zero and negative answers for each consumption and harvest amount.
+
+    One row per table, wave and column. A jump between waves usually means that a question changed.
+    """
     study = Study(spark, data_dir)
     return quality.missing_amounts(study.input("consumption"), study.input("harvest"))
 
 
 def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interviews and households by place and month, to see where the sample is thin."""
+    """Interviews and households by place and month, to see where the sample is thin.
+
+    One row per wave, breakdown and cell.
+    """
     return quality.sample_coverage(read_table(spark, data_dir, "cover"))
 
 
 def module_link_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """What joining each module to the cover would lose or multiply; stores the ids concerned."""
+    """What joining each module to the cover would lose or multiply; stores the ids concerned.
+
+    One row per module and wave, with zeros where there is nothing to report.
+    """
     study = Study(spark, data_dir, output_dir)
     modules = {name: study.input(name) for name in MODULES if name != "cover"}
     counts = materialize(quality.rows_per_household(study.input("cover"), modules))
@@ -37,15 +46,24 @@ def module_link_audit(
 def harvest_balance_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How well each season's harvest totals agree with the sums of their uses."""
+    """How well each season's harvest totals agree with the sums of their uses.
+
+    One row per wave and season. Poor agreement points to a misread unit or question.
+    """
     return quality.harvest_balance(Study(spark, data_dir, output_dir).harvest_kg)
 
 
 def approx_trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate bounds for trimming item spending, from one pass over the largest module."""
+    """Approximate bounds for trimming item spending, from one pass over the largest module.
+
+    Six quantiles per wave and basket, each within 0.02% of the purchases in rank.
+    """
     return sketches.approx_trim_bounds(read_table(spark, data_dir, "consumption"))
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many households consume each item."""
+    """About how many households consume each item.
+
+    One row per basket, item and wave, and one over all waves. Line counts are exact.
+    """
     return sketches.approx_item_reach(read_table(spark, data_dir, "consumption"))

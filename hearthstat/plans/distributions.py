@@ -13,50 +13,78 @@ from hearthstat.sources.schemas import amount_columns
 
 
 def inequality_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and Gini of consumption, income and wealth: national, rural and urban, by wave."""
+    """Mean and Gini of consumption, income and wealth: national, rural and urban, by wave.
+
+    Always 108 rows: three areas, six measures, and five waves with their average.
+    """
     panel = CompanionPanel(spark, data_dir).narrow_panel("urban", "familysize", *TOTALS)
     return inequality.inequality_table(panel)
 
 
 def composition_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What those totals consist of, and how many households have each part."""
+    """What those totals consist of, and how many households have each part.
+
+    One row per area, wave and component, both per household and per head.
+    """
     return inequality.composition_table(one_row_per_wave(CompanionPanel(spark, data_dir).delivered))
 
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread, exact percentiles and Gini of every amount in every wave."""
+    """Count, mean, spread, exact percentiles and Gini of every amount in every wave.
+
+    Zeros and losses are included, which makes this the first look at a newly delivered wave.
+    """
     panel = CompanionPanel(spark, data_dir).panel
     return statistics.distribution_profile(panel, amount_columns("companion_panel"), ["wave"])
 
 
 def district_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inequality of consumption per head in each district and wave, ranked."""
+    """Inequality of consumption per head in each district and wave, ranked.
+
+    Rank 1 is the most unequal district of its wave. Households are not weighted by size.
+    """
     panel = CompanionPanel(spark, data_dir).narrow_panel("district_code", "ctotal", "familysize")
     return inequality.district_inequality(panel)
 
 
 def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gini and the top tenth's share to within 0.005, without a sort."""
+    """Gini and the top tenth's share to within 0.005, without a sort.
+
+    One row per wave and total.
+    """
     return sketches.approx_gini(CompanionPanel(spark, data_dir).narrow_panel(*TOTALS))
 
 
 def gini_bootstrap_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wave's Ginis with their sampling errors, to tell a change from noise."""
+    """Each wave's Ginis with their sampling errors, to tell a change from noise.
+
+    One row per wave and total. The same rows give the same errors in any order.
+    """
     panel = CompanionPanel(spark, data_dir).narrow_panel(*TOTALS)
     return inequality.gini_with_bootstrap_error(panel)
 
 
 def quintile_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How households move between quintiles from one wave to the next."""
+    """How households move between quintiles from one wave to the next.
+
+    One row per measure, starting wave and pair of quintiles; the shares from one quintile add up to
+    1.
+    """
     return samples.quintile_mobility(CompanionPanel(spark, data_dir).narrow_panel(*TOTALS))
 
 
 def sequential_value_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdings and livestock profit with their extremes blanked, one bound after another."""
+    """Holdings and livestock profit with their extremes blanked, one bound after another.
+
+    No row is dropped, and two flags mark those that were hit.
+    """
     panel = CompanionPanel(spark, data_dir).narrow_panel(*inequality.HOLDINGS, "profit_lvstk")
     return inequality.blank_extreme_holdings(panel)
 
 
 def trim_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals before and after removing every household that is ever an outlier."""
+    """The totals before and after removing every household that is ever an outlier.
+
+    One row per stage, wave and total, to see how much a result owes to trimming.
+    """
     return inequality.trim_effect(CompanionPanel(spark, data_dir).narrow_panel(*TOTALS))

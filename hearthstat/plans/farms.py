@@ -11,87 +11,137 @@ from hearthstat.sources.tables import read_table
 
 
 def plot_input_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plot's fertiliser and pesticide at median prices, and its days of labour."""
+    """Each plot's fertiliser and pesticide at median prices, and its days of labour.
+
+    Valuing what was used rather than what was paid for counts home-made and left-over inputs too.
+    """
     return Study(spark, data_dir).plot_inputs
 
 
 def crop_input_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plot's area, inputs and labour, split among the crops planted on it."""
+    """Each plot's area, inputs and labour, split among the crops planted on it.
+
+    One row per planting record. Inputs are asked per plot but harvests per crop, and this brings
+    them to the same grain.
+    """
     return Study(spark, data_dir).allocated_inputs
 
 
 def household_crop_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's cropped area and six kinds of crop cost, with extreme costs blanked."""
+    """Each household's cropped area and six kinds of crop cost, with extreme costs blanked.
+
+    One row per wave and harvesting household, in current money.
+    """
     return Study(spark, data_dir).household_inputs
 
 
 def land_rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rent that each household receives as an owner and nets as a tenant."""
+    """The rent that each household receives as an owner and nets as a tenant.
+
+    One row per wave and household with parcels, in current money per year.
+    """
     return farm.land_rents(read_table(spark, data_dir, "parcels"))
 
 
 def livestock_account(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each household's yearly livestock revenue, cost and profit, and the value of its herds."""
+    """Each household's yearly livestock revenue, cost and profit, and the value of its herds.
+
+    One row per wave and household that reports animals, their products, their costs or farm advice.
+    """
     return Study(spark, data_dir, output_dir).livestock_account
 
 
 def farm_account(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each household's farm income and farm wealth, and the prices behind them."""
+    """Store each household's farm income and farm wealth, and the prices behind them.
+
+    One row per wave and household with a harvest, livestock or tools, in current money per year.
+    Crop revenue includes what the household keeps.
+    """
     income, wealth = Study(spark, data_dir, output_dir).build("farm_income", "farm_wealth")
     return income.drop("stored_crops").join(wealth, ["wave", "hh"])
 
 
 def plot_crop_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each harvest's output, area, intermediates and labour, and the effect of trimming."""
+    """Store each harvest's output, area, intermediates and labour, and the effect of trimming.
+
+    Money is in constant dollars. Households with an extreme total are removed. The job fails if a
+    join has multiplied harvest records.
+    """
     return Study(spark, data_dir, output_dir).build("plot_crop_table", "plot_crop_trim_report")[0]
 
 
 def plot_crop_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store those records under linked ids with yields and logs, and their counts per crop."""
+    """Store those records under linked ids with yields and logs, and their counts per crop.
+
+    The waves are read together from the stored plot-crop table, by column name. Fallow, pasture and
+    the like are dropped.
+    """
     return Study(spark, data_dir, output_dir).build("plot_crop_panel", "plot_crop_counts")[0]
 
 
 def crop_production_functions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How the output of each crop responds to land, labour and intermediate inputs."""
+    """How the output of each crop responds to land, labour and intermediate inputs.
+
+    One row per crop: a Cobb-Douglas fit over all waves and seasons, with robust errors.
+    """
     return farming.production_functions(Study(spark, data_dir, output_dir).plot_crop_panel)
 
 
 def crop_yields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What an acre of each crop yields, season after season."""
+    """What an acre of each crop yields, season after season.
+
+    One row per crop and period, over the records that have both a weight and an area.
+    """
     return farming.crop_yields(Study(spark, data_dir, output_dir).plot_crop_panel)
 
 
 def farm_size_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How output, land, intermediates and labour are distributed among farms in the long run."""
+    """How output, land, intermediates and labour are distributed among farms in the long run.
+
+    One row per measure, with exact percentiles and the Gini.
+    """
     return farming.farm_size_profile(Study(spark, data_dir, output_dir).plot_crop_panel)
 
 
 def crop_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harvest records and growers per crop, ranked within each wave and region."""
+    """Harvest records and growers per crop, ranked within each wave and region.
+
+    It shows which crops have enough records to be priced and modelled on their own.
+    """
     return farming.crop_frequency(*Study(spark, data_dir).build("named_harvest", "geography"))
 
 
 def harvest_disposition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """What each household does with its harvest, which tells subsistence from market farms."""
+    """What each household does with its harvest, which tells subsistence from market farms.
+
+    One row per wave and household. Shares are of the reported total and need not add up to 1.
+    """
     return farming.harvest_disposition(Study(spark, data_dir, output_dir).harvest_kg)
 
 
 def farm_output_by_wave(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each linked household's harvest in all waves, side by side."""
+    """Each linked household's harvest in all waves, side by side.
+
+    A null is a wave without a harvest record, so the table also shows who enters and leaves
+    farming.
+    """
     study = Study(spark, data_dir, output_dir)
     return farming.farm_output_by_wave(*study.build("harvest_kg", "crosswalk"))
 
 
 def hired_labor_day_wage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median daily wage of hired farm labour in constant dollars."""
+    """The median daily wage of hired farm labour in constant dollars.
+
+    One row per wave and one for all; the natural price at which to value family labour.
+    """
     return farming.hired_labor_day_wage(read_table(spark, data_dir, "plot_inputs"))

@@ -13,55 +13,87 @@ from hearthstat.sources.tables import read_table
 def consumption_account(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each household's yearly consumption and own animal produce, and the food prices."""
+    """Store each household's yearly consumption and own animal produce, and the food prices.
+
+    One row per wave and household, in current money, by basket and by whether it was bought,
+    home-produced or a gift.
+    """
     study = Study(spark, data_dir, output_dir)
     return study.build("consumption_account", "animal_produce", "consumer_prices")[0]
 
 
 def monthly_deflated_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumption in constant dollars by the interview month's price index and by the wave's."""
+    """Consumption in constant dollars by the interview month's price index and by the wave's.
+
+    Fieldwork lasts about a year, so the two differ by the inflation within a wave.
+    """
     study = Study(spark, data_dir)
     account = consumption.consumption_account(study.input("consumption"))
     return consumption.deflated_consumption(account, study.input("cover"), study.codebook)
 
 
 def job_wages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A yearly wage for every job, from pay by the hour, day, week or month."""
+    """A yearly wage for every job, from pay by the hour, day, week or month.
+
+    Two rows per jobs form: the main job and the second.
+    """
     return income.job_wages(read_table(spark, data_dir, "person_records"))
 
 
 def nonfarm_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each household's yearly wage, business and other income."""
+    """Store each household's yearly wage, business and other income.
+
+    One row per wave and household with a job, a firm or another source, in current money.
+    """
     return Study(spark, data_dir, output_dir).nonfarm_income
 
 
 def household_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Illness and days lost per household, in all and for children and adults."""
+    """Illness and days lost per household, in all and for children and adults.
+
+    One row per wave and household with a health form. Illness is among the shocks that households
+    need to insure.
+    """
     return people.household_health(people.persons(read_table(spark, data_dir, "person_records")))
 
 
 def household_demographics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each household's head, size and health; only the stored table splits health by age."""
+    """Store each household's head, size and health; only the stored table splits health by age.
+
+    One row per wave and household whose head has all forms. The size is what amounts per head are
+    divided by.
+    """
     return Study(spark, data_dir, output_dir).demographics.drop(
         "ill_children", "ill_adults", "child_ill_days", "adult_ill_days", "stopped_days"
     )
 
 
 def wealth_account(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each household's assets, farm wealth and land, and the liquid part of them."""
+    """Store each household's assets, farm wealth and land, and the liquid part of them.
+
+    One row per wave and household that has any of the three, in current money.
+    """
     return Study(spark, data_dir, output_dir).wealth_account
 
 
 def wave_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The parts of consumption, income and wealth in current money, after trimming."""
+    """The parts of consumption, income and wealth in current money, after trimming.
+
+    One row per remaining wave and household. Trimming the parts first keeps one wild answer from
+    deciding a total.
+    """
     components = Study(spark, data_dir, output_dir).wave_components
     return components.select("wave", "hh", "region", "urban", "cover_rows", *COMPONENTS)
 
 
 def wave_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each wave's household file and a profile of its totals; return the main columns."""
+    """Store each wave's household file and a profile of its totals; return the main columns.
+
+    Each wave is one partition, in constant dollars. The stored rows also have the components and
+    the dummies.
+    """
     waves, _ = Study(spark, data_dir, output_dir).build("household_waves", "totals_profile")
     return waves.select(
         "wave", "hh", "region", "urban", "sex", "age", "classeduc", "familysize", "cfood",
@@ -70,7 +102,11 @@ def wave_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def household_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the panel as Parquet and CSV, and the ids that link badly; return the main columns."""
+    """Store the panel as Parquet and CSV, and the ids that link badly; return the main columns.
+
+    One row per linked household and wave. The wave files are read together by column name, and
+    households seen only once stay.
+    """
     panel, _ = Study(spark, data_dir, output_dir).build("exported_panel", "panel_link_problems")
     return panel.select(
         "hh", "wave", "source_hh", "waves_seen", "region", "urban", "familysize",

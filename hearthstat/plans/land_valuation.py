@@ -11,21 +11,32 @@ from hearthstat.runtime import materialize
 
 
 def land_parcel_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owned parcels with size, price per acre, clean categories, place and an outlier flag."""
+    """Owned parcels with size, price per acre, clean categories, place and an outlier flag.
+
+    One row per owned parcel. Owners' own valuations are noisy, and all pricing starts from this
+    table.
+    """
     return Study(spark, data_dir).screened_parcels
 
 
 def land_price_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the median price per acre of each cell of alike parcels and of each place."""
+    """Store the median price per acre of each cell of alike parcels and of each place.
+
+    Only the waves in which owners stated values have rows.
+    """
     return Study(spark, data_dir, output_dir).land_prices
 
 
 def parcel_price_forward_fill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each parcel's price: its cell's median, else a similar parcel's, else its place's."""
+    """Each parcel's price: its cell's median, else a similar parcel's, else its place's.
+
+    One row per parcel that is no outlier. "Similar" is the last one to arrive in ever coarser
+    groups, so the order of arrival matters.
+    """
     priced = Study(spark, data_dir, output_dir).priced_parcels
     return priced.select("row_id", "wave", "hh", "land_size", "price_hat", "origin")
 
@@ -33,7 +44,11 @@ def parcel_price_forward_fill(
 def parcel_price_median_fill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Prices from the base wave's medians of ever coarser groups, in any order of the rows."""
+    """Prices from the base wave's medians of ever coarser groups, in any order of the rows.
+
+    One row per parcel from that wave on, with the level that supplied its price and the number of
+    donors there.
+    """
     study = Study(spark, data_dir, output_dir)
     parcels = land.parcels_to_price(study.screened_parcels)
     priced = land.price_by_medians(
@@ -45,32 +60,50 @@ def parcel_price_median_fill(
 def land_value_imputation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the value of every household's land, and how many parcels each step left unpriced."""
+    """Store the value of every household's land, and how many parcels each step left unpriced.
+
+    One row per wave and owning household. Land is much of rural wealth, but only the first two
+    waves asked for its value.
+    """
     return Study(spark, data_dir, output_dir).build("land_values", "land_fill_report")[0]
 
 
 def land_imputation_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Imputed against stated prices and values, in sample and out of sample."""
+    """Imputed against stated prices and values, in sample and out of sample.
+
+    One row per trial and measure. The trial out of sample is the one that tells how far later waves
+    can be trusted.
+    """
     study = Study(spark, data_dir, output_dir)
     return land_prices.validate_imputation(study.screened_parcels, study.land_prices)
 
 
 def hedonic_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty regressions of price on parcel attributes, to choose the attributes of a cell."""
+    """Thirty regressions of price on parcel attributes, to choose the attributes of a cell.
+
+    One row per wave and model, with its plain and adjusted share of the variance explained.
+    """
     return land_prices.hedonic_comparison(Study(spark, data_dir).screened_parcels)
 
 
 def hedonic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each county and parcel attribute adds to the price of an acre, with robust errors."""
+    """What each county and parcel attribute adds to the price of an acre, with robust errors.
+
+    One row per level other than its factor's lowest, and one for the intercept.
+    """
     return land_prices.hedonic_coefficients(Study(spark, data_dir).screened_parcels)
 
 
 def land_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predicted prices per acre. Stores the model and its test error beside a baseline's."""
+    """Predicted prices per acre. Stores the model and its test error beside a baseline's.
+
+    One row per owned parcel outside the base wave. Unlike a cell's median, the model also draws on
+    parcels that share only some attributes.
+    """
     study = Study(spark, data_dir, output_dir)
     parcels = study.screened_parcels
     model_path = study.store.claim("land_price_model")

@@ -67,14 +67,22 @@ class Revisits(Tables):
 def ingest_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the lines of the delivered CSV files as one typed table, and quarantine bad lines."""
+    """Store the lines of the delivered CSV files as one typed table, and quarantine bad lines.
+
+    One row per file and line. Only the last file sent under a path counts, and a rerun replaces the
+    table rather than adding to it.
+    """
     return Revisits(spark, data_dir, output_dir).build("csv_revisits", "csv_quarantine")[0]
 
 
 def ingest_stata_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the observations of the delivered Stata files likewise, and quarantine bad files."""
+    """Store the observations of the delivered Stata files likewise, and quarantine bad files.
+
+    One row per file and observation. A file that is cut short gives no rows and does not fail the
+    job.
+    """
     return Revisits(spark, data_dir, output_dir).build("stata_revisits", "stata_quarantine")[0]
 
 

@@ -12,31 +12,50 @@ from hearthstat.sources.tables import read_table
 
 
 def household_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's district, county and region, from its first cover and the code lists."""
+    """Each household's district, county and region, from its first cover and the code lists.
+
+    One row per wave and household; those in an unlisted district are left out. Local prices are
+    looked up by these places.
+    """
     study = Study(spark, data_dir)
     return geography.resolve_geography(study.input("cover"), study.codebook)
 
 
 def household_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One numeric id for each household in all waves, bridging the changes of id format."""
+    """One numeric id for each household in all waves, bridging the changes of id format.
+
+    One row per wave and household, with how its link was made. Both panels are keyed by this id.
+    """
     return panels.link_ids(read_table(spark, data_dir, "cover")).drop("first_row")
 
 
 def subcounty_lookup_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the county of each subcounty, which places households of waves that asked no county."""
+    """Store the county of each subcounty, which places households of waves that asked no county.
+
+    One row per upper-cased name, with the evidence for its county and the later sheets that need
+    it.
+    """
     return Study(spark, data_dir, output_dir).subcounty_lookup
 
 
 def crop_alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each chain of crop-name corrections ends; one that goes in a circle has no end."""
+    """Where each chain of crop-name corrections ends; one that goes in a circle has no end.
+
+    One row per corrected spelling, so that whoever keeps the list can find loops and entries that
+    an earlier one overrules.
+    """
     study = Study(spark, data_dir)
     return crops.alias_report(study.crop_aliases, study.codebook)
 
 
 def clean_crop_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard crop name of every planting and harvest record."""
+    """The standard crop name of every planting and harvest record.
+
+    Prices and unit weights are taken per crop, so a misspelt name would otherwise be a crop of its
+    own with too few reports.
+    """
     study = Study(spark, data_dir)
     tables = {"planting": study.named_planting, "harvest": study.named_harvest}
     return stack(
@@ -46,35 +65,53 @@ def clean_crop_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crop_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest listed crop for each spelling that no correction covers yet."""
+    """The nearest listed crop for each spelling that no correction covers yet.
+
+    One row per such spelling with its number of records, for review before it enters the codebook.
+    """
     codebook = read_table(spark, data_dir, "codebook")
     return crops.suggest_aliases(clean_crop_names(spark, data_dir), codebook)
 
 
 def reported_unit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilograms per local unit, crop and wave, as the farmers themselves report them."""
+    """Kilograms per local unit, crop and wave, as the farmers themselves report them.
+
+    Single reports are often wrong, so this is the mean of the seasons' medians.
+    """
     return Study(spark, data_dir).reported_factors
 
 
 def unit_factor_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the reconciled kilograms per unit, crop and wave, and the fallback weight per unit."""
+    """Store the reconciled kilograms per unit, crop and wave, and the fallback weight per unit.
+
+    One row per usable unit, crop and wave. Every harvest and food quantity is converted with it.
+    """
     return Study(spark, data_dir, output_dir).build("unit_factors", "unit_fallbacks")[0]
 
 
 def unit_fallback_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The weight of each unit for food that has no factor of its own, and where it comes from."""
+    """The weight of each unit for food that has no factor of its own, and where it comes from.
+
+    One row per listed unit.
+    """
     return Study(spark, data_dir, output_dir).unit_fallbacks
 
 
 def food_in_kg(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every food line in kilograms, with the price paid per kilogram."""
+    """Every food line in kilograms, with the price paid per kilogram.
+
+    Lines whose unit has no weight stay, with nulls.
+    """
     return Study(spark, data_dir, output_dir).food_kg
 
 
 def harvest_in_kg(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every harvest and its uses in kilograms, no use above the total."""
+    """Every harvest and its uses in kilograms, no use above the total.
+
+    One row per harvest record. `total2_kg`, the sum of the uses, is a second measure of the total.
+    """
     return Study(spark, data_dir, output_dir).harvest_kg.drop("sell_units")

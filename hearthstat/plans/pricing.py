@@ -11,38 +11,57 @@ from hearthstat.plans.study import Study
 
 
 def consumer_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the median price per kilogram of each food item, from the county up to the nation."""
+    """Store the median price per kilogram of each food item, from the county up to the nation.
+
+    One row per wave, item and place. These prices value what farms grow for their own table.
+    """
     return Study(spark, data_dir, output_dir).consumer_prices
 
 
 def approx_consumer_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The same cells from sketches, in a single pass over the food lines."""
+    """The same cells from sketches, in a single pass over the food lines.
+
+    The counts are exact; a price may be off by 0.2% of the cell's reports in rank.
+    """
     food, geography = Study(spark, data_dir, output_dir).build("food_kg", "geography")
     return sketches.approx_consumer_prices(prices.placed_food_prices(food, geography))
 
 
 def producer_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the median sale price per kilogram of each crop and season, at the same four levels."""
+    """Store the median sale price per kilogram of each crop and season, at the same four levels.
+
+    A median that can only be a unit error is null, so that a coarser place's is used.
+    """
     return Study(spark, data_dir, output_dir).producer_prices
 
 
 def crop_price_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both kinds of price, with gaps filled from each other, donor crops and patches."""
+    """Store both kinds of price, with gaps filled from each other, donor crops and patches.
+
+    One row per wave, season, crop and place that ends up with a price.
+    """
     return Study(spark, data_dir, output_dir).crop_prices
 
 
 def harvest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The eight prices of every harvest record, and the finest level that had one."""
+    """The eight prices of every harvest record, and the finest level that had one.
+
+    A place without a price takes that of the next larger one.
+    """
     priced = Study(spark, data_dir, output_dir).priced_harvest
     return priced.select("row_id", *prices.PRICE_BASES, "finest_level")
 
 
 def harvest_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The value of every harvest and of each of its uses, under all eight price bases."""
+    """The value of every harvest and of each of its uses, under all eight price bases.
+
+    One row per harvest record and basis, in current money. Most of a harvest is never sold, so its
+    value rests on these prices.
+    """
     valued = prices.value_harvest(Study(spark, data_dir, output_dir).priced_harvest)
     values = [f"{name}_value" for name in (*HARVEST_QUANTITIES, "total2", "total3")]
     return valued.select("row_id", "basis", *values, "revenue")
@@ -51,7 +70,10 @@ def harvest_values(spark: SparkSession, data_dir: str, output_dir: str | None =
 def price_basis_sensitivity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How much households' crop revenue depends on the kind and the level of the prices used."""
+    """How much households' crop revenue depends on the kind and the level of the prices used.
+
+    One row per wave and basis, describing the households' revenue in constant dollars.
+    """
     valued = prices.value_harvest(Study(spark, data_dir, output_dir).priced_harvest)
     return farming.price_basis_sensitivity(valued)
 
@@ -59,7 +81,10 @@ def price_basis_sensitivity(
 def crop_profit_by_price_basis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each household's crop revenue and profit under all eight bases, not only the main one."""
+    """Each household's crop revenue and profit under all eight bases, not only the main one.
+
+    One row per wave, harvesting household and basis, in current money.
+    """
     priced, income = Study(spark, data_dir, output_dir).build("priced_harvest", "farm_income")
     return farming.profit_by_price_basis(prices.value_harvest(priced), income)
 
@@ -67,5 +92,8 @@ def crop_profit_by_price_basis(
 def livestock_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the median buying and selling price per animal of each species."""
+    """Store the median buying and selling price per animal of each species.
+
+    One row per wave and species. Herds are valued at the selling price.
+    """
     return Study(spark, data_dir, output_dir).livestock_prices

@@ -14,17 +14,26 @@ from hearthstat.rules import STANDARD
 
 
 def panel_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entry, gaps and attrition: the households seen in each combination of waves."""
+    """Entry, gaps and attrition: the households seen in each combination of waves.
+
+    It shows how much of the panel a balanced design gives up.
+    """
     return samples.balance_report(CompanionPanel(spark, data_dir).delivered)
 
 
 def location_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parts of the panel that stay rural, stay urban or migrate."""
+    """The parts of the panel that stay rural, stay urban or migrate.
+
+    One row per design and class. Migrants are in neither the rural nor the urban sample.
+    """
     return samples.location_shares(one_row_per_wave(CompanionPanel(spark, data_dir).delivered))
 
 
 def panel_model_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts per head, shifted logs, age squared, and dummies for sex and region."""
+    """Amounts per head, shifted logs, age squared, and dummies for sex and region.
+
+    One row per household and wave, from the first that was delivered.
+    """
     return CompanionPanel(spark, data_dir).variables.select(
         "hh", "wave", *(f"{name}_cap" for name in TOTALS), *LOGS,
         "age_sq", "female", "region2", "region3", "region4",
@@ -32,50 +41,77 @@ def panel_model_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_sharing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimation samples, with regional mean consumption and changes between waves."""
+    """The estimation samples, with regional mean consumption and changes between waves.
+
+    One row per design, subsample, household and wave that has both consumption and income.
+    """
     sample = samples.estimation_sample(CompanionPanel(spark, data_dir).variables)
     return sample.select(*samples.SAMPLE, "hh", "wave", *samples.LEVELS, *samples.CHANGES)
 
 
 def permanent_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's quintile of long-run consumption, income and wealth in each sample."""
+    """Each household's quintile of long-run consumption, income and wealth in each sample.
+
+    Ranking by the mean over waves keeps one good or bad year from moving a household between
+    groups.
+    """
     return samples.household_quintiles(CompanionPanel(spark, data_dir).ranked_sample)
 
 
 def quintile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far those three rankings agree."""
+    """How far those three rankings agree.
+
+    Nine rows per sample, one for each ordered pair of rankings.
+    """
     return samples.quintile_correlations(CompanionPanel(spark, data_dir).ranked_sample)
 
 
 def risk_sharing_grid(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the income coefficients of all 360 insurance tests, and the sizes of their samples."""
+    """Store the income coefficients of all 360 insurance tests, and the sizes of their samples.
+
+    One row per model, subsample, ranking and quintile. A coefficient of 0 is full insurance. A
+    group too small to estimate has nulls.
+    """
     study = CompanionPanel(spark, data_dir, output_dir)
     return study.build("insurance_coefficients", "sample_sizes")[0]
 
 
 def risk_sharing_early_waves(spark: SparkSession, data_dir: str, last: int = 2011) -> DataFrame:
-    """The 360 tests on the waves up to `last`, which lie a year apart and share one id format."""
+    """The 360 tests on the waves up to `last`, which lie a year apart and share one id format.
+
+    A balanced design over fewer waves keeps more households, so this shows what attrition does to
+    the results.
+    """
     rules = replace(STANDARD, waves=tuple(wave for wave in STANDARD.waves if wave.year <= last))
     early = CompanionPanel(spark, data_dir).variables.where(f"wave <= {last}")
     return insurance.risk_sharing(early, rules)
 
 
 def risk_sharing_on_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 360 tests on logs net of household traits, so that ageing or a birth is not a shock."""
+    """The 360 tests on logs net of household traits, so that ageing or a birth is not a shock.
+
+    Rows that lack a trait have no residual and drop out.
+    """
     variables = CompanionPanel(spark, data_dir).variables
     return insurance.risk_sharing(insurance.net_of_traits(variables))
 
 
 def risk_sharing_with_controls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pooled test with household traits as controls: every coefficient, with robust errors."""
+    """The pooled test with household traits as controls: every coefficient, with robust errors.
+
+    Always 495 rows: eleven terms for each subsample, ranking and quintile of the balanced design.
+    """
     study = CompanionPanel(spark, data_dir)
     return insurance.risk_sharing_with_controls(study.ranked_sample, study.variables)
 
 
 def risk_sharing_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely consumption follows income in each district."""
+    """How closely consumption follows income in each district.
+
+    One row per district, from a fit with household effects and errors clustered by household.
+    """
     study = CompanionPanel(spark, data_dir)
     sample = samples.estimation_sample(study.variables)
     return insurance.risk_sharing_by_district(sample, study.panel)
@@ -84,26 +120,40 @@ def risk_sharing_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_sharing_two_way_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The test with household and district-by-wave effects; the stored table shows convergence."""
+    """The test with household and district-by-wave effects; the stored table shows convergence.
+
+    Two rows, for all consumption and for food. Whatever hits a whole district is absorbed, so only
+    individual shocks are left.
+    """
     study = CompanionPanel(spark, data_dir, output_dir)
     fits = study.store.write("two_way_effects", insurance.risk_sharing_two_way(study.variables))
     return fits.drop("converged", "iterations")
 
 
 def household_trait_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log consumption, food and income on household traits, with measures of fit."""
+    """Log consumption, food and income on household traits, with measures of fit.
+
+    Always 27 rows: three outcomes and nine terms.
+    """
     return insurance.trait_regressions(CompanionPanel(spark, data_dir).variables)
 
 
 def household_trait_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of each household's logs that its traits do not explain."""
+    """The part of each household's logs that its traits do not explain.
+
+    One row per household and wave; null where a trait or the outcome is missing.
+    """
     return insurance.trait_residuals(CompanionPanel(spark, data_dir).variables)
 
 
 def consumption_gap_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predicted consumption in the last wave. Stores the model and its test error."""
+    """Predicted consumption in the last wave. Stores the model and its test error.
+
+    One row per household of that wave; `is_gap` marks those that reported no consumption and need
+    the prediction.
+    """
     study = CompanionPanel(spark, data_dir, output_dir)
     predicted = imputation.predict_consumption(study.panel, study.store.claim("consumption_model"))
     study.store.write("consumption_errors", imputation.consumption_errors(predicted, study.panel))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 from functools import partial
@@ -13,6 +14,8 @@ from hearthstat.sources.store import Store
 
 Recipe = Callable[["Tables"], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 class Tables:
     """Base of classes whose properties are tables declared with `view`, `shared` or `stored`."""
@@ -53,9 +56,13 @@ def stored(*partition_by: str) -> Callable[[Recipe], property]:
 
     def declare(recipe: Recipe) -> property:
         def read_or_write(tables: Tables) -> DataFrame:
-            if tables.store.has(recipe.__name__):
-                return tables.store.read(recipe.__name__)
-            return tables.store.write(recipe.__name__, recipe(tables), partition_by)
+            name = recipe.__name__
+            if tables.store.has(name):
+                log.info("keeping %s", name)
+                return tables.store.read(name)
+            table = tables.store.write(name, recipe(tables), partition_by)
+            log.info("stored %s", name)
+            return table
 
         return _declare(recipe, read_or_write)
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this type has Parquet statistics, which prune by time of recording.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has a row per household, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

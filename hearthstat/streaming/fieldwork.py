@@ -2,17 +2,17 @@
 
 Running totals live in Spark's state store, with one entry per total. De-duplication and matching
 have to remember every row for ever, which a state store is not made for; they look the rows up in
-the Parquet tables that they write, and only in the waves that a batch touches.
+the Parquet tables that they write, and only in the waves and times that a batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.functions.expressions import derive, one_of
+from hearthstat.functions.expressions import derive
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import stack
-from hearthstat.sources.store import Store, partitions_of
+from hearthstat.sources.store import Store
 from hearthstat.sources.tables import read_table
 from hearthstat.streaming import monitors
 from hearthstat.streaming.arrivals import BatchLog, drain, keep_up_to_date, read_stream
@@ -21,7 +21,10 @@ from hearthstat.streaming.arrivals import BatchLog, drain, keep_up_to_date, read
 def stream_consumption_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every household's yearly consumption per basket up to date as lines come in."""
+    """Keep every household's yearly consumption per basket up to date as lines come in.
+
+    One row per wave, household and basket; each batch upserts the totals that it changes.
+    """
     totals = monitors.basket_totals(read_stream(spark, data_dir, "consumption"))
     store = Store(spark, output_dir)
     return keep_up_to_date(totals, store, "basket_totals", [*HOUSEHOLD, "basket"], "wave")
@@ -30,7 +33,11 @@ def stream_consumption_totals(
 def stream_cover_register(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a register of each household's latest cover sheet, flagging those that disagree."""
+    """Keep a register of each household's latest cover sheet, flagging those that disagree.
+
+    One row per wave and household. "Latest" is by time of recording, so a late upload never
+    replaces a newer sheet.
+    """
     register = monitors.cover_register(read_stream(spark, data_dir, "cover"))
     return keep_up_to_date(register, Store(spark, output_dir), "cover_register", HOUSEHOLD, "wave")
 
@@ -38,7 +45,11 @@ def stream_cover_register(
 def stream_weekly_unit_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the weekly price per unit of each food item, revising past weeks for late lines."""
+    """Keep the weekly price per unit of each food item, revising past weeks for late lines.
+
+    One row per week, item and unit. The largest single unit value shows up amounts with extra
+    zeros.
+    """
     weeks = monitors.weekly_unit_values(read_stream(spark, data_dir, "consumption"))
     utc_year = "year(date_from_unix_date(int(floor(unix_seconds(week_start) / 86400))))"
     keys, store = ["week_start", "code", "unit"], Store(spark, output_dir)
@@ -72,9 +83,11 @@ def stream_distinct_lines(
     distinct = BatchLog(store, "distinct_lines", lines.schema, ["wave"])
 
     def add_unseen(arrived: DataFrame, batch: int) -> None:
-        waves = one_of("wave", partitions_of(arrived, "wave")) if batch else "false"
-        stored = distinct.read(f"batch < {batch} AND {waves}")
-        distinct.append(monitors.unseen_rows(arrived, stored), batch)
+        if batch == 0:
+            distinct.append(arrived.distinct(), batch)
+        else:
+            stored = distinct.read(f"batch < {batch} AND {monitors.near_in_time(arrived)}")
+            distinct.append(monitors.unseen_lines(arrived, stored), batch)
 
     drain(lines, store, "distinct_lines", add_unseen)
     return distinct.read()
@@ -100,10 +113,10 @@ def stream_lines_to_covers(
 
     def match(arrived: DataFrame, batch: int) -> None:
         seen.append(arrived, batch)
-        waves = one_of("wave", partitions_of(seen.read(f"batch = {batch}"), "wave"))
+        near = monitors.near_in_time(seen.read(f"batch = {batch}"), monitors.MATCH_WINDOW)
 
         def rows(module: str, since: str) -> DataFrame:
-            return seen.read(f"module = '{module}' AND {waves} AND batch {since} {batch}")
+            return seen.read(f"module = '{module}' AND {near} AND batch {since} {batch}")
 
         for_new_lines = pair_up(rows("consumption", "="), rows("cover", "<="))
         for_old_lines = pair_up(rows("consumption", "<"), rows("cover", "="))

@@ -1,4 +1,4 @@
-"""What is watched during fieldwork. Each function works on a stream and on a batch alike."""
+"""What is watched during fieldwork: steps on a whole stream, and steps on each batch of it."""
 
 from __future__ import annotations
 
@@ -90,9 +90,33 @@ def with_harvest_problems(harvest: DataFrame, codebook: DataFrame) -> DataFrame:
     return coded.selectExpr(*harvest.columns, f"array_compact(array({found})) AS problems")
 
 
-def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct arrived rows that are not stored yet. Null equals null."""
-    return arrived.distinct().subtract(stored)
+def near_in_time(arrived: DataFrame, margin: int = 0) -> str:
+    """Condition for the stored rows that a batch can concern, which Parquet uses to skip the rest.
+
+    They are those of its waves that have no time, or one within `margin` of the span of its own.
+    """
+    spans = arrived.groupBy("wave").agg(
+        *named(
+            earliest=f"min(unix_micros(recorded_at)) - {margin}",
+            latest=f"max(unix_micros(recorded_at)) + {margin}",
+            untimed="bool_or(recorded_at IS NULL)",
+        )
+    )
+    conditions = (
+        f"wave = {wave} AND ({untimed} AND recorded_at IS NULL OR recorded_at BETWEEN "
+        f"timestamp_micros({earliest or 0}) AND timestamp_micros({latest or 0}))"
+        for wave, earliest, latest, untimed in spans.collect()
+    )
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def unseen_lines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct arrived lines that are not stored yet. Null equals null.
+
+    Only the stored lines of the batch's own households are shuffled for the comparison.
+    """
+    households = lookup_side(arrived.select(*HOUSEHOLD).distinct())
+    return arrived.distinct().subtract(stored.join(households, HOUSEHOLD, "left_semi"))
 
 
 def match_lines_to_covers(lines: DataFrame, covers: DataFrame) -> DataFrame:

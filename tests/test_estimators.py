@@ -78,6 +78,12 @@ def test_two_way_effects_match_explicit_dummies(either):
     assert rows(stopped, "converged", "iterations") == [(False, 1)]
 
 
+def test_two_way_effects_refuse_what_is_not_a_panel(spark):
+    table = spark.range(500).selectExpr("1 AS hh", "id AS place", "1D AS x", "1D AS y")
+    with pytest.raises(ValueError, match="one per period"):
+        two_way_effects(table, "y", "x", "hh", "place")
+
+
 def test_collinear_levels_count_once_in_a_comparison(spark):
     table = frame(spark, "county string, zone int, y double", NESTED)
     models = {("county", "zone"): "true", ("zone",): "y = 4"}
