@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthstat.runtime import lookup_side
+from hearthstat.runtime import materialize
 
 # Links followed per pass by each chain, so the reach grows by this factor every time.
 _STRIDE = 6
@@ -17,10 +17,10 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Every pass follows the shortcuts that the pass before it found, so the number of passes grows
     with the logarithm of the longest chain.
     """
-    paths = lookup_side(links.selectExpr("source", "target", "1L AS hops", "false AS ended"))
+    paths = links.selectExpr("source", "target", "1L AS hops", "false AS ended")
     reach = 1
     while True:
-        paths, reach = lookup_side(_advance(paths)), reach * _STRIDE
+        paths, reach = materialize(_advance(paths)), reach * _STRIDE
         # All chains shorter than the reach have ended. A longer one would have a tail of exactly
         # reach - 1 hops, so without such a tail whatever is left is a loop.
         if paths.where(f"ended AND hops = {reach - 1}").isEmpty():

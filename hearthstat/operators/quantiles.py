@@ -25,7 +25,7 @@ from hearthstat.functions.expressions import (
     named,
 )
 from hearthstat.operators.relational import attach, stack
-from hearthstat.runtime import groups_fit_in_task, lookup_side, max_group_rows
+from hearthstat.runtime import groups_fit_in_task, lookup_side, materialize, max_group_rows
 
 HISTOGRAM_BINS = 8192
 
@@ -96,9 +96,9 @@ def _brackets(
     values = values.where("_value IS NOT NULL")
     crowded = f"_rows > {max_group_rows(df.sparkSession)} AND _low < _high"
 
-    passes = [lookup_side(_whole_ranges(values, keys, probabilities.values()).where(crowded))]
+    passes = [materialize(_whole_ranges(values, keys, probabilities.values()).where(crowded))]
     while not (wide := passes[-1].where(crowded)).isEmpty():
-        passes.append(lookup_side(_narrow(values, wide, keys)))
+        passes.append(materialize(_narrow(values, wide, keys)))
 
     ends = {
         f"{end}{i}_{j}": f"max({end}) FILTER (WHERE _column = {i} AND _target = {j})"
@@ -132,7 +132,7 @@ def _narrow(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFram
     span = [*keys, "_low", "_high"]
     # Bin 0 gathers everything below the bracket, so running totals are ranks in the whole group.
     binned = derive(
-        values.join(brackets.select(span).distinct(), keys).where("_value <= _high"),
+        values.join(lookup_side(brackets.select(span).distinct()), keys).where("_value <= _high"),
         _bin=f"width_bucket(_value, _low, _high, {HISTOGRAM_BINS})",
     )
     bins = binned.groupBy(*span, "_bin").agg(

@@ -42,7 +42,8 @@ def shifted_log(df: DataFrame, logs: Mapping[str, str], by: Sequence[str] = ())
     """Add ln(x + |the group's smallest x|) under each name in `logs`.
 
     The shift keeps losses in the sample. It applies even if the minimum is positive, and the
-    logarithm of 0 is null.
+    logarithm of 0 is null. `df` is read twice and must give the same x to the last digit, so
+    materialize it if x is a sum over rows.
     """
     shifts = {f"_shift_{name}": f"abs(min({value}))" for name, value in logs.items()}
     shifted = attach(df, df.groupBy(*by).agg(*named(**shifts)), by)

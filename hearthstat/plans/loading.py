@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.functions.expressions import derive, literal, named
+from hearthstat.functions.expressions import derive, literal, named, one_of
 from hearthstat.operators.relational import attach, stack
 from hearthstat.operators.skew import join_many_to_one
 from hearthstat.plans.study import open_store
@@ -94,26 +94,40 @@ def merge_food_revisits(
     Only the waves with repeat interviews are rewritten, and merging again changes nothing.
     """
     store = open_store(spark, data_dir, output_dir, ("consumption",))
+    lines = Revisits(spark, data_dir).parsed_csv.where("problem IS NULL AND code IS NOT NULL")
     item = ["wave", "hh", "code"]
-
-    def first_interviews() -> None:
-        if not store.has("food"):
-            food = read_table(spark, data_dir, "consumption").where("basket = 'food'")
-            source = ["'survey' AS origin", "row_id AS source_id", "0 AS line_no"]
-            store.write("food", food.selectExpr(*source, *_FOOD_COLUMNS), ["wave"])
-
-    def latest_reports() -> DataFrame:
-        lines = Revisits(spark, data_dir).parsed_csv.where("problem IS NULL AND code IS NOT NULL")
-        latest = lines.groupBy(*item).agg(*named(latest="max(file_id)"))
-        source = ["'revisit' AS origin", "file_id AS source_id", "line_no"]
-        reports = join_many_to_one(lines, latest, item, "inner").where("file_id = latest")
-        return reports.selectExpr(*source, *_FOOD_COLUMNS)
-
-    _, changes = side_by_side(spark, first_interviews, latest_reports)
+    latest = lines.groupBy(*item).agg(*named(latest="max(file_id)"))
+    changes = (
+        join_many_to_one(lines, latest, item, "inner")
+        .where("file_id = latest")
+        .selectExpr("'revisit' AS origin", "file_id AS source_id", "line_no", *_FOOD_COLUMNS)
+    )
+    first_interviews = (
+        read_table(spark, data_dir, "consumption")
+        .where("basket = 'food'")
+        .selectExpr("'survey' AS origin", "row_id AS source_id", "0 AS line_no", *_FOOD_COLUMNS)
+    )
+    _prepare_food_table(store, first_interviews, lines)
     store.upsert("food", changes, item, "wave")
     return store.read("food")
 
 
+def _prepare_food_table(store: Store, first_interviews: DataFrame, lines: DataFrame) -> None:
+    """Start the table, or start those waves afresh that hold lines of a file since replaced."""
+    if store.has("food"):
+        merged = store.read("food").where("origin = 'revisit'")
+        files = merged.selectExpr("wave", "source_id AS file_id").distinct()
+        stale = partitions_of(files.subtract(lines.select(files.columns).distinct()), "wave")
+        if not stale:
+            return
+        afresh = first_interviews.where(one_of("wave", stale))
+        # A partition can be replaced only by rows; emptying one takes a full write.
+        if len(partitions_of(afresh, "wave")) == len(stale):
+            store.replace("food", afresh, ["wave"])
+            return
+    store.write("food", first_interviews, ["wave"])
+
+
 def harmonize_files(
     raw_files: DataFrame, store: Store, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:

@@ -15,6 +15,8 @@ from hearthstat.sources.store import Store
 Recipe = Callable[["Tables"], DataFrame]
 
 log = logging.getLogger(__name__)
+# Jobs of one application may share an output folder; whichever needs a table first builds it.
+_folder_locks: dict[str, threading.Lock] = {}
 
 
 class Tables:
@@ -57,10 +59,11 @@ def stored(*partition_by: str) -> Callable[[Recipe], property]:
     def declare(recipe: Recipe) -> property:
         def read_or_write(tables: Tables) -> DataFrame:
             name = recipe.__name__
-            if tables.store.has(name):
-                log.info("keeping %s", name)
-                return tables.store.read(name)
-            table = tables.store.write(name, recipe(tables), partition_by)
+            with _folder_locks.setdefault(tables.store.path(name), threading.Lock()):
+                if tables.store.has(name):
+                    log.info("keeping %s", name)
+                    return tables.store.read(name)
+                table = tables.store.write(name, recipe(tables), partition_by)
             log.info("stored %s", name)
             return table
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -21,8 +22,6 @@ T = TypeVar("T")
 MAX_GROUP_ROWS = "spark.hearthstat.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.hearthstat.maxBroadcastBytes"
 
-_folder_lock = threading.Lock()
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold or sort."""
@@ -45,13 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder all executors can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hearthstat-"))
-        return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = _local_folder()
+    return f"{folder.rstrip('/')}/hearthstat-{context.applicationId}"
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="hearthstat-")).as_uri()
 
 
 def new_folder(spark: SparkSession) -> str:

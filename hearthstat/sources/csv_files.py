@@ -75,9 +75,10 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     headed = derive(split, _header=f"transform({_fields('_lines[0]')}, name -> lower(trim(name)))")
     position = "if(name LIKE '#%', int(substring(name, 2)), int(array_position(_header, name)))"
     first_present = f"get(array_remove(transform(names, name -> {position}), 0), 0)"
+    # With a plain explode, Spark would first split every file once more to see that it has lines.
     lines = derive(
         headed, _width="size(_header)", _positions=f"transform(sources, names -> {first_present})"
-    ).selectExpr(*kept, "_width", "_positions", "posexplode(_lines) AS (_index, _line)")
+    ).selectExpr(*kept, "_width", "_positions", "posexplode_outer(_lines) AS (_index, _line)")
 
     # A file is one value, so one task has to cut it into lines; any task can then parse them.
     body = lines.where("_index > 0 AND _line <> ''").hint("rebalance")

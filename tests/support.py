@@ -1,6 +1,8 @@
 """Building inputs and comparing tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -67,13 +69,15 @@ def close_to(values, tolerance):
     return type(values)(pytest.approx(x, tolerance) if isinstance(x, float) else x for x in values)
 
 
+def _as_arrow(table):
+    if isinstance(table, pd.DataFrame):
+        return pa.Table.from_pandas(table, preserve_index=False)
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def assert_same_table(found, expected, tolerance=1e-9):
-    """Equal as bags of rows, doubles to a tolerance. `found` is a DataFrame and sets the types."""
-    found = found.toArrow()
-    if isinstance(expected, pd.DataFrame):
-        expected = pa.Table.from_pandas(expected, preserve_index=False)
-    elif not isinstance(expected, pa.Table):
-        expected = expected.toArrow()
+    """Equal as bags of rows, doubles to a tolerance. `found` sets the types."""
+    found, expected = _as_arrow(found), _as_arrow(expected)
     assert found.column_names == expected.column_names
     schema = pa.schema([(field.name, field.type) for field in found.schema])
     exact_first = sorted(schema, key=lambda field: pa.types.is_floating(field.type))
@@ -100,6 +104,16 @@ class Inputs:
         stores = "output_dir" in inspect.signature(job).parameters
         return job(self.spark, self.folder, *[self.output_dir] * stores)
 
+    @contextmanager
+    def running(self, jobs):
+        """Start the jobs side by side, and give a function that waits for one's whole result."""
+        pool = ThreadPoolExecutor(5)
+        results = {job: pool.submit(lambda job=job: self.run(job).toArrow()) for job in jobs}
+        try:
+            yield lambda job: results[job].result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
     def defined(self, name):
         """The result of a SQL definition, as an Arrow table."""
         return self.db.sql(definition(name)).to_arrow_table()

@@ -168,6 +168,18 @@ def test_revisits_replace_their_items_and_leave_other_waves_untouched(inputs):
     assert untouched and data_files(f"{inputs.output_dir}/food/wave=2009") == untouched
 
 
+@pytest.mark.parametrize("wave", [2009, 2013])
+def test_a_file_sent_again_takes_back_what_it_had_merged(spark, tmp_path, wave):
+    food = arrow_module("consumption", [{"code": 1}, {"code": 2}], basket="food", purch_value=5)
+    pq.write_table(food, tmp_path / "consumption.parquet")
+    first = {**delivered("csv", b"hhid,q1,q4\n1,1,70\n")[0], "wave": wave}
+    second = {**first, "file_id": 2, "wave": 2009, "payload": b"hhid,q1,q4\n1,2,80\n"}
+    for files in ([first], [first, second]):
+        pq.write_table(arrow_module("raw_files", files), tmp_path / "raw_files.parquet")
+        merged = loading.merge_food_revisits(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows(merged, "wave", "code", "purch_value") == [(2009, 1, 5), (2009, 2, 80)]
+
+
 def test_layouts_cover_every_module_and_name_only_declared_columns():
     assert {layout.table for layout in LAYOUTS} == set(MODULES)
     for layout in LAYOUTS:

@@ -13,7 +13,25 @@ OUTCOMES = ["lnc", "lncfood", "lny"]
 
 
 def assert_rows(found, expected):
-    assert_same_table(found, pd.DataFrame(expected, columns=found.columns), tolerance=1e-7)
+    assert_same_table(found, pd.DataFrame(expected, columns=found.schema.names), tolerance=1e-7)
+
+
+@pytest.fixture(scope="module")
+def result_of(inputs):
+    jobs = [
+        risk_sharing.risk_sharing_grid,
+        risk_sharing.risk_sharing_early_waves,
+        risk_sharing.risk_sharing_on_residuals,
+        risk_sharing.risk_sharing_with_controls,
+        risk_sharing.risk_sharing_by_district,
+        risk_sharing.household_trait_regressions,
+        risk_sharing.household_trait_residuals,
+        farms.crop_production_functions,
+        land_valuation.hedonic_model_comparison,
+        land_valuation.hedonic_coefficients,
+    ]
+    with inputs.running(jobs) as wait:
+        yield wait
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +54,14 @@ def priced_land(inputs):
     return parcels[~parcels["outlier"] & parcels["p_acre"].notna()]
 
 
-def test_grid(inputs, panel):
+def test_grid(result_of, panel):
     expected = brute_force.insurance_grid(panel)
     assert expected["coef"].count() > 200
-    assert_rows(inputs.run(risk_sharing.risk_sharing_grid), expected)
+    assert_rows(result_of(risk_sharing.risk_sharing_grid), expected)
 
 
-def test_grid_reports_its_sample_sizes(inputs):
-    inputs.run(risk_sharing.risk_sharing_grid)
+def test_grid_reports_its_sample_sizes(inputs, result_of):
+    result_of(risk_sharing.risk_sharing_grid)
     sizes = inputs.stored("companion/sample_sizes").where("ranking = 'wtotal'").toPandas()
     reported = sizes.groupby(["design", "subsample"])
     sample = inputs.pandas("risk_sharing_sample").groupby(["design", "subsample"])
@@ -51,17 +69,17 @@ def test_grid_reports_its_sample_sizes(inputs):
     assert reported["sample_households"].max().to_dict() == sample["hh"].nunique().to_dict()
 
 
-def test_grid_on_early_waves(inputs, panel):
+def test_grid_on_early_waves(result_of, panel):
     expected = brute_force.insurance_grid(panel[panel["wave"] <= 2011], waves=3)
-    assert_rows(inputs.run(risk_sharing.risk_sharing_early_waves), expected)
+    assert_rows(result_of(risk_sharing.risk_sharing_early_waves), expected)
 
 
-def test_grid_on_residuals(inputs, residuals):
+def test_grid_on_residuals(result_of, residuals):
     expected = brute_force.insurance_grid(residuals)
-    assert_rows(inputs.run(risk_sharing.risk_sharing_on_residuals), expected)
+    assert_rows(result_of(risk_sharing.risk_sharing_on_residuals), expected)
 
 
-def test_controls(inputs, panel):
+def test_controls(result_of, panel):
     terms = ["d_lny", "d_avgc", *TRAITS]
     sample = brute_force.estimation_sample(panel, 5).dropna(subset=["d_lnc", *terms])
     expected = []
@@ -74,10 +92,10 @@ def test_controls(inputs, panel):
                 for i, term in enumerate(["intercept", *terms]):
                     estimates = (fit.coef[i], fit.robust[i]) if fit else (np.nan, np.nan)
                     expected.append((subsample, ranking, quintile, term, len(part), *estimates))
-    assert_rows(inputs.run(risk_sharing.risk_sharing_with_controls), expected)
+    assert_rows(result_of(risk_sharing.risk_sharing_with_controls), expected)
 
 
-def test_by_district(inputs, panel):
+def test_by_district(result_of, panel):
     sample = brute_force.estimation_sample(panel, 5).dropna(subset="avgc")
     sample = sample[(sample["design"] == "unbalanced") & (sample["subsample"] == "nationwide")]
     homes = panel.sort_values("wave").groupby("hh")["district_code"].first()
@@ -89,7 +107,7 @@ def test_by_district(inputs, panel):
         if fit and n - 2 - households >= 1:
             estimates = [*fit.coef, fit.clustered[0] * np.sqrt(n / (n - 2))]
         expected.append((district, n, households, *estimates))
-    assert_rows(inputs.run(risk_sharing.risk_sharing_by_district), expected)
+    assert_rows(result_of(risk_sharing.risk_sharing_by_district), expected)
 
 
 def test_two_way_effects(regular):
@@ -105,7 +123,7 @@ def test_two_way_effects(regular):
     assert regular.stored("companion/two_way_effects").where("converged").count() == 2
 
 
-def test_trait_regressions(inputs, panel):
+def test_trait_regressions(result_of, panel):
     expected = []
     for outcome in OUTCOMES:
         part = panel.dropna(subset=[outcome, *TRAITS])
@@ -115,15 +133,15 @@ def test_trait_regressions(inputs, panel):
         quality = (fit.r2, adjusted, f_stat, deviance + 18, deviance + 9 * np.log(n))
         for term, coef, se in zip(["intercept", *TRAITS], fit.coef, fit.classical):
             expected.append((outcome, term, n, coef, se, *quality))
-    assert_rows(inputs.run(risk_sharing.household_trait_regressions), expected)
+    assert_rows(result_of(risk_sharing.household_trait_regressions), expected)
 
 
-def test_trait_residuals(inputs, residuals):
+def test_trait_residuals(result_of, residuals):
     expected = residuals[["hh", "wave", *OUTCOMES]].itertuples(index=False, name=None)
-    assert_rows(inputs.run(risk_sharing.household_trait_residuals), expected)
+    assert_rows(result_of(risk_sharing.household_trait_residuals), expected)
 
 
-def test_production_functions(inputs):
+def test_production_functions(inputs, result_of):
     factors = ["lnarea", "lnl", "lnm"]
     records = inputs.pandas("plot_crop_panel").dropna(subset=["lny", *factors])
     expected = []
@@ -132,13 +150,13 @@ def test_production_functions(inputs):
         usable = fit and fit.r2 is not None
         estimates = (*fit.coef[1:], *fit.robust[1:], fit.r2) if usable else [np.nan] * 7
         expected.append((crop, len(part), *estimates))
-    assert_rows(inputs.run(farms.crop_production_functions), expected)
+    assert_rows(result_of(farms.crop_production_functions), expected)
 
 
-def test_hedonic_comparison(inputs, priced_land):
-    found = inputs.run(land_valuation.hedonic_model_comparison).collect()
-    assert len({(row.wave, row.factors) for row in found}) == 30
-    for wave, names, *figures in found:
+def test_hedonic_comparison(result_of, priced_land):
+    found = result_of(land_valuation.hedonic_model_comparison).to_pylist()
+    assert len({(row["wave"], row["factors"]) for row in found}) == 30
+    for wave, names, *figures in map(dict.values, found):
         factors = names.split("+")
         part = priced_land[priced_land["wave"] == wave].dropna(subset=factors)
         design, price = brute_force.dummies(*(part[name] for name in factors)), part["p_acre"]
@@ -148,7 +166,7 @@ def test_hedonic_comparison(inputs, priced_land):
         assert figures == pytest.approx([n, k, *fit], abs=1e-9), (wave, names)
 
 
-def test_hedonic_coefficients(inputs, priced_land):
+def test_hedonic_coefficients(result_of, priced_land):
     factors = "county quality distance tenure water_source topography usage_a certificate".split()
     part = priced_land[priced_land["wave"] == 2010].dropna(subset=factors)
     levels = part[factors].astype(dict.fromkeys(factors[1:], int))
@@ -158,4 +176,4 @@ def test_hedonic_coefficients(inputs, priced_land):
         (*term.split("="), len(part), *((fit.coef[i], fit.robust[i]) if fit else (np.nan, np.nan)))
         for i, term in enumerate(["intercept=all", *design])
     ]
-    assert_rows(inputs.run(land_valuation.hedonic_coefficients), expected)
+    assert_rows(result_of(land_valuation.hedonic_coefficients), expected)

@@ -2,7 +2,9 @@
 
 import contextlib
 import io
+import tempfile
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,16 +14,22 @@ from hearthstat.sources.store import Store
 from tests.support import session_with
 
 
-def test_working_tables_lie_in_the_shared_folder(spark):
+def unconfigured_session(master):
+    """A stand-in, since the checkpoint folder of a running session cannot be unset."""
+    return SimpleNamespace(sparkContext=SimpleNamespace(master=master, applicationId="a"), conf={})
+
+
+def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     files = runtime.materialize(spark.range(3)).inputFiles()
-    folder = runtime.shared_folder(spark).removeprefix("file:")
-    assert files and all(folder in file for file in files)
+    assert files and all(urlparse(folder).path in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
+    assert runtime.shared_folder(unconfigured_session("local[2]")).startswith("file:")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            runtime.shared_folder(unconfigured_session(master))
 
 
 @pytest.mark.parametrize(("size", "broadcast"), [(10, True), (9000, False)])
