@@ -75,23 +75,27 @@ def forward_fill(
     """
     common = [key for key in levels[0] if all(key in level for level in levels)]
     groups_fit = groups_fit_in_task(df, common)
-    if groups_fit and common:
+    # Every grouping refines the common one, so one partitioning or one set of ranges serves all.
+    if not groups_fit:
+        df = _in_ranges(df, common, order)
+    elif common:
         df = df.repartition(*common)
     df = derive(df, **{filled_by: f"if({column} IS NULL, NULL, 0)"})
     for number, by in enumerate(levels, start=1):
-        df = _with_earlier_value(df, column, by, order, groups_fit)
+        if groups_fit:
+            df = derive(df, _earlier=f"last({column}, true) {_over_earlier_rows(by, order)}")
+        else:
+            df = _earlier_across_ranges(materialize(df) if number > 1 else df, column, by, order)
         takes = f"{column} IS NULL AND {all_present([*by, '_earlier'])}"
         changes = {column: "_earlier", filled_by: number}
         df = derive(df, **{name: f"if({takes}, {new}, {name})" for name, new in changes.items()})
-    return df.drop("_earlier")
+    return df.drop("_earlier", "_range")
 
 
-def _with_earlier_value(
-    df: DataFrame, column: str, by: Sequence[str], order: str, groups_fit: bool
+def _earlier_across_ranges(
+    ranged: DataFrame, column: str, by: Sequence[str], order: str
 ) -> DataFrame:
-    if groups_fit:
-        return derive(df, _earlier=f"last({column}, true) {_over_earlier_rows(by, order)}")
-    ranged, keys = _in_ranges(df, by, order), [*by, "_range"]
+    keys = [*by, "_range"]
     lasts = ranged.groupBy(*keys).agg(
         *named(_last=f"max_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL)")
     )
@@ -99,4 +103,4 @@ def _with_earlier_value(
     carried = lasts.select(*keys, *named(_carried=handed_over)).where("_carried IS NOT NULL")
     within = f"last({column}, true) {_over_earlier_rows(keys, order)}"
     found = derive(attach(ranged, carried, keys), _earlier=f"coalesce({within}, _carried)")
-    return found.drop("_range", "_carried")
+    return found.drop("_carried")

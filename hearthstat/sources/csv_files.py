@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
@@ -38,17 +38,21 @@ def scan_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: StructType,
+    questions: Mapping[str, str] | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Read CSV files of any size that share one header. Absent columns and null tokens are null.
 
-    Spark splits such files among tasks. For files whose headers differ, see `parse_csv_files`.
+    `questions` gives the header names of columns that go by others, as a `Layout` does. Spark
+    splits such files among tasks. For files whose headers differ, see `parse_csv_files`.
     """
     text = spark.read.csv(paths, header=True, escape='"', enforceSchema=False)
-    present = {name.lower() for name in text.columns}
+    present = {name.lower(): name for name in text.columns}
+    present |= {f"#{number}": name for number, name in enumerate(text.columns, start=1)}
 
     def column(field: StructField) -> str:
-        source = f"`{field.name}`" if field.name.lower() in present else "string(NULL)"
+        names = (questions or {}).get(field.name, field.name.lower()).split()
+        source = next((f"`{present[name]}`" for name in names if name in present), "string(NULL)")
         return read_as(_answer(source, null_tokens), field)
 
     return text.select(*named(**{field.name: column(field) for field in schema}))

@@ -241,3 +241,5 @@ def test_scan_csv_matches_columns_by_name(spark, tmp_path):
     schema = StructType.fromDDL("name string, x double, absent int")
     found = rows(scan_csv(spark, str(tmp_path), schema))
     assert found == [(None, None, None), ('a, "b"', 1.5, None), ("c", 12, None)]
+    renamed = scan_csv(spark, str(tmp_path), schema, {"absent": "q9 extra", "name": "#1"})
+    assert rows(renamed, "name", "absent") == [(None, 0), ("1.5", 0), ("12.0", 0)]
