@@ -14,20 +14,13 @@ from pyspark.sql import DataFrame
 
 from hearthstat.estimation.moments import array_of, solve, symmetric
 from hearthstat.functions.distributions import normal_critical
-from hearthstat.functions.expressions import (
-    Expression,
-    all_present,
-    derive,
-    fan_out,
-    literal,
-    named,
-)
+from hearthstat.functions.expressions import all_present, derive, fan_out, literal, named
 from hearthstat.operators.relational import attach, join_groups
-from hearthstat.runtime import lookup_side
+from hearthstat.runtime import lookup_side, materialize
 
 INTERCEPT = "intercept"
-# A fit counts as perfect, and has no error variance, below this share of unexplained variation.
-_PERFECT_FIT_SHARE = 1e-13
+# A fit that leaves no more than rounding noise unexplained is perfect.
+_HAS_ERROR_VARIANCE = "identified AND tss > 0 AND ssr > 1e-13 * tss"
 
 
 def _complete_rows(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -58,10 +51,6 @@ def _fit(rows: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataF
     )
 
 
-def _has_error_variance() -> str:
-    return f"identified AND tss > 0 AND ssr > {literal(_PERFECT_FIT_SHARE)} * tss"
-
-
 def ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and `term`: `coef`, its classical `se`, and the group's measures of fit.
 
@@ -69,8 +58,8 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> Dat
     are null if terms are collinear or no error variance is left.
     """
     k = len(xs)
-    fits = lookup_side(_fit(_complete_rows(df, y, xs, by), y, xs, by))
-    fits = derive(fits, ssr=f"if({_has_error_variance()}, ssr, NULL)")
+    fits = materialize(_fit(_complete_rows(df, y, xs, by), y, xs, by))
+    fits = derive(fits, ssr=f"if({_HAS_ERROR_VARIANCE}, ssr, NULL)")
     variance = f"try_divide(ssr, n - {k + 1})"
     quadratic_form = f"transform(inverse, (b, i) -> b * means[int(i / {k})] * means[i % {k}])"
     terms = {
@@ -95,17 +84,12 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> Dat
 
 
 def ols_robust(
-    df: DataFrame,
-    y: str,
-    xs: Sequence[str],
-    by: Sequence[str] = (),
-    level: float = 0.95,
-    **aggregates: Expression,
+    df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = (), level: float = 0.95
 ) -> DataFrame:
     """One row per group and `term`: `n`, `r2`, `coef`, its HC1 `se` and a normal `half_width`.
 
-    The errors are those of MacKinnon and White (1985). Further `aggregates` over the fitted rows
-    are computed in the same pass.
+    A coefficient is a weighted sum of the outcomes, and its variance is the sum of the squared
+    products of those weights and the residuals (MacKinnon and White 1985).
     """
     k = len(xs)
     rows = _complete_rows(df, y, xs, by)
@@ -134,7 +118,6 @@ def ols_robust(
             _r2="max(1 - try_divide(_fit.ssr, _fit.tss))",
             _coefs=array_of(f"max({coef})" for coef, _ in terms.values()),
             _variances=array_of(f"sum(pow(_residual * {w}, 2))" for _, w in terms.values()),
-            **aggregates,
         )
     )
     per_term = {term: (f"_coefs[{i}]", f"_variances[{i}]") for i, term in enumerate(terms)}
@@ -143,7 +126,6 @@ def ols_robust(
         *by,
         "term",
         "n",
-        *aggregates,
         *named(
             r2="if(_identified, _r2, NULL)",
             coef="if(_identified, _coef, NULL)",
@@ -164,7 +146,7 @@ def residualize(
     keys = [*by, "_outcome"]
     rows = df.select(*by, *xs, fan_out(["_outcome", "_y"], outcomes))
     fits = _fit(_complete_rows(rows, "_y", xs, keys), "_y", xs, keys)
-    fits = lookup_side(fits.where(_has_error_variance()).select(*keys, "intercept", "slopes"))
+    fits = lookup_side(fits.where(_HAS_ERROR_VARIANCE).select(*keys, "intercept", "slopes"))
     fitted = " + ".join(["_intercept", *(f"_slopes[{i}] * {x}" for i, x in enumerate(xs))])
     for name, y in residuals.items():
         fit = fits.where(f"_outcome = {literal(name)}")

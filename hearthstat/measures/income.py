@@ -56,14 +56,21 @@ def business_income(hh_records: DataFrame) -> DataFrame:
 
 
 def other_income(hh_records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Income from the sources that no other account covers, and the remittances among it."""
+    """Income from the sources that no other account covers, and the remittances among it.
+
+    A household that reports only sources counted elsewhere stays, with nulls.
+    """
     counted_elsewhere = {w.year: one_of("code", w.excluded_income_codes) for w in rules.waves}
-    sources = hh_records.where(f"form = 'other_income' AND NOT {choose('wave', counted_elsewhere)}")
+    admitted = f"NOT {choose('wave', counted_elsewhere)}"
+    sources = hh_records.where("form = 'other_income'")
     remitted = f"if({one_of('code', rules.remittance_codes)}, amount, 0)"
     asked = rules.in_waves(lambda wave: wave.asks_remittances)
     households = derive(sources, amount=row_sum("amount1", "amount2")).groupBy(*HOUSEHOLD)
     return households.agg(
-        *named(other_inc="sum(amount)", remittances=f"sum({remitted}) FILTER (WHERE {asked})")
+        *named(
+            other_inc=f"sum(amount) FILTER (WHERE {admitted})",
+            remittances=f"sum({remitted}) FILTER (WHERE {admitted} AND {asked})",
+        )
     )
 
 

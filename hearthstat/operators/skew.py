@@ -26,7 +26,9 @@ def join_many_to_one(
     Other keys are joined as they are. Finding the hot keys takes one more pass over the keys of
     `df`; it decides only where rows are joined, never which.
     """
-    key = f"xxhash64({', '.join(on)})"
+    # Both sides must hash a key alike, so it is hashed in the types that the two have in common.
+    types = df.select(*on).union(table.select(*on)).dtypes
+    key = f"xxhash64({', '.join(f'cast({name} AS {kind})' for name, kind in types)})"
     hot_keys = _hot_keys(df, key)
     if not hot_keys:
         return df.join(table, list(on), how)

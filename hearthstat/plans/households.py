@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.measures import consumption, income, people
-from hearthstat.measures.assembly import COMPONENTS, TOTALS
+from hearthstat.measures.assembly import COMPONENTS, RESERVES, TOTALS
 from hearthstat.plans.study import Study
 from hearthstat.sources.tables import read_table
 
@@ -101,6 +101,18 @@ def wave_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def household_reserves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What each household of the wave files could fall back on after a shock, in constant dollars.
+
+    `months_covered` is how long its liquid wealth would pay for its present consumption.
+    """
+    waves = Study(spark, data_dir, output_dir).household_waves
+    covered = "try_divide(12 * liquid_wealth, ctotal) AS months_covered"
+    return waves.selectExpr("wave", "hh", *RESERVES, "liquid_wealth", covered)
+
+
 def household_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the panel as Parquet and CSV, and the ids that link badly; return the main columns.
 

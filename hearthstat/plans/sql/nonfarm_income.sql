@@ -15,4 +15,10 @@ WITH wages AS (
 )
 SELECT wave, hh, CASE wave WHEN 2015 THEN earned ELSE nullif(earned, 0) END AS wage_total,
     bs_revenue, bs_profit, other_inc, CASE WHEN wave >= 2013 THEN remitted END AS remittances
-FROM wages FULL JOIN firms USING (wave, hh) FULL JOIN sources USING (wave, hh)
+FROM (
+    SELECT wave, hh FROM person_records WHERE form = 'jobs'
+    UNION SELECT wave, hh FROM hh_records WHERE form IN ('firm', 'other_income')
+)
+LEFT JOIN wages USING (wave, hh)
+LEFT JOIN firms USING (wave, hh)
+LEFT JOIN sources USING (wave, hh)

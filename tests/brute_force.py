@@ -131,3 +131,12 @@ def _income_effect(part, variables, estimator):
         se = fit.clustered[0] * np.sqrt(n / (n - 2))
         return fit.coef[0], se, se * t_critical(degrees)
     return np.nan, np.nan, np.nan
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, letter in enumerate(a, 1):
+        above, row = row, [i]
+        for j, other in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other)))
+    return row[-1]

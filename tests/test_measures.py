@@ -125,6 +125,12 @@ def test_both_remittance_codes_count(spark):
     assert rows(income.other_income(records, ORIGINAL), "remittances") == [(2,)]
 
 
+def test_a_household_with_only_excluded_sources_keeps_its_row(spark):
+    records = module(spark, "hh_records", [{"code": 11, "amount1": 9}], form="other_income")
+    account = income.nonfarm_income(module(spark, "person_records", []), records)
+    assert rows(account) == [(2009, "1", None, None, None, None, None)]
+
+
 def test_sixteen_is_adult_and_an_unknown_age_is_neither(spark):
     ages = {"a": 15, "b": 16, "c": None}
     forms = [{"form": "roster", "pid": pid, "age": age} for pid, age in ages.items()]

@@ -34,7 +34,7 @@ def test_a_hot_key_is_joined_in_many_tasks_with_the_same_result(spark, how):
     session = session_with(spark, {MAX_GROUP_ROWS: 1000, **settings})
     keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
     many = session.range(0, 9000, 1, 16).selectExpr(keys, "id")
-    one = session.range(0, 9000, 2).selectExpr("id AS k", "-id AS x")
+    one = session.range(0, 9000, 2).selectExpr("int(id) AS k", "-id AS x")
     joined = join_many_to_one(many, one, ["k"], how)
     assert rows(joined) == rows(many.join(one, "k", how))
     tasks = joined.selectExpr("k", "spark_partition_id() AS task").groupBy("k", "task").count()
