@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthstat.analysis.inequality import WAVE_MEASURE, lifted
-from hearthstat.functions.expressions import derive, fan_out, literal, named
+from hearthstat.functions.expressions import array_of, derive, fan_out, literal, named
 from hearthstat.measures.assembly import TOTALS
 from hearthstat.measures.geography import at_every_level
 from hearthstat.measures.prices import FOOD_PRICE_CELL
@@ -20,10 +20,10 @@ def approx_trim_bounds(
     consumption: DataFrame, permilles: Sequence[int] = TRIM_PERMILLES, accuracy: int = 5000
 ) -> DataFrame:
     """Quantiles of purchases per wave and basket, with a rank error of at most 1 / `accuracy`."""
-    listed = ", ".join(literal(permille / 1000) for permille in permilles)
+    listed = array_of(literal(permille / 1000) for permille in permilles)
     purchases = consumption.where("purch_value IS NOT NULL").groupBy("wave", "basket")
     sketches = purchases.agg(
-        *named(n="count(*)", bounds=f"percentile_approx(purch_value, array({listed}), {accuracy})")
+        *named(n="count(*)", bounds=f"percentile_approx(purch_value, {listed}, {accuracy})")
     )
     bounds = {permille: ("n", f"bounds[{i}]") for i, permille in enumerate(permilles)}
     return sketches.select("wave", "basket", fan_out(["permille", "n", "bound"], bounds))

@@ -17,8 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hearthstat.estimation.least_squares import INTERCEPT
-from hearthstat.estimation.moments import array_of
-from hearthstat.functions.expressions import all_present, choose, derive, fan_out, literal, named
+from hearthstat.functions.expressions import (
+    all_present,
+    array_of,
+    choose,
+    derive,
+    fan_out,
+    literal,
+    named,
+)
 from hearthstat.operators.relational import constant_table, stack
 from hearthstat.runtime import materialize, ship_to_executors
 

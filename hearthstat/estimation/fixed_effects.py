@@ -12,9 +12,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.estimation.moments import array_of, solve, symmetric
+from hearthstat.estimation.moments import solve, symmetric
 from hearthstat.functions.distributions import t_critical
-from hearthstat.functions.expressions import all_present, derive, fan_out, named
+from hearthstat.functions.expressions import all_present, array_of, derive, fan_out, named
 from hearthstat.operators.relational import attach
 from hearthstat.runtime import materialize
 

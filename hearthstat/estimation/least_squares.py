@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthstat.estimation.moments import array_of, solve, symmetric
+from hearthstat.estimation.moments import solve, symmetric
 from hearthstat.functions.distributions import normal_critical
-from hearthstat.functions.expressions import all_present, derive, fan_out, literal, named
+from hearthstat.functions.expressions import all_present, array_of, derive, fan_out, literal, named
 from hearthstat.operators.relational import attach, join_groups
 from hearthstat.runtime import lookup_side, materialize
 

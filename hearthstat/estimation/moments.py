@@ -6,11 +6,11 @@ followed by the outcome, so their size depends on the model and never on the dat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hearthstat.functions.expressions import derive, literal
+from hearthstat.functions.expressions import array_of, derive, literal
 
 # A regressor is collinear if the ones before it leave less than this share of its variation.
 COLLINEAR_SHARE = 1e-10
@@ -18,11 +18,6 @@ COLLINEAR_SHARE = 1e-10
 CONSTANT_SHARE = 1e-22
 
 
-def array_of(items: Iterable[str]) -> str:
-    """Expression for an array of the given expressions."""
-    return f"array({', '.join(items)})"
-
-
 def symmetric(size: int, entry: Callable[[int, int], str]) -> str:
     """Expression for a symmetric matrix; mirrored entries are equal, so Spark computes one."""
     return array_of(entry(min(i, j), max(i, j)) for i in range(size) for j in range(size))

@@ -10,8 +10,7 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from hearthstat.estimation.moments import array_of
-from hearthstat.functions.expressions import derive
+from hearthstat.functions.expressions import array_of, derive
 from hearthstat.runtime import materialize
 
 # Keeps exp() of a wild extrapolation positive and finite.

@@ -1 +1,7 @@
-"""Column expressions. A string argument is a column name or any Spark SQL expression."""
+"""Column expressions.
+
+A string argument is a column name or any Spark SQL expression. A function that returns a Column is
+ready for `select` or `agg`; one that returns `str` gives SQL text for use in larger expressions.
+Text is preferred inside the library because a whole expression then costs one call into the JVM,
+where the Column API costs a dozen for each operator.
+"""

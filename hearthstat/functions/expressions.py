@@ -55,6 +55,22 @@ def choose(selector: str, cases: Mapping[Scalar, str], otherwise: str = "NULL")
     return f"(CASE {selector} {branches} ELSE {otherwise} END)" if cases else otherwise
 
 
+def first_known(expressions: Iterable[str]) -> str:
+    """Expression for the first of the expressions that is not null."""
+    return f"coalesce({', '.join(expressions)})"
+
+
+def label_of_first_known(labels: Mapping[str, Scalar], otherwise: Scalar = None) -> str:
+    """Expression for the label of the first of the expressions that is not null."""
+    branches = (f"WHEN {each} IS NOT NULL THEN {literal(label)}" for each, label in labels.items())
+    return f"(CASE {' '.join(branches)} ELSE {literal(otherwise)} END)"
+
+
+def array_of(expressions: Iterable[str]) -> str:
+    """Expression for an array of the expressions."""
+    return f"array({', '.join(expressions)})"
+
+
 def fan_out(names: Sequence[str], rows: Mapping[Scalar, str | Sequence[str]]) -> Column:
     """Generator that repeats each input row once per entry of `rows`.
 

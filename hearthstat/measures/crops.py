@@ -10,6 +10,7 @@ from hearthstat.functions.text import title_case
 from hearthstat.measures.codebook import code_list, entries
 from hearthstat.operators.chains import follow_chains
 from hearthstat.operators.relational import keep_first
+from hearthstat.operators.skew import join_lookup
 from hearthstat.runtime import materialize
 
 
@@ -35,11 +36,11 @@ def name_crops(records: DataFrame, codebook: DataFrame, closure: DataFrame) -> D
     """
     coded = code_list(codebook, "crop", {"crop_code": "code"}, coded_name="term")
     titled = derive(
-        records.join(coded, "crop_code", "left"),
+        join_lookup(records, coded, ["crop_code"]),
         title_name=title_case("coalesce(nullif(crop, ''), coded_name)"),
     )
     corrections = closure.selectExpr("term AS title_name", "crop AS corrected")
-    corrected = titled.join(corrections, "title_name", "left")
+    corrected = join_lookup(titled, corrections, ["title_name"])
     return derive(corrected, crop="coalesce(corrected, title_name)").drop("coded_name", "corrected")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hearthstat.functions.expressions import derive, fan_out, named
 from hearthstat.measures.codebook import code_list
 from hearthstat.operators.relational import keep_first
-from hearthstat.operators.skew import join_many_to_one
+from hearthstat.operators.skew import join_lookup
 from hearthstat.rules import STANDARD, Rules
 
 HOUSEHOLD = ["wave", "hh"]
@@ -31,11 +31,8 @@ def resolve_geography(cover: DataFrame, codebook: DataFrame, rules: Rules = STAN
     first = keep_first(sheets, HOUSEHOLD, cover_rows="count(*)")
     districts = code_list(codebook, "district", {"district_code": "code"}, district="term")
     counties = code_list(codebook, "county", {"subcounty": "term"}, listed_county="maps_to")
-    placed = (
-        derive(first, subcounty="upper(subcounty)")
-        .join(districts, "district_code")
-        .join(counties, "subcounty", "left")
-    )
+    listed = join_lookup(first, districts, ["district_code"], "inner")
+    placed = join_lookup(derive(listed, subcounty="upper(subcounty)"), counties, ["subcounty"])
     asked = rules.in_waves(lambda wave: wave.asks_county)
     capital = f"{rules.in_waves(lambda wave: wave.capital_is_region_zero)} AND region = 0"
     return placed.selectExpr(
@@ -51,7 +48,7 @@ def resolve_geography(cover: DataFrame, codebook: DataFrame, rules: Rules = STAN
 
 def with_places(df: DataFrame, geography: DataFrame) -> DataFrame:
     """Add where the household lives; nulls if it has no usable cover sheet."""
-    return join_many_to_one(df, geography.drop("cover_rows"), HOUSEHOLD)
+    return join_lookup(df, geography.drop("cover_rows"), HOUSEHOLD)
 
 
 def at_every_level(placed: DataFrame) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 
 from hearthstat.functions.aggregates import total
 from hearthstat.functions.arithmetic import ratio, recode
-from hearthstat.functions.expressions import choose, derive, fan_out, literal, named
+from hearthstat.functions.expressions import (
+    choose,
+    derive,
+    fan_out,
+    first_known,
+    label_of_first_known,
+    literal,
+    named,
+)
 from hearthstat.functions.text import cell_label
 from hearthstat.measures.geography import HOUSEHOLD, with_places
 from hearthstat.operators.ordered import forward_fill
@@ -124,17 +132,14 @@ def price_by_carrying(parcels: DataFrame, prices: DataFrame, rules: Rules = STAN
     passes = [["wave", "price_wave", *_CARRY_WITHIN, group] for group in groups]
     carried = forward_fill(derive(found, **groups), "price_traits", passes)
 
-    def by_place(results: list[str]) -> str:
-        known = (f"WHEN price_{at} IS NOT NULL THEN {r}" for at, r in zip(PLACES, results))
-        return f"CASE {' '.join(known)} END"
-
-    steps = [str(len(groups) + number) for number in range(1, len(PLACES) + 1)]
+    places = {f"price_{place}": place for place in PLACES}
+    steps = {price: step for step, price in enumerate(places, start=len(passes) + 1)}
     return derive(
         carried,
-        price_hat=f"coalesce({', '.join(f'price_{level}' for level in levels)})",
+        price_hat=first_known(["price_traits", *places]),
         origin="CASE WHEN filled_by = 0 THEN 'traits' WHEN filled_by > 0 THEN 'carried' "
-        f"ELSE {by_place([literal(place) for place in PLACES])} END",
-        fill_step=f"coalesce(filled_by, {by_place(steps)})",
+        f"ELSE {label_of_first_known(places)} END",
+        fill_step=first_known(["filled_by", label_of_first_known(steps)]),
     ).select(*parcels.columns, "price_hat", "origin", "fill_step")
 
 
@@ -147,12 +152,14 @@ def price_by_medians(parcels: DataFrame, prices: DataFrame, rules: Rules = STAND
     medians = prices.withColumnRenamed("wave", "price_wave")
     values = ["price", "reports"]
     found = attach_levels(parcels, medians, ["price_wave"], levels, values, _PRICE_CELL)
-    steps = " ".join(f"WHEN price_{at} IS NOT NULL THEN {i}" for i, at in enumerate(levels))
-    return found.selectExpr(
+    steps = {f"price_{level}": step for step, level in enumerate(levels)}
+    return found.select(
         *parcels.columns,
-        f"coalesce({', '.join(f'price_{level}' for level in levels)}) AS price_hat",
-        f"coalesce({', '.join(f'reports_{level}' for level in levels)}) AS donors",
-        f"CASE {steps} END AS fill_step",
+        *named(
+            price_hat=first_known(steps),
+            donors=first_known(f"reports_{level}" for level in levels),
+            fill_step=label_of_first_known(steps),
+        ),
     )
 
 

@@ -10,6 +10,7 @@ from hearthstat.functions.expressions import choose, named
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.quantiles import median, summarize
 from hearthstat.operators.relational import stack
+from hearthstat.operators.skew import join_lookup
 from hearthstat.operators.variables import fill_with_mean
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize
@@ -35,7 +36,7 @@ def value_herds(herds: DataFrame, prices: DataFrame, rules: Rules = STANDARD) ->
         "poultry": rules.per_wave(lambda wave: wave.poultry_recall),
     }
     sales = f"if({rules.in_waves(lambda w: w.prices_per_animal)}, sold * p_sold, sold_value)"
-    return herds.join(prices, SPECIES, "left").selectExpr(
+    return join_lookup(herds, prices, SPECIES).selectExpr(
         *HOUSEHOLD,
         f"{sales} * {choose('size_class', recall, '1')} AS revenue",
         "head * p_sold AS wealth",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from hearthstat.measures.codebook import code_list
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import keep_first
+from hearthstat.operators.skew import join_lookup
 from hearthstat.operators.variables import divide
 from hearthstat.rules import STANDARD, Rules
 
@@ -22,5 +23,5 @@ def with_month_index(households: DataFrame, cover: DataFrame, codebook: DataFram
     """Add `month_index`: the price index of the month of each household's first interview."""
     visits = cover.selectExpr("row_id", *HOUSEHOLD, "visit_year * 100L + visit_month AS month")
     index = code_list(codebook, "cpi", {"month": "bigint(code)"}, month_index="amount")
-    months = keep_first(visits, HOUSEHOLD).join(index, "month").select(*HOUSEHOLD, "month_index")
-    return households.join(months, HOUSEHOLD, "left")
+    months = join_lookup(keep_first(visits, HOUSEHOLD), index, ["month"])
+    return households.join(months.select(*HOUSEHOLD, "month_index"), HOUSEHOLD, "left")

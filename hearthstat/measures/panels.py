@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.arithmetic import ratio
-from hearthstat.functions.expressions import derive, named, one_of
+from hearthstat.functions.expressions import (
+    derive,
+    first_known,
+    label_of_first_known,
+    named,
+    one_of,
+)
 from hearthstat.functions.text import normalize_key, slice_key
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import keep_first
@@ -65,12 +71,10 @@ def link_ids(cover: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         old_id=normalize_key(f"if({numeric}, NULL, quoted)"),
         new_id=normalize_key(f"if({numeric}, NULL, digits)"),
     )
-    links = ("own", "old_id", "new_id")
-    link = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in links)
-    return candidates.selectExpr(
+    links = {name: name for name in ("own", "old_id", "new_id")}
+    return candidates.select(
         *HOUSEHOLD,
-        f"coalesce({', '.join(links)}) AS linked_hh",
-        f"CASE {link} ELSE 'none' END AS link",
+        *named(linked_hh=first_known(links), link=label_of_first_known(links, "none")),
         "first_row",
     )
 

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthstat.functions.arithmetic import null_outside, ratio, row_sum
-from hearthstat.functions.expressions import all_present, derive, fan_out, named
+from hearthstat.functions.expressions import (
+    all_present,
+    derive,
+    fan_out,
+    first_known,
+    label_of_first_known,
+    named,
+)
 from hearthstat.measures.codebook import code_list
 from hearthstat.measures.geography import PRICE_LEVELS, at_every_level, with_places
 from hearthstat.measures.units import HARVEST_QUANTITIES
@@ -120,12 +127,12 @@ def resolve_prices(placed_harvest: DataFrame, prices: DataFrame) -> DataFrame:
     )
     fine_to_coarse = list(reversed(PRICE_LEVELS))
     fallbacks = {
-        f"{kind}_{level}": f"coalesce({', '.join(f'{kind}_{at}' for at in fine_to_coarse[i:])})"
+        f"{kind}_{level}": first_known(f"{kind}_{at}" for at in fine_to_coarse[i:])
         for kind in PRICE_KINDS
         for i, level in enumerate(fine_to_coarse)
     }
-    finest = " ".join(f"WHEN p_sell_{at} IS NOT NULL THEN '{at}'" for at in fine_to_coarse)
-    return derive(found, **fallbacks, finest_level=f"CASE {finest} END")
+    finest = label_of_first_known({f"p_sell_{level}": level for level in fine_to_coarse})
+    return derive(found, **fallbacks, finest_level=finest)
 
 
 def value_harvest(

@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.arithmetic import ratio, row_median, row_sum
-from hearthstat.functions.expressions import choose, derive, fan_out, literal, named, one_of
+from hearthstat.functions.expressions import (
+    choose,
+    derive,
+    fan_out,
+    first_known,
+    label_of_first_known,
+    literal,
+    named,
+    one_of,
+)
 from hearthstat.measures.codebook import code_list, entries
 from hearthstat.operators.quantiles import median, summarize
 from hearthstat.operators.relational import keep_first
+from hearthstat.operators.skew import join_lookup
 from hearthstat.operators.variables import cap_to_total, scale, sentinels_to_null
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.sources.schemas import amount_columns
@@ -96,16 +106,19 @@ def unit_fallbacks(factors: DataFrame, codebook: DataFrame, rules: Rules = STAND
     medians = summarize(each_crop_once, ["unit"], {"median": median("kg_median")})
     units = code_list(codebook, "unit", {"unit": "code"}, unit_name="term", direct="amount")
     patch = choose("unit", {unit: literal(kg) for unit, kg in FOOD_UNIT_PATCHES.items()})
-    origins = ("patch", "direct", "median")
-    origin = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in origins)
-    return derive(units.join(medians, "unit", "left"), patch=patch).selectExpr(
+    origins = {name: name for name in ("patch", "direct", "median")}
+    return derive(units.join(medians, "unit", "left"), patch=patch).select(
         "unit",
         "unit_name",
-        f"coalesce({', '.join(origins)}) AS kg",
-        f"CASE {origin} ELSE 'none' END AS origin",
+        *named(kg=first_known(origins), origin=label_of_first_known(origins, "none")),
     )
 
 
+def _with_crop_factor(records: DataFrame, factors: DataFrame) -> DataFrame:
+    keys = ["wave", "unit", "crop"]
+    return join_lookup(records, factors.selectExpr(*keys, "kg AS crop_factor"), keys)
+
+
 def food_in_kg(
     consumption: DataFrame,
     factors: DataFrame,
@@ -114,13 +127,10 @@ def food_in_kg(
     rules: Rules = STANDARD,
 ) -> DataFrame:
     """Food lines in kilograms, by the crop's factor or else the unit's, with the price per kg."""
-    crop_factors = factors.selectExpr("wave", "unit", "crop", "kg AS crop_factor")
-    lines = (
-        consumption.where("basket = 'food'")
-        .join(code_list(codebook, "food", {"code": "code"}, crop="maps_to"), "code", "left")
-        .join(crop_factors, ["wave", "unit", "crop"], "left")
-        .join(fallbacks.selectExpr("unit", "kg AS unit_factor"), "unit", "left")
-    )
+    item_crops = code_list(codebook, "food", {"code": "code"}, crop="maps_to")
+    food = join_lookup(consumption.where("basket = 'food'"), item_crops, ["code"])
+    unit_factors = fallbacks.selectExpr("unit", "kg AS unit_factor")
+    lines = join_lookup(_with_crop_factor(food, factors), unit_factors, ["unit"])
     quoted = f"if({rules.in_waves(lambda wave: wave.quoted_price_fallback)}, market_price, NULL)"
     return derive(lines, to_kg="coalesce(crop_factor, unit_factor)").select(
         "row_id", "wave", "hh", "code", "to_kg",
@@ -137,11 +147,10 @@ def harvest_in_kg(harvest: DataFrame, factors: DataFrame, rules: Rules = STANDAR
     No use may exceed the total. `total2_kg` is the sum of the uses, which in some seasons also
     stands in for a missing total. A quantity that cannot be converted is taken to be in kilograms.
     """
-    crop_factors = factors.selectExpr("wave", "unit", "crop", "kg AS crop_factor")
     trusted = rules.in_seasons(lambda wave: wave.own_factor_seasons)
     own_only = f"{one_of('unit', SELF_REPORTED_UNITS)} AND {trusted}"
     records = derive(
-        harvest.join(crop_factors, ["wave", "unit", "crop"], "left"),
+        _with_crop_factor(harvest, factors),
         to_kg=f"coalesce(if({own_only}, NULL, crop_factor), {_OWN_FACTOR})",
     )
     uses = [f"{use}_kg" for use in HARVEST_USES]

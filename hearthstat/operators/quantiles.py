@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.expressions import (
     Expression,
     all_present,
+    array_of,
     choose,
     derive,
     fan_out,
@@ -69,8 +70,8 @@ def summarize(
 
     def exact(value: str, p: float) -> str:
         # All quantiles of one value are the same aggregate, which Spark then evaluates once.
-        listed = ", ".join(map(literal, probabilities[value]))
-        aggregate = f"percentile({inputs[value]}, array({listed}), bigint({copies}))"
+        listed = array_of(map(literal, probabilities[value]))
+        aggregate = f"percentile({inputs[value]}, {listed}, bigint({copies}))"
         return f"{aggregate}[{probabilities[value].index(p)}]"
 
     computed = {**figures, **{name: exact(*quantile) for name, quantile in wanted.items()}}
@@ -122,7 +123,7 @@ def _whole_ranges(
             _rows="count(*)",
         )
     )
-    lists = {i: f"array({', '.join(map(literal, ps))})" for i, ps in enumerate(probabilities)}
+    lists = {i: array_of(map(literal, ps)) for i, ps in enumerate(probabilities)}
     targets = ranges.selectExpr("*", f"posexplode({choose('_column', lists)}) AS (_target, _p)")
     return derive(targets, _position="_p * (_n - 1)").drop("_n", "_p")
 

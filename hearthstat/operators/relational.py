@@ -7,10 +7,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthstat.functions.expressions import Expression, Scalar, derive, literal, named
 from hearthstat.operators.skew import join_many_to_one
-from hearthstat.runtime import lookup_side
+from hearthstat.runtime import lookup_side, reads_few_bytes
 
 
 def _other_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -87,14 +88,15 @@ def attach_levels(
     `level_columns` names the table's columns for the level and for the cell within it; `levels`
     gives the row's cell at each level. The result gains `<value>_<level>` for each of `values`.
     Each level is joined separately: the coarse ones, whose keys are the hot ones, are small
-    enough for Spark to broadcast even when the finest is not.
+    enough to broadcast even when the finest is not.
     """
     level_column, cell_column = level_columns
+    prepare = F.broadcast if reads_few_bytes(table) else lookup_side
     for level, cell in levels.items():
         found = table.where(f"{level_column} = {literal(level)}").selectExpr(
             *on, f"{cell_column} AS _cell", *(f"{name} AS {name}_{level}" for name in values)
         )
-        df = derive(df, _cell=cell).join(found, [*on, "_cell"], "left")
+        df = derive(df, _cell=cell).join(prepare(found), [*on, "_cell"], "left")
     return df.drop("_cell")
 
 

@@ -9,14 +9,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthstat.functions.expressions import derive, one_of
-from hearthstat.runtime import max_group_rows, shuffle_partitions
+from hearthstat.runtime import max_group_rows, reads_few_bytes, shuffle_partitions
 
 # How many rows a key at the size limit is expected to have among those that are counted.
 _EXPECTED_HITS = 200
 
 
+def join_lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a stored table with one row per key: by broadcast if it is small, else with salting.
+
+    `table` may be filtered or aggregated, but must be no larger than the files that it reads.
+    """
+    if reads_few_bytes(table):
+        return df.join(F.broadcast(table), list(on), how)
+    return join_many_to_one(df, table, on, how)
+
+
 def join_many_to_one(
     df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

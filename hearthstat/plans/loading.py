@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,7 @@ from hearthstat.functions.expressions import derive, literal, named, one_of
 from hearthstat.operators.relational import attach, stack
 from hearthstat.operators.skew import join_many_to_one
 from hearthstat.plans.study import open_store
-from hearthstat.plans.tables import Tables, shared, stored
-from hearthstat.runtime import materialize, side_by_side
+from hearthstat.runtime import lookup_side, materialize, side_by_side
 from hearthstat.sources import deliveries
 from hearthstat.sources.layouts import LAYOUTS, Layout
 from hearthstat.sources.schemas import SCHEMAS
@@ -22,46 +21,47 @@ from hearthstat.sources.tables import read_table
 _FOOD_COLUMNS = ["wave", *deliveries.REVISIT_SCHEMA.names]
 
 
-class Revisits(Tables):
-    """The repeated food interviews among the delivered files, split into sound and rejected."""
+def _current_files(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
+    files = read_table(spark, data_dir, "raw_files").where(f"file_format = {literal(file_format)}")
+    return deliveries.latest_deliveries(files)
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        super().__init__(open_store(spark, data_dir, output_dir, ("raw_files",)))
-        self.files = read_table(spark, data_dir, "raw_files")
 
-    @shared
-    def parsed_csv(self) -> DataFrame:
-        """Every line of the CSV files."""
-        return deliveries.csv_revisits(self.files).withColumnRenamed("record_no", "line_no")
-
-    @stored("wave")
-    def csv_revisits(self) -> DataFrame:
-        """The sound lines."""
-        return self.parsed_csv.where("problem IS NULL").select("file_id", "line_no", *_FOOD_COLUMNS)
-
-    @stored()
-    def csv_quarantine(self) -> DataFrame:
-        """Where each rejected line is, and what is wrong with it."""
-        rejected = self.parsed_csv.where("problem IS NOT NULL")
-        return rejected.select("file_id", "file_path", "wave", "line_no", "problem")
-
-    @shared
-    def parsed_stata(self) -> DataFrame:
-        """Every observation of the Stata files, and a row for each unreadable file."""
-        return deliveries.stata_revisits(self.files).withColumnRenamed("record_no", "obs_no")
-
-    @stored("wave")
-    def stata_revisits(self) -> DataFrame:
-        """The observations, with the label of the unit beside its code."""
-        after_unit = _FOOD_COLUMNS.index("unit") + 1
-        columns = [*_FOOD_COLUMNS[:after_unit], "unit_label", *_FOOD_COLUMNS[after_unit:]]
-        return self.parsed_stata.where("problem IS NULL").select("file_id", "obs_no", *columns)
+def load_new_files(
+    store: Store, name: str, files: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Bring a typed table and its `<name>_quarantine` into line with `files`, and return the table.
 
-    @stored()
-    def stata_quarantine(self) -> DataFrame:
-        """The unreadable files, and why."""
-        rejected = self.parsed_stata.where("problem IS NOT NULL")
-        return rejected.select("file_id", "file_path", "wave", "problem")
+    A ledger lists the files that are loaded. Only others are parsed, and only the waves that gained
+    or lost a file are rewritten. The ledger is void while the tables change, so after a stop
+    everything is loaded afresh.
+    """
+    ledger, quarantine = f"{name}_files", f"{name}_quarantine"
+    current = files.select("file_id", "wave")
+    if not all(map(store.has, (name, quarantine, ledger))):
+        sound, rejected = _sort_out(parse(files))
+        store.forget(ledger)
+        store.write(name, sound, ["wave"])
+        store.write(quarantine, rejected)
+    else:
+        loaded = store.read(ledger)
+        waves = partitions_of(current.subtract(loaded).union(loaded.subtract(current)), "wave")
+        if not waves:
+            return store.read(name)
+        unchanged = lookup_side(loaded.intersect(current).select("file_id"))
+        sound, rejected = _sort_out(parse(files.join(unchanged, "file_id", "left_anti")))
+        kept, held = (store.read(t).join(unchanged, "file_id", "semi") for t in (name, quarantine))
+        store.forget(ledger)
+        store.replace(name, kept.where(one_of("wave", waves)).unionByName(sound), "wave", waves)
+        store.replace(quarantine, held.unionByName(rejected))
+    store.write(ledger, current)
+    return store.read(name)
+
+
+def _sort_out(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound records, and the others with their file and their `problem`."""
+    records = materialize(parsed)
+    sound = records.where("problem IS NULL").drop("file_path", "problem")
+    return sound, records.where("problem IS NOT NULL")
 
 
 def ingest_csv_files(
@@ -69,10 +69,12 @@ def ingest_csv_files(
 ) -> DataFrame:
     """Store the lines of the delivered CSV files as one typed table, and quarantine bad lines.
 
-    One row per file and line. Only the last file sent under a path counts, and a rerun replaces the
-    table rather than adding to it.
+    One row per file and line. Only the last file sent under a path counts, and a rerun loads just
+    the files that are new.
     """
-    return Revisits(spark, data_dir, output_dir).build("csv_revisits", "csv_quarantine")[0]
+    store, files = open_store(spark, data_dir, output_dir), _current_files(spark, data_dir, "csv")
+    lines = load_new_files(store, "csv_revisits", files, deliveries.csv_revisits)
+    return lines.selectExpr("file_id", "line_no", "* EXCEPT (file_id, line_no)")
 
 
 def ingest_stata_files(
@@ -83,7 +85,9 @@ def ingest_stata_files(
     One row per file and observation. A file that is cut short gives no rows and does not fail the
     job.
     """
-    return Revisits(spark, data_dir, output_dir).build("stata_revisits", "stata_quarantine")[0]
+    store, files = open_store(spark, data_dir, output_dir), _current_files(spark, data_dir, "dta")
+    observations = load_new_files(store, "stata_revisits", files, deliveries.stata_revisits)
+    return observations.selectExpr("file_id", "obs_no", "* EXCEPT (file_id, obs_no)")
 
 
 def merge_food_revisits(
@@ -94,7 +98,7 @@ def merge_food_revisits(
     Only the waves with repeat interviews are rewritten, and merging again changes nothing.
     """
     store = open_store(spark, data_dir, output_dir, ("consumption",))
-    lines = Revisits(spark, data_dir).parsed_csv.where("problem IS NULL AND code IS NOT NULL")
+    lines = ingest_csv_files(spark, data_dir, store.root).where("code IS NOT NULL")
     item = ["wave", "hh", "code"]
     latest = lines.groupBy(*item).agg(*named(latest="max(file_id)"))
     changes = (
@@ -114,18 +118,13 @@ def merge_food_revisits(
 
 def _prepare_food_table(store: Store, first_interviews: DataFrame, lines: DataFrame) -> None:
     """Start the table, or start those waves afresh that hold lines of a file since replaced."""
-    if store.has("food"):
-        merged = store.read("food").where("origin = 'revisit'")
-        files = merged.selectExpr("wave", "source_id AS file_id").distinct()
-        stale = partitions_of(files.subtract(lines.select(files.columns).distinct()), "wave")
-        if not stale:
-            return
-        afresh = first_interviews.where(one_of("wave", stale))
-        # A partition can be replaced only by rows; emptying one takes a full write.
-        if len(partitions_of(afresh, "wave")) == len(stale):
-            store.replace("food", afresh, ["wave"])
-            return
-    store.write("food", first_interviews, ["wave"])
+    if not store.has("food"):
+        store.write("food", first_interviews, ["wave"])
+        return
+    merged = store.read("food").where("origin = 'revisit'")
+    files = merged.selectExpr("wave", "source_id AS file_id").distinct()
+    if stale := partitions_of(files.subtract(lines.select(files.columns).distinct()), "wave"):
+        store.replace("food", first_interviews.where(one_of("wave", stale)), "wave", stale)
 
 
 def harmonize_files(

@@ -38,7 +38,7 @@ def open_store(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    reads: tuple[str, ...],
+    reads: tuple[str, ...] = (),
     rules: Rules = STANDARD,
 ) -> Store:
     """The output folder, in which only tables made from these very inputs and rules are trusted."""
@@ -188,7 +188,7 @@ class Study(Tables):
         records = inputs.with_inputs(*self.build("clean_harvest", "allocated_inputs"))
         return inputs.household_inputs(records, self.rules)
 
-    @view
+    @shared
     def crop_revenue(self) -> DataFrame:
         """Each household's crop revenue."""
         return farm.crop_revenue(self.valued_harvest, self.named_planting, self.rules)

@@ -8,8 +8,10 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from itertools import accumulate
 from pathlib import Path
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.hearthstat.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.hearthstat.maxBroadcastBytes"
+_MAX_MEASURED_FILES = 200
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -30,7 +33,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest stored size of a computed table that may be sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, "16000000"))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, "10000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -81,6 +84,14 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return F.broadcast(table) if folder.size() <= max_broadcast_bytes(df.sparkSession) else table
 
 
+def reads_few_bytes(df: DataFrame) -> bool:
+    """Whether `df` comes from files that are within `max_broadcast_bytes` in all. Runs no job."""
+    spark, files = df.sparkSession, df.inputFiles()
+    sizes = accumulate(Location(spark, unquote(file)).size() for file in files)
+    limit = max_broadcast_bytes(spark)
+    return 0 < len(files) <= _MAX_MEASURED_FILES and all(size <= limit for size in sizes)
+
+
 def _working_table(df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, Location]:
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"

@@ -72,9 +72,8 @@ class Store:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `df` as the whole table and return it as stored."""
-        writer = df.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by))
-        self._mark_finished(name, self._describe(df, partition_by))
+        self._overwrite(name, df, partition_by)
+        self._mark_finished(name, self._describe(df))
         return self._scan(name, df.schema)
 
     def export_csv(self, name: str, df: DataFrame) -> None:
@@ -90,15 +89,17 @@ class Store:
             )
             self._mark_finished(name, self._describe(df))
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the table, or just the partitions that `df` has, with rows derived from it.
+    def replace(
+        self, name: str, df: DataFrame, partition: str | None = None, values: Sequence[int] = ()
+    ) -> None:
+        """Replace the table, or just these `values` of its `partition`, with rows derived from it.
 
         The rows are staged in full before the table is touched. A stop before that leaves the old
         table; a stop after it leaves a note from which the next reader completes the change.
         """
         self.claim(name)
-        df.write.parquet(self.claim(f"_staged/{name}"), mode="overwrite")
-        self.record(f"{name}.staged", self._describe(df, partition_by))
+        self._overwrite(f"_staged/{name}", df, [partition] if partition else [])
+        self.record(f"{name}.staged", self._describe(df, partition=partition, values=list(values)))
         self._swap_in(name)
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], partition: str) -> None:
@@ -115,7 +116,12 @@ class Store:
         if touched := partitions_of(changes, partition):
             stored = self.read(name).where(one_of(partition, touched))
             merged = apply_overrides(stored, changes, keys).select(stored.columns)
-            self.replace(name, merged, [partition])
+            self.replace(name, merged, partition, touched)
+
+    def forget(self, name: str) -> None:
+        """Stop counting a table as finished. Its files stay until it is written again."""
+        if self.recorded(name):
+            self.record(name, {})
 
     def record(self, name: str, note: dict) -> None:
         """Keep a small note on finished work."""
@@ -129,21 +135,30 @@ class Store:
         except json.JSONDecodeError:
             return {}
 
+    def _overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        writer = df.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by))
+
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema.toNullable())
 
     def _swap_in(self, name: str) -> None:
         """Copy staged rows into the table, if any are waiting. It can be repeated at will."""
-        if waiting := self.recorded(f"{name}.staged"):
-            rows = self._scan(f"_staged/{name}", StructType.fromJson(waiting["schema"]))
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path(name), mode="overwrite", partitionBy=waiting["partition_by"])
-            self._mark_finished(name, waiting)
-            self.record(f"{name}.staged", {})
-
-    def _describe(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        schema = df.schema.jsonValue()
-        return {"version": self._version, "schema": schema, "partition_by": list(partition_by)}
+        waiting = self.recorded(f"{name}.staged")
+        if not waiting:
+            return
+        rows = self._scan(f"_staged/{name}", StructType.fromJson(waiting["schema"]))
+        column = waiting["partition"]
+        if column is None:
+            rows.write.parquet(self.path(name), mode="overwrite")
+        for value in waiting["values"]:
+            part = rows.where(f"{column} = {value}").drop(column)
+            part.write.parquet(self.path(f"{name}/{column}={value}"), mode="overwrite")
+        self._mark_finished(name, waiting)
+        self.record(f"{name}.staged", {})
+
+    def _describe(self, df: DataFrame, **details: object) -> dict:
+        return {"version": self._version, "schema": df.schema.jsonValue(), **details}
 
     def _mark_finished(self, name: str, description: dict) -> None:
         self.record(name, {**description, "bytes": Location(self.spark, self.path(name)).size()})

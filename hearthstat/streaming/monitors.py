@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthstat.functions.expressions import all_present, derive, literal, named
+from hearthstat.functions.expressions import all_present, array_of, derive, literal, named
 from hearthstat.measures.codebook import code_list
 from hearthstat.measures.consumption import yearly_spending
 from hearthstat.measures.geography import HOUSEHOLD
@@ -85,9 +85,9 @@ def with_harvest_problems(harvest: DataFrame, codebook: DataFrame) -> DataFrame:
     }
     crops = lookup_side(code_list(codebook, "crop", {"crop_code": "code"}, listed_crop="true"))
     units = lookup_side(code_list(codebook, "unit", {"unit": "code"}, listed_unit="true"))
-    found = ", ".join(f"if({check}, {literal(name)}, NULL)" for name, check in checks.items())
+    found = array_of(f"if({check}, {literal(name)}, NULL)" for name, check in checks.items())
     coded = harvest.join(crops, "crop_code", "left").join(units, "unit", "left")
-    return coded.selectExpr(*harvest.columns, f"array_compact(array({found})) AS problems")
+    return coded.selectExpr(*harvest.columns, f"array_compact({found}) AS problems")
 
 
 def near_in_time(arrived: DataFrame, margin: int = 0) -> str:

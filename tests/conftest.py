@@ -50,7 +50,7 @@ def regular(spark, tmp_path_factory):
 def rough(spark, small_dir, tmp_path_factory):
     """Small tables with nulls, repeats and a huge household, in a session that splits groups."""
     folder = roughen(small_dir, tmp_path_factory.mktemp("rough-input"))
-    settings = {MAX_GROUP_ROWS: 15, "spark.sql.session.timeZone": "Pacific/Auckland"}
+    settings = {MAX_GROUP_ROWS: 15, MAX_BROADCAST_BYTES: 8000, "spark.sql.session.timeZone": "NZ"}
     output_dir = str(tmp_path_factory.mktemp("rough-output"))
     return Inputs(session_with(spark, settings), folder, output_dir)
 

@@ -80,7 +80,7 @@ def test_stata_files_match_a_plain_reader(inputs):
         tables.append(table.assign(file_id=file.file_id, obs_no=table.index + 1, wave=file.wave))
     found = inputs.run(loading.ingest_stata_files)
     assert_same_table(found, pd.concat(tables).rename(columns=NAMES)[found.columns])
-    assert rows(inputs.stored("stata_quarantine"), "file_id") == sorted(unreadable)
+    assert rows(inputs.stored("stata_revisits_quarantine"), "file_id") == sorted(unreadable)
 
 
 def test_csv_lines_are_accepted_or_rejected_with_a_reason(spark):
@@ -99,14 +99,14 @@ def test_csv_lines_are_accepted_or_rejected_with_a_reason(spark):
     ]
     payloads = "\r\n".join(lines).encode(), b"", b"hhid\n", b"hhid,q4\nH\xff,2\n"
     parsed = deliveries.csv_revisits(module(spark, "raw_files", delivered("csv", *payloads)))
-    columns = ("file_id", "record_no", "hh", "code", "unit", "purch_value")
+    columns = ("file_id", "line_no", "hh", "code", "unit", "purch_value")
     assert rows(parsed.where("problem IS NULL"), *columns) == [
         (1, 2, 'H "1"', 7, None, 12.5),
         (1, 4, "H2", None, None, None),
         (1, 11, "H8", -3, None, -0.5),
         (4, 2, "H\ufffd", None, None, 2),
     ]
-    assert rows(parsed.where("problem IS NOT NULL"), "record_no", "problem") == [
+    assert rows(parsed.where("problem IS NOT NULL"), "line_no", "problem") == [
         (5, "wrong number of fields"),
         (6, "no hh"),
         (7, "unreadable purch_value"),
@@ -125,7 +125,7 @@ def test_a_stata_file_counts_only_if_its_last_observation_is_whole(spark, monkey
     payloads = [whole, whole[: end_of_data + 20], whole[: end_of_data - 1], b"", b"no Stata file"]
     payloads.append(stata({"hhid": np.array([], float)}))
     parsed = deliveries.stata_revisits(module(spark, "raw_files", delivered("dta", *payloads)))
-    found = rows(parsed, "file_id", "record_no", "hh", "unit", "unit_label", "purch_value", "code")
+    found = rows(parsed, "file_id", "obs_no", "hh", "unit", "unit_label", "purch_value", "code")
     assert found[:3] == [
         (1, 1, 10**17, 1, "bâton", 0.5, None),
         (1, 2, None, 2, None, 1, None),
@@ -136,19 +136,22 @@ def test_a_stata_file_counts_only_if_its_last_observation_is_whole(spark, monkey
     assert rows(parsed.where("problem IS NOT NULL"), "file_id") == [(3,), (4,), (5,)]
 
 
-def test_a_rerun_loads_nothing_twice_and_a_file_sent_again_replaces_the_first(spark, tmp_path):
-    files = delivered("csv", b"hhid,q1\nA,1\nA,1\nB,two\n")
-    pq.write_table(arrow_module("raw_files", files), tmp_path / "raw_files.parquet")
-    for _ in range(2):
+def test_a_rerun_loads_only_new_files_and_drops_those_sent_again(spark, tmp_path):
+    def load(*files):
+        pq.write_table(arrow_module("raw_files", files), tmp_path / "raw_files.parquet")
         loaded = loading.ingest_csv_files(spark, str(tmp_path), str(tmp_path / "out"))
-        assert rows(loaded, "file_id", "line_no", "hh") == [(1, 2, "A"), (1, 3, "A")]
-    quarantine = spark.read.parquet(str(tmp_path / "out/csv_quarantine"))
-    assert rows(quarantine) == [(1, "food_1.csv", 2009, 4, "unreadable code")]
-
-    files.append({**files[0], "file_id": 2, "payload": b"hhid\nC"})
-    pq.write_table(arrow_module("raw_files", files), tmp_path / "raw_files.parquet")
-    loaded = loading.ingest_csv_files(spark, str(tmp_path), str(tmp_path / "out"))
-    assert rows(loaded, "file_id", "hh") == [(2, "C")]
+        quarantine = spark.read.parquet(str(tmp_path / "out/csv_revisits_quarantine"))
+        return rows(loaded, "file_id", "line_no"), rows(quarantine, "file_id", "line_no", "problem")
+
+    first, second, third = delivered("csv", b"hhid,q1\nA,1\nA,1\nB,two", b"hhid\nC", b"hhid\nNA")
+    second |= {"wave": 2013}
+    third |= {"wave": 2015, "file_path": first["file_path"]}
+    assert load(first) == load(first) == ([(1, 2), (1, 3)], [(1, 4, "unreadable code")])
+    not_read_again = {**first, "payload": b""}
+    assert load(not_read_again, second) == ([(1, 2), (1, 3), (2, 2)], [(1, 4, "unreadable code")])
+    untouched = data_files(tmp_path / "out/csv_revisits/wave=2013")
+    assert load(first, second, third) == ([(2, 2)], [(3, 2, "no hh")])
+    assert data_files(tmp_path / "out/csv_revisits/wave=2013") == untouched
 
 
 def test_revisits_replace_their_items_and_leave_other_waves_untouched(inputs):

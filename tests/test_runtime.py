@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from hearthstat import cli, runtime
+from hearthstat.operators.skew import join_lookup
 from hearthstat.plans.tables import Tables, view
 from hearthstat.sources.store import Store
 from tests.support import session_with
@@ -33,13 +34,16 @@ def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
 
 
 @pytest.mark.parametrize(("size", "broadcast"), [(10, True), (9000, False)])
-def test_a_table_is_broadcast_only_within_the_limit(spark, size, broadcast):
+def test_a_table_is_broadcast_only_within_the_limit(spark, tmp_path, size, broadcast):
     settings = {runtime.MAX_BROADCAST_BYTES: 9000, "spark.sql.autoBroadcastJoinThreshold": -1}
     session = session_with(spark, settings)
-    joined = session.range(10_000).join(runtime.lookup_side(session.range(0, size, 1, 1)), "id")
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        joined.explain()
-    assert ("BroadcastHashJoin" in plan.getvalue(), joined.count()) == (broadcast, size)
+    many, table = session.range(10_000), session.range(0, size, 1, 1)
+    computed = many.join(runtime.lookup_side(table), "id")
+    stored = join_lookup(many, Store(session, tmp_path / "a b").write("t", table), ["id"], "inner")
+    for joined in (computed, stored):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            joined.explain()
+        assert ("BroadcastHashJoin" in plan.getvalue(), joined.count()) == (broadcast, size)
 
 
 def test_tables_built_side_by_side_share_what_they_have_in_common(spark):
