@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from hearthstat.files import Location
 from hearthstat.functions.expressions import Scalar, one_of
 from hearthstat.operators.relational import apply_overrides
-from hearthstat.runtime import materialize, new_folder
+from hearthstat.runtime import materialize, new_folder, side_by_side
 
 # Tables are partitioned by wave or year; more partitions than this mean a wrong column.
 MAX_PARTITIONS = 10_000
@@ -151,9 +152,12 @@ class Store:
         column = waiting["partition"]
         if column is None:
             rows.write.parquet(self.path(name), mode="overwrite")
-        for value in waiting["values"]:
+
+        def copy(value: int) -> None:
             part = rows.where(f"{column} = {value}").drop(column)
             part.write.parquet(self.path(f"{name}/{column}={value}"), mode="overwrite")
+
+        side_by_side(self.spark, *(partial(copy, value) for value in waiting["values"]))
         self._mark_finished(name, waiting)
         self.record(f"{name}.staged", {})
 

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthstat.files import Location
+from hearthstat.operators.relational import keep_first
 from hearthstat.sources.schemas import SCHEMAS
 from hearthstat.sources.store import Store
 from hearthstat.sources.tables import table_path
 
 MAX_BATCH_FILES = "spark.hearthstat.maxBatchFiles"
+BATCHES_PER_MERGE = "spark.hearthstat.batchesPerMerge"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,16 +51,6 @@ def drain(
         query.stop()
 
 
-def keep_up_to_date(
-    totals: DataFrame, store: Store, name: str, keys: Sequence[str], partition: str
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregation that each batch changes; return the table."""
-    drain(totals, store, name, lambda rows, _: store.upsert(name, rows, keys, partition), "update")
-    if not store.recorded(name):
-        return store.spark.createDataFrame([], totals.schema)
-    return store.read(name)
-
-
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table with a partition per batch, which a replay of that batch overwrites."""
@@ -76,8 +68,52 @@ class BatchLog:
 
     def read(self, condition: str = "true") -> DataFrame:
         """The stored rows that meet a condition, which may refer to their `batch`."""
+        return self.with_batches().where(condition).select(self.schema.names)
+
+    def with_batches(self) -> DataFrame:
+        """All stored rows, each with the `batch` that added it."""
         spark, path = self.store.spark, self.store.path(self.name)
+        schema = StructType([*self.schema]).add("batch", "long")
         if not Location(spark, path).exists():
-            return spark.createDataFrame([], self.schema).limit(0)
-        rows = spark.read.schema(StructType([*self.schema]).add("batch", "long")).parquet(path)
-        return rows.where(condition).select(self.schema.names)
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(path)
+
+
+def keep_up_to_date(
+    totals: DataFrame, store: Store, name: str, keys: Sequence[str], partition: str
+) -> DataFrame:
+    """Upsert the rows that a streaming aggregation changes into a stored table, and return it.
+
+    An upsert rewrites whole partitions, so doing one per batch would make a backlog cost its number
+    of batches times the size of the table. Each batch only appends its changes to `<name>_changes`.
+    They are merged into the table every `BATCHES_PER_MERGE` batches and when the run ends.
+    """
+    log = BatchLog(store, f"{name}_changes", totals.schema)
+    interval = int(store.spark.conf.get(BATCHES_PER_MERGE, "50"))
+
+    def handle(changes: DataFrame, batch: int) -> None:
+        log.append(changes, batch)
+        if batch - _last_merged(store, name) >= interval:
+            _merge(log, name, keys, partition)
+
+    drain(totals, store, name, handle, "update")
+    _merge(log, name, keys, partition)
+    return store.read(name)
+
+
+def _last_merged(store: Store, name: str) -> int:
+    return store.recorded(f"{name}.merged").get("batch", -1) if store.has(name) else -1
+
+
+def _merge(log: BatchLog, name: str, keys: Sequence[str], partition: str) -> None:
+    """Give the table each key's latest unmerged change. A lost table is rebuilt from the log."""
+    store = log.store
+    pending = log.with_batches().where(f"batch > {_last_merged(store, name)}")
+    newest = pending.selectExpr("max(batch)").first()[0]
+    latest = keep_first(pending, keys, "-batch").select(log.schema.names)
+    if not store.has(name):
+        store.write(name, latest, [partition])
+    elif newest is not None:
+        store.upsert(name, latest, keys, partition)
+    if newest is not None:
+        store.record(f"{name}.merged", {"batch": newest})

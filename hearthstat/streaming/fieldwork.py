@@ -23,7 +23,7 @@ def stream_consumption_totals(
 ) -> DataFrame:
     """Keep every household's yearly consumption per basket up to date as lines come in.
 
-    One row per wave, household and basket; each batch upserts the totals that it changes.
+    One row per wave, household and basket. Only totals that have changed are upserted.
     """
     totals = monitors.basket_totals(read_stream(spark, data_dir, "consumption"))
     store = Store(spark, output_dir)

@@ -7,9 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from hearthstat.cli import jobs
 from hearthstat.sources.store import Store
-from hearthstat.streaming import monitors
-from hearthstat.streaming.arrivals import MAX_BATCH_FILES, BatchLog
-from tests.support import Stop, assert_same_table, frame, rows, session_with
+from hearthstat.streaming import fieldwork, monitors
+from hearthstat.streaming.arrivals import BATCHES_PER_MERGE, MAX_BATCH_FILES, BatchLog
+from tests.support import Stop, assert_same_table, data_files, frame, rows, session_with
 from tests.test_definitions import STREAMED
 
 UPLOADS = 3
@@ -54,6 +54,31 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
     assert_same_table(run(), rough.defined(STREAMED[name]))
 
 
+def test_changes_are_merged_at_intervals_and_a_damaged_table_is_rebuilt_from_them(
+    spark, rough, tmp_path, monkeypatch
+):
+    settings = {MAX_BATCH_FILES: 1, BATCHES_PER_MERGE: 2, "spark.sql.shuffle.partitions": 2}
+    session, expected = session_with(spark, settings), rough.defined("cover_register")
+
+    def run():
+        return fieldwork.stream_cover_register(session, str(tmp_path), str(tmp_path / "out"))
+
+    for number in range(UPLOADS):
+        upload(rough.folder, tmp_path, number)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Store, "upsert", and_then_stop(Store.upsert))
+        run()
+    assert Store(session, tmp_path / "out").recorded("cover_register.merged") == {"batch": 1}
+    assert_same_table(run(), expected)
+
+    files = data_files(tmp_path / "out/cover_register")
+    run()
+    assert data_files(tmp_path / "out/cover_register") == files
+    # Damage made up for the test.
+    files[0].write_bytes(b"cut short")
+    assert_same_table(run(), expected)
+
+
 def test_a_line_matches_from_the_interview_to_exactly_a_week_after_it(spark):
     def timed(instants):
         table = frame(spark, "row_id long, micros long", list(enumerate(instants)))
