@@ -13,18 +13,11 @@ from hearthstat.functions.text import format_stat
 from hearthstat.measures.assembly import LIVESTOCK_PROFIT_CUTS, TOTAL_CUTS, TOTALS
 from hearthstat.operators.quantiles import Quantile, summarize
 from hearthstat.operators.relational import attach, complete
-from hearthstat.operators.statistics import (
-    GINI_FLOOR,
-    describe,
-    gini,
-    gini_of_ranks,
-    melt,
-    ranked_values,
-)
+from hearthstat.operators.statistics import GINI_FLOOR, describe, gini, melt
 from hearthstat.operators.trimming import Cut, trim_rows, trim_values
 from hearthstat.operators.variables import divide
 from hearthstat.rules import STANDARD, Rules
-from hearthstat.runtime import groups_fit_in_task, materialize, ship_to_executors
+from hearthstat.runtime import materialize, ship_to_executors
 
 # By where the household lives in that wave, unlike the estimation samples.
 AREAS = {"national": "true", "rural": "urban = 0", "urban": "urban = 1"}
@@ -52,8 +45,7 @@ def inequality_table(panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     measures = [*TOTALS, *(f"{name}_cap" for name in TOTALS)]
     per_head = divide(panel, list(TOTALS), "familysize", "_cap")
     values = melt(_by_area(per_head), measures, ["subsample", "wave"])
-    groups_fit = groups_fit_in_task(panel, ["wave"])
-    waves = gini(values, "value", ["subsample", *WAVE_MEASURE], rules.gini_negatives, groups_fit)
+    waves = gini(values, "value", ["subsample", *WAVE_MEASURE], rules.gini_negatives)
     labelled = derive(waves, wave_label=f"explode(array(string(wave), '{_AVERAGE}'))")
     figures = labelled.groupBy("subsample", "measure", "wave_label").agg(
         *named(n="sum(n)", mean_value="avg(mean_value)", gini="avg(gini)")
@@ -89,11 +81,8 @@ def district_inequality(panel: DataFrame) -> DataFrame:
     """Gini and decile ratio of consumption per head in each district and wave, with its rank."""
     keys = ["wave", "district_code"]
     values = panel.selectExpr(*keys, "try_divide(ctotal, familysize) AS value")
-    groups_fit = groups_fit_in_task(values, keys)
     deciles = {"p10": Quantile("value", 0.1), "p90": Quantile("value", 0.9)}
-    districts = gini(values, "value", keys, groups_fit=groups_fit).join(
-        summarize(values, keys, deciles, groups_fit), keys
-    )
+    districts = gini(values, "value", keys).join(summarize(values, keys, deciles), keys)
     return districts.selectExpr(
         *keys, "n", "mean_value", "gini",
         "if(p10 > 0, try_divide(p90, p10), NULL) AS p90_p10",
@@ -123,30 +112,32 @@ def blank_extreme_holdings(
 
 
 def lifted(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shift each group's `value` as for the Gini, which makes all of them positive."""
-    lowest = values.groupBy(*by).agg(*named(_lowest="least(min(value), 0)"))
-    shifted = f"value - _lowest + {literal(GINI_FLOOR)}"
-    return derive(attach(values, lowest, by), value=shifted).drop("_lowest")
+    """Shift each group's `value` as for the Gini, so that all are positive, and add their `mean`."""
+    groups = values.groupBy(*by).agg(*named(_lowest="least(min(value), 0)", mean="avg(value)"))
+    shifted = {name: f"{name} - _lowest + {literal(GINI_FLOOR)}" for name in ("value", "mean")}
+    return derive(attach(values, groups, by), **shifted).drop("_lowest")
 
 
 def gini_with_bootstrap_error(panel: DataFrame, resamples: int = 1000, seed: int = 0) -> DataFrame:
     """The exact Gini of each total and wave, and its bootstrap standard error `se`.
 
-    Drawing n values with replacement is one multinomial draw over the distinct values. Neighbours
-    within 1% in value and 0.1% in rank are merged first, so a resample costs a few thousand bins
-    however many households there are, while every far outlier keeps a bin to itself.
+    Drawing n values with replacement is one multinomial draw over the distinct values. Those that
+    agree to 2% both in size and in their distance from the mean are merged first, before any
+    shuffle. A resample thus costs a few thousand bins however many households there are, while
+    every far outlier keeps a bin to itself.
     """
-    values = melt(panel, list(TOTALS), ["wave"])
-    # Equal values are always merged here, so that the bins depend on nothing but the values.
-    ranked = materialize(ranked_values(values, "value", WAVE_MEASURE, groups_fit=False))
-    exact = ranked.groupBy(*WAVE_MEASURE).agg(*named(n="sum(copies)", gini=gini_of_ranks()))
+    values = melt(panel, list(TOTALS), ["wave"]).where("value IS NOT NULL")
+    # In single precision the mean, and with it the bins, do not depend on the order of summing.
+    from_mean = "(value - float(mean))"
+    alike = named(
+        size="floor(ln(value) * 50)",
+        side=f"signum{from_mean}",
+        distance=f"floor(ln(abs{from_mean}) * 50)",
+    )
     bins = (
-        attach(lifted(ranked, WAVE_MEASURE), exact, WAVE_MEASURE)
-        .groupBy(
-            *WAVE_MEASURE, "n", "gini",
-            *named(by_value="floor(ln(value) * 100)", by_rank="floor(below / n * 1000)"),
-        )
-        .agg(*named(value="(min(value) + max(value)) / 2", copies="sum(copies)"))
+        lifted(values, WAVE_MEASURE)
+        .groupBy(*WAVE_MEASURE, *alike)
+        .agg(*named(value="(min(value) + max(value)) / 2", copies="count(*)"))
     )
 
     def bootstrap(key, table):
@@ -157,5 +148,6 @@ def gini_with_bootstrap_error(panel: DataFrame, resamples: int = 1000, seed: int
         weights = (2 * drawn.cumsum(axis=1) - drawn - n) / n
         return pd.DataFrame([(*key, np.std((drawn * weights) @ value / (drawn @ value), ddof=1))])
 
-    schema = "wave int, measure string, n bigint, gini double, se double"
-    return bins.groupBy(*WAVE_MEASURE, "n", "gini").applyInPandas(bootstrap, schema)
+    schema = "wave int, measure string, se double"
+    errors = bins.groupBy(*WAVE_MEASURE).applyInPandas(bootstrap, schema)
+    return gini(values, "value", WAVE_MEASURE).drop("mean_value").join(errors, WAVE_MEASURE)

@@ -48,6 +48,7 @@ MODELS = (
     ("unbalanced", "level", "fe"),
 )
 TRAITS = ("age", "age_sq", "familysize", "region2", "region3", "region4", "female", "classeduc")
+ATTRITION_TERMS = ("lnc", "lny", "lnw", "urban", "familysize", "age", "female")
 RESIDUALS = {"u_c": "lnc", "u_food": "lncfood", "u_y": "lny"}
 
 _GROUPS = {"subsample": SUBSAMPLES, "ranking": RANKINGS, "quintile": QUINTILES}
@@ -56,8 +57,7 @@ _REGRESSORS = ("regional", "income")
 
 def risk_sharing(variables: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """All tests on a panel with its model variables: samples, quintiles and then the grid."""
-    sample = materialize(estimation_sample(variables, rules))
-    return risk_sharing_grid(with_permanent_quintiles(sample))
+    return risk_sharing_grid(with_permanent_quintiles(estimation_sample(variables, rules)))
 
 
 def risk_sharing_grid(
@@ -136,6 +136,16 @@ def risk_sharing_two_way(variables: DataFrame) -> DataFrame:
     )
 
 
+def attrition_test(variables: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Per wave, a linear probability model of being absent from the next, with robust errors."""
+    seen_next = "lead(wave) OVER (PARTITION BY hh ORDER BY wave)"
+    followed = variables.selectExpr(
+        "wave", *ATTRITION_TERMS, f"double(NOT {seen_next} <=> {rules.next_wave}) AS missed"
+    )
+    at_risk = materialize(followed.where(f"{rules.next_wave} IS NOT NULL"))
+    return ols_robust(at_risk, "missed", ATTRITION_TERMS, ["wave"])
+
+
 def trait_regressions(variables: DataFrame) -> DataFrame:
     """Log consumption, food and income on household traits, pooled over the waves."""
     outcomes = tuple(RESIDUALS.values())

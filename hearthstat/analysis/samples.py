@@ -10,19 +10,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthstat.functions.expressions import all_present, choose, derive, fan_out, named
+from hearthstat.functions.expressions import all_present, derive, fan_out, named
 from hearthstat.measures.assembly import TOTALS
 from hearthstat.operators.ordered import first_difference
 from hearthstat.operators.statistics import corr_matrix
-from hearthstat.operators.variables import attach_group_mean, quantile_bins, share_of_total
+from hearthstat.operators.variables import quantile_bins, share_of_total
 from hearthstat.rules import STANDARD, Rules
+from hearthstat.runtime import lookup_side, materialize
 
 SAMPLE = ["design", "subsample"]
 SUBSAMPLES = ("nationwide", "rural", "urban")
 RANKINGS = tuple(TOTALS)
 QUINTILES = range(5)
 QUINTILE_COLUMNS = {ranking: f"quintile_{ranking}" for ranking in RANKINGS}
-LEVELS = ("lnc", "lncfood", "lny", "avgc")
+_MEANS = {ranking: f"mean_{ranking}" for ranking in RANKINGS}
+_OWN_LEVELS = ("lnc", "lncfood", "lny")
+LEVELS = (*_OWN_LEVELS, "avgc")
 CHANGES = tuple(f"d_{name}" for name in LEVELS)
 # A household's mean is repeated in each of its waves, so quintile edges tend to fall exactly on a
 # value. Rounding both keeps the last digits of a sum from deciding the quintile.
@@ -88,32 +91,63 @@ def estimation_sample(
     """Each usable row once for every `design` and `subsample` that its household belongs to.
 
     `avgc` is mean log consumption in the row's sample, wave and region, and the `CHANGES` are taken
-    since the household's previous usable wave. The rows are shuffled by household before they are
-    repeated, and all later windows reuse that partitioning.
+    since the household's previous usable wave. Only `avgc` differs between the samples, so all else
+    is worked out and stored once per row. Whoever reads the result repeats the rows and looks up
+    the regional means, without a shuffle.
     """
-    columns = [*scope, "hh", "wave", "region", "lnc", "lncfood", "lny", *RANKINGS]
-    classified = classify_households(panel.select(*columns, "urban"), rules, scope)
-    own_subsamples = f"explode(array_intersect(array('nationwide', location), array{SUBSAMPLES}))"
-    rows = derive(derive(classified, design=_DESIGNS), subsample=own_subsamples)
-    usable = all_present(["lnc", "lny"])
+    histories = materialize(_usable_histories(panel, rules, scope))
+    rows = derive(derive(histories, design=_DESIGNS), subsample="explode(subsamples)")
+    sample = [*scope, *SAMPLE]
+    means = lookup_side(rows.groupBy(*sample, "wave", "region").agg(*named(avgc="avg(lnc)")))
+    earlier = means.withColumnsRenamed({c: f"previous_{c}" for c in ("wave", "region", "avgc")})
+    placed = rows.join(means, [*sample, "wave", "region"], "left").join(
+        earlier, [*sample, "previous_wave", "previous_region"], "left"
+    )
+    return derive(placed, d_avgc="avgc - previous_avgc").select(
+        *sample, "hh", "wave", *LEVELS, *CHANGES, *_MEANS.values(), "usable_waves", "is_first_wave"
+    )
+
+
+def _usable_histories(panel: DataFrame, rules: Rules, scope: Sequence[str]) -> DataFrame:
+    """The rows that have consumption and income, with their history and their `subsamples`."""
+    needed = panel.select(*scope, "hh", "wave", "region", "urban", *_OWN_LEVELS, *RANKINGS)
+    rows = classify_households(needed, rules, scope)
+    usable = _with_history(rows.where(all_present(["lnc", "lny"])), scope)
+    local = f"array_intersect(array(location), array{SUBSAMPLES})"
     if rules.local_samples_keep_gaps:
-        usable += " OR subsample <> 'nationwide'"
-    rows = rows.where(usable).select(*SAMPLE, *columns)
+        nationwide = derive(usable, subsamples="array('nationwide')")
+        return nationwide.unionByName(derive(_with_history(rows, scope), subsamples=local))
+    return derive(usable, subsamples=f"array_append({local}, 'nationwide')")
 
-    household = [*scope, *SAMPLE, "hh"]
-    with_means = attach_group_mean(rows, [*scope, *SAMPLE, "wave", "region"], avgc="lnc")
-    window = f"OVER (PARTITION BY {', '.join(household)})"
+
+def _with_history(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add where and when the household was last seen, what has changed, and its long-run means."""
+    household = [*scope, "hh"]
+    whole = f"OVER (PARTITION BY {', '.join(household)})"
+    in_order = f"OVER (PARTITION BY {', '.join(household)} ORDER BY wave)"
     return derive(
-        first_difference(with_means, household, "wave", LEVELS),
-        **{f"mean_{r}": f"round(avg({r}) {window}, {_RANKING_DECIMALS})" for r in RANKINGS},
-        is_first_wave=f"wave = min(wave) {window}",
-    ).drop("region", *RANKINGS)
+        first_difference(rows, household, "wave", _OWN_LEVELS),
+        previous_wave=f"lag(wave) {in_order}",
+        previous_region=f"lag(region) {in_order}",
+        is_first_wave=f"lag(wave) {in_order} IS NULL",
+        usable_waves=f"count(*) {whole}",
+        **{mean: f"round(avg({r}) {whole}, {_RANKING_DECIMALS})" for r, mean in _MEANS.items()},
+    ).drop("urban", "waves_seen", *RANKINGS)
 
 
 def with_permanent_quintiles(sample: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the quintiles of long-run consumption, income and wealth, with edges taken over rows."""
-    labels = {column: f"mean_{ranking}" for ranking, column in QUINTILE_COLUMNS.items()}
-    return quantile_bins(sample, labels, len(QUINTILES), [*scope, *SAMPLE], _RANKING_DECIMALS)
+    """Add the quintiles of long-run consumption, income and wealth.
+
+    In the edges a household counts once per wave, for which its first row stands in.
+    """
+    return quantile_bins(
+        sample,
+        {column: _MEANS[ranking] for ranking, column in QUINTILE_COLUMNS.items()},
+        len(QUINTILES),
+        [*scope, *SAMPLE],
+        _RANKING_DECIMALS,
+        copies="if(is_first_wave, usable_waves, 0)",
+    )
 
 
 def by_ranking(df: DataFrame) -> DataFrame:
@@ -123,7 +157,7 @@ def by_ranking(df: DataFrame) -> DataFrame:
 
 def household_quintiles(ranked: DataFrame) -> DataFrame:
     """One row per sample, ranking and household, with its long-run mean and its quintile."""
-    ranks = {ranking: (f"mean_{ranking}", column) for ranking, column in QUINTILE_COLUMNS.items()}
+    ranks = {ranking: (_MEANS[ranking], column) for ranking, column in QUINTILE_COLUMNS.items()}
     households = ranked.where("is_first_wave")
     rows = households.select("*", fan_out(["ranking", "mean_value", "quintile"], ranks))
     return rows.select(*SAMPLE, "ranking", "hh", "mean_value", "quintile")
@@ -131,8 +165,8 @@ def household_quintiles(ranked: DataFrame) -> DataFrame:
 
 def sample_sizes(ranked: DataFrame) -> DataFrame:
     """Rows and households per quintile, beside the households of the whole sample."""
-    quintiles = by_ranking(ranked).groupBy(*SAMPLE, "ranking", "quintile")
-    sizes = quintiles.agg(*named(row_count="count(*)", households="count_if(is_first_wave)"))
+    quintiles = by_ranking(ranked.where("is_first_wave")).groupBy(*SAMPLE, "ranking", "quintile")
+    sizes = quintiles.agg(*named(row_count="sum(usable_waves)", households="count(*)"))
     return derive(
         sizes, sample_households="sum(households) OVER (PARTITION BY design, subsample, ranking)"
     )
@@ -151,9 +185,8 @@ def quintile_mobility(panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     later = "OVER (PARTITION BY hh ORDER BY wave)"
     following = {f"next_{name}": f"lead({name}) {later}" for name in ("wave", *labels)}
     paired = derive(binned, **following)
-    successor = choose("wave", dict(zip(rules.years, map(str, rules.years[1:]))))
     quintiles = {measure: (column, f"next_{column}") for column, measure in labels.items()}
-    moves = paired.where(f"next_wave = {successor}").select(
+    moves = paired.where(f"next_wave = {rules.next_wave}").select(
         *named(from_wave="wave"), fan_out(["measure", "from_quintile", "to_quintile"], quintiles)
     )
     origin = ["measure", "from_wave", "from_quintile"]

@@ -12,7 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.estimation.moments import solve, symmetric
+from hearthstat.estimation.moments import centred_product, solve, symmetric
 from hearthstat.functions.distributions import t_critical
 from hearthstat.functions.expressions import all_present, array_of, derive, fan_out, named
 from hearthstat.operators.relational import attach
@@ -29,7 +29,7 @@ def entity_moments(
     """One row per group and entity with all that `fit_within` needs to know of its rows."""
     variables = [f"double({name})" for name in [*xs, y]]
     products = {
-        _product(i, j): f"covar_pop({variables[i]}, {variables[j]}) * count(*)"
+        _product(i, j): centred_product(variables[i], variables[j])
         for i, j in combinations_with_replacement(range(len(variables)), 2)
     }
     squares = {f"_s{i}": f"sum({name} * {name})" for i, name in enumerate(variables)}

@@ -1,8 +1,8 @@
 """Ordinary least squares with an intercept, for any number of groups at once.
 
-Rows are never shuffled. One pass takes the means, a second the centred cross-products, and for
-robust errors a third takes each row's influence on the coefficients. Rows that lack a model
-variable or a group key are skipped. A group that cannot be estimated gets null estimates.
+Rows are never shuffled. One pass takes the means and the centred cross-products, and for robust
+errors a second takes each row's influence on the coefficients. Rows that lack a model variable or
+a group key are skipped. A group that cannot be estimated gets null estimates.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthstat.estimation.moments import solve, symmetric
+from hearthstat.estimation.moments import centred_product, solve, symmetric
 from hearthstat.functions.distributions import normal_critical
 from hearthstat.functions.expressions import all_present, array_of, derive, fan_out, literal, named
 from hearthstat.operators.relational import attach, join_groups
@@ -30,16 +30,11 @@ def _complete_rows(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str])
 def _fit(rows: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per group: `n`, the `means`, the `intercept` and the columns of `solve`."""
     variables, k = [*xs, y], len(xs)
-    averages = {f"_m{i}": f"avg({v})" for i, v in enumerate(variables)}
-    means = rows.groupBy(*by).agg(*named(**averages))
-    centred = derive(
-        attach(rows, means, by), **{f"_c{i}": f"{v} - _m{i}" for i, v in enumerate(variables)}
-    )
-    moments = centred.groupBy(*by).agg(
+    moments = rows.groupBy(*by).agg(
         *named(
             n="count(*)",
-            means=array_of(f"max(_m{i})" for i in range(k + 1)),
-            products=symmetric(k + 1, lambda i, j: f"sum(_c{i} * _c{j})"),
+            means=array_of(f"avg({variable})" for variable in variables),
+            products=symmetric(k + 1, lambda i, j: centred_product(variables[i], variables[j])),
         )
     )
     raw_squares = f"transform(means, (mean, i) -> products[i * {k + 2}] + n * mean * mean)"

@@ -18,6 +18,11 @@ COLLINEAR_SHARE = 1e-10
 CONSTANT_SHARE = 1e-22
 
 
+def centred_product(a: str, b: str) -> str:
+    """Aggregate for the sum of products around the means, in one numerically stable pass."""
+    return f"covar_pop({a}, {b}) * count(*)"
+
+
 def symmetric(size: int, entry: Callable[[int, int], str]) -> str:
     """Expression for a symmetric matrix; mirrored entries are equal, so Spark computes one."""
     return array_of(entry(min(i, j), max(i, j)) for i in range(size) for j in range(size))

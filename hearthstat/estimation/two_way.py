@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from hearthstat.estimation.moments import CONSTANT_SHARE
+from hearthstat.estimation.moments import CONSTANT_SHARE, centred_product
 from hearthstat.functions.expressions import all_present, derive, fan_out, literal, named
 from hearthstat.operators.relational import attach
 from hearthstat.runtime import groups_fit_in_task, materialize, ship_to_executors
@@ -151,7 +151,7 @@ def _clustered_slope(net: DataFrame, by: Sequence[str]) -> DataFrame:
     entities = net.groupBy(*by, "entity").agg(
         *named(
             n="count(*)",
-            **{a + b: f"covar_pop(net_{a}, net_{b}) * count(*)" for a, b in ("xx", "xy", "yy")},
+            **{a + b: centred_product(f"net_{a}", f"net_{b}") for a, b in ("xx", "xy", "yy")},
             noise=f"{literal(_EXPLAINED_SHARE)} * var_pop(x) * count(*) "
             f"+ {literal(CONSTANT_SHARE)} * sum(x * x)",
             iterations="max(iterations)",

@@ -36,8 +36,8 @@ def name_crops(records: DataFrame, codebook: DataFrame, closure: DataFrame) -> D
     """
     coded = code_list(codebook, "crop", {"crop_code": "code"}, coded_name="term")
     titled = derive(
-        join_lookup(records, coded, ["crop_code"]),
-        title_name=title_case("coalesce(nullif(crop, ''), coded_name)"),
+        join_lookup(records, derive(coded, coded_name=title_case("coded_name")), ["crop_code"]),
+        title_name=F.when(F.col("crop") != "", title_case("crop")).otherwise(F.col("coded_name")),
     )
     corrections = closure.selectExpr("term AS title_name", "crop AS corrected")
     corrected = join_lookup(titled, corrections, ["title_name"])

@@ -1,4 +1,4 @@
-"""Operators that follow an order within groups: differences, running totals, carried values.
+"""Operators that follow an order within groups: differences, ranks, running totals, carried values.
 
 A window sends a whole group to one task. Where a group is too large for that, the rows are cut
 into ranges of about equal size, each range is scanned by itself, and one summary row per range
@@ -15,6 +15,9 @@ from hearthstat.functions.expressions import all_present, derive, named
 from hearthstat.operators.relational import attach
 from hearthstat.runtime import groups_fit_in_task, materialize, shuffle_partitions
 
+# Spark keeps a row's number within its task in the lower 33 bits of this id.
+_ROW_IN_TASK = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+
 
 def _over(by: Sequence[str], order: str, frame: str = "") -> str:
     partition = f"PARTITION BY {', '.join(by)}" if by else ""
@@ -60,6 +63,40 @@ def total_before(
     return summed.drop("_range", "_carried")
 
 
+def rank_weighted_sums(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Per group: its `n` rows, and each amount's `_sum`, `_min`, `_max` and `_spread`.
+
+    The spread is the sum of (2i - n - 1) * amount over the ranks i in `order`: the numerator of
+    Gini and concentration coefficients. No value may be null, and rows that tie on `order` must
+    have equal amounts.
+
+    The rows are shuffled once, into sorted ranges. Ties are dealt out by the task they come from,
+    so neither a huge group nor a very common value ends up in one range. Each range is reduced
+    where it was sorted, and needs to know of the others only how many rows precede it.
+    """
+    dealt = derive(df, _source="spark_partition_id()").repartitionByRange(*by, *order, "_source")
+    ranked = derive(
+        dealt.drop("_source").sortWithinPartitions(*by, *order),
+        _range="spark_partition_id()",
+        _rank=_ROW_IN_TASK,
+    )
+    in_range, in_group = {"_rows": "count(*)"}, {"n": "sum(_rows)"}
+    for name in amounts:
+        for figure in ("sum", "min", "max"):
+            in_range[f"{name}_{figure}"] = f"{figure}({name})"
+            in_group[f"{name}_{figure}"] = f"{figure}({name}_{figure})"
+        in_range[f"{name}_spread"] = f"2 * count(*) * covar_pop({name}, _rank)"
+        in_group[f"{name}_spread"] = f"sum({name}_spread + {name}_sum * (_before - _after))"
+    ranges = derive(
+        ranked.groupBy(*by, "_range").agg(*named(**in_range)),
+        _before=f"coalesce(sum(_rows) {_over_earlier_rows(by, '_range')}, 0D)",
+        _after=f"coalesce(sum(_rows) {_over_earlier_rows(by, '_range DESC')}, 0D)",
+    )
+    return ranges.groupBy(*by).agg(*named(**in_group))
+
+
 def forward_fill(
     df: DataFrame,
     column: str,

@@ -19,7 +19,7 @@ from hearthstat.functions.expressions import (
     named,
     one_of,
 )
-from hearthstat.operators.ordered import total_before
+from hearthstat.operators.ordered import rank_weighted_sums
 from hearthstat.operators.quantiles import Quantile, median, summarize
 from hearthstat.runtime import groups_fit_in_task
 
@@ -27,7 +27,7 @@ from hearthstat.runtime import groups_fit_in_task
 GINI_FLOOR = 1e-7
 # What is added to all values when the smallest is negative. "add_min" pushes them further below
 # zero; it exists only to reproduce figures that were published that way.
-GINI_SHIFTS = {"subtract_min": "-least(min(value), 0)", "add_min": "least(min(value), 0)"}
+GINI_SHIFTS = {"subtract_min": "greatest(-value_min, 0)", "add_min": "least(value_min, 0)"}
 MEDIAN_ONLY = {"median_value": 0.5}
 PROFILE_PERCENTILES = {"p1": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -62,52 +62,22 @@ def describe(
     return summarize(df, by, figures, groups_fit=groups_fit)
 
 
-def ranked_values(
-    df: DataFrame, value: str, by: Sequence[str] = (), groups_fit: bool | None = None
-) -> DataFrame:
-    """Each `value` with the number of `copies` that its row stands for and of values `below` it.
-
-    In an oversized group equal values are merged before they are shuffled and sorted.
-    """
-    values = df.select(*by, *named(value=value)).where(all_present([*by, "value"]))
-    if groups_fit is None:
-        groups_fit = groups_fit_in_task(values, by)
-    if groups_fit:
-        counted = derive(values, copies="1L")
-    else:
-        counted = values.groupBy(*by, "value").agg(*named(copies="count(*)"))
-    return total_before(counted, by, "value", "copies", "below", groups_fit)
-
-
-def gini_of_ranks(negatives: str = "subtract_min") -> str:
-    """Aggregate expression for the Gini coefficient over rows of `ranked_values`.
-
-    The weights 2i - n - 1 of tied values add up to copies * (2 * below + copies - n), so no
-    tie-break is needed. A shift of all values leaves that numerator as it is.
-    """
-    n, amount = "double(sum(copies))", "sum(value * copies)"
-    spread = f"sum(value * copies * (2D * below + copies)) - {n} * {amount}"
-    shifted = f"{amount} + {n} * ({GINI_SHIFTS[negatives]}) + {n} * {literal(GINI_FLOOR)}"
-    return f"if(min(value) = max(value), 0D, try_divide({spread}, {n} * ({shifted})))"
-
-
 def gini(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    negatives: str = "subtract_min",
-    groups_fit: bool | None = None,
+    df: DataFrame, value: str, by: Sequence[str] = (), negatives: str = "subtract_min"
 ) -> DataFrame:
     """`n`, `mean_value` and the exact `gini` of each group's non-missing values.
 
     The mean is of the values as they are; for the Gini, negative ones are first lifted to zero.
+    Lifting all values alike changes only their sum, so it takes no pass of its own.
     """
-    figures = named(
-        n="sum(copies)",
-        mean_value="sum(value * copies) / sum(copies)",
-        gini=gini_of_ranks(negatives),
+    values = df.select(*by, *named(value=f"double({value})")).where(all_present([*by, "value"]))
+    lifted_sum = f"(value_sum + n * {GINI_SHIFTS[negatives]} + n * {literal(GINI_FLOOR)})"
+    return rank_weighted_sums(values, by, ["value"], ["value"]).selectExpr(
+        *by,
+        "n",
+        "value_sum / n AS mean_value",
+        f"if(value_min = value_max, 0D, try_divide(value_spread, n * {lifted_sum})) AS gini",
     )
-    return ranked_values(df, value, by, groups_fit).groupBy(*by).agg(*figures)
 
 
 def distribution_profile(
@@ -119,7 +89,7 @@ def distribution_profile(
     """`describe` and the Gini for several columns: one row per group and `measure`."""
     keys = [*by, "measure"]
     values, groups_fit = melt(df, columns, by), groups_fit_in_task(df, by)
-    inequality = gini(values, "value", keys, groups_fit=groups_fit).select(*keys, "gini")
+    inequality = gini(values, "value", keys).select(*keys, "gini")
     return describe(values, "value", keys, percentiles, groups_fit).join(inequality, keys, "left")
 
 

@@ -77,11 +77,13 @@ def quantile_bins(
     bins: int,
     by: Sequence[str] = (),
     decimals: int | None = None,
+    copies: str = "1",
 ) -> DataFrame:
     """Add, under each name in `labels`, a value's bin: the number of edges strictly below it.
 
     Equal values share a bin, which `ntile` does not ensure, and equal edges leave a bin empty.
-    For values that were rounded, pass their `decimals` to have the edges rounded alike.
+    For values that were rounded, pass their `decimals` to have the edges rounded alike. In the
+    edges a row counts `copies` times, which may be 0.
     """
     edges = {name: [f"_edge_{name}_{i}" for i in range(1, bins)] for name in labels}
     wanted = {
@@ -89,7 +91,7 @@ def quantile_bins(
         for name in labels
         for i, edge in enumerate(edges[name], start=1)
     }
-    table = summarize(df, by, wanted)
+    table = summarize(df.where(f"{copies} > 0"), by, wanted, copies=copies)
     if decimals is not None:
         table = derive(table, **{edge: f"round({edge}, {decimals})" for edge in wanted})
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.analysis import inequality, samples, sketches
+from hearthstat.analysis import decomposition, inequality, samples, sketches
 from hearthstat.measures.assembly import TOTALS
 from hearthstat.measures.panels import one_row_per_wave
 from hearthstat.operators import statistics
@@ -34,8 +34,9 @@ def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Zeros and losses are included, which makes this the first look at a newly delivered wave.
     """
-    panel = CompanionPanel(spark, data_dir).panel
-    return statistics.distribution_profile(panel, amount_columns("companion_panel"), ["wave"])
+    amounts = amount_columns("companion_panel")
+    panel = CompanionPanel(spark, data_dir).narrow_panel(*amounts)
+    return statistics.distribution_profile(panel, amounts, ["wave"])
 
 
 def district_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,34 @@ def district_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.district_inequality(panel)
 
 
+def quintile_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of consumption, income and wealth that each quintile of each of them holds.
+
+    One row per wave, ranking and quintile. Where risk is shared, the households with the least
+    income hold far more of consumption than of income.
+    """
+    return decomposition.quintile_shares(CompanionPanel(spark, data_dir).narrow_panel(*TOTALS))
+
+
+def inequality_between_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the inequality in consumption per head lies between places, and how much within.
+
+    One row per wave and kind of place: town against country, regions, and districts.
+    """
+    columns = (*decomposition.PLACE_KINDS, "ctotal", "familysize")
+    panel = CompanionPanel(spark, data_dir).narrow_panel(*columns)
+    return decomposition.inequality_between_places(panel)
+
+
+def income_source_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What wages, business, crops and livestock each add to the Gini of income.
+
+    One row per wave and source. A source whose concentration is below the Gini evens incomes out.
+    """
+    panel = CompanionPanel(spark, data_dir).narrow_panel(*decomposition.INCOME_SOURCES)
+    return decomposition.income_source_inequality(panel)
+
+
 def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini and the top tenth's share to within 0.005, without a sort.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.analysis import inequality, insurance, samples
-from hearthstat.measures.assembly import model_variables
+from hearthstat.measures.assembly import HEAD_TRAITS, TOTALS, model_variables
 from hearthstat.measures.panels import one_row_per_wave
 from hearthstat.plans.study import Study, open_store
-from hearthstat.plans.tables import Tables, shared, stored, view
+from hearthstat.plans.tables import Tables, stored, view
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize
 from hearthstat.sources.tables import read_table
@@ -21,7 +21,7 @@ class PanelStudy(Tables):
     panel: DataFrame
     variables: DataFrame
 
-    @shared
+    @view
     def sample(self) -> DataFrame:
         """The rows of each estimation sample."""
         return samples.estimation_sample(self.variables, self.rules)
@@ -41,16 +41,6 @@ class PanelStudy(Tables):
         """The income coefficient of every insurance test."""
         return insurance.risk_sharing_grid(self.ranked_sample)
 
-    @stored()
-    def inequality_table(self) -> DataFrame:
-        """Means and Ginis."""
-        return inequality.inequality_table(self.panel, self.rules)
-
-    @stored()
-    def composition_table(self) -> DataFrame:
-        """Means and participation of the components."""
-        return inequality.composition_table(self.panel)
-
 
 class BuiltPanel(PanelStudy):
     """Analysis of the panel that a `Study` builds, stored beside its other tables."""
@@ -67,6 +57,16 @@ class BuiltPanel(PanelStudy):
 
     variables = panel
 
+    @stored()
+    def inequality_table(self) -> DataFrame:
+        """Means and Ginis."""
+        return inequality.inequality_table(self.panel, self.rules)
+
+    @stored()
+    def composition_table(self) -> DataFrame:
+        """Means and participation of the components."""
+        return inequality.composition_table(self.panel)
+
 
 class CompanionPanel(PanelStudy):
     """Analysis of the separate sample that arrives as finished yearly amounts."""
@@ -83,13 +83,13 @@ class CompanionPanel(PanelStudy):
         self.delivered = read_table(spark, data_dir, "companion_panel")
         self.rules = rules
 
-    @shared
+    @view
     def panel(self) -> DataFrame:
-        """The first delivered row of each household and wave."""
-        return one_row_per_wave(self.delivered)
+        """What the models use of each household and wave: place, traits, food and the totals."""
+        return self.narrow_panel("region", "district_code", "urban", *HEAD_TRAITS, "cfood", *TOTALS)
 
     def narrow_panel(self, *columns: str) -> DataFrame:
-        """`panel` for a job that needs few columns: no others are read or shuffled."""
+        """The first delivered row of each household and wave; no other columns are shuffled."""
         rows = self.delivered.select("row_id", "hh", "wave", *columns)
         return materialize(one_row_per_wave(rows))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.analysis import farming, sketches
+from hearthstat.analysis import farming, price_levels, sketches
 from hearthstat.measures import prices
 from hearthstat.measures.units import HARVEST_QUANTITIES
 from hearthstat.plans.study import Study
@@ -29,6 +29,19 @@ def approx_consumer_prices(
     return sketches.approx_consumer_prices(prices.placed_food_prices(food, geography))
 
 
+def food_price_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The cost of the national food basket in every region, district and county; the nation is 1.
+
+    One row per wave and place. The accounts are deflated by one index for the whole country, and
+    this shows where that overstates or understates what money buys.
+    """
+    study = Study(spark, data_dir, output_dir)
+    budget = price_levels.food_budget_shares(study.input("consumption"))
+    return price_levels.food_price_index(study.consumer_prices, budget)
+
+
 def producer_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the median sale price per kilogram of each crop and season, at the same four levels.
 

@@ -21,6 +21,15 @@ def panel_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.balance_report(CompanionPanel(spark, data_dir).delivered)
 
 
+def panel_attrition_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the households that are missed in the next wave differ from those that are found.
+
+    One row per wave but the last and term. A clear slope on consumption, income or wealth warns
+    that the balanced design is a selected sample.
+    """
+    return insurance.attrition_test(CompanionPanel(spark, data_dir).variables)
+
+
 def location_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of the panel that stay rural, stay urban or migrate.
 

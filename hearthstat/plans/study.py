@@ -226,8 +226,10 @@ class Study(Tables):
 
     @stored("wave")
     def farm_wealth(self) -> DataFrame:
-        """The wealth side of the farm account."""
-        return self.farm_account.select(*HOUSEHOLD, *farm.FARM_WEALTH)
+        """The wealth side of the farm account. It needs no crop prices, and waits for none."""
+        growers = self.input("harvest").select(HOUSEHOLD).distinct()
+        holdings = farm.farm_holdings(growers, *self.build("livestock_account", "farm_tools"))
+        return holdings.select(*HOUSEHOLD, *farm.FARM_WEALTH)
 
     @view
     def plot_crop_records(self) -> DataFrame:

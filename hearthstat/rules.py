@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Literal
 
 from hearthstat.functions.expressions import Scalar, choose, literal, one_of
@@ -213,6 +214,11 @@ class Rules:
         """The waves' years, in order."""
         return [wave.year for wave in self.waves]
 
+    @property
+    def next_wave(self) -> str:
+        """Expression for the wave that follows the row's; null for the last."""
+        return choose("wave", {year: str(following) for year, following in pairwise(self.years)})
+
     def per_wave(self, setting: Callable[[Wave], Scalar], column: str = "wave") -> str:
         """Expression for a setting of the row's wave."""
         return choose(column, {wave.year: literal(setting(wave)) for wave in self.waves})

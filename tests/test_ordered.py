@@ -1,10 +1,16 @@
-"""Differences, running totals and carried values."""
+"""Differences, ranks, running totals and carried values."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from hearthstat.operators.ordered import first_difference, forward_fill, total_before
-from tests.support import column, frame, rows
+from hearthstat.operators.ordered import (
+    first_difference,
+    forward_fill,
+    rank_weighted_sums,
+    total_before,
+)
+from tests.support import close_to, column, frame, rows, session_with
 
 
 def test_differences_bridge_gaps_but_not_missing_values(spark):
@@ -23,6 +29,25 @@ def test_running_totals_carry_across_ranges(spark, groups_fit):
     assert found == list(expected.groupby("k")["x"].cumsum() - expected["x"])
 
 
+@pytest.mark.parametrize("ranges", [1, 23])
+def test_rank_weighted_sums_are_the_same_however_ties_and_groups_are_cut(spark, ranges):
+    uncoalesced = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": ranges}
+    random = np.random.default_rng(5)
+    groups = {
+        "heaped": np.append(np.full(600, 2.0), random.normal(size=300)),
+        "pair": np.array([7.0, -1.0]),
+        "single": np.array([3.0]),
+    }
+    values = [(name, x) for name, xs in groups.items() for x in random.permutation(xs)]
+    table = frame(session_with(spark, uncoalesced), "k string, x double", values).repartition(5)
+    expected = [
+        (name, len(xs), xs.sum(), xs.min(), xs.max(), np.abs(xs[:, None] - xs).sum() / 2)
+        for name, xs in groups.items()
+    ]
+    found = rows(rank_weighted_sums(table, ["k"], ["x"], ["x"]))
+    assert found == [close_to(row, 1e-12) for row in expected]
+
+
 def test_each_fill_pass_sees_the_one_before(either):
     values = [
         (1, "a", 1, None),

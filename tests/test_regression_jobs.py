@@ -1,5 +1,7 @@
 """The regression jobs against NumPy fits on explicit design matrices."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -24,6 +26,7 @@ def result_of(inputs):
         risk_sharing.risk_sharing_on_residuals,
         risk_sharing.risk_sharing_with_controls,
         risk_sharing.risk_sharing_by_district,
+        risk_sharing.panel_attrition_test,
         risk_sharing.household_trait_regressions,
         risk_sharing.household_trait_residuals,
         farms.crop_production_functions,
@@ -110,6 +113,18 @@ def test_by_district(result_of, panel):
     assert_rows(result_of(risk_sharing.risk_sharing_by_district), expected)
 
 
+def test_attrition(result_of, panel):
+    terms = ["lnc", "lny", "lnw", "urban", "familysize", "age", "female"]
+    expected = []
+    for wave, following in pairwise([2009, 2010, 2011, 2013, 2015]):
+        part = panel[panel["wave"] == wave].dropna(subset=terms)
+        missed = ~part["hh"].isin(panel["hh"][panel["wave"] == following])
+        fit = brute_force.least_squares(missed, part[terms])
+        for term, coef, se in zip(["intercept", *terms], fit.coef, fit.robust):
+            expected.append((wave, term, len(part), fit.r2, coef, se, se * 1.959963984540054))
+    assert_rows(result_of(risk_sharing.panel_attrition_test), expected)
+
+
 def test_two_way_effects(regular):
     panel = regular.pandas("companion_rows").merge(regular.pandas("panel_model_variables"))
     expected = []
