@@ -1,8 +1,8 @@
 """Ordinary least squares with an intercept, for any number of groups at once.
 
-Rows are never shuffled. One pass takes the means and the centred cross-products, and for robust
-errors a second takes each row's influence on the coefficients. Rows that lack a model variable or
-a group key are skipped. A group that cannot be estimated gets null estimates.
+Rows are reduced to means and centred cross-products before any shuffle. For robust errors a further
+pass takes each row's influence on the coefficients. Rows that lack a model variable or a group key
+are skipped. A group that cannot be estimated gets null estimates.
 """
 
 from __future__ import annotations
@@ -16,9 +16,13 @@ from hearthstat.estimation.moments import centred_product, solve, symmetric
 from hearthstat.functions.distributions import normal_critical
 from hearthstat.functions.expressions import all_present, array_of, derive, fan_out, literal, named
 from hearthstat.operators.relational import attach, join_groups
+from hearthstat.operators.variables import attach_group_mean
 from hearthstat.runtime import lookup_side, materialize
 
 INTERCEPT = "intercept"
+# Running covariances keep four numbers per pair. With more variables than this they outgrow
+# Spark's generated code, and taking the means in a pass of their own is several times faster.
+_ONE_PASS_VARIABLES = 4
 # A fit that leaves no more than rounding noise unexplained is perfect.
 _HAS_ERROR_VARIANCE = "identified AND tss > 0 AND ssr > 1e-13 * tss"
 
@@ -27,16 +31,24 @@ def _complete_rows(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str])
     return df.where(all_present([*by, *xs, y]))
 
 
+def _moments(rows: DataFrame, variables: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group: `n`, the `means` and the centred cross-`products`."""
+    size = len(variables)
+    if size <= _ONE_PASS_VARIABLES:
+        products = symmetric(size, lambda i, j: centred_product(variables[i], variables[j]))
+    else:
+        rows = derive(
+            attach_group_mean(rows, by, **{f"_m{i}": v for i, v in enumerate(variables)}),
+            **{f"_c{i}": f"{v} - _m{i}" for i, v in enumerate(variables)},
+        )
+        products = symmetric(size, lambda i, j: f"sum(_c{i} * _c{j})")
+    means = array_of(f"avg({variable})" for variable in variables)
+    return rows.groupBy(*by).agg(*named(n="count(*)", means=means, products=products))
+
+
 def _fit(rows: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
     """One row per group: `n`, the `means`, the `intercept` and the columns of `solve`."""
-    variables, k = [*xs, y], len(xs)
-    moments = rows.groupBy(*by).agg(
-        *named(
-            n="count(*)",
-            means=array_of(f"avg({variable})" for variable in variables),
-            products=symmetric(k + 1, lambda i, j: centred_product(variables[i], variables[j])),
-        )
-    )
+    moments, k = _moments(rows, [*xs, y], by), len(xs)
     raw_squares = f"transform(means, (mean, i) -> products[i * {k + 2}] + n * mean * mean)"
     at_means = " + ".join(f"slopes[{i}] * means[{i}]" for i in range(k))
     return derive(

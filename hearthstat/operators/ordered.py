@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthstat.functions.expressions import all_present, derive, named
-from hearthstat.operators.relational import attach
-from hearthstat.runtime import groups_fit_in_task, materialize, shuffle_partitions
+from hearthstat.runtime import groups_fit_in_task, lookup_side, materialize, shuffle_partitions
 
 # Spark keeps a row's number within its task in the lower 33 bits of this id.
 _ROW_IN_TASK = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
@@ -58,7 +57,7 @@ def total_before(
     sums = ranged.groupBy(*keys).agg(*named(_sum=f"sum({amount})"))
     carried = sums.select(*keys, *named(_carried=f"sum(_sum) {_over_earlier_rows(by, '_range')}"))
     within = f"sum({amount}) {_over_earlier_rows(keys, order)}"
-    joined = attach(ranged, carried.where("_carried IS NOT NULL"), keys)
+    joined = ranged.join(lookup_side(carried.where("_carried IS NOT NULL")), keys, "left")
     summed = derive(joined, **{name: f"coalesce({within}, 0) + coalesce(_carried, 0)"})
     return summed.drop("_range", "_carried")
 
@@ -139,5 +138,5 @@ def _earlier_across_ranges(
     handed_over = f"last(_last, true) {_over_earlier_rows(by, '_range')}"
     carried = lasts.select(*keys, *named(_carried=handed_over)).where("_carried IS NOT NULL")
     within = f"last({column}, true) {_over_earlier_rows(keys, order)}"
-    found = derive(attach(ranged, carried, keys), _earlier=f"coalesce({within}, _carried)")
-    return found.drop("_carried")
+    joined = ranged.join(lookup_side(carried), keys, "left")
+    return derive(joined, _earlier=f"coalesce({within}, _carried)").drop("_carried")

@@ -26,6 +26,7 @@ from hearthstat.functions.expressions import (
     named,
 )
 from hearthstat.operators.relational import attach, stack
+from hearthstat.operators.skew import join_lookup
 from hearthstat.runtime import groups_fit_in_task, lookup_side, materialize, max_group_rows
 
 HISTOGRAM_BINS = 8192
@@ -131,9 +132,10 @@ def _whole_ranges(
 def _narrow(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     """Shrink each bracket to the histogram bin that holds its two neighbouring ranks."""
     span = [*keys, "_low", "_high"]
+    spans = lookup_side(brackets.select(span).distinct())
     # Bin 0 gathers everything below the bracket, so running totals are ranks in the whole group.
     binned = derive(
-        values.join(lookup_side(brackets.select(span).distinct()), keys).where("_value <= _high"),
+        join_lookup(values, spans, keys, "inner").where("_value <= _high"),
         _bin=f"width_bucket(_value, _low, _high, {HISTOGRAM_BINS})",
     )
     bins = binned.groupBy(*span, "_bin").agg(

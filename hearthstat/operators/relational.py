@@ -7,10 +7,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthstat.functions.expressions import Expression, Scalar, derive, literal, named
-from hearthstat.operators.skew import join_many_to_one
+from hearthstat.operators.skew import join_lookup, join_many_to_one
 from hearthstat.runtime import lookup_side, reads_few_bytes
 
 
@@ -63,7 +62,8 @@ def attach(df: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame
     """Put a table with one row per group beside each row of that group.
 
     Rows with a missing key belong to no group and get nulls. Without keys the table has a single
-    row, whose values become constants.
+    row, whose values become constants. If there are too many groups to broadcast, the hot ones
+    are salted.
     """
     return join_groups(df, lookup_side(statistics), by)
 
@@ -71,7 +71,7 @@ def attach(df: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame
 def join_groups(df: DataFrame, prepared: DataFrame, by: Sequence[str]) -> DataFrame:
     """`attach` for a table that has already been through `lookup_side`."""
     if by:
-        return df.join(prepared, list(by), "left")
+        return join_lookup(df, prepared, by)
     return df.withColumns({name: prepared.select(name).scalar() for name in prepared.columns})
 
 
@@ -91,12 +91,12 @@ def attach_levels(
     enough to broadcast even when the finest is not.
     """
     level_column, cell_column = level_columns
-    prepare = F.broadcast if reads_few_bytes(table) else lookup_side
+    join = join_lookup if reads_few_bytes(table) else attach
     for level, cell in levels.items():
         found = table.where(f"{level_column} = {literal(level)}").selectExpr(
             *on, f"{cell_column} AS _cell", *(f"{name} AS {name}_{level}" for name in values)
         )
-        df = derive(df, _cell=cell).join(prepare(found), [*on, "_cell"], "left")
+        df = join(derive(df, _cell=cell), found, [*on, "_cell"])
     return df.drop("_cell")
 
 

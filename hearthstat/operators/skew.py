@@ -50,13 +50,14 @@ def join_many_to_one(
 
 
 def _hot_keys(df: DataFrame, key: str) -> list[int]:
-    """The keys estimated to exceed `max_group_rows`, the largest first.
+    """The keys estimated to exceed both `max_group_rows` and an average task, the largest first.
 
-    No more keys than there are tasks can outweigh an average task, so that many are enough.
+    Fewer keys than there are tasks can outweigh an average task, which bounds the list.
     """
-    spark = df.sparkSession
-    fraction = min(_EXPECTED_HITS / max_group_rows(spark), 1.0)
-    counts = df.sample(fraction=fraction, seed=0).selectExpr(f"{key} AS key").groupBy("key").count()
-    hot = counts.where(counts["count"] > fraction * max_group_rows(spark))
-    largest = hot.orderBy("count", ascending=False).take(shuffle_partitions(spark))
-    return [row["key"] for row in largest]
+    limit, tasks = max_group_rows(df.sparkSession), shuffle_partitions(df.sparkSession)
+    fraction = min(_EXPECTED_HITS / limit, 1.0)
+    counts = df.sample(fraction=fraction, seed=0).selectExpr(f"{key} AS key").rollup("key").count()
+    oversized = counts.where(counts["count"] > fraction * limit)
+    largest = dict(oversized.orderBy("count", ascending=False).take(tasks + 1))
+    all_rows = largest.pop(None, 0)
+    return [hashed for hashed, rows in largest.items() if rows * tasks > all_rows]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from hearthstat.plans.study import open_store
 from hearthstat.runtime import lookup_side, materialize, side_by_side
 from hearthstat.sources import deliveries
 from hearthstat.sources.layouts import LAYOUTS, Layout
-from hearthstat.sources.schemas import SCHEMAS
+from hearthstat.sources.schemas import DELIVERED
 from hearthstat.sources.store import Store, partitions_of
 from hearthstat.sources.tables import read_table
 
@@ -141,17 +141,16 @@ def harmonize_files(
     sorted_out = attach(latest, listing.select("file_id", "layout", "table_name"), ["file_id"])
     files = materialize(sorted_out, ["table_name", "file_format"])
 
-    def load(table: str) -> DataFrame:
-        records = materialize(deliveries.harmonize(files, table, layouts))
-        sound = records.where("problem IS NULL").select(SCHEMAS[table].names)
-        store.write(f"{table}.parquet", sound, ["wave"])
-        return records.select("file_id", "record_no", "problem")
+    def parse(table: str) -> DataFrame:
+        return materialize(deliveries.harmonize(files, table, layouts))
 
     tables = partitions_of(listing.where("table_name IS NOT NULL"), "table_name")
+    parsed = dict(zip(tables, side_by_side(store.spark, *(partial(parse, t) for t in tables))))
+    _store_modules(store, parsed, layouts)
     unknown = listing.where("table_name IS NULL").selectExpr(
         "file_id", "int(NULL) AS record_no", f"{literal('no layout for this file')} AS problem"
     )
-    outcomes = stack([unknown, *side_by_side(store.spark, *(partial(load, t) for t in tables))])
+    outcomes = stack([unknown, *(records.select(unknown.columns) for records in parsed.values())])
     store.write("quarantine", outcomes.where("problem IS NOT NULL"))
     counts = outcomes.groupBy("file_id").agg(
         *named(
@@ -164,6 +163,24 @@ def harmonize_files(
     return derive(report, loaded="coalesce(loaded, 0)", rejected="coalesce(rejected, 0)")
 
 
+def _store_modules(
+    store: Store, parsed: Mapping[str, DataFrame], layouts: Sequence[Layout]
+) -> None:
+    """Write each table's sound records, with one id per household in all tables of a wave."""
+    farm_tables = {layout.table for layout in layouts if layout.of_farm}
+
+    def sound(table: str) -> DataFrame:
+        records = parsed[table].where("problem IS NULL")
+        if table in farm_tables and "farm_cover" in parsed:
+            records = deliveries.under_cover_ids(records, sound("farm_cover"), layouts)
+        return records.select(DELIVERED[table].names)
+
+    def write(table: str) -> None:
+        store.write(f"{table}.parquet", sound(table), ["wave"])
+
+    side_by_side(store.spark, *(partial(write, table) for table in parsed))
+
+
 def harmonize_all_modules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -24,6 +24,7 @@ T = TypeVar("T")
 MAX_GROUP_ROWS = "spark.hearthstat.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.hearthstat.maxBroadcastBytes"
 _MAX_MEASURED_FILES = 200
+_MAX_CONCURRENT_STEPS = 32
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -109,7 +110,7 @@ def groups_fit_in_task(df: DataFrame, by: Sequence[str]) -> bool:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps together, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

@@ -112,6 +112,10 @@ MODULES = {
     ),
 }
 
+# What delivered files can hold. A `farm_cover` sheet gives, for the farm questionnaire's own
+# household id, the id on the household's cover sheet.
+DELIVERED = MODULES | {"farm_cover": _module(_optional(TEXT, "cover_hh"))}
+
 SCHEMAS = MODULES | {
     # Hand-kept code lists, told apart by `kind`. The only table that does not grow.
     "codebook": _table(

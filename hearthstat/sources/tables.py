@@ -24,8 +24,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with exactly its declared columns and types."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table with exactly its declared columns and types.
+
+    Spark would read a column that the files lack as nulls, which the accounts would count as
+    zeros. That is a `SchemaError` here.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if table.inputFiles():
+        present = {column.lower() for column in spark.read.parquet(path).columns}
+        if absent := [column for column in table.columns if column not in present]:
+            raise SchemaError(f"{name}: no such column as {', '.join(absent)}")
+    return table
 
 
 def input_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
@@ -66,5 +76,5 @@ def _column_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]
 
 def _rows_without_keys(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     required = [field.name for field in SCHEMAS[name] if not field.nullable]
-    rows = read_table(spark, data_dir, name).where(f"NOT {all_present(required)}")
-    return rows.selectExpr(f"{literal(name)} AS name")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return rows.where(f"NOT {all_present(required)}").selectExpr(f"{literal(name)} AS name")

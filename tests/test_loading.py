@@ -14,7 +14,8 @@ from hearthstat.plans import farms, loading
 from hearthstat.sources import deliveries, stata_files
 from hearthstat.sources.csv_files import scan_csv
 from hearthstat.sources.layouts import LAYOUTS
-from hearthstat.sources.schemas import MODULES, SCHEMAS
+from hearthstat.sources.schemas import DELIVERED, MODULES
+from hearthstat.sources.store import Store
 from hearthstat.sources.tables import check_inputs, read_table
 from tests.support import arrow_module, assert_same_table, data_files, module, rows
 
@@ -184,9 +185,9 @@ def test_a_file_sent_again_takes_back_what_it_had_merged(spark, tmp_path, wave):
 
 
 def test_layouts_cover_every_module_and_name_only_declared_columns():
-    assert {layout.table for layout in LAYOUTS} == set(MODULES)
+    assert {layout.table for layout in LAYOUTS} == {*MODULES, "farm_cover"}
     for layout in LAYOUTS:
-        schema = SCHEMAS[layout.table]
+        schema = DELIVERED[layout.table]
         given = {"row_id", "wave", "hh", *layout.fields, *layout.constants}
         assert {field.name for field in schema if not field.nullable} <= given <= set(schema.names)
 
@@ -239,6 +240,27 @@ def test_a_folder_of_sections_becomes_input_for_the_other_jobs(spark, tmp_path):
     assert rows(farms.land_rents(spark, out)) == [(2009, "7", 30, None), (2013, "H1", 50, -20)]
 
 
+def test_farm_sections_take_the_household_id_of_the_cover(spark, tmp_path):
+    sections = [
+        (2013, "agsec1", b"HHID,hh\n5,NA\n5,H5\n5,H9\n"),
+        (2013, "agsec10", b"HHID,a10q2\n5,1\n6,2\n"),
+        (2015, "agsec10", b"HHID,a10q2\n5,3\n"),
+        (2013, "gsec14", b"HHID,h14q5\n5,4\n"),
+    ]
+    files = [
+        {"file_id": i, "wave": wave, "file_path": f"{wave}/{name}.csv", "payload": payload}
+        for i, (wave, name, payload) in enumerate(sections)
+    ]
+    store = Store(spark, tmp_path)
+    loading.harmonize_files(module(spark, "raw_files", files, file_format="csv"), store)
+    assert rows(store.read("hh_records.parquet"), "wave", "form", "hh", "farm_capital") == [
+        (2013, "asset", "5", None),
+        (2013, "tool", "6", 2),
+        (2013, "tool", "H5", 1),
+        (2015, "tool", "5", 3),
+    ]
+
+
 def test_scan_csv_matches_columns_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('X,extra,name\n1.5,0,"a, ""b"""\nNA,0,nan\n 12.0 ,0,c\n')
     schema = StructType.fromDDL("name string, x double, absent int")

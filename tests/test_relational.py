@@ -5,7 +5,7 @@ import pytest
 from hearthstat.operators import relational
 from hearthstat.operators.chains import follow_chains
 from hearthstat.operators.skew import join_many_to_one
-from hearthstat.runtime import MAX_GROUP_ROWS
+from hearthstat.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.support import frame, rows, session_with
 
 
@@ -41,6 +41,16 @@ def test_a_hot_key_is_joined_in_many_tasks_with_the_same_result(spark, how):
     assert max(rows(tasks, "count")) < (1500,)
 
 
+def test_statistics_too_large_to_broadcast_reach_a_hot_group_in_many_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    session = session_with(spark, {MAX_GROUP_ROWS: 1000, MAX_BROADCAST_BYTES: 0, **settings})
+    table = session.range(0, 9000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS k")
+    sized = relational.attach(table, table.groupBy("k").count(), ["k"])
+    tasks = sized.selectExpr("`count` AS size", "spark_partition_id() AS task").toPandas()
+    hot = tasks.query("size == 3000")["task"].value_counts()
+    assert hot.sum() == 3000 and hot.max() < 1500
+
+
 def test_first_available_prefers_earlier_tables_even_with_nulls(spark):
     tables = [frame(spark, "k int, x int", part) for part in ([(1, None)], [(1, 5), (2, 6)])]
     assert rows(relational.first_available(tables, ["k"])) == [(1, None), (2, 6)]

@@ -7,7 +7,7 @@ import pytest
 
 from hearthstat.plans import growing_panel
 from hearthstat.sources.store import Store
-from hearthstat.sources.tables import SchemaError, check_inputs
+from hearthstat.sources.tables import SchemaError, check_inputs, read_table
 from tests.support import Inputs, Stop, arrow_module, assert_same_table, data_files, frame, rows
 
 DDL = "k int, wave int, x string"
@@ -78,6 +78,8 @@ def test_inputs_are_checked_against_their_schemas(spark, tmp_path):
     problems = "head: expected double, found string.*sold: .*no such column.*cover: nothing at"
     with pytest.raises(SchemaError, match=problems):
         check_inputs(spark, str(tmp_path), ["herds", "cover"])
+    with pytest.raises(SchemaError, match="herds: no such column as sold"):
+        read_table(spark, str(tmp_path), "herds")
 
 
 def test_a_growing_panel_resumes_in_any_order_and_takes_a_corrected_wave(
