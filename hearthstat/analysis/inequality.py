@@ -112,7 +112,7 @@ def blank_extreme_holdings(
 
 
 def lifted(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shift each group's `value` as for the Gini, so that all are positive, and add their `mean`."""
+    """Shift each group's `value` as for the Gini, making all positive, and add their `mean`."""
     groups = values.groupBy(*by).agg(*named(_lowest="least(min(value), 0)", mean="avg(value)"))
     shifted = {name: f"{name} - _lowest + {literal(GINI_FLOOR)}" for name in ("value", "mean")}
     return derive(attach(values, groups, by), **shifted).drop("_lowest")

@@ -69,19 +69,29 @@ def two_way_effects(
     return attach(_clustered_slope(net, by), cells, by)
 
 
-def _links(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per variable and pair of linked cells: the `weight` and the weighted `gap` between them."""
-    entities = rows.groupBy(*by, "entity").agg(*named(periods="collect_list(struct(cell, x, y))"))
-    pairs = (
-        entities.selectExpr("*", "1 / size(periods) AS share", "explode(periods) AS here")
-        .selectExpr("*", "explode(periods) AS there")
-        .where("here.cell <> there.cell")
+def _route_stops(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge the entities that share a `route`, or list of cells, into one row per cell of it."""
+    entities = rows.groupBy(*by, "entity").agg(
+        *named(periods="collect_list(struct(cell, x, y))", x_mean="avg(x)", y_mean="avg(y)")
     )
-    sums = {"weight": "sum(share)"}
+    visits = entities.selectExpr("*", "sort_array(periods.cell) AS route", "inline(periods)")
+    sums = {"visits": "count(*)"}
+    for v in "xy":
+        sums |= {f"{v}_gap": f"sum({v} - {v}_mean)", f"{v}_squares": f"sum({v} * {v})"}
+    return visits.groupBy(*by, "route", "cell").agg(*named(**sums))
+
+
+def _links(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The Laplacian's entries: per variable, the `weight` between a `cell` and each `other`.
+
+    A cell's `gap` from its entities' means is the right-hand side, shared out among its links.
+    """
+    stops = derive(_route_stops(rows, by), others="array_remove(route, cell)")
+    sums = {"weight": "sum(visits / size(route))"}
     for v in "xy":
-        sums[f"{v}_gap"] = f"sum(share * (here.{v} - there.{v}))"
-        sums[f"{v}_squares"] = f"sum(share * here.{v} * here.{v})"
-    links = pairs.groupBy(*by, *named(cell="here.cell", other="there.cell")).agg(*named(**sums))
+        sums[f"{v}_gap"] = f"sum({v}_gap / size(others))"
+        sums[f"{v}_squares"] = f"sum({v}_squares / size(route))"
+    links = derive(stops, other="explode(others)").groupBy(*by, "cell", "other").agg(*named(**sums))
     variables = {v: (f"{v}_gap", f"{v}_squares") for v in "xy"}
     per_variable = fan_out(["variable", "gap", "squares"], variables)
     return links.select(*by, "cell", "other", "weight", per_variable)

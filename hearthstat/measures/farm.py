@@ -13,6 +13,7 @@ from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.measures.inputs import CROP_COSTS, PLOT
 from hearthstat.measures.money import deflate
 from hearthstat.operators.relational import join_modules
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.operators.trimming import Cut, trim_entities
 from hearthstat.operators.variables import scale
 from hearthstat.rules import STANDARD, Rules
@@ -44,7 +45,7 @@ def crop_revenue(valued: DataFrame, planting: DataFrame, rules: Rules = STANDARD
     if any(wave.harvest_per_planting_seasons for wave in rules.waves):
         repeated = planting.where(rules.in_seasons(lambda wave: wave.harvest_per_planting_seasons))
         plantings = repeated.groupBy(*PLOT, "crop").agg(*named(copies="count(*)"))
-        matched = valued.join(plantings, [*PLOT, "crop"], "left")
+        matched = join_many_to_one(valued, plantings, [*PLOT, "crop"])
         valued = scale(matched, ["revenue", "store_value"], "coalesce(copies, 1)")
     sums = named(crop_revenue=total("revenue"), stored_crops=total("store_value"))
     return valued.groupBy(*HOUSEHOLD).agg(*sums)
