@@ -28,6 +28,11 @@ class Location:
         """When the file or folder last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def remove(self) -> None:
+        """Remove this now. Only for a folder that the caller made itself in this run."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
     def remove_at_exit(self) -> None:
         """Remove this when the application ends. Only for a folder that the caller just made."""
         self._files.deleteOnExit(self._path)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import sys
-import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from itertools import accumulate
-from pathlib import Path
 from typing import TypeVar
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,13 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.hearthstat.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.hearthstat.maxBroadcastBytes"
+LOCAL_FOLDER = "HEARTHSTAT_LOCAL_FOLDER"
 _MAX_MEASURED_FILES = 200
 _MAX_CONCURRENT_STEPS = 32
 
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_scope: ContextVar[list[Location] | None] = ContextVar("working_tables", default=None)
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold or sort."""
@@ -43,24 +48,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
+    """This application's folder in the checkpoint folder, which all executors can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    That is `spark.checkpoint.dir`, or else the one given to `setCheckpointDir`. Only a local
+    session may name neither: it then works under `$HEARTHSTAT_LOCAL_FOLDER` or in its warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = _local_folder()
+        folder = os.environ.get(LOCAL_FOLDER) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{folder.rstrip('/')}/hearthstat-{context.applicationId}"
 
 
-@cache
-def _local_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="hearthstat-")).as_uri()
-
-
 def new_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder, for a job that was given no output folder."""
     return f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
@@ -70,9 +71,47 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into a working table in the shared folder, where it outlives any executor.
 
     Unlike `checkpoint()`, Parquet lets each later pass read only its own columns and tells Spark
-    the table's true size. The table is removed when the application ends.
+    the table's true size. The table is removed by `release`, at the end of the enclosing
+    `working_tables` block, or when the application ends.
     """
-    return _working_table(df, partition_by)[0]
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
+    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = folder = Location(spark, path)
+    folder.remove_at_exit()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove()
+
+
+@contextmanager
+def working_tables(keep: bool = False) -> Iterator[None]:
+    """Remove the working tables made in this block when it ends, so store its result inside it.
+
+    With `keep` they stay until the application ends, whatever block encloses this one.
+    """
+    made: list[Location] = []
+    outer = _scope.set(None if keep else made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def materialize_result(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Run a step and keep only its result as a working table, not the tables that led to it."""
+    caller = copy_context()
+    with working_tables():
+        return caller.run(materialize, step(*arguments))
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
@@ -81,8 +120,9 @@ def lookup_side(df: DataFrame) -> DataFrame:
     It is broadcast if it proves to be within `max_broadcast_bytes`, and else joins by shuffle.
     Being stored, it shows a retried task the same bounds and coefficients as every other.
     """
-    table, folder = _working_table(df)
-    return F.broadcast(table) if folder.size() <= max_broadcast_bytes(df.sparkSession) else table
+    table = df if df in _folders else materialize(df)
+    fits = _folders[table].size() <= max_broadcast_bytes(df.sparkSession)
+    return F.broadcast(table) if fits else table
 
 
 def reads_few_bytes(df: DataFrame) -> bool:
@@ -93,15 +133,6 @@ def reads_few_bytes(df: DataFrame) -> bool:
     return 0 < len(files) <= _MAX_MEASURED_FILES and all(size <= limit for size in sizes)
 
 
-def _working_table(df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, Location]:
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
-    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
-    folder = Location(spark, path)
-    folder.remove_at_exit()
-    return spark.read.schema(df.schema).parquet(path), folder
-
-
 def groups_fit_in_task(df: DataFrame, by: Sequence[str]) -> bool:
     """Whether every group is within `max_group_rows`. Only counts are shuffled to find out."""
     limit = max_group_rows(df.sparkSession)
@@ -111,7 +142,8 @@ def groups_fit_in_task(df: DataFrame, by: Sequence[str]) -> bool:
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

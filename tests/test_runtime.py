@@ -2,7 +2,7 @@
 
 import contextlib
 import io
-import tempfile
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -15,24 +15,63 @@ from hearthstat.sources.store import Store
 from tests.support import session_with
 
 
-def unconfigured_session(master):
+def unconfigured_session(master, checkpoint_dir=None):
     """A stand-in, since the checkpoint folder of a running session cannot be unset."""
-    return SimpleNamespace(sparkContext=SimpleNamespace(master=master, applicationId="a"), conf={})
+    context = SimpleNamespace(
+        master=master, applicationId="a", getCheckpointDir=lambda: checkpoint_dir
+    )
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/house"})
+
+
+def folder_of(table):
+    return Path(urlparse(table.inputFiles()[0]).path).parent
 
 
 def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
-    folder = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
-    files = runtime.materialize(spark.range(3)).inputFiles()
-    assert files and all(urlparse(folder).path in file for file in files)
+    shared = urlparse(spark.conf.get("spark.checkpoint.dir")).path
+    assert folder_of(runtime.materialize(spark.range(3))).is_relative_to(shared)
+
 
+def test_a_folder_given_to_the_context_is_honoured():
+    session = unconfigured_session("yarn", "hdfs:///scratch")
+    assert runtime.shared_folder(session) == "hdfs:///scratch/hearthstat-a"
 
-def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
-    assert runtime.shared_folder(unconfigured_session("local[2]")).startswith("file:")
+
+def test_only_a_local_session_may_leave_the_shared_folder_unnamed(monkeypatch):
+    monkeypatch.delenv(runtime.LOCAL_FOLDER, raising=False)
+    assert runtime.shared_folder(unconfigured_session("local[2]")) == "file:/house/hearthstat-a"
+    monkeypatch.setenv(runtime.LOCAL_FOLDER, "/disk")
+    assert runtime.shared_folder(unconfigured_session("local[2]")) == "/disk/hearthstat-a"
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             runtime.shared_folder(unconfigured_session(master))
 
 
+def test_a_step_leaves_only_its_result_and_what_it_asked_to_keep(spark):
+    folders = {}
+
+    def step(rows):
+        (passing,) = runtime.side_by_side(spark, lambda: runtime.materialize(spark.range(rows)))
+        with runtime.working_tables(keep=True):
+            kept = runtime.materialize(passing)
+        folders.update(passing=folder_of(passing), kept=folder_of(kept))
+        return passing
+
+    result = runtime.materialize_result(step, 3)
+    assert result.count() == 3
+    assert {name: at.exists() for name, at in folders.items()} == {"passing": False, "kept": True}
+    folder = folder_of(result)
+    runtime.release(result)
+    assert not folder.exists()
+
+
+def test_only_working_tables_can_be_released(spark, tmp_path):
+    stored = Store(spark, tmp_path).write("t", spark.range(3))
+    with pytest.raises(KeyError):
+        runtime.release(stored)
+    assert stored.count() == 3
+
+
 @pytest.mark.parametrize(("size", "broadcast"), [(10, True), (9000, False)])
 def test_a_table_is_broadcast_only_within_the_limit(spark, tmp_path, size, broadcast):
     settings = {runtime.MAX_BROADCAST_BYTES: 9000, "spark.sql.autoBroadcastJoinThreshold": -1}
