@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,7 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -56,6 +58,16 @@ def _chunks(texts: pa.Array) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its class, so that executors need no copy of it."""
+
+    class WithClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClass())
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8. Splitting and lower-casing bytes touches only ASCII characters."""
     return texts.cast(pa.large_binary()).to_pylist()

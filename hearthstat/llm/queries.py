@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.expressions import named
 from hearthstat.llm.arrays import covered_length
-from hearthstat.llm.documents import read
+from hearthstat.llm.decontamination import find_leaks
+from hearthstat.llm.documents import in_fold, read
+from hearthstat.llm.language_model import fit_language_model, score_texts
 from hearthstat.llm.line_dedup import dedup_lines
+from hearthstat.llm.mixing import cyclic_weights, mix_sources, taken_words
+from hearthstat.llm.quality_classifier import fit_quality, score_quality
+from hearthstat.llm.quality_rules import apply_quality_rules
 from hearthstat.llm.secret_scan import KNOWN_SHAPES, RANDOM, find_secrets
 from hearthstat.llm.simhash import near_copy_groups
 from hearthstat.llm.substring_dedup import dedup_substrings
+from hearthstat.llm.toxicity import fit_toxicity, score_toxicity
+
+SOURCE_WEIGHTS = (5, 2, 1)
+# The fifths of the documents that are held out, so that each model can be judged on them.
+CLASSIFIER_FOLD = 0
+LANGUAGE_MODEL_FOLD = 1
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +49,15 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the chance that it is toxic, learnt without the labels of held-out documents."""
+    docs, held_out = read(spark, data_dir), in_fold(CLASSIFIER_FOLD)
+    model = fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", *named(predicted="int(score >= 0.5)")
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in repeated strings of 400, and a digest of the others."""
     return dedup_substrings(read(spark, data_dir)).select(
@@ -63,3 +83,51 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hex and the smallest id in its group of near copies."""
     in_hex = named(fingerprint="lower(lpad(hex(fingerprint), 16, '0'))")
     return near_copy_groups(read(spark, data_dir)).select("doc_id", *in_hex, "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a bigram model and under exact unigram counts."""
+    docs, held_out = read(spark, data_dir), in_fold(LANGUAGE_MODEL_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that a mix of one and a half times the corpus takes from it."""
+    docs = read(spark, data_dir)
+    return taken_words(mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the chance that it is good, learnt without the labels of held-out documents."""
+    docs, held_out = read(spark, data_dir), in_fold(CLASSIFIER_FOLD)
+    model = fit_quality(docs, read(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).withColumn("held_out", held_out)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its counts of words, symbols and repeats, and whether the rules keep it."""
+    return apply_quality_rules(read(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a passage of a benchmark item, and of which."""
+    return find_leaks(read(spark, data_dir), read(spark, data_dir, "benchmark"))
