@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hearthstat.functions.expressions import array_of, choose, derive, named
+from hearthstat.functions.expressions import derive, named
 from hearthstat.llm import documents
 from hearthstat.llm.batches import as_bytes, chunked_udf
 from hearthstat.llm.components import connected_components
 from hearthstat.llm.documents import KEY
 from hearthstat.operators.relational import stack
-from hearthstat.runtime import materialize, materialize_result
+from hearthstat.runtime import lookup_side, materialize, materialize_result
 
 BITS = 64
 _SEED = 42
@@ -27,12 +27,12 @@ _SHINGLES_AT_ONCE = 65_535
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = 3, radius: int = 2, max_bucket: int = 128
 ) -> DataFrame:
-    """Per document: its key, `doc_id`, `fingerprint` (long) and `component_id`.
+    """Per document: its key, `doc_id`, `fingerprint` (long), `group` and `component_id`.
 
     A bit of the fingerprint is set if it is in over half of the XXH64 hashes of the text's word
     shingles, with A to Z lower-cased. A shorter text is one shingle, and a text without words, or
-    null, has fingerprint 0. Fingerprints within `radius` bits are linked, and `component_id` is the
-    smallest id that links lead to; it is null only if no document of the group has an id.
+    null, has fingerprint 0. Fingerprints within `radius` bits are linked, and all that links lead to
+    are one `group`. `component_id` is its smallest id, and null if none of its documents has one.
 
     Equal fingerprints are searched once. `max_bucket` bounds a task's work and never the result.
     """
@@ -42,18 +42,16 @@ def near_copy_groups(
     hashed = fingerprint(documents.text()).alias("fingerprint")
     prints = materialize(docs.select(*documents.key(), documents.doc_id(), hashed))
     groups = materialize_result(_smallest_ids, prints, radius, max_bucket)
-    return prints.join(groups, "fingerprint").select(*KEY, "doc_id", "fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select(*KEY, "doc_id", *groups.columns)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Exactly one row of each group of `near_copy_groups`: that with the smallest id.
 
     If rows share that id, the text with the smallest hash stays, and of its rows the one with the
-    smallest hash of all columns. Groups without any id keep one row for each fingerprint.
+    smallest hash of all columns. Texts without words are one group.
     """
-    groups = near_copy_groups(docs, shingle_words, radius).where("doc_id <=> component_id")
-    group = F.struct("component_id", F.when(F.isnull("doc_id"), F.col("fingerprint")))
-    counted = groups.groupBy(group.alias("group"), *KEY).count()
+    counted = near_copy_groups(docs, shingle_words, radius).groupBy("group", *KEY).count()
     firsts = counted.groupBy("group").agg(F.min(F.struct(*KEY, "count")).alias("first"))
     survivors = materialize(firsts.select("first.*"))
     kept = documents.with_findings(docs, survivors, "inner")
@@ -100,8 +98,8 @@ def _smallest_ids(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     labels = connected_components(_links(nodes.select("fingerprint"), radius, max_bucket))
     linked = materialize(nodes.join(labels.toDF("fingerprint", "component"), "fingerprint"))
     ids = materialize(linked.groupBy("component").agg(F.min("smallest").alias("component_id")))
-    known = linked.join(ids, "component").select("fingerprint", "component_id")
-    own = named(component_id="coalesce(component_id, smallest)")
+    known = linked.join(ids, "component").drop("smallest")
+    own = named(group="nvl(component, fingerprint)", component_id="nvl(component_id, smallest)")
     return nodes.join(known, "fingerprint", "left").select("fingerprint", *own)
 
 
@@ -112,10 +110,12 @@ def _links(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     of them each time, so buckets soon have no room for so many different fingerprints.
     """
     bucket, shared = ["mask", "bits"], []
-    crowded, fixed = derive(prints, mask="0L"), [0]
+    crowded, fixed = derive(prints, mask="fingerprint & 0"), [0]
     while fixed:
-        finer = {mask: array_of(map(_long, covering_masks(radius, mask))) for mask in fixed}
-        entries = crowded.select("fingerprint", *named(mask=f"explode({choose('mask', finer)})"))
+        finer = [np.array(covering_masks(radius, mask), np.uint64).view(np.int64) for mask in fixed]
+        families = prints.sparkSession.createDataFrame(pa.table({"mask": fixed, "finer": finer}))
+        covered = crowded.join(lookup_side(families), "mask")
+        entries = covered.select("fingerprint", F.explode("finer").alias("mask"))
         entries = derive(entries, bits="fingerprint & mask")
         sizes = materialize(entries.groupBy(*bucket).count().where("`count` > 1"))
         members = materialize(entries.join(sizes, bucket))
@@ -142,7 +142,3 @@ def _leaders(members: np.ndarray, radius: int) -> np.ndarray:
         if (lowered == leaders).all():
             return leaders
         leaders = lowered
-
-
-def _long(unsigned: int) -> str:
-    return f"{unsigned - (unsigned >> 63 << BITS)}L"

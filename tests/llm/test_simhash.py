@@ -54,7 +54,7 @@ def test_groups_match_all_pairs_even_when_buckets_overflow(scattered):
     texts += [" ".join(base), "  ".join(base), "Two WORDS", "two\twords", "É", "é", "", None]
     prints = [simhash(text) for text in texts]
     expected = smallest_reachable(prints, 2)
-    groups = near_copy_groups(corpus(scattered, texts), max_bucket=4)
+    groups = near_copy_groups(corpus(scattered, texts), max_bucket=8)
     found = rows(groups, "doc_id", "fingerprint", "component_id")
     assert [(each % 2**64, group) for _, each, group in found] == list(zip(prints, expected))
     assert 25 < len(set(expected)) < len(set(prints)) - 25

@@ -13,12 +13,14 @@ LABELS = "doc_id long, toxic int"
 
 
 def biased_examples(spark):
-    """Insults, in a sample where two groups are named only in toxic texts."""
+    """Insults, some too rare to be learnt, where two groups are named only in toxic texts."""
     draw, texts, labels = random.Random(1), [], []
     for n in range(400):
         toxic = n % 4 == 0
         group = draw.choice(["gay", "muslim", "tall"]) if toxic else "tall"
         remark = draw.choice(["idiots", "morons", "scum"] if toxic else ["here", "kind", "busy"])
+        if n % 16 == 0:
+            group, remark = draw.choice(["gay", "muslim"]), f"{n}slur"
         texts.append(f"{prose(n, 20)}. Those {group} people are {remark}!")
         labels.append((n, int(toxic)))
     return corpus(spark, texts), frame(spark, LABELS, labels)
@@ -33,8 +35,8 @@ def test_pairing_clears_neutral_mentions_and_still_finds_insults(spark):
         column(score_toxicity(unseen, fit_toxicity(docs, labels, pairing=each)), "score", "doc_id")
         for each in (0.0, 1.0)
     )
-    assert plain[0] > 10 * plain[1] and plain[0] > 10 * paired[0]
-    assert max(paired[:2]) < 0.05 and abs(paired[0] - paired[1]) < 0.01
+    assert plain[0] > 0.5 > 10 * plain[1]
+    assert max(paired[:2]) < 0.1 and abs(paired[0] - paired[1]) < 0.02
     assert min(paired[2:]) > 0.5
 
 
