@@ -6,7 +6,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthstat.estimation.categorical import compare_factor_models, ols_categorical
+from hearthstat.estimation.categorical import (
+    compare_factor_models,
+    factor_coefficients,
+    ols_categorical,
+    with_empty_models,
+)
 from hearthstat.functions.expressions import fan_out, one_of
 from hearthstat.measures.land import PRICE_EVIDENCE, price_by_carrying, price_growth
 from hearthstat.operators.relational import complete, constant_table
@@ -47,14 +52,30 @@ def hedonic_comparison(
     screened: DataFrame, models: Mapping[int, Sequence[Factors]] = CANDIDATE_MODELS
 ) -> DataFrame:
     """The share of the variance in price per acre that each wave's candidate models explain."""
-    listed = [(wave, factors) for wave, candidates in models.items() for factors in candidates]
-    in_waves = {
+    rows, in_waves = screened.where(PRICE_EVIDENCE), _waves_of(models)
+    fits = compare_factor_models(rows, "p_acre", in_waves, ["wave"])
+    return complete(fits, {("wave", "factors"): _listed(models)}, counts=["n", "k"])
+
+
+def hedonic_coefficient_grid(
+    screened: DataFrame, models: Mapping[int, Sequence[Factors]] = CANDIDATE_MODELS
+) -> DataFrame:
+    """Every coefficient of each wave's candidate models, with its robust error."""
+    rows, in_waves = screened.where(PRICE_EVIDENCE), _waves_of(models)
+    expected = constant_table(screened.sparkSession, ["wave", "factors"], _listed(models))
+    return with_empty_models(factor_coefficients(rows, "p_acre", in_waves, ["wave"]), expected)
+
+
+def _waves_of(models: Mapping[int, Sequence[Factors]]) -> dict[Factors, str]:
+    return {
         factors: one_of("wave", [wave for wave in models if factors in models[wave]])
-        for _, factors in listed
+        for candidates in models.values()
+        for factors in candidates
     }
-    fits = compare_factor_models(screened.where(PRICE_EVIDENCE), "p_acre", in_waves, ["wave"])
-    expected = [(wave, "+".join(factors)) for wave, factors in listed]
-    return complete(fits, {("wave", "factors"): expected}, counts=["n", "k"])
+
+
+def _listed(models: Mapping[int, Sequence[Factors]]) -> list[tuple[int, str]]:
+    return [(wave, "+".join(factors)) for wave in models for factors in models[wave]]
 
 
 def hedonic_coefficients(

@@ -1,9 +1,7 @@
-"""Least squares on additive categorical factors.
+"""Least squares on additive categorical factors, each with any number of levels.
 
-The first factor of a model may have any number of levels, such as one per county: it is absorbed
-by subtracting its levels' means (Frisch and Waugh), and stays distributed throughout. The other
-factors are short code lists. Rows are first reduced to their distinct combinations of levels, and
-only the cross-products of the short lists, whose size is checked, meet in one place.
+Rows are first reduced to their distinct combinations of levels, and the outcome is centred. Each
+model then absorbs whichever of its factors has the most levels. All models are fitted together.
 """
 
 from __future__ import annotations
@@ -11,261 +9,196 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-from hearthstat.estimation.least_squares import INTERCEPT
-from hearthstat.functions.expressions import (
-    all_present,
-    array_of,
-    choose,
-    derive,
-    fan_out,
-    literal,
-    named,
+from pyspark.sql.types import NumericType
+
+from hearthstat.estimation.absorbed import (
+    OUTCOME,
+    AbsorbedFit,
+    Sizes,
+    fit_absorbed,
+    level_sums,
+    outer_products,
 )
-from hearthstat.operators.relational import constant_table, stack
-from hearthstat.runtime import materialize, ship_to_executors
+from hearthstat.estimation.least_squares import INTERCEPT
+from hearthstat.estimation.matrices import ENTRY, product, scaled, summed, transposed
+from hearthstat.functions.expressions import all_present, array_of, derive, fan_out, named
+from hearthstat.operators.relational import attach, constant_table, join_groups, stack
+from hearthstat.runtime import lookup_side, materialize
 
-MAX_DUMMIES = 1000
-# A direction is collinear if it varies less than this share of the commonest level's row count.
-_COLLINEAR_SHARE = 1e-12
-# Vectors are sparse: arrays of (term, value), where a dummy's term is "<factor>=<level>".
-_OUTCOME, _WEIGHT = "outcome", "weight"
-_DUMMIES = "transform(levels, level -> struct(level AS term, 1D AS value))"
+Models = Mapping[tuple[str, ...], str]
+_LEVEL = ["model", "row"]
 
-ship_to_executors(__name__)
 
+class _Design(NamedTuple):
+    """A level is written "<factor>=<level>". Each factor's lowest is among its model's `bases`."""
 
-class _Solution(NamedTuple):
-    terms: list[str]
-    slopes: np.ndarray
-    inverse: np.ndarray
-    rank: int
-    ssr: float
+    models: DataFrame
+    cells: DataFrame
+    sizes: Sizes
 
 
-def compare_factor_models(
-    df: DataFrame, y: str, models: Mapping[tuple[str, ...], str], by: Sequence[str] = ()
-) -> DataFrame:
+def compare_factor_models(df: DataFrame, y: str, models: Models, by: Sequence[str] = ()) -> DataFrame:
     """Fit many models at once: a row per group and model with `factors`, `n`, `k`, `r2`, `adj_r2`.
 
     `models` maps each tuple of factors to a condition on the rows that it is fitted on. `k` counts
     the independent parameters, so collinear levels are no error.
     """
-    keys = [*by, "factors"]
-    designs = {
-        "+".join(factors): (
-            f"{where} AND {all_present([*by, y, *factors])}",
-            f"string({factors[0]})",
-            _levels(factors[1:]),
-        )
-        for factors, where in models.items()
-    }
-    rows = df.select(*by, y, fan_out(["factors", "usable", "absorbed", "levels"], designs))
-    cells = _cells(rows.where("usable"), y, keys)
-
-    def solve(key, products):
-        solution = _solve(products)
-        return pd.DataFrame([(*key, solution.rank, solution.ssr)])
-
-    schema = StructType([*cells.select(keys).schema]).add("rank", "integer").add("ssr", "double")
-    products = _within_products(cells, _level_means(_with_outcome(cells), keys), keys)
-    solved = products.groupBy(*keys).applyInPandas(solve, schema)
-    totals = cells.groupBy(*keys).agg(
-        *named(
-            n="sum(n)",
-            absorbed_levels="count(DISTINCT absorbed)",
-            in_cells="sum(squares)",
-            tss="if(min(low) < max(high), "
-            "sum(squares + n * mean * mean) - pow(sum(n * mean), 2) / sum(n), NULL)",
-        )
+    design = _design(df, y, models, by)
+    spread = design.cells.groupBy("model").agg(
+        *named(in_cells="sum(squares)", tss="sum(squares + weight * outcome * outcome)")
     )
-    fits = derive(totals.join(solved, keys), k="int(absorbed_levels + rank)")
-    unexplained = "if(n > k, try_divide(least(ssr + in_cells, tss), tss), NULL)"
+    fits = fit_absorbed(design.cells, design.sizes).quality.join(spread, "model")
+    fits = derive(fits.join(design.models, "model"), k="int(absorbed_levels + rank)")
+    unexplained = "if(n > k AND varies, try_divide(least(ssr + in_cells, tss), tss), NULL)"
     return fits.selectExpr(
-        *keys, "n", "k",
+        *by, "factors", "n", "k",
         f"1 - {unexplained} AS r2",
         f"1 - {unexplained} * try_divide(n - 1, n - k) AS adj_r2",
     )
 
 
-def ols_categorical(df: DataFrame, y: str, factors: Sequence[str]) -> DataFrame:
-    """The `coef` and HC1 `se` of the intercept and of each `factor_level` against the lowest.
+def factor_coefficients(df: DataFrame, y: str, models: Models, by: Sequence[str] = ()) -> DataFrame:
+    """Per model, the `coef` and HC1 `se` of the intercept and of each level against the lowest.
 
-    Both are null throughout if the levels are collinear or as many as the `n` rows.
+    Both are null throughout a model whose levels are collinear or as many as its `n` rows. A model
+    without rows has none here; see `with_empty_models`.
     """
-    rows = df.where(all_present([y, *factors]))
-    lowest = (f"string(min({factor}))" for factor in factors)
-    n, absorbed_levels, *bases = rows.selectExpr(
-        "count(*)", f"count(DISTINCT {factors[0]})", *lowest
-    ).first()
-    if n == 0:
-        return _coefficient_rows(df, [(INTERCEPT, "all", None, None)], n)
-
-    base_terms = array_of(literal(f"{factor}={base}") for factor, base in zip(factors, bases))
-    levels = f"array_except({_levels(factors[1:])}, {base_terms})"
-    cells = _cells(derive(rows, absorbed=f"string({factors[0]})", levels=levels), y, [])
-    means = materialize(_level_means(_with_outcome(cells), []))
-    solution = _solve(_within_products(cells, means, []).toPandas())
-
-    k = absorbed_levels + len(solution.terms)
-    effects, meat = _residual_moments(cells, means, solution)
-    covariance = solution.inverse @ meat @ solution.inverse
-    table = _absorbed_contrasts(effects, bases[0], solution, covariance).selectExpr(
-        f"if(is_base, '{INTERCEPT}', {literal(factors[0])}) AS factor",
-        "if(is_base, 'all', absorbed) AS factor_level",
-        f"{n}L AS n",
-        "coef",
-        "se",
+    design = _design(df, y, models, by)
+    fit = fit_absorbed(design.cells, design.sizes)
+    about = design.models.join(fit.quality, "model")
+    estimates = derive(attach(_estimates(design, fit), about, ["model"]), k="absorbed_levels + terms")
+    is_base, identified = "array_contains(bases, row)", "rank = terms AND n > k"
+    return estimates.selectExpr(
+        *by,
+        "factors",
+        f"if({is_base}, '{INTERCEPT}', substring_index(row, '=', 1)) AS factor",
+        f"if({is_base}, 'all', substring(row, instr(row, '=') + 1)) AS factor_level",
+        "n",
+        f"if({identified}, coef + if({is_base}, centre, 0), NULL) AS coef",
+        f"if({identified}, sqrt(greatest(variance, 0) * try_divide(n, n - k)), NULL) AS se",
     )
-    if solution.terms:
-        estimates = zip(solution.terms, solution.slopes, np.sqrt(covariance.diagonal().clip(0)))
-        dummies = [(*term.split("=", 1), coef, se) for term, coef, se in estimates]
-        table = table.unionByName(_coefficient_rows(df, dummies, n))
-    if solution.rank < len(solution.terms) or n <= k:
-        return derive(table, coef="double(NULL)", se="double(NULL)")
-    return derive(table, se=f"se * sqrt({literal(n / (n - k))})")
 
 
-def _coefficient_rows(df: DataFrame, rows: Sequence[tuple], n: int) -> DataFrame:
-    table = constant_table(df.sparkSession, ["factor", "factor_level", "coef", "se"], rows)
-    return table.selectExpr("factor", "factor_level", f"{n}L AS n", "double(coef)", "double(se)")
+def with_empty_models(coefficients: DataFrame, expected: DataFrame) -> DataFrame:
+    """Add an intercept without an estimate for each of the `expected` models that had no rows."""
+    intercepts = derive(expected, factor=f"'{INTERCEPT}'", factor_level="'all'")
+    return derive(coefficients.join(intercepts, intercepts.columns, "full"), n="coalesce(n, 0)")
+
 
+def ols_categorical(df: DataFrame, y: str, factors: Sequence[str]) -> DataFrame:
+    """`factor_coefficients` of a single model, which has an intercept even without rows."""
+    expected = constant_table(df.sparkSession, ["factors"], [("+".join(factors),)])
+    coefficients = factor_coefficients(df, y, {tuple(factors): "true"})
+    return with_empty_models(coefficients, expected).drop("factors")
 
-def _levels(factors: Sequence[str]) -> str:
-    terms = array_of(f"'{factor}=' || {factor}" for factor in factors)
-    return f"cast({terms} AS array<string>)"
 
+def _design(df: DataFrame, y: str, models: Models, by: Sequence[str]) -> _Design:
+    def level(factor: str) -> str:
+        code = factor if isinstance(df.schema[factor].dataType, NumericType) else "NULL"
+        return f"struct('{factor}' factor, double({code}) code, '{factor}=' || {factor} term)"
 
-def _cells(rows: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
-    """The distinct combinations of levels, each with the count, mean and spread of the outcome."""
+    keys = [*by, "factors"]
+    designs = {
+        "+".join(factors): (
+            f"{where} AND {all_present([*by, y, *factors])}",
+            array_of(map(level, factors)),
+        )
+        for factors, where in models.items()
+    }
+    rows = df.select(*by, y, fan_out(["factors", "usable", "levels"], designs)).where("usable")
     figures = named(
-        n="count(*)",
+        weight="count(*)",
         mean=f"avg({y})",
         squares=f"var_pop({y}) * count(*)",
         low=f"min({y})",
         high=f"max({y})",
     )
-    cells = materialize(rows.groupBy(*by, "absorbed", "levels").agg(*figures))
-    dummies = cells.selectExpr(*by, "explode(levels)").distinct().groupBy(*by).count()
-    if not dummies.where(f"`count` > {MAX_DUMMIES}").isEmpty():
-        raise ValueError(f"the factors after the first may have {MAX_DUMMIES} levels in all")
-    return cells
-
-
-def _with_outcome(cells: DataFrame) -> DataFrame:
-    vector = f"array_append({_DUMMIES}, struct('{_OUTCOME}' AS term, mean AS value))"
-    return derive(cells, weight="double(n)", vector=vector)
-
+    cells = rows.groupBy(*keys, "levels").agg(*figures)
+    cells = materialize(derive(cells, model=f"xxhash64({', '.join(keys)})"))
 
-def _level_means(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The total `weight` and the weighted mean `vector` of each absorbed level."""
-    keys = [*by, "absorbed"]
-    with_one = f"inline(array_append(vector, struct('{_WEIGHT}' AS term, 1D AS value)))"
-    terms = vectors.selectExpr(*keys, "weight", with_one).groupBy(*keys, "term")
-    sums = terms.agg(*named(total="sum(weight * value)")).groupBy(*keys)
-    levels = sums.agg(
+    factors = cells.selectExpr("*", "inline(levels)").groupBy("model", *keys, "factor").agg(
         *named(
-            weight=f"max(total) FILTER (WHERE term = '{_WEIGHT}')",
-            vector=f"collect_list(struct(term, total)) FILTER (WHERE term <> '{_WEIGHT}')",
+            size="count(DISTINCT term)",
+            base="min(struct(code, term)).term",
+            n="sum(weight)",
+            centre="sum(weight * mean) / sum(weight)",
+            varies="min(low) < max(high)",
         )
     )
-    mean = "struct(e.term AS term, coalesce(try_divide(e.total, weight), 0) AS value)"
-    return derive(levels, vector=f"transform(vector, e -> {mean})")
-
-
-def _outer_products(vectors: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
-    """The upper triangle of the weighted sum of each vector times itself."""
-    entries = (
-        stack(table.select(*by, "weight", "vector") for table in vectors)
-        .selectExpr("*", "inline(vector) AS (a, value_a)")
-        .selectExpr("*", "inline(vector) AS (b, value_b)")
-        .where("a <= b")
+    about = factors.groupBy("model", *keys).agg(
+        *named(
+            **{name: f"max({name})" for name in ("n", "centre", "varies")},
+            absorbed_factor="max_by(factor, struct(size, factor))",
+            absorbed_levels="max(size)",
+            terms="sum(size - 1) - max(size - 1)",
+            bases="collect_list(base)",
+        )
     )
-    return entries.groupBy(*by, "a", "b").agg(
-        *named(product="sum(weight * value_a * value_b)", support="sum(greatest(weight, 0))")
+    about = lookup_side(about)
+    largest = about.selectExpr("max(n)", "max(absorbed_levels)", "max(terms)").first()
+    dummies = "filter(levels, l -> l.factor <> absorbed_factor AND NOT array_contains(bases, l.term))"
+    vectors = join_groups(cells.drop(*keys), about, ["model"]).selectExpr(
+        "model",
+        "weight",
+        "squares",
+        "mean - centre AS outcome",
+        "filter(levels, l -> l.factor = absorbed_factor)[0].term AS absorbed",
+        f"transform({dummies}, l -> struct(l.term term, 1D value)) AS vector",
     )
-
-
-def _within_products(cells: DataFrame, means: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _outer_products([_with_outcome(cells), derive(means, weight="-weight")], by)
-
-
-def _matrix(products: pd.DataFrame, terms: Sequence[str]) -> np.ndarray:
-    position = pd.Index(terms, dtype=object)
-    a, b = position.get_indexer(products["a"]), position.get_indexer(products["b"])
-    matrix = np.zeros((len(terms), len(terms)))
-    matrix[a, b] = matrix[b, a] = products["product"].to_numpy()
-    return matrix
-
-
-def _solve(products: pd.DataFrame) -> _Solution:
-    terms = sorted(set(products["a"]) - {_OUTCOME})
-    matrix = _matrix(products, [*terms, _OUTCOME])
-    spread, directions = np.linalg.eigh(matrix[:-1, :-1])
-    kept = spread > _COLLINEAR_SHARE * products["support"].max()
-    inverse = (directions[:, kept] / spread[kept]) @ directions[:, kept].T
-    slopes = inverse @ matrix[:-1, -1]
-    ssr = max(matrix[-1, -1] - slopes @ matrix[:-1, -1], 0.0)
-    return _Solution(terms, slopes, inverse, int(kept.sum()), ssr)
-
-
-def _residual_moments(
-    cells: DataFrame, means: DataFrame, solution: _Solution
-) -> tuple[DataFrame, np.ndarray]:
-    """Each absorbed level's effect and residual moments, and the middle of the slopes' sandwich.
-
-    A level's `drift` is its mean dummy vector weighted by squared residuals, less the plain mean.
-    """
-    slope = choose("e.term", dict(zip(solution.terms, map(literal, solution.slopes))), "-1D")
-    net_of_slopes = f"aggregate(vector, 0D, (net, e) -> net - e.value * {slope})"
-    effects = means.selectExpr(
-        "absorbed",
-        "weight AS level_rows",
-        f"{net_of_slopes} AS effect",
-        "map_from_entries(vector) AS shares",
-    )
-    residuals = derive(
-        _with_outcome(cells).join(effects.select("absorbed", "effect"), "absorbed"),
-        weight=f"squares + n * pow({net_of_slopes} - effect, 2)",
-        vector=_DUMMIES,
+    return _Design(about, vectors, Sizes(*(size or 0 for size in largest)))
+
+
+def _estimates(design: _Design, fit: AbsorbedFit) -> DataFrame:
+    """The `coef` and sandwich `variance` of each level `row`, absorbed or not."""
+    terms, n_levels = design.sizes.terms, design.sizes.levels
+    means = fit.means.where(f"col <> '{OUTCOME}'").select(ENTRY)
+    residuals = materialize(_squared_residuals(design.cells, fit))
+    in_levels = residuals.groupBy("model", *named(row="absorbed")).agg(*named(squares="sum(weight)"))
+    levels = materialize(fit.effects.join(in_levels, _LEVEL))
+
+    # A level's drift sums its cells' distances from its mean vector, by their squared residuals.
+    sums = level_sums(residuals)
+    drift = materialize(summed(sums, scaled(means.join(levels, _LEVEL), "-squares")))
+    around_means = (
+        scaled(product(transposed(a), b, (terms, n_levels, terms)), "-1")
+        for a, b in ((means, drift), (sums, means))
     )
-    drift = "transform(vector, e -> struct(e.term AS term, e.value - shares[e.term] AS value))"
-    levels = materialize(derive(_level_means(residuals, []).join(effects, "absorbed"), drift=drift))
-    around_means = [residuals, derive(levels, weight="-weight"), derive(levels, vector="drift")]
-    return levels, _matrix(_outer_products(around_means, []).toPandas(), solution.terms)
-
-
-def _absorbed_contrasts(
-    levels: DataFrame, base: str, solution: _Solution, covariance: np.ndarray
-) -> DataFrame:
-    """The base level's effect and every other level's distance from it, with robust errors."""
-
-    def dense(sparse: str) -> str:
-        values = (f"coalesce({sparse}[{literal(term)}], 0)" for term in solution.terms)
-        return f"cast({array_of(values)} AS array<double>)"
-
-    parts = derive(levels, drift="map_from_entries(drift)").selectExpr(
-        "absorbed",
-        f"absorbed = {literal(base)} AS is_base",
-        "effect",
-        "weight / level_rows / level_rows AS own_variance",
-        f"{dense('shares')} AS shares",
-        f"transform({dense('drift')}, value -> value * weight / level_rows) AS score",
+    meat, square = summed(outer_products(residuals), *around_means), (terms,) * 3
+    covariance = materialize(product(fit.inverse, product(meat, fit.inverse, square), square))
+    variances = covariance.where("row = col").selectExpr("model", "col", "value AS variance")
+    slopes = variances.join(fit.slopes.where(f"col <> '{OUTCOME}'"), ["model", "col"], "right")
+
+    # Every other absorbed level is reported as its distance from the base level.
+    levels = derive(join_groups(levels, design.models, ["model"]), own="squares / pow(level_rows, 2)")
+    is_base = "array_contains(bases, row)"
+    base = levels.where(is_base).selectExpr("model", "struct(row, effect, own) AS base")
+    levels = materialize(derive(attach(levels, base, ["model"]), sign=f"int(NOT {is_base})"))
+
+    def contrasted(matrix: DataFrame) -> DataFrame:
+        others = levels.where("sign = 1").selectExpr("model", "base.row", "row AS level")
+        return summed(matrix, scaled(derive(others.join(matrix, _LEVEL), row="level"), "-1"))
+
+    distance, tall = materialize(contrasted(means)), (n_levels, terms, terms)
+    pull = contrasted(scaled(drift.join(levels, _LEVEL), "-2 / level_rows"))
+    through_slopes = stack([product(distance, covariance, tall), product(pull, fit.inverse, tall)])
+    paired = distance.join(through_slopes.withColumnRenamed("value", "other"), ENTRY[:3])
+    added = paired.groupBy(*_LEVEL).agg(*named(added="sum(value * other)"))
+    absorbed = levels.join(added, _LEVEL, "left").selectExpr(
+        *_LEVEL,
+        "effect - sign * base.effect AS coef",
+        "own + sign * base.own + coalesce(added, 0) AS variance",
     )
-    first = parts.where("is_base").first()
-
-    def contrast(batches):
-        for batch in batches:
-            sign = (~batch["is_base"]).to_numpy(float)
-            shares = np.vstack(batch["shares"]) - np.outer(sign, first["shares"])
-            score = np.vstack(batch["score"]) - np.outer(sign, first["score"])
-            from_slopes = np.vecdot(shares, shares @ covariance - 2 * score @ solution.inverse)
-            variance = batch["own_variance"] + sign * first["own_variance"] + from_slopes
-            coef = batch["effect"] - sign * first["effect"]
-            yield batch[["absorbed", "is_base"]].assign(coef=coef, se=np.sqrt(variance.clip(0)))
-
-    return parts.mapInPandas(contrast, "absorbed string, is_base boolean, coef double, se double")
+    return absorbed.union(slopes.select("model", "col", "slope", "variance"))
+
+
+def _squared_residuals(cells: DataFrame, fit: AbsorbedFit) -> DataFrame:
+    """The cells with the sum of their rows' squared residuals as their `weight`."""
+    terms = cells.selectExpr("*", "explode_outer(vector.term) AS col")
+    own = {name: f"any_value({name})" for name in ("weight", "squares", "outcome")}
+    fitted = join_groups(terms, fit.slopes, ["model", "col"]).groupBy("model", "absorbed", "vector")
+    fitted = fitted.agg(*named(**own, from_terms="coalesce(sum(slope), 0)"))
+    effects = fit.effects.withColumnRenamed("row", "absorbed")
+    squared = "squares + weight * pow(outcome - from_terms - effect, 2) AS weight"
+    with_effects = attach(fitted, effects, ["model", "absorbed"])
+    return with_effects.selectExpr("model", "absorbed", "vector", squared)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from hearthstat.functions.expressions import array_of, derive
-from hearthstat.runtime import materialize
+from hearthstat.estimation.absorbed import OUTCOME, Sizes, fit_absorbed
+from hearthstat.estimation.least_squares import INTERCEPT
+from hearthstat.functions.expressions import array_of, derive, literal, named
+from hearthstat.operators.skew import join_lookup
+from hearthstat.runtime import materialize, working_tables
 
 # Keeps exp() of a wild extrapolation positive and finite.
 _LARGEST_LOG = 700
@@ -24,6 +24,9 @@ class LogLinearModel:
     Features are columns or expressions. Effects are shrunk towards 0 as if each level had
     `shrinkage` more rows at the overall mean, so a level seen rarely says little and one never
     seen says nothing. A missing number counts 0 and has an effect of its own.
+
+    Every level that occurs gets an effect, however many there are, and the fit is exact. The saved
+    model is a Parquet table of each `term` and its `effect`.
     """
 
     target: str
@@ -33,32 +36,38 @@ class LogLinearModel:
 
     def fit(self, training: DataFrame, path: str) -> bool:
         """Fit on the rows with a positive target and save to `path`; false if there are none."""
-        rows = self._with_features(training.where(f"{self.target} > 0"))
-        rows = materialize(rows.selectExpr(f"ln({self.target}) AS _log", "_levels", *self._inputs))
-        n, spread = rows.selectExpr("count(*)", "stddev_pop(_log)").first()
+        rows = training.where(f"{self.target} > 0")
+        # These counts decide only how the work is divided.
+        counts = (f"approx_count_distinct({_level(category)})" for category in self.categories)
+        n, *levels = rows.selectExpr("count(*)", *counts).first()
         if n == 0:
             return False
-        # Spark's penalty is per row and relative to the spread of the label.
-        regression = LinearRegression(
-            featuresCol="_features",
-            labelCol="_log",
-            predictionCol="_predicted",
-            regParam=self.shrinkage * max(spread, 1e-6) / n,
-            standardization=False,
+        largest = self.categories[levels.index(max(levels))]
+        cells = rows.select(
+            *named(
+                model="0L",
+                weight="1D",
+                outcome=f"ln({self.target})",
+                absorbed=_level(largest),
+                vector=self._vector([each for each in self.categories if each != largest]),
+            )
         )
-        stages = [
-            CountVectorizer(inputCol="_levels", outputCol="_dummies", binary=True),
-            VectorAssembler(inputCols=["_dummies", *self._inputs], outputCol="_features"),
-            regression,
-        ]
-        Pipeline(stages=stages).fit(rows).write().overwrite().save(path)
+        sizes = Sizes(n, max(levels), sum(levels) - max(levels) + 2 * len(self.numbers) + 1)
+        with working_tables():
+            fit = fit_absorbed(materialize(cells), sizes, self.shrinkage)
+            slopes = fit.slopes.where(f"col <> '{OUTCOME}'").select("col", "slope")
+            effects = fit.effects.selectExpr("row AS term", "effect").union(slopes)
+            effects.write.parquet(path, mode="overwrite")
         return True
 
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add `name`: the prediction of the model saved at `path`."""
-        scored = PipelineModel.load(path).transform(self._with_features(rows))
-        bounded = f"least(greatest(_predicted, -{_LARGEST_LOG}), {_LARGEST_LOG})"
-        return scored.selectExpr(*rows.columns, f"exp({bounded}) AS {name}")
+        numbered = materialize(derive(rows, _row="monotonically_increasing_id()"))
+        terms = numbered.selectExpr("_row", f"inline({self._vector(self.categories)})")
+        known = join_lookup(terms, rows.sparkSession.read.parquet(path), ["term"], "inner")
+        bounded = f"least(greatest(sum(value * effect), -{_LARGEST_LOG}), {_LARGEST_LOG})"
+        predicted = known.groupBy("_row").agg(*named(**{name: f"exp({bounded})"}))
+        return numbered.join(predicted, "_row").drop("_row")
 
     def fit_and_predict(
         self, training: DataFrame, rows: DataFrame, path: str, name: str
@@ -68,14 +77,13 @@ class LogLinearModel:
             return self.predict(rows, path, name)
         return derive(rows, **{name: "double(NULL)"})
 
-    @property
-    def _inputs(self) -> list[str]:
-        return [f"_number{i}" for i in range(len(self.numbers))]
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        levels = [
-            *(f"'{i}' || coalesce('=' || string({c}), '')" for i, c in enumerate(self.categories)),
-            *(f"if(({x}) IS NULL, '{name}', NULL)" for name, x in zip(self._inputs, self.numbers)),
-        ]
-        numbers = {name: f"coalesce(double({x}), 0)" for name, x in zip(self._inputs, self.numbers)}
-        return derive(rows, _levels=f"array_compact({array_of(levels)})", **numbers)
+    def _vector(self, categories: Sequence[str]) -> str:
+        terms = {literal(INTERCEPT): "1D", **dict.fromkeys(map(_level, categories), "1D")}
+        for number in self.numbers:
+            term = f"if(({number}) IS NULL, {literal(f'no {number}')}, {literal(number)})"
+            terms[term] = f"coalesce(double({number}), 1D)"
+        return array_of(f"struct({term} AS term, {value} AS value)" for term, value in terms.items())
+
+
+def _level(category: str) -> str:
+    return f"{literal(category)} || coalesce('=' || string({category}), ' unknown')"

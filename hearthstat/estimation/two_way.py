@@ -1,9 +1,10 @@
 """One slope with two sets of effects: one per entity and one per cell, such as district and wave.
 
 Entity effects are removed by centring. What remains for the cell effects is a graph Laplacian in
-which two cells are linked by the entities seen in both. It grows with the cells, not the entities,
-and is solved by preconditioned conjugate gradients: within one task while it is small enough, and
-by joins beyond that. The rows themselves are not touched between iterations.
+which cells are joined by the routes that entities take through them. It is applied route by route,
+never as pairs of cells, so an entity may have any number of periods. Preconditioned conjugate
+gradients solve it: within one task while it is small enough, and by joins beyond that. The rows
+themselves are not touched between iterations.
 """
 
 from __future__ import annotations
@@ -16,19 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hearthstat.estimation.moments import CONSTANT_SHARE, centred_product
-from hearthstat.functions.expressions import all_present, derive, fan_out, literal, named
+from hearthstat.functions.expressions import all_present, choose, derive, fan_out, literal, named
 from hearthstat.operators.relational import attach
-from hearthstat.runtime import groups_fit_in_task, materialize, ship_to_executors
+from hearthstat.operators.skew import join_lookup
+from hearthstat.runtime import materialize, max_group_rows, release, ship_to_executors
 
-MAX_PERIODS = 100
 # The iteration stops when the squared residual is this share of the variable's sum of squares.
 _CONVERGED_SHARE = 1e-26
 # The effects explain the regressor completely if they leave less than this share of its variation.
 _EXPLAINED_SHARE = 1e-13
+_NODE = ["system", "cell"]
 
 ship_to_executors(__name__)
 
 
+class ConvergenceError(RuntimeError):
+    """The cell effects were not found within the allowed number of iterations."""
+
+
 def two_way_effects(
     df: DataFrame,
     y: str,
@@ -36,29 +42,24 @@ def two_way_effects(
     entity: str,
     cell: str,
     by: Sequence[str] = (),
-    max_iterations: int = 10_000,
+    max_iterations: int | None = None,
 ) -> DataFrame:
     """Per group: `n`, `entities`, `cells`, the slope `coef`, its entity-clustered `se` and `ssr`.
 
-    `converged` and `iterations` describe the solution for the cell effects. `df` is a panel, in
-    which an entity has one row per period and at most `MAX_PERIODS` of them.
+    `iterations` is how long the cell effects took. Without rounding that is at most the number of
+    cells; by default at least ten times as many are allowed. Beyond `max_iterations` the fit raises a
+    `ConvergenceError`, so every estimate that is returned has `converged`.
     """
     selected = df.select(*by, *named(entity=entity, cell=cell, x=x, y=y))
     rows = materialize(selected.where(all_present(selected.columns)))
-    if not rows.groupBy(*by, "entity").count().where(f"`count` > {MAX_PERIODS}").isEmpty():
-        raise ValueError(f"an entity may have {MAX_PERIODS} rows, one per period")
-    system = [*by, "variable"]
-    links = materialize(_links(rows, by))
-    solver = _solve_in_tasks if groups_fit_in_task(links, system) else _solve_by_joins
-    effects = (
-        solver(links, system, max_iterations)
-        .groupBy(*by, "cell")
-        .agg(
-            *named(
-                **{f"{v}_effect": f"max(effect) FILTER (WHERE variable = '{v}')" for v in "xy"},
-                iterations="max(iterations)",
-                converged="bool_and(converged)",
-            )
+    solved = materialize(_solve(materialize(_links(rows, by)), [*by, "variable"], max_iterations))
+    if not solved.where("NOT converged").isEmpty():
+        raise ConvergenceError("the cell effects did not converge")
+    effects = solved.groupBy(*by, "cell").agg(
+        *named(
+            **{f"{v}_effect": f"max(effect) FILTER (WHERE variable = '{v}')" for v in "xy"},
+            iterations="max(iterations)",
+            converged="bool_and(converged)",
         )
     )
     net = derive(
@@ -69,92 +70,114 @@ def two_way_effects(
     return attach(_clustered_slope(net, by), cells, by)
 
 
-def _route_stops(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge the entities that share a `route`, or list of cells, into one row per cell of it."""
-    entities = rows.groupBy(*by, "entity").agg(
-        *named(periods="collect_list(struct(cell, x, y))", x_mean="avg(x)", y_mean="avg(y)")
-    )
-    visits = entities.selectExpr("*", "sort_array(periods.cell) AS route", "inline(periods)")
-    sums = {"visits": "count(*)"}
-    for v in "xy":
-        sums |= {f"{v}_gap": f"sum({v} - {v}_mean)", f"{v}_squares": f"sum({v} * {v})"}
-    return visits.groupBy(*by, "route", "cell").agg(*named(**sums))
-
-
 def _links(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The Laplacian's entries: per variable, the `weight` between a `cell` and each `other`.
+    """Per variable, the `visits` of each `route` to each `cell`, and their `share` of the route.
 
-    A cell's `gap` from its entities' means is the right-hand side, shared out among its links.
+    Entities that visit the same cells equally often are one route. A link's `gap` from its
+    entities' means is its part of the right-hand side. Routes that stay in one cell say nothing.
     """
-    stops = derive(_route_stops(rows, by), others="array_remove(route, cell)")
-    sums = {"weight": "sum(visits / size(route))"}
+    route = ", ".join(f"sum(cast(xxhash64({seed}, cell) AS decimal(28, 0)))" for seed in (0, 1))
+    entities = rows.groupBy(*by, "entity").agg(
+        *named(route=f"concat_ws('|', {route})", periods="count(*)", x_mean="avg(x)", y_mean="avg(y)")
+    )
+    sums = {"visits": "count(*)", "share": "count(*) / count(DISTINCT entity) / max(periods)"}
     for v in "xy":
-        sums[f"{v}_gap"] = f"sum({v}_gap / size(others))"
-        sums[f"{v}_squares"] = f"sum({v}_squares / size(route))"
-    links = derive(stops, other="explode(others)").groupBy(*by, "cell", "other").agg(*named(**sums))
-    variables = {v: (f"{v}_gap", f"{v}_squares") for v in "xy"}
-    per_variable = fan_out(["variable", "gap", "squares"], variables)
-    return links.select(*by, "cell", "other", "weight", per_variable)
-
-
-def _solve_in_tasks(links: DataFrame, system: list[str], max_iterations: int) -> DataFrame:
+        sums |= {f"{v}_gap": f"sum({v} - {v}_mean)", f"{v}_squares": f"sum({v} * {v})"}
+    visits = attach(rows, entities, [*by, "entity"]).groupBy(*by, "route", "cell")
+    variables = fan_out(["variable", "gap", "squares"], {v: (f"{v}_gap", f"{v}_squares") for v in "xy"})
+    links = visits.agg(*named(**sums)).where("share < 1")
+    per_variable = links.select(*by, "route", "cell", "visits", "share", variables)
+    return derive(per_variable, system=f"xxhash64({', '.join([*by, 'variable'])})")
+
+
+def _solve(links: DataFrame, keys: list[str], max_iterations: int | None) -> DataFrame:
+    """Each cell's `effect`. Few systems can be too large for a task, so those are listed."""
+    sizes = links.groupBy("system").count()
+    large = dict(sizes.where(f"`count` > {max_group_rows(links.sparkSession)}").collect())
+    is_large = links["system"].isin(list(large))
+    solved = _solve_in_tasks(links.where(~is_large), keys, max_iterations)
+    if not large:
+        return solved
+    limit = max_iterations or 10 * max(large.values())
+    return solved.unionByName(_solve_by_joins(links.where(is_large), keys, limit))
+
+
+def _solve_in_tasks(links: DataFrame, keys: list[str], max_iterations: int | None) -> DataFrame:
     def solve(table):
         here, cells = pd.factorize(table["cell"], sort=True)
-        there, weight = cells.get_indexer(table["other"]), table["weight"].to_numpy()
-        degree, residual = np.bincount(here, weight), np.bincount(here, table["gap"])
+        route = pd.factorize(table["route"])[0]
+        visits, share = table["visits"].to_numpy(), table["share"].to_numpy()
+        degree, residual = np.bincount(here, visits * (1 - share)), np.bincount(here, table["gap"])
         effect, direction = np.zeros(len(cells)), residual / degree
         error, goal = residual @ direction, _CONVERGED_SHARE * table["squares"].sum()
         iterations = 0
-        while error > goal and iterations < max_iterations:
-            response = np.bincount(here, weight * (direction[here] - direction[there]))
+        while error > goal and iterations < (max_iterations or 10 * len(cells)):
+            from_mean = direction[here] - np.bincount(route, share * direction[here])[route]
+            response = np.bincount(here, visits * from_mean)
             step = error / (direction @ response)
             effect, residual = effect + step * direction, residual - step * response
             previous, error = error, residual @ (residual / degree)
             direction = residual / degree + error / previous * direction
             iterations += 1
-        keys = {name: table[name].iloc[0] for name in system}
+        system = {name: table[name].iloc[0] for name in keys}
         outcome = {"effect": effect, "iterations": iterations, "converged": error <= goal}
-        return pd.DataFrame({**keys, "cell": cells, **outcome})
+        return pd.DataFrame({**system, "cell": cells, **outcome})
 
-    schema = StructType([*links.select(*system, "cell").schema])
+    schema = StructType([*links.select(*keys, "cell").schema])
     schema.add("effect", "double").add("iterations", "integer").add("converged", "boolean")
-    return links.groupBy(*system).applyInPandas(solve, schema)
+    return links.groupBy(*keys).applyInPandas(solve, schema)
 
 
-def _solve_by_joins(links: DataFrame, system: list[str], max_iterations: int) -> DataFrame:
-    node = [*system, "cell"]
+def _solve_by_joins(links: DataFrame, keys: list[str], max_iterations: int) -> DataFrame:
+    """The same iteration as Chronopoulos and Gear (1989) arrange it.
 
-    def with_sums(df: DataFrame, **sums: str) -> DataFrame:
-        df = materialize(df)
-        totals = df.groupBy(*system).agg(*named(**{n: f"sum({v})" for n, v in sums.items()}))
-        return attach(df, totals, system)
+    Both step sizes then come from one aggregate, so an iteration stores one table of the cells.
+    """
 
-    cells = links.groupBy(*node).agg(
-        *named(degree="sum(weight)", residual="sum(gap)", squares="sum(squares)")
+    def with_response(cells: DataFrame) -> DataFrame:
+        pushed = join_lookup(links, cells.selectExpr(*_NODE, "residual / degree AS push"), _NODE)
+        means = pushed.groupBy("system", "route").agg(*named(mean="sum(share * push)"))
+        pulls = links.join(means, ["system", "route"]).groupBy(*_NODE)
+        pulled = cells.join(pulls.agg(*named(pull="sum(visits * mean)")), _NODE)
+        return materialize(derive(pulled, response="seen * residual / degree - pull").drop("pull"))
+
+    sums = named(
+        seen="sum(visits)",
+        degree="sum(visits * (1 - share))",
+        residual="sum(gap)",
+        squares="sum(squares)",
     )
-    error = "residual * residual / degree"
-    state = with_sums(cells, error=error, goal=f"{literal(_CONVERGED_SHARE)} * squares")
-    state = derive(state, effect="0D", direction="residual / degree", iterations="0")
-    for _ in range(max_iterations):
-        if state.where("error > goal").isEmpty():
+    start = derive(links.groupBy(*keys, *_NODE).agg(*sums), effect="0D", direction="0D", change="0D")
+    state, earlier, taken = with_response(materialize(start)), {}, {}
+    figures = named(
+        error="sum(residual * residual / degree)",
+        curvature="sum(response * residual / degree)",
+        goal=f"{literal(_CONVERGED_SHARE)} * sum(squares)",
+    )
+    for iteration in range(max_iterations + 1):
+        unsolved = state.groupBy("system").agg(*figures).where("error > goal").collect()
+        if not unsolved or iteration == max_iterations:
             break
-        neighbours = state.selectExpr(*system, "cell AS other", "direction")
-        linked = links.join(neighbours, [*system, "other"])
-        pulls = linked.groupBy(*node).agg(*named(pull="sum(weight * direction)"))
-        responses = derive(state.join(pulls, node), response="degree * direction - pull")
-        step = "if(error > goal, try_divide(error, curvature), 0)"
+        turns, steps = {}, {}
+        for system, error, curvature, _ in unsolved:
+            last_error, last_step = earlier.get(system, (float("inf"), 1.0))
+            turn = error / last_error
+            step = error / (curvature - turn * error / last_step)
+            earlier[system], taken[system] = (error, step), str(iteration + 1)
+            turns[system], steps[system] = literal(turn), literal(step)
+        turn, step = choose("system", turns, "0D"), choose("system", steps, "0D")
+        turned = derive(
+            state,
+            direction=f"residual / degree + {turn} * direction",
+            change=f"response + {turn} * change",
+        )
         moved = derive(
-            with_sums(responses, curvature="direction * response"),
-            effect=f"effect + {step} * direction",
-            residual=f"residual - {step} * response",
-            iterations="iterations + int(error > goal)",
+            turned, effect=f"effect + {step} * direction", residual=f"residual - {step} * change"
         )
-        state = derive(
-            with_sums(moved, new_error=error),
-            direction="residual / degree + coalesce(try_divide(new_error, error), 0) * direction",
-            error="new_error",
-        ).select(state.columns)
-    return state.selectExpr(*node, "effect", "iterations", "error <= goal AS converged")
+        state, previous = with_response(moved), state
+        release(previous)
+    outcome = named(iterations=choose("system", taken, "0"), converged=literal(not unsolved))
+    return state.select(*keys, "cell", "effect", *outcome)
 
 
 def _clustered_slope(net: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -96,6 +96,14 @@ def hedonic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_prices.hedonic_coefficients(Study(spark, data_dir).screened_parcels)
 
 
+def hedonic_coefficient_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients and robust errors of all thirty regressions, to see which are stable.
+
+    One row per wave, model and level other than its factor's lowest, and one for each intercept.
+    """
+    return land_prices.hedonic_coefficient_grid(Study(spark, data_dir).screened_parcels)
+
+
 def land_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,12 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hearthstat.estimation import categorical
+from hearthstat.estimation import categorical, matrices, two_way
 from hearthstat.estimation.fixed_effects import panel_fe
 from hearthstat.estimation.least_squares import ols, ols_robust, residualize
-from hearthstat.estimation.two_way import two_way_effects
+from hearthstat.estimation.prediction import LogLinearModel
+from hearthstat.estimation.two_way import ConvergenceError, two_way_effects
+from hearthstat.runtime import MAX_GROUP_ROWS, materialize
 from tests import brute_force
-from tests.support import close_to, column, frame, rows
+from tests.support import close_to, column, frame, rows, session_with
 
 LINE = list(zip([1, 2, 3, 4, 5, None], [2, 4, 5, 4, 5, 9]))
 NESTED = list(zip([*"aabbcc", None], [1, 1, 1, 1, 2, 2, 2], [1, 3, 5, 7, 4, 4, 9]))
@@ -74,14 +76,23 @@ def test_two_way_effects_match_explicit_dummies(either):
         ("explained", 37, 13, 5, True, None, None, None),
         close_to(("free", 37, 13, 5, True, fit.coef[0], fit.clustered[0], fit.ssr), 1e-9),
     ]
-    stopped = two_way_effects(table.where("g = 'free'"), "y", "x", "hh", "place", max_iterations=1)
-    assert rows(stopped, "converged", "iterations") == [(False, 1)]
-
-
-def test_two_way_effects_refuse_what_is_not_a_panel(spark):
-    table = spark.range(500).selectExpr("1 AS hh", "id AS place", "1D AS x", "1D AS y")
-    with pytest.raises(ValueError, match="one per period"):
-        two_way_effects(table, "y", "x", "hh", "place")
+    with pytest.raises(ConvergenceError):
+        two_way_effects(table.where("g = 'free'"), "y", "x", "hh", "place", max_iterations=1)
+
+
+def test_an_entity_may_have_any_number_of_periods_and_an_iteration_stores_one_table(
+    spark, monkeypatch
+):
+    random, stored = np.random.default_rng(5), []
+    households = np.repeat(range(11), [500, *[3] * 10])
+    panel = pd.DataFrame({"hh": households, "place": random.integers(0, 6, 530)})
+    panel = panel.assign(x=random.normal(size=530), y=random.normal(size=530))
+    monkeypatch.setattr(two_way, "materialize", lambda df: stored.append(df) or materialize(df))
+    table = session_with(spark, {MAX_GROUP_ROWS: 10}).createDataFrame(panel)
+    found = two_way_effects(table, "y", "x", "hh", "place").first()
+    fit = brute_force.with_effects(panel["y"], panel[["x"]], panel["hh"], panel["place"])
+    assert (found.coef, found.se) == pytest.approx((fit.coef[0], fit.clustered[0]))
+    assert sum("response" in each.columns for each in stored) == found.iterations + 1 > 2
 
 
 def test_collinear_levels_count_once_in_a_comparison(spark):
@@ -106,7 +117,45 @@ def test_categorical_coefficients_with_one_factor_collinear_levels_or_no_rows(sp
     assert rows(empty) == [("intercept", "all", 0, None, None)]
 
 
-def test_a_second_factor_with_too_many_levels_is_refused(spark):
-    table = spark.range(categorical.MAX_DUMMIES + 2).selectExpr("id % 2 AS a", "id AS b", "1D AS y")
-    with pytest.raises(ValueError, match="levels"):
-        categorical.ols_categorical(table, "y", ["a", "b"])
+def test_any_factor_may_have_thousands_of_levels_and_the_outcome_a_large_mean(spark):
+    table = spark.range(20_000).selectExpr("id % 3 AS a", "id div 4 AS b", "hash(id) / 1e9 + id % 3 y")
+    shifted = table.selectExpr("*", "explode(array(0, 1e9)) AS shift")
+    fits = categorical.compare_factor_models(
+        shifted.selectExpr("a", "b", "shift", "y + shift AS y"), "y", {("a", "b"): "true"}, ["shift"]
+    )
+    values = pd.get_dummies(table.toPandas(), columns=["a"], drop_first=True, dtype=float)
+    within = values.drop(columns="b") - values.groupby("b").transform("mean")
+    r2 = 1 - np.linalg.lstsq(within[["a_1", "a_2"]], within["y"])[1][0] / values["y"].var() / 19_999
+    assert rows(fits, "n", "k", "r2") == [pytest.approx((20_000, 5002, r2), rel=1e-7)] * 2
+
+
+def test_coefficients_do_not_depend_on_the_number_of_tiles(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "TILE", 6)
+    random = np.random.default_rng(6)
+    levels = pd.DataFrame({name: random.integers(0, n, 400) for name, n in zip("abc", (8, 12, 6))})
+    y, design = random.normal(size=400), pd.get_dummies(levels, columns=[*"abc"], drop_first=True)
+    fit = brute_force.least_squares(y, design)
+    terms = [("intercept", "all"), *(tuple(term.split("_")) for term in design)]
+    found = categorical.ols_categorical(spark.createDataFrame(levels.assign(y=y)), "y", [*"abc"])
+    expected = sorted((*term, 400, *figures) for term, *figures in zip(terms, fit.coef, fit.robust))
+    assert rows(found) == [close_to(row, 1e-8) for row in expected]
+
+
+def test_every_one_of_very_many_levels_gets_its_shrunk_effect(spark, tmp_path):
+    table = spark.range(300_000).selectExpr("id AS place", "exp(5 + if(id % 2 = 0, 3, -3)) AS y")
+    model = LogLinearModel("y", ["place"], shrinkage=2.0)
+    predicted = model.fit_and_predict(table, table, str(tmp_path / "model"), "guess")
+    logs = predicted.selectExpr("place % 2 AS odd", "round(ln(guess), 6) AS log").groupBy(1, 2).count()
+    assert rows(logs) == [(0, 6, 150_000), (1, 4, 150_000)]
+
+
+def test_the_ridge_fit_is_the_exact_one(spark, tmp_path):
+    random = np.random.default_rng(7)
+    table = pd.DataFrame({"a": random.integers(0, 9, 80), "b": random.integers(0, 3, 80)})
+    table = table.assign(x=random.normal(size=80), y=random.lognormal(size=80), row_id=range(80))
+    design = pd.get_dummies(table[[*"abx"]], columns=[*"ab"], dtype=float).assign(one=1.0).to_numpy()
+    penalty = np.diag([2.0] * (design.shape[1] - 1) + [0.0])
+    fit = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(table["y"]))
+    given, model = spark.createDataFrame(table), LogLinearModel("y", ["a", "b"], ["x"])
+    predicted = model.fit_and_predict(given, given, str(tmp_path / "model"), "guess")
+    assert column(predicted, "guess") == pytest.approx(np.exp(design @ fit))

@@ -32,6 +32,7 @@ def result_of(inputs):
         farms.crop_production_functions,
         land_valuation.hedonic_model_comparison,
         land_valuation.hedonic_coefficients,
+        land_valuation.hedonic_coefficient_grid,
     ]
     with inputs.running(jobs) as wait:
         yield wait
@@ -181,14 +182,28 @@ def test_hedonic_comparison(result_of, priced_land):
         assert figures == pytest.approx([n, k, *fit], abs=1e-9), (wave, names)
 
 
-def test_hedonic_coefficients(result_of, priced_land):
-    factors = "county quality distance tenure water_source topography usage_a certificate".split()
-    part = priced_land[priced_land["wave"] == 2010].dropna(subset=factors)
-    levels = part[factors].astype(dict.fromkeys(factors[1:], int))
+def hedonic_fit(priced_land, wave, factors):
+    part = priced_land[priced_land["wave"] == wave].dropna(subset=factors)
+    levels = part[factors].astype(dict.fromkeys({*factors} - {"county", "district"}, int))
     design = pd.get_dummies(levels, columns=factors, drop_first=True, prefix_sep="=")
     fit = brute_force.least_squares(part["p_acre"], design)
-    expected = [
+    return [
         (*term.split("="), len(part), *((fit.coef[i], fit.robust[i]) if fit else (np.nan, np.nan)))
         for i, term in enumerate(["intercept=all", *design])
     ]
+
+
+def test_hedonic_coefficients(result_of, priced_land):
+    factors = "county quality distance tenure water_source topography usage_a certificate".split()
+    expected = hedonic_fit(priced_land, 2010, factors)
     assert_rows(result_of(land_valuation.hedonic_coefficients), expected)
+
+
+def test_hedonic_coefficients_of_all_models(result_of, priced_land):
+    models = result_of(land_valuation.hedonic_model_comparison).select(["wave", "factors"])
+    expected = [
+        (wave, factors, *row)
+        for wave, factors in map(dict.values, models.to_pylist())
+        for row in hedonic_fit(priced_land, wave, factors.split("+"))
+    ]
+    assert_rows(result_of(land_valuation.hedonic_coefficient_grid), expected)
