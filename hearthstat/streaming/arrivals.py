@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from hearthstat.sources.tables import table_path
 
 MAX_BATCH_FILES = "spark.hearthstat.maxBatchFiles"
 BATCHES_PER_MERGE = "spark.hearthstat.batchesPerMerge"
+FAN_IN = 8
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,32 +52,92 @@ def drain(
         query.stop()
 
 
-@dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with a partition per batch, which a replay of that batch overwrites."""
+    """An append-only table with a folder per batch, which a replay of that batch overwrites.
 
-    store: Store
-    name: str
-    schema: StructType
-    partition_by: Sequence[str] = ()
+    A log that later batches read has a `compact` step. Whenever `FAN_IN` folders hold equally many
+    batches they then pass through it into one, so a reader opens a number of folders that grows
+    only with the logarithm of the batches. Which these are follows from the batch number, and
+    nothing else is listed. A merged folder is removed if this run wrote it.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        compact: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.store, self.name, self.schema = store, name, schema
+        self._partition_by, self._compact = partition_by, compact
+        self._written: set[range] = set()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as all that this batch adds."""
-        path = f"{self.store.claim(self.name)}/batch={batch}"
-        writer = rows.select(self.schema.names).write
-        writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
-
-    def read(self, condition: str = "true") -> DataFrame:
-        """The stored rows that meet a condition, which may refer to their `batch`."""
-        return self.with_batches().where(condition).select(self.schema.names)
-
-    def with_batches(self) -> DataFrame:
-        """All stored rows, each with the `batch` that added it."""
-        spark, path = self.store.spark, self.store.path(self.name)
-        schema = StructType([*self.schema]).add("batch", "long")
-        if not Location(spark, path).exists():
+        self.store.claim(self.name)
+        self._spans_before(batch)
+        self._write(range(batch, batch + 1), rows.selectExpr(*self.schema.names, f"{batch}L batch"))
+        self.store.record(self.name, {"last_batch": batch})
+
+    def before(self, batch: int, waves: Sequence[int]) -> DataFrame:
+        """What the batches before the present one added to some waves of a log that is by wave."""
+        spans = self._spans_before(batch)
+        folders = (f"{self._folder(span)}/wave={wave}" for span in spans for wave in waves)
+        present = [each for each in folders if self._location(each).exists()]
+        return self._scan(present).select(self.schema.names)
+
+    def since(self, batch: int) -> DataFrame:
+        """What this batch and all later ones added, with the `batch` of each row."""
+        last = self.store.recorded(self.name).get("last_batch")
+        spans = [] if last is None else [*self._spans_before(last), range(last, last + 1)]
+        folders = [self._folder(span) for span in spans if span.stop > batch]
+        return self._scan(folders).where(f"batch >= {batch}")
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self.since(0).select(self.schema.names)
+
+    def _spans_before(self, batch: int) -> list[range]:
+        """The spans of batches that hold all before `batch`, the last merged now if that is due."""
+        if self._compact is None:
+            return [range(each, each + 1) for each in range(batch)]
+        spans = _spans(batch)
+        if spans and len(merged := spans[-1]) > 1 and not self.store.recorded(self._folder(merged)):
+            parts = [each for each in _spans(batch - 1) if each.start in merged] + [merged[-1:]]
+            self._write(merged, self._compact(self._scan([self._folder(each) for each in parts])))
+            for part in self._written.intersection(parts):
+                self._location(self._folder(part)).remove()
+        return spans
+
+    def _write(self, span: range, rows: DataFrame) -> None:
+        self.store.write(self._folder(span), rows, self._partition_by)
+        self._written.add(span)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        spark, schema = self.store.spark, StructType([*self.schema]).add("batch", "long")
+        if not folders:
             return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema).option("basePath", self.store.path(self.name))
+        return reader.parquet(*map(self.store.path, folders)).select(schema.names)
+
+    def _folder(self, span: range) -> str:
+        return f"{self.name}/batches={span[0]}_to_{span[-1]}"
+
+    def _location(self, folder: str) -> Location:
+        return Location(self.store.spark, self.store.path(folder))
+
+
+def _spans(batches: int) -> list[range]:
+    """The first batches in as few spans as possible, each a power of `FAN_IN` long."""
+    spans, size = [], 1
+    while batches:
+        if batches % (size * FAN_IN):
+            spans.insert(0, range(batches - size, batches))
+            batches -= size
+        else:
+            size *= FAN_IN
+    return spans
 
 
 def keep_up_to_date(
@@ -86,9 +147,11 @@ def keep_up_to_date(
 
     An upsert rewrites whole partitions, so doing one per batch would make a backlog cost its number
     of batches times the size of the table. Each batch only appends its changes to `<name>_changes`.
-    They are merged into the table every `BATCHES_PER_MERGE` batches and when the run ends.
+    They are merged into the table every `BATCHES_PER_MERGE` batches and when the run ends. As that
+    log is compacted, it keeps only each key's latest change.
     """
-    log = BatchLog(store, f"{name}_changes", totals.schema)
+    latest = partial(keep_first, keys=keys, order="-batch")
+    log = BatchLog(store, f"{name}_changes", totals.schema, compact=latest)
     interval = int(store.spark.conf.get(BATCHES_PER_MERGE, "50"))
 
     def handle(changes: DataFrame, batch: int) -> None:
@@ -108,7 +171,7 @@ def _last_merged(store: Store, name: str) -> int:
 def _merge(log: BatchLog, name: str, keys: Sequence[str], partition: str) -> None:
     """Give the table each key's latest unmerged change. A lost table is rebuilt from the log."""
     store = log.store
-    pending = log.with_batches().where(f"batch > {_last_merged(store, name)}")
+    pending = log.since(_last_merged(store, name) + 1)
     newest = pending.selectExpr("max(batch)").first()[0]
     latest = keep_first(pending, keys, "-batch").select(log.schema.names)
     if not store.has(name):

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.functions.expressions import derive
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import stack
-from hearthstat.sources.store import Store
+from hearthstat.sources.store import Store, partitions_of
 from hearthstat.sources.tables import read_table
 from hearthstat.streaming import monitors
 from hearthstat.streaming.arrivals import BatchLog, drain, keep_up_to_date, read_stream
 
 
+def _by_time(rows: DataFrame) -> DataFrame:
+    """Rows in files that each hold a short time, so that a batch can skip nearly all of them."""
+    return rows.orderBy("wave", "recorded_at")
+
+
 def stream_consumption_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,14 +85,15 @@ def stream_distinct_lines(
     """Store each consumption line once, however often and however late it is keyed in again."""
     store = Store(spark, output_dir)
     lines = read_stream(spark, data_dir, "consumption").drop("row_id")
-    distinct = BatchLog(store, "distinct_lines", lines.schema, ["wave"])
+    distinct = BatchLog(store, "distinct_lines", lines.schema, ["wave"], _by_time)
 
     def add_unseen(arrived: DataFrame, batch: int) -> None:
         if batch == 0:
             distinct.append(arrived.distinct(), batch)
         else:
-            stored = distinct.read(f"batch < {batch} AND {monitors.near_in_time(arrived)}")
-            distinct.append(monitors.unseen_lines(arrived, stored), batch)
+            stored = distinct.before(batch, partitions_of(arrived, "wave"))
+            near = stored.where(monitors.near_in_time(arrived))
+            distinct.append(monitors.unseen_lines(arrived, near), batch)
 
     drain(lines, store, "distinct_lines", add_unseen)
     return distinct.read()
@@ -107,19 +113,18 @@ def stream_lines_to_covers(
         )
         for table, answer in {"consumption": "code", "cover": "district_code"}.items()
     ).where("recorded_at IS NOT NULL")
-    seen = BatchLog(store, "matchable_rows", uploads.schema, ["module", "wave"])
-    pair_up, nothing = monitors.match_lines_to_covers, seen.read("false")
+    seen = BatchLog(store, "matchable_rows", uploads.schema, ["wave", "module"], _by_time)
+    pair_up, nothing = monitors.match_lines_to_covers, seen.before(0, [])
     pairs = BatchLog(store, "matched_lines", pair_up(nothing, nothing).schema)
 
     def match(arrived: DataFrame, batch: int) -> None:
         seen.append(arrived, batch)
-        near = monitors.near_in_time(seen.read(f"batch = {batch}"), monitors.MATCH_WINDOW)
-
-        def rows(module: str, since: str) -> DataFrame:
-            return seen.read(f"module = '{module}' AND {near} AND batch {since} {batch}")
-
-        for_new_lines = pair_up(rows("consumption", "="), rows("cover", "<="))
-        for_old_lines = pair_up(rows("consumption", "<"), rows("cover", "="))
+        new = seen.since(batch).drop("batch")
+        near = monitors.near_in_time(new, monitors.MATCH_WINDOW)
+        old = seen.before(batch, partitions_of(new, "wave")).where(near)
+        line, cover = "module = 'consumption'", "module = 'cover'"
+        for_new_lines = pair_up(new.where(line), new.union(old).where(cover))
+        for_old_lines = pair_up(old.where(line), new.where(cover))
         pairs.append(for_new_lines.unionByName(for_old_lines), batch)
 
     drain(uploads, store, "lines_to_covers", match)

@@ -9,6 +9,7 @@ from hearthstat.measures.codebook import code_list
 from hearthstat.measures.consumption import yearly_spending
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.measures.units import HARVEST_USES, UNKNOWN
+from hearthstat.operators.skew import join_many_to_one
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import lookup_side
 from hearthstat.sources.schemas import amount_columns
@@ -122,8 +123,9 @@ def unseen_lines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 def match_lines_to_covers(lines: DataFrame, covers: DataFrame) -> DataFrame:
     """Pair each line with its household's sheets of the `MATCH_WINDOW` before it, ends included.
 
-    The join key includes a stretch of time as long as that window. A household with very many rows
-    is thus spread over tasks, and its lines meet only the sheets that are near them in time.
+    The join key includes a stretch of time as long as that window, so lines meet only the sheets
+    that are near them in time. The lines of a household with very many are salted, and its sheets
+    are copied to each task.
     """
     stretch = f"(instant - pmod(instant, {MATCH_WINDOW})) DIV {MATCH_WINDOW}"
 
@@ -137,7 +139,7 @@ def match_lines_to_covers(lines: DataFrame, covers: DataFrame) -> DataFrame:
         *HOUSEHOLD, "row_id AS cover_row_id", "district_code", "instant AS began",
         f"explode(array({stretch}, {stretch} + 1)) AS stretch",
     )
-    pairs = recorded.join(interviews, [*HOUSEHOLD, "stretch"])
+    pairs = join_many_to_one(recorded, interviews, [*HOUSEHOLD, "stretch"], "inner")
     return pairs.where(f"instant - began BETWEEN 0 AND {MATCH_WINDOW}").selectExpr(
         "line_row_id", "cover_row_id", *HOUSEHOLD, "code", "district_code",
         f"(instant - began) DIV {SECOND} AS lag_seconds",

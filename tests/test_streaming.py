@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthstat.cli import jobs
+from hearthstat.runtime import MAX_GROUP_ROWS
 from hearthstat.sources.store import Store
-from hearthstat.streaming import fieldwork, monitors
+from hearthstat.streaming import arrivals, fieldwork, monitors
 from hearthstat.streaming.arrivals import BATCHES_PER_MERGE, MAX_BATCH_FILES, BatchLog
 from tests.support import Stop, assert_same_table, data_files, frame, rows, session_with
 from tests.test_definitions import STREAMED
@@ -38,6 +39,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
     spark, rough, tmp_path, monkeypatch, name
 ):
     session = session_with(spark, {MAX_BATCH_FILES: 1, "spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(arrivals, "FAN_IN", 2)
 
     def run():
         return jobs()[name](session, str(tmp_path), str(tmp_path / "out"))
@@ -59,6 +61,7 @@ def test_changes_are_merged_at_intervals_and_a_damaged_table_is_rebuilt_from_the
 ):
     settings = {MAX_BATCH_FILES: 1, BATCHES_PER_MERGE: 2, "spark.sql.shuffle.partitions": 2}
     session, expected = session_with(spark, settings), rough.defined("cover_register")
+    monkeypatch.setattr(arrivals, "FAN_IN", 2)
 
     def run():
         return fieldwork.stream_cover_register(session, str(tmp_path), str(tmp_path / "out"))
@@ -92,3 +95,31 @@ def test_a_line_matches_from_the_interview_to_exactly_a_week_after_it(spark):
     lines = timed([*(start + lag for lag in lags), None])
     pairs = monitors.match_lines_to_covers(lines, timed([start, None]))
     assert rows(pairs, "line_row_id", "lag_seconds") == [(1, 0), (2, 1), (3, 604_800)]
+
+
+def test_a_batch_opens_few_files_however_many_came_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "FAN_IN", 3)
+    one = spark.range(0, 2, 1, 1).selectExpr("int(id) AS wave", "0 AS x")
+    log = BatchLog(Store(spark, tmp_path), "log", one.schema, ["wave"], lambda df: df.coalesce(1))
+    opened = []
+    for batch in [*range(10), *range(9, 19)]:
+        opened.append(len(log.before(batch, [1]).inputFiles()))
+        log.append(one.selectExpr("wave", f"{batch} AS x"), batch)
+    assert (max(opened), opened[-1]) == (5, 2)
+    assert len(data_files(tmp_path / "log")) == 6
+    assert rows(log.read()) == [(wave, x) for wave in (0, 1) for x in range(19)]
+
+
+def test_the_lines_of_one_huge_household_are_matched_in_several_tasks(spark):
+    settings = {
+        MAX_GROUP_ROWS: 100,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    lines = session_with(spark, settings).range(0, 8000, 1, 8).selectExpr(
+        "id AS row_id", "2009 AS wave", "string(id div 9000) AS hh", "1 AS code",
+        "1 AS district_code", "timestamp_seconds(id) AS recorded_at",
+    )
+    pairs = monitors.match_lines_to_covers(lines, lines.where("row_id = 0"))
+    sizes = [n for _, n in pairs.selectExpr("spark_partition_id()").groupBy(1).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) <= 4000
