@@ -10,10 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hearthstat.functions.arithmetic import row_mean
 from hearthstat.functions.expressions import all_present, derive, fan_out, named
 from hearthstat.measures.assembly import TOTALS
 from hearthstat.operators.ordered import first_difference
-from hearthstat.operators.statistics import corr_matrix
+from hearthstat.operators.statistics import corr_matrix, melt
 from hearthstat.operators.variables import quantile_bins, share_of_total
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import lookup_side, materialize
@@ -57,6 +58,15 @@ def balance_panel(panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return classify_households(panel, rules).where("balanced").select(panel.columns)
 
 
+def long_run_growth(panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each total's mean over the first two waves and the last two, for households seen in all."""
+    amounts = melt(balance_panel(panel, rules), list(TOTALS), ["hh", "wave"])
+    waves = amounts.groupBy("hh", "measure").pivot("wave", rules.years).sum("value")
+    early, late = ([f"`{year}`" for year in years] for years in (rules.years[:2], rules.years[-2:]))
+    ends = waves.select("hh", "measure", *named(early=row_mean(*early), late=row_mean(*late)))
+    return derive(ends, growth="if(early > 0, late / early - 1, NULL)")
+
+
 def balance_report(panel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """How many households were seen in each combination of waves, such as `11011`."""
     pattern = " || ".join(f"string(max(int(wave = {year})))" for year in rules.years)

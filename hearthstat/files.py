@@ -24,9 +24,13 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int:
-        """When the file or folder last changed, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+    def names(self) -> set[str]:
+        """The names of what lies directly in the folder."""
+        return {each.getPath().getName() for each in self._files.listStatus(self._path)}
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents."""
+        self._files.mkdirs(self._path)
 
     def remove(self) -> None:
         """Remove this now. Only for a folder that the caller made itself in this run."""

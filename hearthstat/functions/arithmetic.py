@@ -65,6 +65,6 @@ def null_outside(value: str, low: float, high: float) -> Column:
     return F.expr(f"if({outside}, NULL, {value})")
 
 
-def finite(value: str) -> Column:
-    """Missing for NaN and the infinities, which Spark would otherwise sort and sum."""
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
+def finite(value: str) -> str:
+    """Expression that is missing where the value is infinite or not a number."""
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"

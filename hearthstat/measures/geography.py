@@ -20,18 +20,31 @@ PRICE_LEVELS = {
 }
 
 
-def resolve_geography(cover: DataFrame, codebook: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def resolve_geography(
+    cover: DataFrame,
+    codebook: DataFrame,
+    rules: Rules = STANDARD,
+    districts: DataFrame | None = None,
+) -> DataFrame:
     """One row per wave and household in a listed district, from its first cover sheet.
 
     Waves that did not ask for the county look it up by subcounty. Where the capital was a region
     of its own it stays one in `price_region` and joins region 1 in `region`.
+
+    `districts` is a list of each `district_code` and `district` to use in place of the codebook's.
+    The sheets then also have a `district_name`, which holds wherever it is given.
     """
     answers = ["region", "urban", "district_code", "county", "subcounty"]
-    sheets = cover.select("row_id", *HOUSEHOLD, *answers)
+    own_name = "string(NULL)" if districts is None else "upper(district_name)"
+    sheets = cover.select("row_id", *HOUSEHOLD, *answers, *named(own_name=own_name))
     first = keep_first(sheets, HOUSEHOLD, cover_rows="count(*)")
-    districts = code_list(codebook, "district", {"district_code": "code"}, district="term")
+    if districts is None:
+        districts = code_list(codebook, "district", {"district_code": "code"}, district="term")
     counties = code_list(codebook, "county", {"subcounty": "term"}, listed_county="maps_to")
-    listed = join_lookup(first, districts, ["district_code"], "inner")
+    coded = join_lookup(first, derive(districts, is_listed="true"), ["district_code"])
+    listed = derive(
+        coded.where("is_listed OR own_name IS NOT NULL"), district="coalesce(own_name, district)"
+    )
     placed = join_lookup(derive(listed, subcounty="upper(subcounty)"), counties, ["subcounty"])
     asked = rules.in_waves(lambda wave: wave.asks_county)
     capital = f"{rules.in_waves(lambda wave: wave.capital_is_region_zero)} AND region = 0"

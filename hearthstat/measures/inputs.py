@@ -9,7 +9,7 @@ from hearthstat.functions.arithmetic import array_sum, row_sum
 from hearthstat.functions.expressions import derive, named
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.quantiles import median, summarize
-from hearthstat.operators.relational import attach, lookup_first
+from hearthstat.operators.relational import attach, lookup_first, stack
 from hearthstat.operators.trimming import Cut, trim_values
 from hearthstat.operators.variables import scale
 from hearthstat.rules import STANDARD, Rules
@@ -60,6 +60,18 @@ def with_inputs(harvest: DataFrame, allocated: DataFrame) -> DataFrame:
     return lookup_first(harvest, allocated, [*PLOT, "crop"])
 
 
+def with_charged_inputs(harvest: DataFrame, allocated: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """`with_inputs`, but with those of every planting where the rules count a harvest once for each."""
+    if not any(wave.harvest_per_planting_seasons for wave in rules.waves):
+        return with_inputs(harvest, allocated)
+    repeated = rules.in_seasons(lambda wave: wave.harvest_per_planting_seasons)
+    plantings = allocated.where(repeated).groupBy(*PLOT, "crop")
+    sums = totals("area", "sowing_cost", *PLOT_INPUTS)
+    pooled = plantings.agg(*named(row_id="min(row_id)", copies="count(*)"), *sums)
+    matched = with_inputs(harvest, stack([pooled, allocated.where(f"NOT {repeated}")]))
+    return scale(matched, ["trans_cost"], "coalesce(copies, 1)")
+
+
 def household_inputs(harvest_with_inputs: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each household's cropped area, averaged over two seasons, and its six kinds of crop cost.
 

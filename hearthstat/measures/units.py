@@ -22,6 +22,7 @@ from hearthstat.operators.relational import keep_first
 from hearthstat.operators.skew import join_lookup
 from hearthstat.operators.variables import cap_to_total, scale, sentinels_to_null
 from hearthstat.rules import STANDARD, Rules
+from hearthstat.runtime import lookup_side
 from hearthstat.sources.schemas import amount_columns
 
 # The answer "unknown" in any harvest amount.
@@ -119,6 +120,16 @@ def _with_crop_factor(records: DataFrame, factors: DataFrame) -> DataFrame:
     return join_lookup(records, factors.selectExpr(*keys, "kg AS crop_factor"), keys)
 
 
+def once_per_crop_entry(consumption: DataFrame, factors: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Each food line once for every entry of its item whose crop has a factor, with that `crop`.
+
+    That is what an unguarded join to the factors does. All other lines stay single.
+    """
+    items = entries(codebook, "food").selectExpr("code", "maps_to AS crop", "kind AS basket")
+    reached = lookup_side(items.join(factors.select("wave", "unit", "crop"), "crop"))
+    return join_lookup(consumption, reached, ["basket", "code", "wave", "unit"])
+
+
 def food_in_kg(
     consumption: DataFrame,
     factors: DataFrame,
@@ -126,9 +137,14 @@ def food_in_kg(
     codebook: DataFrame,
     rules: Rules = STANDARD,
 ) -> DataFrame:
-    """Food lines in kilograms, by the crop's factor or else the unit's, with the price per kg."""
-    item_crops = code_list(codebook, "food", {"code": "code"}, crop="maps_to")
-    food = join_lookup(consumption.where("basket = 'food'"), item_crops, ["code"])
+    """Food lines in kilograms, by the crop's factor or else the unit's, with the price per kg.
+
+    A line is of the crop that the codebook first gives for its item, unless it has a `crop` already.
+    """
+    food = consumption.where("basket = 'food'")
+    if "crop" not in food.columns:
+        item_crops = code_list(codebook, "food", {"code": "code"}, crop="maps_to")
+        food = join_lookup(food, item_crops, ["code"])
     unit_factors = fallbacks.selectExpr("unit", "kg AS unit_factor")
     lines = join_lookup(_with_crop_factor(food, factors), unit_factors, ["unit"])
     quoted = f"if({rules.in_waves(lambda wave: wave.quoted_price_fallback)}, market_price, NULL)"

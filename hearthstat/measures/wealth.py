@@ -20,9 +20,8 @@ LIQUID_ITEMS = ("Other Buildings", "Land", "Jewelry and Watches", "2", "3", "15"
 
 def household_assets(hh_records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The value of each household's assets, without land, and of those it could readily sell."""
-    land = one_of("item", LAND_ITEMS)
-    counted = f"NOT {land} OR {rules.in_waves(lambda wave: wave.assets_include_land)}"
-    saleable = f"NOT {land} OR {rules.in_waves(lambda wave: wave.land_is_liquid)}"
+    counted = f"NOT {one_of('item', LAND_ITEMS)} OR {one_of('item', rules.land_items_in_assets)}"
+    saleable = f"NOT {one_of('item', rules.illiquid_land_items)}"
     liquid = f"sum(asset_value) FILTER (WHERE {one_of('item', LIQUID_ITEMS)} AND ({saleable}))"
     households = hh_records.where("form = 'asset'").groupBy(*HOUSEHOLD)
     return households.agg(

@@ -8,6 +8,7 @@ from hearthstat.analysis import decomposition, inequality, samples, sketches
 from hearthstat.measures.assembly import TOTALS
 from hearthstat.measures.panels import one_row_per_wave
 from hearthstat.operators import statistics
+from hearthstat.operators.relational import drop_ambiguous
 from hearthstat.plans.panel_study import CompanionPanel
 from hearthstat.sources.schemas import amount_columns
 
@@ -102,6 +103,16 @@ def quintile_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.quintile_mobility(CompanionPanel(spark, data_dir).narrow_panel(*TOTALS))
 
 
+def long_run_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consumption, income and wealth grew from the first two waves to the last two.
+
+    One row per household and total. Two waves at each end damp a single bad year. Only households
+    seen in every wave count, and none with two reports of one wave that disagree.
+    """
+    reports = CompanionPanel(spark, data_dir).delivered.select("hh", "wave", "urban", *TOTALS)
+    return samples.long_run_growth(drop_ambiguous(reports.distinct(), ["hh", "wave"]))
+
+
 def sequential_value_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings and livestock profit with their extremes blanked, one bound after another.
 

@@ -59,8 +59,12 @@ def farm_account(spark: SparkSession, data_dir: str, output_dir: str | None = No
     One row per wave and household with a harvest, livestock or tools, in current money per year.
     Crop revenue includes what the household keeps.
     """
-    income, wealth = Study(spark, data_dir, output_dir).build("farm_income", "farm_wealth")
-    return income.drop("stored_crops").join(wealth, ["wave", "hh"])
+    study = Study(spark, data_dir, output_dir)
+    resumed = study.store.has("farm_income")
+    income, wealth = study.build("farm_income", "farm_wealth")
+    # A fresh run has the whole account at hand; a resumed one has only its two stored halves.
+    account = income.join(wealth, ["wave", "hh"]) if resumed else study.farm_account
+    return account.drop("stored_crops")
 
 
 def plot_crop_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,13 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.functions.expressions import named, one_of
+from hearthstat.functions.expressions import named
 from hearthstat.measures.assembly import TOTALS
 from hearthstat.measures.panels import one_row_per_wave
-from hearthstat.rules import STANDARD
 from hearthstat.runtime import side_by_side
-from hearthstat.sources.store import Store
-from hearthstat.sources.tables import read_table
+from hearthstat.sources.store import MAX_PARTITIONS, Store
+from hearthstat.sources.tables import input_version, read_table
 
 SUMMARY = "household_summary"
 _FACTS = ("wave", "urban", *TOTALS)
@@ -26,61 +25,88 @@ def store_wave(store: Store, delivered: DataFrame, wave: int) -> DataFrame:
 
 
 def update_summary(store: Store, rows: DataFrame, wave: int) -> None:
-    """Fold one wave into the stored summary, without reading the other waves of the panel.
+    """Join one wave to the stored summary and write it once, without reading the other waves.
 
     A household's row keeps the few figures of each wave as its `history`. Loading a wave replaces
     that wave's entry, so neither the order of the waves nor a repeat or correction can skew it.
     """
-    facts = rows.select("hh", *_FACTS)
-    if store.has(SUMMARY):
-        earlier = store.read(SUMMARY).selectExpr("hh", "inline(history)").where(f"wave <> {wave}")
-        store.replace(SUMMARY, _summarize(facts.unionByName(earlier)))
-    else:
-        store.write(SUMMARY, _summarize(facts))
-
-
-def _summarize(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("hh").agg(
-        *named(
-            waves_seen="int(count(*))",
-            first_wave="min(wave)",
-            last_wave="max(wave)",
-            **{f"mean_{name}": f"avg({name})" for name in TOTALS},
-            last_urban="max_by(urban, wave) FILTER (WHERE urban IS NOT NULL)",
-            history=f"sort_array(collect_list(struct({', '.join(_FACTS)})))",
-        )
+    arrived = rows.selectExpr("hh", f"struct({', '.join(_FACTS)}) AS entry")
+    if not store.has(SUMMARY):
+        store.write(SUMMARY, _summarize(arrived, "array(entry)"), ["first_wave"])
+        return
+    both = store.read(SUMMARY).select("hh", "history").join(arrived, "hh", "full")
+    others = f"coalesce(filter(history, earlier -> earlier.wave <> {wave}), array())"
+    history = f"sort_array(array_compact(array_append({others}, entry)))"
+    store.rewrite(SUMMARY, _summarize(both, history), "first_wave")
+
+
+def _summarize(households: DataFrame, history: str) -> DataFrame:
+    def mean(name: str) -> str:
+        known = f"array_compact(history.{name})"
+        return f"try_divide(aggregate({known}, 0D, (sum, x) -> sum + x), size({known}))"
+
+    seen = households.select("hh", *named(history=history)).where("size(history) > 0")
+    figures = named(
+        waves_seen="size(history)",
+        first_wave="array_min(history.wave)",
+        last_wave="array_max(history.wave)",
+        **{f"mean_{name}": mean(name) for name in TOTALS},
+        last_urban="try_element_at(array_compact(history.urban), -1)",
     )
+    return seen.select("hh", *figures, "history")
+
 
+def _checksums(store: Store, data_dir: str, delivered: DataFrame) -> dict[str, str]:
+    """For each delivered wave, text that changes with its rows but not with their order.
 
-def _checksums(delivered: DataFrame, waves: Sequence[int]) -> dict[int, str]:
-    """For each wave, text that changes with its rows but not with their order."""
-    checksum = f"string(sum(cast(xxhash64({', '.join(delivered.columns)}) AS decimal(28, 0))))"
-    found = delivered.where(one_of("wave", waves)).groupBy("wave").agg(*named(checksum=checksum))
-    return dict.fromkeys(waves, "no rows") | dict(found.take(len(waves)))
+    The rows are read for this only if one of their files has changed since the last run.
+    """
+    files, known = input_version(store.spark, data_dir, ["companion_panel"]), "delivered_waves"
+    if store.recorded(known).get("files") != files:
+        # The hash skips nulls, so without the flags a value could move to a null column unseen.
+        cells = ", ".join(f"isnull({name}), {name}" for name in delivered.columns)
+        checksum = f"string(sum(cast(xxhash64({cells}) AS decimal(28, 0))))"
+        found = delivered.groupBy("wave").agg(*named(checksum=checksum)).take(MAX_PARTITIONS + 1)
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError("wave has too many values to partition a table by")
+        store.record(known, {"files": files, "checksums": dict(found)})
+    return store.recorded(known)["checksums"]
 
 
 def panel_wave_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    waves: Sequence[int] = tuple(STANDARD.years),
+    waves: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Load the companion panel's new or changed waves, and return the stored summary.
+    """Load the companion panel's new, changed or damaged waves, and return the stored summary.
 
-    A wave is recorded, with a checksum of its delivered rows, once the summary has it. A run that
-    was stopped therefore goes on with the first wave that is not recorded.
+    The waves are those of the data, unless `waves` names some. One that is no longer delivered is
+    emptied. A wave is recorded, with a checksum of its delivered rows, once the summary has it. A
+    run that was stopped therefore goes on with the first wave that is not recorded.
     """
     store = Store(spark, output_dir)
     delivered = read_table(spark, data_dir, "companion_panel")
-    checksums = _checksums(delivered, waves)
-    if not store.has(SUMMARY):
-        store.record("loaded_waves", {})
+    checksums = _checksums(store, data_dir, delivered)
     loaded = store.recorded("loaded_waves")
-    due = [wave for wave in waves if loaded.get(str(wave)) != checksums[wave]]
+    if not store.has(SUMMARY):
+        loaded = dict.fromkeys(loaded)
+    if waves is None:
+        waves = sorted(map(int, {*checksums, *loaded}))
+    wanted = {wave: checksums.get(str(wave), "no rows") for wave in waves}
+    due = [
+        wave
+        for wave, checksum in wanted.items()
+        if loaded.get(str(wave)) != checksum or not store.has(f"panel/wave={wave}")
+    ]
+    loaded |= dict.fromkeys(map(str, due))
+    store.record("loaded_waves", loaded)
 
     written = side_by_side(spark, *(partial(store_wave, store, delivered, wave) for wave in due))
     for wave, rows in zip(due, written):
         update_summary(store, rows, wave)
-        loaded[str(wave)] = checksums[wave]
+        loaded[str(wave)] = wanted[wave]
         store.record("loaded_waves", loaded)
+    if not store.has(SUMMARY):
+        update_summary(store, delivered.limit(0), 0)
     return store.read(SUMMARY).drop("history")

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.functions.expressions import derive, literal, named, one_of
-from hearthstat.operators.relational import attach, stack
-from hearthstat.operators.skew import join_many_to_one
+from hearthstat.functions.expressions import literal, named, one_of
+from hearthstat.operators.relational import apply_overrides
+from hearthstat.operators.skew import join_lookup, join_many_to_one
 from hearthstat.plans.study import open_store
-from hearthstat.runtime import lookup_side, materialize, side_by_side
+from hearthstat.runtime import materialize
 from hearthstat.sources import deliveries
-from hearthstat.sources.layouts import LAYOUTS, Layout
-from hearthstat.sources.schemas import DELIVERED
 from hearthstat.sources.store import Store, partitions_of
 from hearthstat.sources.tables import read_table
 
@@ -31,32 +28,38 @@ def load_new_files(
 ) -> DataFrame:
     """Bring a typed table and its `<name>_quarantine` into line with `files`, and return the table.
 
-    A ledger lists the files that are loaded. Only others are parsed, and only the waves that gained
-    or lost a file are rewritten. The ledger is void while the tables change, so after a stop
+    A ledger lists the files that are loaded. Only others are read, and only the waves that gained
+    or lost a file are written, once. The ledger is void while the tables change, so after a stop
     everything is loaded afresh.
     """
-    ledger, quarantine = f"{name}_files", f"{name}_quarantine"
+    ledger, tables = f"{name}_files", (name, f"{name}_quarantine")
     current = files.select("file_id", "wave")
-    if not all(map(store.has, (name, quarantine, ledger))):
-        sound, rejected = _sort_out(parse(files))
+    if not all(map(store.has, (*tables, ledger))):
         store.forget(ledger)
-        store.write(name, sound, ["wave"])
-        store.write(quarantine, rejected)
+        for table, records in zip(tables, _sort_out(parse(files))):
+            store.write(table, records, ["wave"])
     else:
-        loaded = store.read(ledger)
-        waves = partitions_of(current.subtract(loaded).union(loaded.subtract(current)), "wave")
-        if not waves:
+        changes = _changed_files(store.read(ledger), current)
+        if not (waves := partitions_of(changes, "wave")):
             return store.read(name)
-        unchanged = lookup_side(loaded.intersect(current).select("file_id"))
-        sound, rejected = _sort_out(parse(files.join(unchanged, "file_id", "left_anti")))
-        kept, held = (store.read(t).join(unchanged, "file_id", "semi") for t in (name, quarantine))
+        touched, changed = one_of("wave", waves), changes.select("file_id").distinct()
+        arrived = _sort_out(parse(join_lookup(files.where(touched), changed, ["file_id"], "inner")))
         store.forget(ledger)
-        store.replace(name, kept.where(one_of("wave", waves)).unionByName(sound), "wave", waves)
-        store.replace(quarantine, held.unionByName(rejected))
+        for table, records in zip(tables, arrived):
+            stored = store.read(table).where(touched)
+            kept = join_lookup(stored, changed, ["file_id"], "left_anti").select(stored.columns)
+            store.rewrite(table, kept.unionByName(records), "wave", waves)
     store.write(ledger, current)
     return store.read(name)
 
 
+def _changed_files(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The `file_id` and `wave` of the files that are in only one ledger, and whether each is `new`."""
+    both = before.selectExpr("*", "false AS new").unionByName(now.selectExpr("*", "true AS new"))
+    counted = both.groupBy("file_id", "wave").agg(*named(new="bool_or(new)", ledgers="count(*)"))
+    return materialize(counted.where("ledgers = 1"))
+
+
 def _sort_out(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sound records, and the others with their file and their `problem`."""
     records = materialize(parsed)
@@ -95,101 +98,43 @@ def merge_food_revisits(
 ) -> DataFrame:
     """Replace items in the stored food table by the latest repeat interview that reports them.
 
-    Only the waves with repeat interviews are rewritten, and merging again changes nothing.
+    A ledger lists the files that are merged. Only a wave that gained or lost one is written, once,
+    so a run without news writes nothing. A wave that lost a file, or whose merge was stopped, starts
+    again from its first interviews.
     """
     store = open_store(spark, data_dir, output_dir, ("consumption",))
     lines = ingest_csv_files(spark, data_dir, store.root).where("code IS NOT NULL")
-    item = ["wave", "hh", "code"]
-    latest = lines.groupBy(*item).agg(*named(latest="max(file_id)"))
-    changes = (
-        join_many_to_one(lines, latest, item, "inner")
-        .where("file_id = latest")
-        .selectExpr("'revisit' AS origin", "file_id AS source_id", "line_no", *_FOOD_COLUMNS)
-    )
+    current = open_store(spark, data_dir, store.root).read("csv_revisits_files")
     first_interviews = (
         read_table(spark, data_dir, "consumption")
         .where("basket = 'food'")
         .selectExpr("'survey' AS origin", "row_id AS source_id", "0 AS line_no", *_FOOD_COLUMNS)
     )
-    _prepare_food_table(store, first_interviews, lines)
-    store.upsert("food", changes, item, "wave")
-    return store.read("food")
-
-
-def _prepare_food_table(store: Store, first_interviews: DataFrame, lines: DataFrame) -> None:
-    """Start the table, or start those waves afresh that hold lines of a file since replaced."""
-    if not store.has("food"):
+    if not (store.has("food") and store.has("food_files")):
+        store.forget("food_files")
         store.write("food", first_interviews, ["wave"])
-        return
-    merged = store.read("food").where("origin = 'revisit'")
-    files = merged.selectExpr("wave", "source_id AS file_id").distinct()
-    if stale := partitions_of(files.subtract(lines.select(files.columns).distinct()), "wave"):
-        store.replace("food", first_interviews.where(one_of("wave", stale)), "wave", stale)
+        store.write("food_files", current.limit(0))
+
+    files = _changed_files(store.read("food_files"), current)
+    stopped = store.recorded("food.merging").get("waves", [])
+    if waves := sorted({*stopped, *partitions_of(files, "wave")}):
+        afresh = one_of("wave", {*stopped, *partitions_of(files.where("NOT new"), "wave")})
+        stored = store.read("food").where(f"{one_of('wave', waves)} AND NOT {afresh}")
+        start = stored.unionByName(first_interviews.where(afresh))
+        merged = _with_revisits(start, lines.where(one_of("wave", waves)))
+        store.record("food.merging", {"waves": waves})
+        store.rewrite("food", merged.select(stored.columns), "wave", waves)
+        store.write("food_files", current)
+        store.record("food.merging", {})
+    return store.read("food")
 
 
-def harmonize_files(
-    raw_files: DataFrame, store: Store, layouts: Sequence[Layout] = LAYOUTS
-) -> DataFrame:
-    """Store each delivered module in its declared schema, and report on every file.
-
-    The tables are named so that the store's folder can serve as the input of the other jobs. The
-    report gives each file's table (null if no layout knows it) and its loaded and rejected records.
-    """
-    latest = deliveries.latest_deliveries(raw_files)
-    listing = materialize(deliveries.with_layouts(latest.drop("payload"), layouts))
-    # Sorting the files once saves every table and format from reading all the others' payloads.
-    sorted_out = attach(latest, listing.select("file_id", "layout", "table_name"), ["file_id"])
-    files = materialize(sorted_out, ["table_name", "file_format"])
-
-    def parse(table: str) -> DataFrame:
-        return materialize(deliveries.harmonize(files, table, layouts))
-
-    tables = partitions_of(listing.where("table_name IS NOT NULL"), "table_name")
-    parsed = dict(zip(tables, side_by_side(store.spark, *(partial(parse, t) for t in tables))))
-    _store_modules(store, parsed, layouts)
-    unknown = listing.where("table_name IS NULL").selectExpr(
-        "file_id", "int(NULL) AS record_no", f"{literal('no layout for this file')} AS problem"
-    )
-    outcomes = stack([unknown, *(records.select(unknown.columns) for records in parsed.values())])
-    store.write("quarantine", outcomes.where("problem IS NOT NULL"))
-    counts = outcomes.groupBy("file_id").agg(
-        *named(
-            loaded="count_if(problem IS NULL)",
-            rejected="count(problem)",
-            first_problem="min_by(problem, if(problem IS NULL, NULL, coalesce(record_no, 0)))",
-        )
+def _with_revisits(food: DataFrame, lines: DataFrame) -> DataFrame:
+    item = ["wave", "hh", "code"]
+    latest = lines.groupBy(*item).agg(*named(latest="max(file_id)"))
+    changes = (
+        join_many_to_one(lines, latest, item, "inner")
+        .where("file_id = latest")
+        .selectExpr("'revisit' AS origin", "file_id AS source_id", "line_no", *_FOOD_COLUMNS)
     )
-    report = listing.drop("layout").join(counts, "file_id", "left")
-    return derive(report, loaded="coalesce(loaded, 0)", rejected="coalesce(rejected, 0)")
-
-
-def _store_modules(
-    store: Store, parsed: Mapping[str, DataFrame], layouts: Sequence[Layout]
-) -> None:
-    """Write each table's sound records, with one id per household in all tables of a wave."""
-    farm_tables = {layout.table for layout in layouts if layout.of_farm}
-
-    def sound(table: str) -> DataFrame:
-        records = parsed[table].where("problem IS NULL")
-        if table in farm_tables and "farm_cover" in parsed:
-            records = deliveries.under_cover_ids(records, sound("farm_cover"), layouts)
-        return records.select(DELIVERED[table].names)
-
-    def write(table: str) -> None:
-        store.write(f"{table}.parquet", sound(table), ["wave"])
-
-    side_by_side(store.spark, *(partial(write, table) for table in parsed))
-
-
-def harmonize_all_modules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """`harmonize_files` on the `raw_files` table, whatever sections, waves and formats it holds."""
-    return harmonize_files(read_table(spark, data_dir, "raw_files"), Store(spark, output_dir))
-
-
-def harmonize_folder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """`harmonize_files` on CSV and Stata files that lie in one subfolder per wave."""
-    return harmonize_files(deliveries.scan_deliveries(spark, data_dir), Store(spark, output_dir))
+    return apply_overrides(food, changes, item)

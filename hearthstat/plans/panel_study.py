@@ -69,7 +69,10 @@ class BuiltPanel(PanelStudy):
 
 
 class CompanionPanel(PanelStudy):
-    """Analysis of the separate sample that arrives as finished yearly amounts."""
+    """Analysis of the separate sample that arrives as finished yearly amounts.
+
+    Waves after `last_wave` are not even read.
+    """
 
     def __init__(
         self,
@@ -77,10 +80,12 @@ class CompanionPanel(PanelStudy):
         data_dir: str,
         output_dir: str | None = None,
         rules: Rules = STANDARD,
+        last_wave: int | None = None,
     ):
         folder = output_dir and f"{output_dir}/companion"
         super().__init__(open_store(spark, data_dir, folder, ("companion_panel",), rules))
-        self.delivered = read_table(spark, data_dir, "companion_panel")
+        delivered = read_table(spark, data_dir, "companion_panel")
+        self.delivered = delivered.where(f"wave <= {last_wave}") if last_wave else delivered
         self.rules = rules
 
     @view

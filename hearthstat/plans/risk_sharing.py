@@ -94,7 +94,7 @@ def risk_sharing_early_waves(spark: SparkSession, data_dir: str, last: int = 201
     the results.
     """
     rules = replace(STANDARD, waves=tuple(wave for wave in STANDARD.waves if wave.year <= last))
-    early = CompanionPanel(spark, data_dir).variables.where(f"wave <= {last}")
+    early = CompanionPanel(spark, data_dir, rules=rules, last_wave=last).variables
     return insurance.risk_sharing(early, rules)
 
 

@@ -117,22 +117,30 @@ class Study(Tables):
         """Kilograms per unit as farmers report them."""
         return units.estimate_unit_factors(self.clean_harvest)
 
-    @stored()
+    @stored("wave")
     def unit_factors(self) -> DataFrame:
         """Kilograms per unit, crop and wave."""
         factors = units.reconcile_unit_factors(self.reported_factors, self.codebook, self.rules)
-        return factors.orderBy("unit", "crop", "wave")
+        return factors.orderBy("wave", "unit", "crop")
 
     @stored()
     def unit_fallbacks(self) -> DataFrame:
         """Kilograms per unit for food that is no listed crop."""
         return units.unit_fallbacks(self.unit_factors, self.codebook, self.rules)
 
+    @view
+    def consumption_lines(self) -> DataFrame:
+        """The consumption module, with each line as often as the rules count it."""
+        lines = self.input("consumption")
+        if self.rules.food_line_per_crop_entry:
+            return units.once_per_crop_entry(lines, self.unit_factors, self.codebook)
+        return lines
+
     @view
     def food_kg(self) -> DataFrame:
         """Food lines in kilograms."""
         factors = (self.unit_factors, self.unit_fallbacks)
-        return units.food_in_kg(self.input("consumption"), *factors, self.codebook, self.rules)
+        return units.food_in_kg(self.consumption_lines, *factors, self.codebook, self.rules)
 
     @view
     def harvest_kg(self) -> DataFrame:
@@ -185,7 +193,8 @@ class Study(Tables):
     @view
     def household_inputs(self) -> DataFrame:
         """Each household's cropped area and crop costs."""
-        records = inputs.with_inputs(*self.build("clean_harvest", "allocated_inputs"))
+        parts = self.build("clean_harvest", "allocated_inputs")
+        records = inputs.with_charged_inputs(*parts, self.rules)
         return inputs.household_inputs(records, self.rules)
 
     @shared
@@ -291,12 +300,12 @@ class Study(Tables):
     @stored("wave")
     def consumption_account(self) -> DataFrame:
         """Each household's yearly consumption."""
-        return consumption.consumption_account(self.input("consumption"), self.rules)
+        return consumption.consumption_account(self.consumption_lines, self.rules)
 
     @stored("wave")
     def animal_produce(self) -> DataFrame:
         """The animal food that each household produced for itself."""
-        return consumption.own_animal_produce(self.input("consumption"), self.rules)
+        return consumption.own_animal_produce(self.consumption_lines, self.rules)
 
     @stored("wave")
     def nonfarm_income(self) -> DataFrame:
@@ -309,6 +318,11 @@ class Study(Tables):
         """Each household's head, size and health."""
         return people.household_demographics(self.input("person_records"), self.rules)
 
+    @view
+    def health(self) -> DataFrame:
+        """Each household's illness, whether or not it has a head."""
+        return people.household_health(people.persons(self.input("person_records")), self.rules)
+
     @view
     def assets(self) -> DataFrame:
         """Each household's assets."""

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hearthstat.runtime import materialize, side_by_side
+from hearthstat.runtime import materialize_result, side_by_side, working_tables
 from hearthstat.sources.store import Store
 
 Recipe = Callable[["Tables"], DataFrame]
@@ -35,7 +35,9 @@ class Tables:
     def _table(self, name: str, recipe: Recipe) -> DataFrame:
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._tables:
-                self._tables[name] = recipe(self)
+                # Others will read it too, so it must outlast the stage that asked for it first.
+                with working_tables(keep=True):
+                    self._tables[name] = recipe(self)
             return self._tables[name]
 
 
@@ -50,7 +52,7 @@ def view(recipe: Recipe) -> property:
 
 def shared(recipe: Recipe) -> property:
     """A working table that is read several times, and therefore materialized."""
-    return _declare(recipe, lambda tables: materialize(recipe(tables)))
+    return _declare(recipe, partial(materialize_result, recipe))
 
 
 def stored(*partition_by: str) -> Callable[[Recipe], property]:
@@ -63,7 +65,8 @@ def stored(*partition_by: str) -> Callable[[Recipe], property]:
                 if tables.store.has(name):
                     log.info("keeping %s", name)
                     return tables.store.read(name)
-                table = tables.store.write(name, recipe(tables), partition_by)
+                with working_tables():
+                    table = tables.store.write(name, recipe(tables), partition_by)
             log.info("stored %s", name)
             return table
 

@@ -73,12 +73,10 @@ class Wave:
     excluded_income_codes: tuple[int, ...] = ()
     asks_remittances: bool = False
 
-    # Land and assets.
+    # Land.
     land_cells: LandCells | None = None
     land_prices_from: int | None = None
     parcel_places_from: int | None = None
-    assets_include_land: bool = False
-    land_is_liquid: bool = True
 
     # The household file.
     wealth_parts_cut: float | None = None
@@ -204,6 +202,9 @@ class Rules:
     child_below_age: int = 16
     adult_from_age: int = 16
     last_food_entry_wins: bool = False
+    food_line_per_crop_entry: bool = False
+    land_items_in_assets: tuple[str, ...] = ()
+    illiquid_land_items: tuple[str, ...] = ()
     complete_livestock_only: bool = False
     link_needs_both_id_formats: bool = False
     local_samples_keep_gaps: bool = False

@@ -63,8 +63,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
+    """A new folder for a job that was given none. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/tables-{uuid.uuid4().hex}"
+    folder = Location(spark, path)
+    folder.make_folder()
+    folder.remove_at_exit()
+    return path
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

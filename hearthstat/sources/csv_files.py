@@ -7,14 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
+from hearthstat.functions.arithmetic import finite
 from hearthstat.functions.expressions import derive, literal, named, one_of
 
 NULL_TOKENS = ("", "NA", "nan", "inf", "-inf")
+PLAIN_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 
 _QUOTED = r' *+"(?:[^"]++|"")*+" *+'
 _FIELD = literal(rf"({_QUOTED}|[^,]*+),")
 _IS_QUOTED = literal(rf"\A{_QUOTED}\z")
-_DECIMAL = literal(r"\A[+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+)\z")
+_DECIMAL = literal(rf"\A{PLAIN_DECIMAL}\z")
 _WHOLE = literal(r"\A([+-]?[0-9]+)(?:\.0*)?\z")
 _BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
 _LINE_END = literal(r"\r?\n|\r\z")
@@ -26,7 +28,7 @@ def read_as(text: str, field: StructField) -> str:
     if isinstance(field.dataType, IntegralType):
         return f"try_cast(regexp_extract({text}, {_WHOLE}, 1) AS {kind})"
     if isinstance(field.dataType, DoubleType):
-        return f"if({text} RLIKE {_DECIMAL}, try_cast({text} AS double), NULL)"
+        return f"if({text} RLIKE {_DECIMAL}, {finite(f'try_cast({text} AS double)')}, NULL)"
     return f"try_cast({text} AS {kind})"
 
 

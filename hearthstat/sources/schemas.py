@@ -112,12 +112,15 @@ MODULES = {
     ),
 }
 
-# What delivered files can hold. A `farm_cover` sheet gives, for the farm questionnaire's own
-# household id, the id on the household's cover sheet.
-DELIVERED = MODULES | {"farm_cover": _module(_optional(TEXT, "cover_hh"))}
+# What delivered files can hold. A cover sheet may name its district, and a `farm_cover` sheet links
+# the farm questionnaire's own household id to the cover's.
+DELIVERED = MODULES | {
+    "cover": _table([*MODULES["cover"]], _optional(TEXT, "district_name")),
+    "farm_cover": _module(_optional(TEXT, "alt_id")),
+}
 
 SCHEMAS = MODULES | {
-    # Hand-kept code lists, told apart by `kind`. The only table that does not grow.
+    # Hand-kept code lists, told apart by `kind`. They do not grow.
     "codebook": _table(
         _required(LONG, "row_id"),
         _required(TEXT, "kind"),
@@ -132,6 +135,20 @@ SCHEMAS = MODULES | {
         _required(TEXT, "file_path file_format"),
         _required(BinaryType(), "payload"),
     ),
+    # The whole questionnaire of a further sample, one file per field team, wave and section.
+    "module_files": _table(
+        _required(LONG, "file_id"),
+        _required(INT, "wave"),
+        _required(TEXT, "module section file_path file_format"),
+        _required(BinaryType(), "payload"),
+    ),
+    # The hand-kept dictionary of those sections: each field's variable, or its constant value.
+    "module_layouts": _table(
+        _required(LONG, "row_id"),
+        _required(INT, "wave"),
+        _required(TEXT, "section field read_as"),
+        _optional(TEXT, "variable constant"),
+    ),
     # A separate sample that comes as finished yearly amounts in constant dollars.
     "companion_panel": _table(
         _required(LONG, "row_id hh"),

@@ -33,7 +33,7 @@ class Store:
     After a table is written, a note in `<root>/_finished` records its schema, its size and the
     `version` of the inputs and rules behind it. A table counts as finished only while its note
     matches, so one that is half-written, damaged or out of date is built again.
-    Without a `root`, the tables go to a new folder under the session's checkpoint folder.
+    Without a `root`, the tables last only as long as the application, in its shared folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, version: str = ""):
@@ -90,16 +90,38 @@ class Store:
             )
             self._mark_finished(name, self._describe(df))
 
-    def replace(
-        self, name: str, df: DataFrame, partition: str | None = None, values: Sequence[int] = ()
+    def rewrite(
+        self, name: str, df: DataFrame, partition: str, values: Sequence[int] | None = None
     ) -> None:
-        """Replace the table, or just these `values` of its `partition`, with rows derived from it.
+        """Replace these `values` of a table's `partition`, or all, writing the rows only once.
+
+        `df` may read the table, since Spark swaps the new files in when all are written. A stop
+        during that swap leaves the table unfinished, so this is for tables that can be built again.
+        """
+
+        def files_by_folder() -> dict[str, set[str]]:
+            folders = Location(self.spark, self.path(name)).names()
+            wanted = folders if values is None else {f"{partition}={value}" for value in values}
+            paths = (self.path(f"{name}/{each}") for each in folders & wanted if "=" in each)
+            return {path: Location(self.spark, path).names() for path in paths}
+
+        before = files_by_folder()
+        writer = df.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.claim(name), mode="overwrite", partitionBy=partition)
+        # Spark leaves alone a partition that gets no rows.
+        for path, files in files_by_folder().items():
+            if files == before.get(path):
+                df.drop(partition).limit(0).write.parquet(path, mode="overwrite")
+        self._mark_finished(name, self._describe(df))
+
+    def replace(self, name: str, df: DataFrame, partition: str, values: Sequence[int]) -> None:
+        """`rewrite` for a table that must survive any stop, at the price of a second write.
 
         The rows are staged in full before the table is touched. A stop before that leaves the old
         table; a stop after it leaves a note from which the next reader completes the change.
         """
         self.claim(name)
-        self._overwrite(f"_staged/{name}", df, [partition] if partition else [])
+        self._overwrite(f"_staged/{name}", df, [partition])
         self.record(f"{name}.staged", self._describe(df, partition=partition, values=list(values)))
         self._swap_in(name)
 
@@ -150,8 +172,6 @@ class Store:
             return
         rows = self._scan(f"_staged/{name}", StructType.fromJson(waiting["schema"]))
         column = waiting["partition"]
-        if column is None:
-            rows.write.parquet(self.path(name), mode="overwrite")
 
         def copy(value: int) -> None:
             part = rows.where(f"{column} = {value}").drop(column)

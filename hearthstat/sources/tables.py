@@ -11,8 +11,12 @@ from hearthstat.files import Location
 from hearthstat.functions.expressions import all_present, literal
 from hearthstat.operators.relational import stack
 from hearthstat.runtime import side_by_side
+from hearthstat.sources.csv_files import scan_csv
 from hearthstat.sources.schemas import SCHEMAS
 
+# The tables that people edit, and that may therefore come as `<name>.csv` in place of Parquet.
+HAND_KEPT = ("codebook", "module_layouts")
+
 
 class SchemaError(ValueError):
     """An input table is absent or does not meet its declared schema."""
@@ -29,6 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Spark would read a column that the files lack as nulls, which the accounts would count as
     zeros. That is a `SchemaError` here.
     """
+    if _is_csv(spark, data_dir, name):
+        return scan_csv(spark, _csv_path(data_dir, name), SCHEMAS[name])
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if table.inputFiles():
@@ -39,10 +45,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def input_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
-    """Text that changes when one of the tables is replaced or gains files."""
-    places = {name: Location(spark, table_path(data_dir, name)) for name in names}
-    seen = [(name, at.size(), at.modified()) for name, at in places.items() if at.exists()]
-    return f"{data_dir} {seen}"
+    """Text that changes when any file of one of the tables does."""
+    places = [path(data_dir, name) for name in names for path in (table_path, _csv_path)]
+    return f"{data_dir} {files_version(spark, places)}"
+
+
+def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A checksum of the path, length and time of every file at or below these paths."""
+    present = [str(path) for path in paths if Location(spark, str(path)).exists()]
+    if not present:
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+    checksum = "sum(cast(xxhash64(path, length, modificationTime) AS decimal(28, 0)))"
+    return str(files.selectExpr(checksum).first()[0])
+
+
+def _csv_path(data_dir: str, name: str) -> str:
+    return table_path(data_dir, name).removesuffix("parquet") + "csv"
+
+
+def _is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+    found = (Location(spark, path(data_dir, name)).exists() for path in (table_path, _csv_path))
+    return name in HAND_KEPT and list(found) == [False, True]
 
 
 def check_inputs(spark: SparkSession, data_dir: str, names: Sequence[str]) -> None:
@@ -51,9 +75,10 @@ def check_inputs(spark: SparkSession, data_dir: str, names: Sequence[str]) -> No
     Columns and types come from the file footers. The search for null keys is pushed down, so
     Parquet answers it from its statistics without reading the rows of a sound table.
     """
+    names = [name for name in names if not _is_csv(spark, data_dir, name)]
     checks = (partial(_column_problems, spark, data_dir, name) for name in names)
     problems = [problem for found in side_by_side(spark, *checks) for problem in found]
-    if not problems:
+    if names and not problems:
         offending = stack(_rows_without_keys(spark, data_dir, name) for name in names)
         counts = offending.groupBy("name").count().take(len(names))
         problems = [f"{name}: {rows} rows lack a required value" for name, rows in counts]

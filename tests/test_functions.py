@@ -5,7 +5,7 @@ import math
 import pytest
 
 from hearthstat.functions import aggregates, arithmetic, distributions, text
-from hearthstat.functions.expressions import fan_out, literal, one_of
+from hearthstat.functions.expressions import fan_out, literal, one_of, to_column
 from tests import brute_force
 from tests.support import close_to, frame, rows
 
@@ -50,7 +50,7 @@ def test_division_by_zero_and_infinities_are_missing(spark):
     inverse = arithmetic.ratio("1", "x")
     assert evaluate(spark, "x double", [2, 0, None], inverse) == [0.5, None, None]
     odd = [1, math.inf, -math.inf, math.nan]
-    assert evaluate(spark, "x double", odd, arithmetic.finite("x")) == [1, None, None, None]
+    assert evaluate(spark, "x double", odd, to_column(arithmetic.finite("x"))) == [1, None, None, None]
 
 
 def test_recoding_is_simultaneous(spark):

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from hearthstat.plans import farms, loading
+from hearthstat.plans.delivered import Delivery, harmonize_all_modules, harmonize_folder
 from hearthstat.sources import deliveries, stata_files
 from hearthstat.sources.csv_files import scan_csv
 from hearthstat.sources.layouts import LAYOUTS
@@ -184,6 +185,35 @@ def test_a_file_sent_again_takes_back_what_it_had_merged(spark, tmp_path, wave):
     assert rows(merged, "wave", "code", "purch_value") == [(2009, 1, 5), (2009, 2, 80)]
 
 
+def test_a_merge_writes_only_the_waves_with_new_files_and_stages_nothing(spark, tmp_path):
+    food = arrow_module("consumption", [{"wave": 2013}, {"wave": 2015}], basket="food", code=1)
+    pq.write_table(food, tmp_path / "consumption.parquet")
+    files = delivered("csv", *(b"hhid,q1,q4\n1,1,%d\n" % paid for paid in (70, 80, 90)))
+    files = [{**file, "wave": wave} for file, wave in zip(files, (2013, 2015, 2015))]
+
+    def merge(sent):
+        pq.write_table(arrow_module("raw_files", sent), tmp_path / "raw_files.parquet")
+        merged = loading.merge_food_revisits(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows(merged, "wave", "purch_value"), set(data_files(tmp_path / "out"))
+
+    first = merge(files[:2])
+    assert merge(files[:2]) == first
+    merged, stored = merge(files)
+    assert merged == [(2013, 70), (2015, 90)]
+    written = {str(file.parent.relative_to(tmp_path / "out")) for file in stored - first[1]}
+    assert written == {"food/wave=2015", "csv_revisits/wave=2015", "food_files", "csv_revisits_files"}
+
+
+def test_a_number_may_have_any_digits_while_it_is_finite(spark):
+    lines = ["hhid,q4", "A,1" + "0" * 305, "B," + "0" * 999 + "7", "C,1" + "0" * 400]
+    files = module(spark, "raw_files", delivered("csv", "\n".join(lines).encode()))
+    assert rows(deliveries.csv_revisits(files), "hh", "purch_value", "problem") == [
+        ("A", 1e305, None),
+        ("B", 7, None),
+        ("C", None, "unreadable purch_value"),
+    ]
+
+
 def test_layouts_cover_every_module_and_name_only_declared_columns():
     assert {layout.table for layout in LAYOUTS} == {*MODULES, "farm_cover"}
     for layout in LAYOUTS:
@@ -193,19 +223,19 @@ def test_layouts_cover_every_module_and_name_only_declared_columns():
 
 
 def test_harmonized_revisits_are_the_lines_of_both_formats(inputs):
-    report = inputs.run(loading.harmonize_all_modules).toPandas()
+    report = inputs.run(harmonize_all_modules).where("delivery = 'raw_files'").toPandas()
     columns = ["wave", "string(hh) AS hh", *deliveries.REVISIT_SCHEMA.names[1:]]
     csv_lines, stata_lines, harmonized = (
         table.where("hh IS NOT NULL").selectExpr(*columns)
         for table in (
             inputs.run(loading.ingest_csv_files),
             inputs.run(loading.ingest_stata_files),
-            inputs.stored("consumption.parquet"),
+            inputs.stored("revisits/consumption.parquet"),
         )
     )
     assert_same_table(harmonized, csv_lines.union(stata_lines))
     assert report["loaded"].sum() == harmonized.count()
-    assert report["rejected"].sum() == inputs.stored("quarantine").count()
+    assert report["rejected"].sum() == inputs.stored("revisits/quarantine").count()
 
 
 def test_a_folder_of_sections_becomes_input_for_the_other_jobs(spark, tmp_path):
@@ -223,7 +253,7 @@ def test_a_folder_of_sections_becomes_input_for_the_other_jobs(spark, tmp_path):
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(payload)
     out = str(tmp_path / "out")
-    report = loading.harmonize_folder(spark, str(tmp_path / "in"), out)
+    report = harmonize_folder(spark, str(tmp_path / "in"), out)
 
     assert rows(report.where("loaded = 0"), "table_name", "first_problem") == [
         (None, "no layout for this file")
@@ -252,7 +282,7 @@ def test_farm_sections_take_the_household_id_of_the_cover(spark, tmp_path):
         for i, (wave, name, payload) in enumerate(sections)
     ]
     store = Store(spark, tmp_path)
-    loading.harmonize_files(module(spark, "raw_files", files, file_format="csv"), store)
+    Delivery.by_names(store, module(spark, "raw_files", files, file_format="csv")).load()
     assert rows(store.read("hh_records.parquet"), "wave", "form", "hh", "farm_capital") == [
         (2013, "asset", "5", None),
         (2013, "tool", "6", 2),

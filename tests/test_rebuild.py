@@ -147,6 +147,10 @@ def test_stacked_variants_equal_separate_runs_under_their_rules(rebuilt):
 
     moved = shifts[shifts["cells_moved"] > 0].groupby("slip")["figure"].apply(set)
     assert moved["local_samples_keep_gaps"] == {"income_coefficient"}
+    assert set(shifts["slip"]) == {*replication.EVERY_SLIP, replication.ALL_SLIPS}
+    assert [moved[slip] for slip in replication.ACCOUNT_SLIPS] == [
+        {"remittances"}, {"ill_adults"}, {"liquid_asset"}, {"crop_cost"},
+    ]
     # Trimming has removed every loss from this panel, so the slip in the Gini cannot show.
     assert inputs.stored("household_panel").where("least(ctotal, inctotal, wtotal) < 0").isEmpty()
     assert set(replication.SLIPS) - set(moved.index) == {"gini_adds_negative_minimum"}

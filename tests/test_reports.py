@@ -38,8 +38,9 @@ def test_lookups_are_stored_in_reading_order(regular):
     places = stored_rows("subcounty_lookup", "county", "subcounty")
     assert places and places == sorted(places, key=lambda row: (row[0] is None, row))
     regular.run(lookups.unit_factor_table)
-    units = stored_rows("unit_factors", "unit")
-    assert units and units == sorted(units)
+    for wave in (2009, 2015):
+        units = stored_rows(f"unit_factors/wave={wave}", "unit")
+        assert units and units == sorted(units)
 
 
 def test_the_stored_link_problems_add_up_to_the_audit(regular):

@@ -1,5 +1,7 @@
 """Stored tables survive stops, and are rebuilt rather than trusted when in doubt."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -7,7 +9,7 @@ import pytest
 
 from hearthstat.plans import growing_panel
 from hearthstat.sources.store import Store
-from hearthstat.sources.tables import SchemaError, check_inputs, read_table
+from hearthstat.sources.tables import SchemaError, check_inputs, input_version, read_table
 from tests.support import Inputs, Stop, arrow_module, assert_same_table, data_files, frame, rows
 
 DDL = "k int, wave int, x string"
@@ -111,3 +113,30 @@ def test_a_growing_panel_resumes_in_any_order_and_takes_a_corrected_wave(
     assert_same_table(summary, inputs.defined("panel_wave_upsert"))
     assert updated[6:] == [2011]
     assert data_files(tmp_path / "out/panel/wave=2009") == untouched
+
+
+def test_a_growing_panel_notices_a_moved_value_a_damaged_wave_and_a_sixth(spark, tmp_path):
+    def load(*records):
+        pq.write_table(arrow_module("companion_panel", records, hh=1), tmp_path / "companion_panel.parquet")
+        summary = growing_panel.panel_wave_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows(summary, "first_wave", "last_wave", "mean_ctotal", "mean_inctotal")
+
+    assert load() == []
+    assert load({"ctotal": 500}) == [(2009, 2009, 500, None)]
+    assert load({"inctotal": 500}) == [(2009, 2009, None, 500)]
+    # Damage made up for the test.
+    data_files(tmp_path / "out/panel/wave=2009")[0].write_bytes(b"cut short")
+    assert load({"inctotal": 500}, {"wave": 2018, "inctotal": 700}) == [(2009, 2018, None, 600)]
+    assert rows(spark.read.parquet(str(tmp_path / "out/panel")), "wave") == [(2009,), (2018,)]
+    assert load({"wave": 2018, "inctotal": 700}) == [(2018, 2018, None, 700)]
+
+
+def test_a_nested_file_rewritten_at_equal_size_changes_the_version(spark, tmp_path):
+    file = tmp_path / "cover.parquet/wave=2009/part-0.parquet"
+    file.parent.mkdir(parents=True)
+    versions = []
+    for time, content in ((1000, b"one"), (1000, b"one"), (2000, b"two")):
+        file.write_bytes(content)
+        os.utime(file, (time, time))
+        versions.append(input_version(spark, str(tmp_path), ["cover", "herds"]))
+    assert versions[0] == versions[1] != versions[2]
