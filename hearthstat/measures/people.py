@@ -11,7 +11,7 @@ from hearthstat.functions.arithmetic import recode
 from hearthstat.functions.expressions import derive, literal, named
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import keep_first
-from hearthstat.operators.skew import join_many_to_one
+from hearthstat.operators.skew import join_lookup
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize
 
@@ -83,7 +83,7 @@ def household_demographics(person_records: DataFrame, rules: Rules = STANDARD) -
     people = materialize(persons(person_records))
     roster = person_records.where("form = 'roster'")
     documented = people.where(" AND ".join(f"has_{form}" for form in HEAD_ANSWERS))
-    heads = join_many_to_one(
+    heads = join_lookup(
         roster.where(f"hh_member = {HEAD}").select("row_id", *PERSON, "hh", "sex", "age"),
         documented.select(*PERSON, *chain(*HEAD_ANSWERS.values())),
         PERSON,

@@ -9,7 +9,7 @@ outside the bracket are then moved onto its ends, which changes no rank inside i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -27,7 +27,7 @@ from hearthstat.functions.expressions import (
 )
 from hearthstat.operators.relational import attach, stack
 from hearthstat.operators.skew import join_lookup
-from hearthstat.runtime import groups_fit_in_task, lookup_side, materialize, max_group_rows
+from hearthstat.runtime import inline_if_tiny, max_group_rows
 
 HISTOGRAM_BINS = 8192
 
@@ -48,15 +48,15 @@ def summarize(
     df: DataFrame,
     by: Sequence[str],
     figures: Mapping[str, Quantile | Expression],
-    groups_fit: bool | None = None,
+    groups_fit: bool = False,
     copies: str = "1",
 ) -> DataFrame:
     """One row per group with exact quantiles and any ordinary aggregates, named as in `figures`.
 
     Values must be finite; nulls are skipped, as are rows with a missing key. In the quantiles a
-    pre-aggregated row stands for `copies` rows. A caller that already knows the answer of
-    `groups_fit_in_task` passes it as `groups_fit`. `df` is read more than once, so materialize it
-    if it is costly.
+    pre-aggregated row stands for `copies` rows. A caller that knows that
+    `groups_fit_in_task` says so with `groups_fit`. Otherwise `df` is read more than once, so
+    materialize it if it is costly.
     """
     rows = df.where(all_present(by))
     wanted = {name: each for name, each in figures.items() if isinstance(each, Quantile)}
@@ -65,8 +65,9 @@ def summarize(
         probabilities.setdefault(value, []).append(float(p))
 
     inputs = {value: value for value in probabilities}
-    if not (groups_fit_in_task(rows, by) if groups_fit is None else groups_fit):
-        rows = attach(rows, _brackets(rows, by, probabilities, copies), by)
+    brackets = _brackets(rows, by, probabilities, copies) if wanted and not groups_fit else None
+    if brackets is not None:
+        rows = attach(rows, brackets, by)
         inputs = {v: _clamped(v, i, len(ps)) for i, (v, ps) in enumerate(probabilities.items())}
 
     def exact(value: str, p: float) -> str:
@@ -90,17 +91,19 @@ def _clamped(value: str, column: int, targets: int) -> str:
 
 def _brackets(
     df: DataFrame, by: Sequence[str], probabilities: Mapping[str, Sequence[float]], copies: str
-) -> DataFrame:
-    """Per oversized group, `_low<i>_<j>` and `_high<i>_<j>` around quantile j of value i."""
+) -> DataFrame | None:
+    """Per oversized group, if any, `_low<i>_<j>` and `_high<i>_<j>` around quantile j of value i."""
     keys = [*by, "_column"]
     columns = {i: f"double({value})" for i, value in enumerate(probabilities)}
     values = df.select(*by, *named(_copies=copies), fan_out(["_column", "_value"], columns))
     values = values.where("_value IS NOT NULL")
     crowded = f"_rows > {max_group_rows(df.sparkSession)} AND _low < _high"
 
-    passes = [materialize(_whole_ranges(values, keys, probabilities.values()).where(crowded))]
+    passes = [inline_if_tiny(_whole_ranges(df, by, probabilities, copies, crowded))]
     while not (wide := passes[-1].where(crowded)).isEmpty():
-        passes.append(materialize(_narrow(values, wide, keys)))
+        passes.append(inline_if_tiny(_narrow(values, wide, keys)))
+    if len(passes) == 1:
+        return None
 
     ends = {
         f"{end}{i}_{j}": f"max({end}) FILTER (WHERE _column = {i} AND _target = {j})"
@@ -108,31 +111,40 @@ def _brackets(
         for j in range(len(ps))
         for end in ("_low", "_high")
     }
-    return stack(passes).where(f"NOT ({crowded})").groupBy(*by).agg(*named(**ends))
+    return inline_if_tiny(stack(passes).where(f"NOT ({crowded})").groupBy(*by).agg(*named(**ends)))
 
 
 def _whole_ranges(
-    values: DataFrame, keys: list[str], probabilities: Iterable[Sequence[float]]
+    df: DataFrame,
+    by: Sequence[str],
+    probabilities: Mapping[str, Sequence[float]],
+    copies: str,
+    crowded: str,
 ) -> DataFrame:
-    """A first bracket for each wanted quantile, and its `_position` among the sorted values."""
-    finite = "max(abs(_value)) < double('inf')"
-    ranges = values.groupBy(*keys).agg(
-        *named(
-            _n="sum(_copies)",
-            _low="min(_value)",
-            _high=f"if({finite}, max(_value), raise_error('quantiles need finite values'))",
-            _rows="count(*)",
-        )
+    """A first bracket for each quantile of a `crowded` group, and its `_position` in the values.
+
+    This one aggregate is also the check of the groups' sizes.
+    """
+    extents = {
+        f"_extent{i}": f"struct(sum(if(({value}) IS NULL, 0, {copies})) AS _n, "
+        f"count({value}) AS _rows, double(min({value})) AS _low, double(max({value})) AS _high)"
+        for i, value in enumerate(probabilities)
+    }
+    each = f"posexplode({array_of(extents)}) AS (_column, _extent)"
+    ranges = df.groupBy(*by).agg(*named(**extents)).selectExpr(*by, each)
+    lists = {i: array_of(map(literal, ps)) for i, ps in enumerate(probabilities.values())}
+    targets = ranges.select(*by, "_column", "_extent.*").where(crowded).selectExpr(
+        "*", f"posexplode({choose('_column', lists)}) AS (_target, _p)"
     )
-    lists = {i: array_of(map(literal, ps)) for i, ps in enumerate(probabilities)}
-    targets = ranges.selectExpr("*", f"posexplode({choose('_column', lists)}) AS (_target, _p)")
-    return derive(targets, _position="_p * (_n - 1)").drop("_n", "_p")
+    finite = "greatest(abs(_low), abs(_high)) < double('inf')"
+    position = f"if({finite}, _p * (_n - 1), raise_error('quantiles need finite values'))"
+    return derive(targets, _position=position).drop("_n", "_p")
 
 
 def _narrow(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     """Shrink each bracket to the histogram bin that holds its two neighbouring ranks."""
     span = [*keys, "_low", "_high"]
-    spans = lookup_side(brackets.select(span).distinct())
+    spans = inline_if_tiny(brackets.select(span).distinct())
     # Bin 0 gathers everything below the bracket, so running totals are ranks in the whole group.
     binned = derive(
         join_lookup(values, spans, keys, "inner").where("_value <= _high"),

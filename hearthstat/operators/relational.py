@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.functions.expressions import Expression, Scalar, derive, literal, named
+from hearthstat.functions.expressions import Expression, Scalar, array_of, derive, literal, named
 from hearthstat.operators.skew import join_lookup, join_many_to_one
 from hearthstat.runtime import lookup_side, reads_few_bytes
 
@@ -44,8 +44,11 @@ def drop_ambiguous(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup_first(
     df: DataFrame, table: DataFrame, on: Sequence[str], order: str = "row_id"
 ) -> DataFrame:
-    """Left join that takes the first match only. Null keys match nothing."""
-    return join_many_to_one(df, keep_first(table, on, order).drop(order), on)
+    """Left join that takes the first match only. Null keys match nothing.
+
+    As in `join_lookup`, `table` must have no more rows than the files that it reads.
+    """
+    return join_lookup(df, keep_first(table, on, order).drop(order), on)
 
 
 def join_modules(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
@@ -87,17 +90,26 @@ def attach_levels(
 
     `level_columns` names the table's columns for the level and for the cell within it; `levels`
     gives the row's cell at each level. The result gains `<value>_<level>` for each of `values`.
-    Each level is joined separately: the coarse ones, whose keys are the hot ones, are small
-    enough to broadcast even when the finest is not.
+    A small table is broadcast level by level. With a larger one, the distinct combinations of cells
+    are looked up, and the rows are joined to those only once.
     """
     level_column, cell_column = level_columns
-    join = join_lookup if reads_few_bytes(table) else attach
-    for level, cell in levels.items():
-        found = table.where(f"{level_column} = {literal(level)}").selectExpr(
-            *on, f"{cell_column} AS _cell", *(f"{name} AS {name}_{level}" for name in values)
-        )
-        df = join(derive(df, _cell=cell), found, [*on, "_cell"])
-    return df.drop("_cell")
+
+    def look_up(rows: DataFrame, cells: Iterable[str], join: Callable) -> DataFrame:
+        for level, cell in zip(levels, cells):
+            found = table.where(f"{level_column} = {literal(level)}").selectExpr(
+                *on, f"{cell_column} AS _cell", *(f"{name} AS {name}_{level}" for name in values)
+            )
+            rows = join(derive(rows, _cell=cell), found, [*on, "_cell"], "left")
+        return rows.drop("_cell")
+
+    if reads_few_bytes(table):
+        return look_up(df, levels.values(), join_lookup)
+    # As one struct, a combination matches itself even where some of its cells are null.
+    keyed = derive(df, _key=f"struct({', '.join(on)}, {array_of(levels.values())} AS cells)")
+    distinct = keyed.select("_key", *on).distinct()
+    found = look_up(distinct, (f"_key.cells[{i}]" for i in range(len(levels))), DataFrame.join)
+    return attach(keyed, found.drop(*on), ["_key"]).drop("_key")
 
 
 def first_available(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

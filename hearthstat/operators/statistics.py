@@ -48,7 +48,7 @@ def describe(
     value: str,
     by: Sequence[str] = (),
     percentiles: Mapping[str, float] = MEDIAN_ONLY,
-    groups_fit: bool | None = None,
+    groups_fit: bool = False,
 ) -> DataFrame:
     """Count, mean, sample standard deviation, range and exact percentiles of one value."""
     figures = {

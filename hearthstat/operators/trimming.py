@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from hearthstat.functions.aggregates import totals
 from hearthstat.functions.arithmetic import exceeds
-from hearthstat.functions.expressions import derive
+from hearthstat.functions.expressions import all_present, derive, literal
 from hearthstat.operators.quantiles import Quantile, summarize
 from hearthstat.operators.relational import attach, join_groups
 from hearthstat.operators.skew import join_many_to_one
-from hearthstat.runtime import groups_fit_in_task, lookup_side, materialize
+from hearthstat.runtime import groups_fit_in_task, inline_if_tiny, lookup_side, materialize
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,11 @@ def _any_crossed(bounds: Sequence[_Bound]) -> str:
     return "(" + (" OR ".join(bound.crossed for bound in bounds) or "false") + ")"
 
 
+def _over_group(quantile: Quantile, by: Sequence[str]) -> str:
+    exact = f"percentile({quantile.value}, {literal(float(quantile.p))})"
+    return f"if({all_present(by)}, {exact} OVER (PARTITION BY {', '.join(by)}), NULL)"
+
+
 def _with_flags(bounded: DataFrame, bounds: Mapping[str, Sequence[_Bound]]) -> DataFrame:
     return derive(bounded, **{flag: _any_crossed(each) for flag, each in bounds.items()})
 
@@ -104,8 +109,9 @@ def trim_values(df: DataFrame, by: Sequence[str] = (), **sequences: Sequence[Cut
     the bounds before it left, and a row that crosses one is blanked in all the sequence's columns.
     The keyword becomes a column that marks those rows.
 
-    Sequences are independent of each other and share their passes over `df`. Only the table of
-    bounds is carried from pass to pass, so the plan does not grow with the number of cuts.
+    Groups that each fit in a task are shuffled once, and get all their bounds there. Otherwise the
+    sequences share their passes over `df`, and only the table of bounds is carried from one to the
+    next, so the plan does not grow with the number of cuts.
     """
     bounds = {flag: _bounds(cuts, flag) for flag, cuts in sequences.items()}
     steps = [
@@ -119,9 +125,12 @@ def trim_values(df: DataFrame, by: Sequence[str] = (), **sequences: Sequence[Cut
             bound.name: Quantile(f"if({blanked}, NULL, {bound.quantile.value})", bound.quantile.p)
             for bound, blanked in filter(None, step)
         }
-        figures = {name: f"max({name})" for name in known} | new
-        table = lookup_side(summarize(bounded, by, figures, groups_fit=groups_fit))
-        bounded, known = join_groups(df, table, by), list(figures)
+        if by and groups_fit:
+            bounded = derive(bounded, **{name: _over_group(each, by) for name, each in new.items()})
+        else:
+            figures = {name: f"max({name})" for name in known} | new
+            table = inline_if_tiny(summarize(bounded, by, figures, groups_fit=groups_fit))
+            bounded, known = join_groups(df, table, by), list(figures)
 
     blanks = {
         cut.value: f"if({flag}, NULL, {cut.value})"

@@ -12,11 +12,13 @@ from contextvars import ContextVar, copy_context
 from itertools import accumulate
 from typing import TypeVar
 from urllib.parse import unquote
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthstat.files import Location
 
@@ -27,8 +29,10 @@ MAX_BROADCAST_BYTES = "spark.hearthstat.maxBroadcastBytes"
 LOCAL_FOLDER = "HEARTHSTAT_LOCAL_FOLDER"
 _MAX_MEASURED_FILES = 200
 _MAX_CONCURRENT_STEPS = 32
+_MAX_INLINE_ROWS = 2000
 
 _folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_inline: WeakSet[DataFrame] = WeakSet()
 _scope: ContextVar[list[Location] | None] = ContextVar("working_tables", default=None)
 
 
@@ -89,6 +93,20 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table
 
 
+def inline_if_tiny(df: DataFrame) -> DataFrame:
+    """Compute a table that nearly always has a few rows, and keep them in the plan itself.
+
+    It then costs no files and no scans. One that turns out to have more becomes a working table.
+    """
+    rows, schema = df.take(_MAX_INLINE_ROWS + 1), df.schema.toNullable()
+    # Timestamps would come back in this machine's time zone.
+    if len(rows) > _MAX_INLINE_ROWS or "timestamp" in schema.simpleString():
+        return materialize(df)
+    table = pa.Table.from_pylist([row.asDict(True) for row in rows], to_arrow_schema(schema))
+    _inline.add(tiny := df.sparkSession.createDataFrame(table, schema))
+    return tiny
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again."""
     for table in tables:
@@ -124,13 +142,17 @@ def lookup_side(df: DataFrame) -> DataFrame:
     It is broadcast if it proves to be within `max_broadcast_bytes`, and else joins by shuffle.
     Being stored, it shows a retried task the same bounds and coefficients as every other.
     """
+    if df in _inline:
+        return df
     table = df if df in _folders else materialize(df)
     fits = _folders[table].size() <= max_broadcast_bytes(df.sparkSession)
     return F.broadcast(table) if fits else table
 
 
 def reads_few_bytes(df: DataFrame) -> bool:
-    """Whether `df` comes from files that are within `max_broadcast_bytes` in all. Runs no job."""
+    """Whether `df` is inline, or its files are within `max_broadcast_bytes` in all. Runs no job."""
+    if df in _inline:
+        return True
     spark, files = df.sparkSession, df.inputFiles()
     sizes = accumulate(Location(spark, unquote(file)).size() for file in files)
     limit = max_broadcast_bytes(spark)
