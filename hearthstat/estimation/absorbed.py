@@ -78,4 +78,5 @@ def fit_absorbed(cells: DataFrame, sizes: Sizes, ridge: float = 0.0) -> Absorbed
     net = join_groups(means, slopes, ["model", "col"]).groupBy("model", "row", "level_rows")
     residuals = slopes.groupBy("model").agg(*named(ssr="greatest(-sum(slope * moment), 0)"))
     quality = derive(ranks.join(residuals, "model", "right"), rank="coalesce(rank, 0)")
-    return AbsorbedFit(means, inverse, slopes, net.agg(*named(effect="-sum(value * slope)")), quality)
+    effects = net.agg(*named(effect="-sum(value * slope)"))
+    return AbsorbedFit(means, inverse, slopes, effects, quality)

@@ -38,7 +38,9 @@ class _Design(NamedTuple):
     sizes: Sizes
 
 
-def compare_factor_models(df: DataFrame, y: str, models: Models, by: Sequence[str] = ()) -> DataFrame:
+def compare_factor_models(
+    df: DataFrame, y: str, models: Models, by: Sequence[str] = ()
+) -> DataFrame:
     """Fit many models at once: a row per group and model with `factors`, `n`, `k`, `r2`, `adj_r2`.
 
     `models` maps each tuple of factors to a condition on the rows that it is fitted on. `k` counts
@@ -67,7 +69,9 @@ def factor_coefficients(df: DataFrame, y: str, models: Models, by: Sequence[str]
     design = _design(df, y, models, by)
     fit = fit_absorbed(design.cells, design.sizes)
     about = design.models.join(fit.quality, "model")
-    estimates = derive(attach(_estimates(design, fit), about, ["model"]), k="absorbed_levels + terms")
+    estimates = derive(
+        attach(_estimates(design, fit), about, ["model"]), k="absorbed_levels + terms"
+    )
     is_base, identified = "array_contains(bases, row)", "rank = terms AND n > k"
     return estimates.selectExpr(
         *by,
@@ -137,14 +141,14 @@ def _design(df: DataFrame, y: str, models: Models, by: Sequence[str]) -> _Design
     )
     about = lookup_side(about)
     largest = about.selectExpr("max(n)", "max(absorbed_levels)", "max(terms)").first()
-    dummies = "filter(levels, l -> l.factor <> absorbed_factor AND NOT array_contains(bases, l.term))"
+    is_dummy = "l.factor <> absorbed_factor AND NOT array_contains(bases, l.term)"
     vectors = join_groups(cells.drop(*keys), about, ["model"]).selectExpr(
         "model",
         "weight",
         "squares",
         "mean - centre AS outcome",
         "filter(levels, l -> l.factor = absorbed_factor)[0].term AS absorbed",
-        f"transform({dummies}, l -> struct(l.term term, 1D value)) AS vector",
+        f"transform(filter(levels, l -> {is_dummy}), l -> struct(l.term term, 1D value)) AS vector",
     )
     return _Design(about, vectors, Sizes(*(size or 0 for size in largest)))
 
@@ -154,7 +158,9 @@ def _estimates(design: _Design, fit: AbsorbedFit) -> DataFrame:
     terms, n_levels = design.sizes.terms, design.sizes.levels
     means = fit.means.where(f"col <> '{OUTCOME}'").select(ENTRY)
     residuals = materialize(_squared_residuals(design.cells, fit))
-    in_levels = residuals.groupBy("model", *named(row="absorbed")).agg(*named(squares="sum(weight)"))
+    in_levels = residuals.groupBy("model", *named(row="absorbed")).agg(
+        *named(squares="sum(weight)")
+    )
     levels = materialize(fit.effects.join(in_levels, _LEVEL))
 
     # A level's drift sums its cells' distances from its mean vector, by their squared residuals.
@@ -170,7 +176,9 @@ def _estimates(design: _Design, fit: AbsorbedFit) -> DataFrame:
     slopes = variances.join(fit.slopes.where(f"col <> '{OUTCOME}'"), ["model", "col"], "right")
 
     # Every other absorbed level is reported as its distance from the base level.
-    levels = derive(join_groups(levels, design.models, ["model"]), own="squares / pow(level_rows, 2)")
+    levels = derive(
+        join_groups(levels, design.models, ["model"]), own="squares / pow(level_rows, 2)"
+    )
     is_base = "array_contains(bases, row)"
     base = levels.where(is_base).selectExpr("model", "struct(row, effect, own) AS base")
     levels = materialize(derive(attach(levels, base, ["model"]), sign=f"int(NOT {is_base})"))

@@ -53,11 +53,15 @@ def product(left: DataFrame, right: DataFrame, shape: tuple[int, int, int]) -> D
 
     rows, inner, cols = shape
     sides = [
-        derive(left, is_left="true", i=_tile("row", rows), k=_tile("col", inner), j=everywhere(cols)),
-        derive(right, is_left="false", k=_tile("row", inner), j=_tile("col", cols), i=everywhere(rows)),
+        derive(
+            left, is_left="true", i=_tile("row", rows), k=_tile("col", inner), j=everywhere(cols)
+        ),
+        derive(
+            right, is_left="false", k=_tile("row", inner), j=_tile("col", cols), i=everywhere(rows)
+        ),
     ]
     tiles = stack(side.select(*ENTRY, "is_left", *"ijk") for side in sides).groupBy("model", *"ijk")
-    parts = tiles.applyInPandas(lambda table: multiply(table), _SCHEMA)
+    parts = tiles.applyInPandas(multiply, _SCHEMA)
     return summed(parts) if _tiles(inner) > 1 else parts
 
 
@@ -83,7 +87,7 @@ def generalized_inverse(
     for number in range(_tiles(size)):
         in_row, in_col = (f"{_tile(side, size)} = {number}" for side in ("row", "col"))
         tiles = matrix.where(f"{in_row} AND {in_col}").groupBy("model")
-        pivot = materialize(tiles.applyInPandas(lambda table: invert(table), f"{_SCHEMA}, rank long"))
+        pivot = materialize(tiles.applyInPandas(invert, f"{_SCHEMA}, rank long"))
         pivots.append(pivot)
         if _tiles(size) == 1:
             matrix = scaled(pivot, "-1")
@@ -92,7 +96,9 @@ def generalized_inverse(
         solved = materialize(product(pivot, beside, (1, 1, size)))
         explained = scaled(product(transposed(beside), solved, (size, 1, size)), "-1")
         rest = matrix.where(f"NOT {in_row} AND NOT {in_col}")
-        matrix = materialize(summed(scaled(pivot, "-1"), solved, transposed(solved), rest, explained))
+        matrix = materialize(
+            summed(scaled(pivot, "-1"), solved, transposed(solved), rest, explained)
+        )
     return scaled(matrix, "-1"), stack(pivots).groupBy("model").agg(*named(rank="sum(rank)"))
 
 

@@ -82,7 +82,9 @@ class LogLinearModel:
         for number in self.numbers:
             term = f"if(({number}) IS NULL, {literal(f'no {number}')}, {literal(number)})"
             terms[term] = f"coalesce(double({number}), 1D)"
-        return array_of(f"struct({term} AS term, {value} AS value)" for term, value in terms.items())
+        return array_of(
+            f"struct({term} AS term, {value} AS value)" for term, value in terms.items()
+        )
 
 
 def _level(category: str) -> str:

@@ -47,8 +47,8 @@ def two_way_effects(
     """Per group: `n`, `entities`, `cells`, the slope `coef`, its entity-clustered `se` and `ssr`.
 
     `iterations` is how long the cell effects took. Without rounding that is at most the number of
-    cells; by default at least ten times as many are allowed. Beyond `max_iterations` the fit raises a
-    `ConvergenceError`, so every estimate that is returned has `converged`.
+    cells; by default at least ten times as many are allowed. Beyond `max_iterations` the fit raises
+    a `ConvergenceError`, so every estimate that is returned has `converged`.
     """
     selected = df.select(*by, *named(entity=entity, cell=cell, x=x, y=y))
     rows = materialize(selected.where(all_present(selected.columns)))
@@ -78,13 +78,17 @@ def _links(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     route = ", ".join(f"sum(cast(xxhash64({seed}, cell) AS decimal(28, 0)))" for seed in (0, 1))
     entities = rows.groupBy(*by, "entity").agg(
-        *named(route=f"concat_ws('|', {route})", periods="count(*)", x_mean="avg(x)", y_mean="avg(y)")
+        *named(
+            route=f"concat_ws('|', {route})", periods="count(*)", x_mean="avg(x)", y_mean="avg(y)"
+        )
     )
     sums = {"visits": "count(*)", "share": "count(*) / count(DISTINCT entity) / max(periods)"}
     for v in "xy":
         sums |= {f"{v}_gap": f"sum({v} - {v}_mean)", f"{v}_squares": f"sum({v} * {v})"}
     visits = attach(rows, entities, [*by, "entity"]).groupBy(*by, "route", "cell")
-    variables = fan_out(["variable", "gap", "squares"], {v: (f"{v}_gap", f"{v}_squares") for v in "xy"})
+    variables = fan_out(
+        ["variable", "gap", "squares"], {v: (f"{v}_gap", f"{v}_squares") for v in "xy"}
+    )
     links = visits.agg(*named(**sums)).where("share < 1")
     per_variable = links.select(*by, "route", "cell", "visits", "share", variables)
     return derive(per_variable, system=f"xxhash64({', '.join([*by, 'variable'])})")
@@ -147,7 +151,9 @@ def _solve_by_joins(links: DataFrame, keys: list[str], max_iterations: int) -> D
         residual="sum(gap)",
         squares="sum(squares)",
     )
-    start = derive(links.groupBy(*keys, *_NODE).agg(*sums), effect="0D", direction="0D", change="0D")
+    start = derive(
+        links.groupBy(*keys, *_NODE).agg(*sums), effect="0D", direction="0D", change="0D"
+    )
     state, earlier, taken = with_response(materialize(start)), {}, {}
     figures = named(
         error="sum(residual * residual / degree)",

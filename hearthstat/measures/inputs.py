@@ -60,8 +60,10 @@ def with_inputs(harvest: DataFrame, allocated: DataFrame) -> DataFrame:
     return lookup_first(harvest, allocated, [*PLOT, "crop"])
 
 
-def with_charged_inputs(harvest: DataFrame, allocated: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """`with_inputs`, but with those of every planting where the rules count a harvest once for each."""
+def with_charged_inputs(
+    harvest: DataFrame, allocated: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
+    """`with_inputs`, but of every planting where the rules count a harvest once for each."""
     if not any(wave.harvest_per_planting_seasons for wave in rules.waves):
         return with_inputs(harvest, allocated)
     repeated = rules.in_seasons(lambda wave: wave.harvest_per_planting_seasons)

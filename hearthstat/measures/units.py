@@ -120,7 +120,9 @@ def _with_crop_factor(records: DataFrame, factors: DataFrame) -> DataFrame:
     return join_lookup(records, factors.selectExpr(*keys, "kg AS crop_factor"), keys)
 
 
-def once_per_crop_entry(consumption: DataFrame, factors: DataFrame, codebook: DataFrame) -> DataFrame:
+def once_per_crop_entry(
+    consumption: DataFrame, factors: DataFrame, codebook: DataFrame
+) -> DataFrame:
     """Each food line once for every entry of its item whose crop has a factor, with that `crop`.
 
     That is what an unguarded join to the factors does. All other lines stay single.
@@ -139,7 +141,8 @@ def food_in_kg(
 ) -> DataFrame:
     """Food lines in kilograms, by the crop's factor or else the unit's, with the price per kg.
 
-    A line is of the crop that the codebook first gives for its item, unless it has a `crop` already.
+    A line is of the crop that the codebook first gives for its item, unless it has a `crop`
+    already.
     """
     food = consumption.where("basket = 'food'")
     if "crop" not in food.columns:

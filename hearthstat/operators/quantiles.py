@@ -92,7 +92,7 @@ def _clamped(value: str, column: int, targets: int) -> str:
 def _brackets(
     df: DataFrame, by: Sequence[str], probabilities: Mapping[str, Sequence[float]], copies: str
 ) -> DataFrame | None:
-    """Per oversized group, if any, `_low<i>_<j>` and `_high<i>_<j>` around quantile j of value i."""
+    """For any oversized group, `_low<i>_<j>` and `_high<i>_<j>` around quantile j of value i."""
     keys = [*by, "_column"]
     columns = {i: f"double({value})" for i, value in enumerate(probabilities)}
     values = df.select(*by, *named(_copies=copies), fan_out(["_column", "_value"], columns))

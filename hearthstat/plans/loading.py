@@ -54,7 +54,7 @@ def load_new_files(
 
 
 def _changed_files(before: DataFrame, now: DataFrame) -> DataFrame:
-    """The `file_id` and `wave` of the files that are in only one ledger, and whether each is `new`."""
+    """The `file_id` and `wave` of each file that only one ledger has, and whether it is `new`."""
     both = before.selectExpr("*", "false AS new").unionByName(now.selectExpr("*", "true AS new"))
     counted = both.groupBy("file_id", "wave").agg(*named(new="bool_or(new)", ledgers="count(*)"))
     return materialize(counted.where("ledgers = 1"))
@@ -99,8 +99,8 @@ def merge_food_revisits(
     """Replace items in the stored food table by the latest repeat interview that reports them.
 
     A ledger lists the files that are merged. Only a wave that gained or lost one is written, once,
-    so a run without news writes nothing. A wave that lost a file, or whose merge was stopped, starts
-    again from its first interviews.
+    so a run without news writes nothing. A wave that lost a file, or whose merge was stopped,
+    starts again from its first interviews.
     """
     store = open_store(spark, data_dir, output_dir, ("consumption",))
     lines = ingest_csv_files(spark, data_dir, store.root).where("code IS NOT NULL")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from hearthstat.files import Location
 from hearthstat.operators.relational import keep_first
+from hearthstat.runtime import working_tables
 from hearthstat.sources.schemas import SCHEMAS
 from hearthstat.sources.store import Store
 from hearthstat.sources.tables import table_path
@@ -44,7 +45,8 @@ def drain(
     mode: str = "append",
 ) -> None:
     """Hand every batch that has arrived to `handle`, keeping the checkpoint in the store."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    tidily = working_tables()(handle)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(tidily).trigger(availableNow=True)
     query = writer.start(checkpointLocation=store.path(f"_streams/{name}"))
     try:
         query.awaitTermination()

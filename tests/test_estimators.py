@@ -118,10 +118,14 @@ def test_categorical_coefficients_with_one_factor_collinear_levels_or_no_rows(sp
 
 
 def test_any_factor_may_have_thousands_of_levels_and_the_outcome_a_large_mean(spark):
-    table = spark.range(20_000).selectExpr("id % 3 AS a", "id div 4 AS b", "hash(id) / 1e9 + id % 3 y")
+    table = spark.range(20_000).selectExpr(
+        "id % 3 AS a", "id div 4 AS b", "hash(id) / 1e9 + id % 3 y"
+    )
     shifted = table.selectExpr("*", "explode(array(0, 1e9)) AS shift")
     fits = categorical.compare_factor_models(
-        shifted.selectExpr("a", "b", "shift", "y + shift AS y"), "y", {("a", "b"): "true"}, ["shift"]
+        shifted.selectExpr(
+            "a", "b", "shift", "y + shift AS y"
+        ), "y", {("a", "b"): "true"}, ["shift"]
     )
     values = pd.get_dummies(table.toPandas(), columns=["a"], drop_first=True, dtype=float)
     within = values.drop(columns="b") - values.groupby("b").transform("mean")
@@ -145,7 +149,9 @@ def test_every_one_of_very_many_levels_gets_its_shrunk_effect(spark, tmp_path):
     table = spark.range(300_000).selectExpr("id AS place", "exp(5 + if(id % 2 = 0, 3, -3)) AS y")
     model = LogLinearModel("y", ["place"], shrinkage=2.0)
     predicted = model.fit_and_predict(table, table, str(tmp_path / "model"), "guess")
-    logs = predicted.selectExpr("place % 2 AS odd", "round(ln(guess), 6) AS log").groupBy(1, 2).count()
+    logs = predicted.selectExpr(
+        "place % 2 AS odd", "round(ln(guess), 6) AS log"
+    ).groupBy(1, 2).count()
     assert rows(logs) == [(0, 6, 150_000), (1, 4, 150_000)]
 
 
@@ -153,7 +159,9 @@ def test_the_ridge_fit_is_the_exact_one(spark, tmp_path):
     random = np.random.default_rng(7)
     table = pd.DataFrame({"a": random.integers(0, 9, 80), "b": random.integers(0, 3, 80)})
     table = table.assign(x=random.normal(size=80), y=random.lognormal(size=80), row_id=range(80))
-    design = pd.get_dummies(table[[*"abx"]], columns=[*"ab"], dtype=float).assign(one=1.0).to_numpy()
+    design = pd.get_dummies(
+        table[[*"abx"]], columns=[*"ab"], dtype=float
+    ).assign(one=1.0).to_numpy()
     penalty = np.diag([2.0] * (design.shape[1] - 1) + [0.0])
     fit = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(table["y"]))
     given, model = spark.createDataFrame(table), LogLinearModel("y", ["a", "b"], ["x"])

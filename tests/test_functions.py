@@ -50,7 +50,9 @@ def test_division_by_zero_and_infinities_are_missing(spark):
     inverse = arithmetic.ratio("1", "x")
     assert evaluate(spark, "x double", [2, 0, None], inverse) == [0.5, None, None]
     odd = [1, math.inf, -math.inf, math.nan]
-    assert evaluate(spark, "x double", odd, to_column(arithmetic.finite("x"))) == [1, None, None, None]
+    assert evaluate(spark, "x double", odd, to_column(arithmetic.finite("x"))) == [
+        1, None, None, None
+    ]
 
 
 def test_recoding_is_simultaneous(spark):

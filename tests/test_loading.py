@@ -201,7 +201,9 @@ def test_a_merge_writes_only_the_waves_with_new_files_and_stages_nothing(spark,
     merged, stored = merge(files)
     assert merged == [(2013, 70), (2015, 90)]
     written = {str(file.parent.relative_to(tmp_path / "out")) for file in stored - first[1]}
-    assert written == {"food/wave=2015", "csv_revisits/wave=2015", "food_files", "csv_revisits_files"}
+    assert written == {
+        "food/wave=2015", "csv_revisits/wave=2015", "food_files", "csv_revisits_files"
+    }
 
 
 def test_a_number_may_have_any_digits_while_it_is_finite(spark):

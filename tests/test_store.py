@@ -117,7 +117,9 @@ def test_a_growing_panel_resumes_in_any_order_and_takes_a_corrected_wave(
 
 def test_a_growing_panel_notices_a_moved_value_a_damaged_wave_and_a_sixth(spark, tmp_path):
     def load(*records):
-        pq.write_table(arrow_module("companion_panel", records, hh=1), tmp_path / "companion_panel.parquet")
+        pq.write_table(
+            arrow_module("companion_panel", records, hh=1), tmp_path / "companion_panel.parquet"
+        )
         summary = growing_panel.panel_wave_upsert(spark, str(tmp_path), str(tmp_path / "out"))
         return rows(summary, "first_wave", "last_wave", "mean_ctotal", "mean_inctotal")
 

@@ -5,10 +5,24 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from hearthstat.analysis import decomposition, farming, price_levels
-from hearthstat.measures import assembly, farm, geography, inputs, money, people, prices, units
+from hearthstat.analysis import decomposition, farming, inequality, land_prices, price_levels
+from hearthstat.measures import (
+    assembly,
+    farm,
+    geography,
+    income,
+    inputs,
+    land,
+    livestock,
+    money,
+    panels,
+    people,
+    prices,
+    units,
+)
+from hearthstat.plans.households import household_reserves
 from hearthstat.plans.slips import household_slip_audit
-from hearthstat.plans.study import INPUTS
+from hearthstat.plans.study import INPUTS, Study
 from tests.support import arrow_module, close_to, codebook, column, frame, module, rows
 
 DOLLAR = 2586.89
@@ -45,7 +59,9 @@ def test_a_harvest_is_worth_its_takings_and_what_was_kept_but_not_its_seed(spark
 
 
 def test_producer_prices_lose_their_top_and_implausible_medians(spark):
-    sales = [("a", 100, 1), ("a", 600, 2), ("b", 40, 1), ("b", 90_000, 1), (None, 500, 1), ("a", 5, 0)]
+    sales = [
+        ("a", 100, 1), ("a", 600, 2), ("b", 40, 1), ("b", 90_000, 1), (None, 500, 1), ("a", 5, 0)
+    ]
     placed = frame(spark, "county string, value_sells double, sell_kg double", sales).selectExpr(
         "*", "2009 AS wave", "explode(array(1, 2)) AS season", "'Maize' AS crop",
         "1 AS price_region", "'d' AS district", "1D AS sell_units",
@@ -59,7 +75,12 @@ def test_producer_prices_lose_their_top_and_implausible_medians(spark):
 
 def test_hired_services_are_a_cost_only_in_some_waves(spark):
     farms = frame(spark, "wave int", [2010, 2011]).selectExpr("*", "'1' AS hh")
-    tools = module(spark, "hh_records", [{"wave": 2010, "farm_capital": 70, "rent_tools_cost": 64}], form="tool")
+    tools = module(
+        spark,
+        "hh_records",
+        [{"wave": 2010, "farm_capital": 70, "rent_tools_cost": 64}],
+        form="tool",
+    )
     holdings = farm.farm_holdings(
         farms.selectExpr("*", "1000D AS crop_revenue", "0D AS stored_crops"),
         farms.selectExpr("*", "5D AS profit_lvstk", "if(wave = 2010, 30D, NULL) AS wealth_lvstk"),
@@ -118,7 +139,9 @@ def test_inputs_take_the_median_price_and_are_split_by_share(spark):
         {"plot": 3, "org_bought": 0, "org_paid": 99},
     ]
     planting = module(spark, "planting", [{"share_pct": 25}, {}], plot=1, total_area=2)
-    split = inputs.allocate_inputs(planting, inputs.value_inputs(module(spark, "plot_inputs", plots)))
+    split = inputs.allocate_inputs(
+        planting, inputs.value_inputs(module(spark, "plot_inputs", plots))
+    )
     assert rows(split, "area", "org_fert", "hhlabor") == [(0.5, 12.5, 2), (2, 50, 8)]
 
 
@@ -127,6 +150,109 @@ def test_money_becomes_dollars_of_2013(spark):
     assert column(money.deflate(amounts, ["x"]), "x", "wave") == pytest.approx([1, 3])
 
 
+def test_food_takes_its_crops_factor_or_else_its_units(spark):
+    lists = codebook(spark, ("food", 101, "maize", "Maize"), ("unit", 901, "heap"))
+    weights = frame(spark, "crop string, kg double", [("Maize", 2), ("Beans", 4), ("Yam", 9)])
+    factors = weights.selectExpr("*", "901 AS unit", "2009 AS wave", "kg AS kg_median")
+    fallbacks = units.unit_fallbacks(factors, lists)
+    assert rows(fallbacks) == [(901, "heap", 4, "median")]
+    bought = {"basket": "food", "unit": 901, "purch_quant": 3, "purch_value": 60}
+    lines = module(spark, "consumption", [{"code": 101}, {"code": 102}], **bought)
+    food = units.food_in_kg(lines, factors, fallbacks, lists)
+    assert rows(food, "code", "purch_kg", "price") == [(101, 6, 10), (102, 12, 5)]
+
+
+def test_a_household_without_a_place_counts_only_in_the_national_price(spark):
+    paid = frame(spark, "hh string, price double", [("1", 10), ("1", 10), ("1", 40), ("2", 90)])
+    cover = module(spark, "cover", [{"district_code": 1, "region": 2}])
+    places = geography.resolve_geography(cover, codebook(spark, ("district", 1, "Oak")))
+    found = prices.consumer_prices(paid.selectExpr("*", "2009 AS wave", "101 AS code"), places)
+    assert rows(found, "place", "price", "reports") == [
+        ("2", 10, 3), ("Oak", 10, 3), ("all", 25, 4)
+    ]
+
+
+def test_a_subcounty_keeps_the_county_first_reported(spark):
+    sheets = [
+        {"county": "B"}, {"county": "A"}, {"county": "A"}, {"wave": 2013, "subcounty": "MILL"}
+    ]
+    found = geography.subcounty_lookup(module(spark, "cover", sheets, subcounty="Mill"))
+    assert rows(found) == [("MILL", "B", 2, 3, 1)]
+
+
+def test_fees_are_averaged_per_adviser_and_business_losses_stay(spark):
+    fees = [{"code": 1, "fee": 10}, {"code": 1, "fee": 30}, {"code": 2, "fee": 5}, {"fee": 99}]
+    firms = [{"months": 3, "revenue": 10, "costs": [4, None, 2]}, {"months": 2, "costs": [9]}]
+    records = module(
+        spark, "hh_records", fees + [{"form": "firm", **f} for f in firms], form="extension"
+    )
+    nothing = frame(spark, "wave int, hh string, wealth double, animal_own double", [])
+    assert rows(livestock.livestock_account(nothing, records, nothing), "extension_fees") == [(25,)]
+    assert rows(income.business_income(records), "bs_revenue", "bs_profit") == [(30, -6)]
+
+
+def test_panels_keep_the_first_of_two_households_under_one_id(spark):
+    links = [(2011, "7.0", 7, 1), (2013, "late", 7, 9), (2013, "early", 7, 5), (2013, "x", None, 6)]
+    crosswalk = frame(spark, "wave int, hh string, linked_hh long, first_row long", links)
+    households = panels.household_panel(crosswalk.select("wave", "hh"), crosswalk)
+    assert rows(households, "hh", "source_hh", "waves_seen") == [(7, "7.0", 2), (7, "early", 2)]
+
+    harvests = crosswalk.where("hh IN ('early', 'x')").selectExpr(
+        "first_row AS row_id", "wave", "2 AS season", "hh", "1 AS plot", "'Maize' AS crop",
+        "1 AS region", "0 AS urban", "80D AS total2_kg", "2D AS area", "3D AS hhlabor",
+        f"{6 * DOLLAR}D AS revenue", f"{DOLLAR}D AS org_fert", f"{DOLLAR}D AS trans_cost",
+    )
+    records = farm.plot_crop_records(with_nulls(harvests, *inputs.CROP_COSTS, "hired_labor"))
+    found = rows(panels.plot_crop_panel(records, crosswalk), *"hh t y m l kg_over_area".split())
+    assert found == [pytest.approx((7, 7, 6, 2, 3, 40))]
+
+
+def test_uses_of_the_harvest_are_shares_of_its_total(spark):
+    ddl = "total_kg double, sell_kg double, cons_kg double, sowing_kg double"
+    kg = frame(spark, ddl, [(60, 10, 30, 5), (40, None, 20, 15)]).selectExpr(
+        "*", "2009 wave", "1 hh"
+    )
+    found = farming.harvest_disposition(with_nulls(kg, *(f"{u}_kg" for u in units.HARVEST_USES)))
+    figures = ("sell_share", "cons_share", "reuse_share", "sell_yes", "cons_yes")
+    assert rows(found, *figures) == [(0.1, 0.5, 0.2, False, True)]
+
+
+def test_a_wage_of_zero_is_no_participation(spark):
+    wages = frame(spark, "wage_total double", [0, 10, 30, None]).selectExpr(
+        "*", "2009 wave", "0 urban", "2 familysize", "1D ctotal", "1D inctotal", "1D wtotal"
+    )
+    table = inequality.composition_table(with_nulls(wages, *inequality.REPORTED_COMPONENTS))
+    found = table.where("component = 'wage_total' AND subsample = 'rural'")
+    expected = [("capita", 10, "50%"), ("household", 20, "50%")]
+    assert rows(found, "basis", "mean_value", "participation_text") == expected
+
+
+def test_land_is_priced_by_medians_in_and_out_of_sample(spark):
+    stated = [(2009, 50, False), (2010, 100, False), (2010, 300, False), (2010, 9000, True)]
+    parcels = frame(spark, "wave int, p_acre double, outlier boolean", stated).selectExpr(
+        "*", "bigint(p_acre) AS row_id", "'1' AS hh", "'d' AS district", "'c' AS county",
+        "2D AS land_size", "2 * p_acre AS sell_value", *(
+            f"1 AS {each}" for each in land.ATTRIBUTES
+        ),
+    )
+    found = land_prices.validate_imputation(parcels, land.fit_land_prices(parcels))
+    assert rows(
+        found.where("measure = 'value'"), "trial", "n", "mean_reported", "mean_imputed"
+    ) == [
+        ("2009_in", 1, 100, 100),
+        pytest.approx(("2009_out", 1, 100, 400 * 0.709890102 / 0.77845969)),
+        ("2010_in", 2, 400, 400),
+    ]
+
+
+def test_reserves_are_counted_in_months_of_consumption(spark, tmp_path):
+    waves = frame(spark, "hh int, liquid_wealth double, ctotal double", [(1, 300, 1200), (2, 5, 0)])
+    stored = with_nulls(waves.selectExpr("*", "2009 AS wave"), *assembly.RESERVES)
+    folders = str(tmp_path), str(tmp_path / "out")
+    Study(spark, *folders).store.write("household_waves", stored)
+    assert column(household_reserves(spark, *folders), "months_covered", "hh") == [3, None]
+
+
 def test_quintile_shares(spark):
     panel = spark.range(1, 11).selectExpr(
         "2009 AS wave", "double(id) ctotal", "double(11 - id) inctotal", "double(id * id) wtotal"
@@ -150,7 +276,9 @@ def test_inequality_lies_wholly_between_or_wholly_within_places(spark):
 
 
 def test_an_equal_source_adds_nothing_to_the_gini(spark):
-    earners = frame(spark, "hh long, crop_revenue double, wage_total double", [(1, 1, None), (2, 1, 2)])
+    earners = frame(
+        spark, "hh long, crop_revenue double, wage_total double", [(1, 1, None), (2, 1, 2)]
+    )
     panel = with_nulls(earners.selectExpr("*", "2009 AS wave"), *decomposition.INCOME_SOURCES)
     found = decomposition.income_source_inequality(panel).where("income_share > 0")
     assert rows(found, "source", "income_share", "concentration", "contribution") == [
@@ -160,7 +288,9 @@ def test_an_equal_source_adds_nothing_to_the_gini(spark):
 
 
 def test_food_prices_are_weighted_by_the_national_budget(spark):
-    spent = [{"code": 1, "purch_value": 1}, {"code": 2, "own_value": 3}, {"code": 3, "gift_value": 4}]
+    spent = [
+        {"code": 1, "purch_value": 1}, {"code": 2, "own_value": 3}, {"code": 3, "gift_value": 4}
+    ]
     shares = price_levels.food_budget_shares(module(spark, "consumption", spent, basket="food"))
     medians = [("nation", 1, 10), ("nation", 2, 10), ("county", 1, 160), ("county", 2, 10)]
     table = frame(spark, "geo_level string, code int, price double", medians)
@@ -170,7 +300,9 @@ def test_food_prices_are_weighted_by_the_national_budget(spark):
 
 def test_yields_farm_sizes_and_profits(spark):
     records = [(2009, 2, 10, 100), (2009, 4, 20, 300), (2010, 10, 0, None)]
-    plots = frame(spark, "wave int, area double, y double, kg_over_area double", records).selectExpr(
+    plots = frame(
+        spark, "wave int, area double, y double, kg_over_area double", records
+    ).selectExpr(
         "*", "1L hh", "'Maize' crop", "1 season", "2 t", "y / area AS y_over_area", "1D m", "1D l"
     )
     assert rows(farming.crop_yields(plots)) == [("Maize", 2009, 1, 2, 2, 150, 200, 250, 5)]
