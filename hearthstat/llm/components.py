@@ -10,7 +10,7 @@ from hearthstat.runtime import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` at an end `a` or `b` of a link, a `component` that it shares with all it reaches.
+    """For each `node` at an end `a` or `b` of a link, the `component` of all that it reaches.
 
     In each round every node joins the first of itself and its neighbours in a fresh pseudorandom
     order. That removes a constant share of the nodes even of a long chain, so the rounds are

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.expressions import derive, named
+from hearthstat.functions.expressions import named
 from hearthstat.llm import documents
 from hearthstat.llm.batches import as_bytes, broadcast, expand_ranges, map_chunks, run_starts
 from hearthstat.llm.documents import KEY
@@ -142,8 +142,9 @@ class _Index:
         lengths = np.minimum(ends - starts, matching.passage)
         self.needed[places] = matching.shared_grams(lengths)[owner]
         self.shift = 64 - (4 * len(places) + 1).bit_length()
-        slots = np.bincount((self.hashes >> self.shift).astype(int), minlength=2 ** (64 - self.shift))
-        self.first_of_slot = np.append(0, np.cumsum(slots)).astype(np.int32)
+        slots = (self.hashes >> self.shift).view(np.int64)
+        sizes = np.bincount(slots, minlength=2 ** (64 - self.shift))
+        self.first_of_slot = np.append(0, np.cumsum(sizes)).astype(np.int32)
 
     def search(self, texts: Sequence[bytes]) -> np.ndarray:
         """The rows, items and fewest edits of each pair of a text and an item that it leaks."""
@@ -162,7 +163,8 @@ class _Index:
     def _normalize(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' folded code points in one array, and where each starts and ends in it."""
         decoded = [text.decode(errors="replace") for text in texts]
-        chars = self.folding[np.frombuffer("\0".join(["", *decoded, ""]).encode("utf-32-le"), "<u4")]
+        joined = "\0".join(["", *decoded, ""])
+        chars = self.folding[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
         chars[np.cumsum([0, *(len(text) + 1 for text in decoded)])] = _BETWEEN_TEXTS
         chars = chars[np.append(True, (chars[1:] != ord(" ")) | (chars[:-1] > ord(" ")))]
         breaks = np.flatnonzero(chars == _BETWEEN_TEXTS)
@@ -228,7 +230,8 @@ class _Index:
         cost = np.where((consumed >= text_start) & (consumed <= text_end), 0, unreachable)
         edits = np.empty(len(passage), np.int64)
         for step in range(lengths.max()):
-            differs = chars.take(consumed, mode="clip") != self.chars.take(start + step, mode="clip")
+            wanted = self.chars.take(start + step, mode="clip")
+            differs = chars.take(consumed, mode="clip") != wanted
             skipped = cost[1:] + 1
             cost, consumed = cost + differs, consumed + 1
             np.minimum(cost[:-1], skipped, out=cost[:-1])

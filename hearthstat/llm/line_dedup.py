@@ -40,7 +40,7 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 32)
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 32) -> DataFrame:
-    """Per document: `doc_id`, the `text` without later copies, `n_lines` before, and the `runs` cut.
+    """Per document: `doc_id`, the `text` without later copies, `n_lines` before and `runs` cut.
 
     `repeated_line_runs` says what goes. A text that loses every line becomes empty, and a null
     text stays null. Repeated rows get equal results.

@@ -1,9 +1,9 @@
 """Mixing sources to target weights, as shards of fixed-length blocks of tokens.
 
-Each source's documents are laid end to end in a pseudorandom order and cut into blocks. Every output
-shard draws how many of its slots each source fills. A source's slots run through a pseudorandom
-permutation of its blocks, a new one in each epoch, and slots meet blocks in a join by that index.
-Only indexes are shuffled until `block_texts` is asked for the words themselves.
+Each source's documents are laid end to end in a pseudorandom order and cut into blocks. Every
+output shard draws how many of its slots each source fills. A source's slots run through a
+pseudorandom permutation of its blocks, a new one in each epoch, and slots meet blocks in a join by
+that index. Only indexes are shuffled until `block_texts` is asked for the words themselves.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ def mix_sources(
 
     A target stops at `max_epochs` times the source's size, and the excess goes to the others by
     weight. Each source gives exactly its target, rounded: the block at its end and the last one it
-    gives may be short. Shards hold about `shard_blocks` blocks. The same input and seed give the same
-    mix, however it is partitioned.
+    gives may be short. Shards hold about `shard_blocks` blocks. The same input and seed give the
+    same mix, however it is partitioned.
 
     Null and empty texts have size 0. Null is a source like any other, and a source without a
     weight gives nothing. Rows equal in id, source and text are one document.

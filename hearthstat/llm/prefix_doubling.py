@@ -19,10 +19,10 @@ from hearthstat.runtime import materialize
 
 
 def suffix_array(symbols: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each suffix's `place` in sorted order, and `shared`: its common prefix with the one before.
+    """Add each suffix's sorted `place`, and the length of prefix `shared` with the one before.
 
-    `symbols` has a long `symbol` for each consecutive `position` of each sequence `by`. Suffixes end
-    with their sequence, and equal suffixes are ordered by `by`. Other columns are kept.
+    `symbols` has a long `symbol` for each consecutive `position` of each sequence `by`. Suffixes
+    end with their sequence, and equal suffixes are ordered by `by`. Other columns are kept.
     """
     ordered = numbered(_name_prefixes(symbols, by), ["names", *by, "position"], "place")
     reaches = _irreducible_reaches(ordered, by)

@@ -48,8 +48,10 @@ _PSEUDO_LABEL_WEIGHT = 0.25
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Intercept and slopes of each calibrated view and of their combination, and each round's
-    number of pseudo-labels that each view received."""
+    """The intercept and slopes of each calibrated view, and of their combination.
+
+    `exchanged` has the number of pseudo-labels that each view received in each round.
+    """
 
     views: dict[str, np.ndarray]
     combination: np.ndarray
@@ -133,7 +135,7 @@ def _pseudo_labels(
     confidence: float,
     quotas: list[int],
 ) -> dict[str, pa.Table]:
-    """For each view, up to a quota of the documents that the other is sure are bad, and are good."""
+    """For each view, up to a quota of the documents of each class that the other is sure of."""
     scored = derive(unlabelled, **{view: _logit(F.col(view), fit) for view, fit in views.items()})
     opinions = scored.unpivot(KEY, list(views), "teacher", "logit")
     sure = opinions.where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
@@ -167,7 +169,8 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table) -> tuple[np.ndarr
         logits[left_out] = fit[0] + x[left_out] @ fit[1:]
         mean_fit += fit / _FOLDS
     shift, scale = fit_logistic(logits[real, None], labels[real], 1.0)
-    return np.append(shift + scale * mean_fit[0], scale * mean_fit[1:]), shift + scale * logits[real]
+    calibrated = np.append(shift + scale * mean_fit[0], scale * mean_fit[1:])
+    return calibrated, shift + scale * logits[real]
 
 
 def _views() -> Column:
@@ -181,7 +184,7 @@ def _views() -> Column:
 
 
 def _content(text: bytes) -> np.ndarray:
-    """Variety and length of the words, then the roots of the shares of character pairs and words."""
+    """Variety and length of the words, then root shares of character pairs and of words."""
     words = text.split()
     n_words = max(len(words), 1)
     hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))

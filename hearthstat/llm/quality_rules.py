@@ -96,8 +96,9 @@ def apply_quality_rules(
     narrowest = F.coalesce(*(f"level_{level}" for level in range(len(_LEVELS)))).alias("quartiles")
     judged = measured.join(lookup_side(chosen.select(*groups, narrowest)), list(groups), "left")
 
+    repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
     verdicts = named(
-        base_failed=f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words",
+        base_failed=f"n_words < {min_words} OR {repetitive}",
         failed_rules=f"array_compact({array_of(_failure(each, reach) for each in signals)})",
     )
     result = judged.select("doc_id", *COUNTS, *verdicts)
@@ -140,7 +141,7 @@ def _failure(signal: Signal, reach: float) -> str:
     margin = f"{literal(float(reach))} * ({upper} - {lower})"
     above = f"{signal.value} > {upper} + greatest({margin}, double('{signal.slack_above}'))"
     below = f"{signal.value} < {lower} - greatest({margin}, double('{signal.slack_below}'))"
-    return f"CASE WHEN n_words = 0 THEN NULL WHEN {above} OR {below} THEN {literal(signal.name)} END"
+    return f"if(n_words = 0, NULL, if({above} OR {below}, {literal(signal.name)}, NULL))"
 
 
 def _counts(text: bytes) -> tuple[int, ...]:

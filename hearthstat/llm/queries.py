@@ -50,7 +50,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the chance that it is toxic, learnt without the labels of held-out documents."""
+    """Per document, the chance that it is toxic, learnt without the held-out labels."""
     docs, held_out = read(spark, data_dir), in_fold(CLASSIFIER_FOLD)
     model = fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
@@ -107,7 +107,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the chance that it is good, learnt without the labels of held-out documents."""
+    """Per document, the chance that it is good, learnt without the held-out labels."""
     docs, held_out = read(spark, data_dir), in_fold(CLASSIFIER_FOLD)
     model = fit_quality(docs, read(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, model).withColumn("held_out", held_out)

@@ -31,8 +31,9 @@ def near_copy_groups(
 
     A bit of the fingerprint is set if it is in over half of the XXH64 hashes of the text's word
     shingles, with A to Z lower-cased. A shorter text is one shingle, and a text without words, or
-    null, has fingerprint 0. Fingerprints within `radius` bits are linked, and all that links lead to
-    are one `group`. `component_id` is its smallest id, and null if none of its documents has one.
+    null, has fingerprint 0. Fingerprints within `radius` bits are linked, and all that links lead
+    to are one `group`. `component_id` is its smallest id, and null if none of its documents has
+    one.
 
     Equal fingerprints are searched once. `max_bucket` bounds a task's work and never the result.
     """
@@ -106,8 +107,8 @@ def _smallest_ids(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
 def _links(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Links that connect what the close pairs connect: at most one per member of each bucket.
 
-    A bucket over `max_bucket` is covered again on the bits that it leaves free. That fixes over half
-    of them each time, so buckets soon have no room for so many different fingerprints.
+    A bucket over `max_bucket` is covered again on the bits that it leaves free. That fixes over
+    half of them each time, so buckets soon have no room for so many different fingerprints.
     """
     bucket, shared = ["mask", "bits"], []
     crowded, fixed = derive(prints, mask="fingerprint & 0"), [0]

@@ -70,7 +70,9 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(scattered, monkey
 
 def test_held_out_sentences_beat_their_own_words_in_another_order(spark):
     draw = random.Random(1)
-    slots = [["the", "a"], ["cat", "dog", "hen"], ["sees", "likes"], ["some", "no"], ["corn", "rain"]]
+    slots = [
+        ["the", "a"], ["cat", "dog", "hen"], ["sees", "likes"], ["some", "no"], ["corn", "rain"]
+    ]
     texts = [" ".join(draw.choice(slot) for slot in slots * 3) for _ in range(110)]
     model = fit_language_model(corpus(spark, texts[10:]))
     jumbled = [" ".join(reversed(text.split())) for text in texts[:10]]

@@ -15,7 +15,9 @@ CLEAN, JUNK = range(100, 160), range(200, 220)
 def folder(spark, tmp_path_factory):
     documents = [(n, f"{prose(n, 120, 30)}\n{NOTICE}", "en", f"site{n % 3}") for n in CLEAN]
     documents += [(n, prose(n, 120).replace(" ", "$$$ "), "en", "site0") for n in JUNK]
-    documents += [(300, prose(101, 120, 30).replace("\n", " ")), (301, f"{prose(0, 90, 30)} {ITEM}")]
+    documents += [
+        (300, prose(101, 120, 30).replace("\n", " ")), (301, f"{prose(0, 90, 30)} {ITEM}")
+    ]
     labels = [(n, int(n not in JUNK)) for n in [*range(8), *CLEAN[::2], *JUNK[::2], 300]]
     tables = {
         "documents": odd_corpus(spark, documents + odd_rows()),

@@ -14,7 +14,9 @@ def page(n):
     text = prose(n, 60 + n % 90, 20)
     if n % 4:
         return text
-    spoil = [lambda word: f"{word}$$$", lambda word: f"{word.upper()}!!", lambda word: f"{word} " * 9]
+    spoil = [
+        lambda word: f"{word}$$$", lambda word: f"{word.upper()}!!", lambda word: f"{word} " * 9
+    ]
     return " ".join(map(spoil[n % 3], text.split()))
 
 

@@ -3,7 +3,13 @@
 import numpy as np
 import pytest
 
-from hearthstat.llm.quality_rules import COUNTS, Signal, apply_quality_rules, sketch, sketch_quartiles
+from hearthstat.llm.quality_rules import (
+    COUNTS,
+    Signal,
+    apply_quality_rules,
+    sketch,
+    sketch_quartiles,
+)
 from tests.llm.support import corpus, odd_corpus, odd_rows, prose
 from tests.support import frame, rows
 
@@ -19,7 +25,9 @@ def test_counts_and_base_rules(spark):
     ]
     found = rows(apply_quality_rules(corpus(spark, texts)), "doc_id", *COUNTS[:5], "base_failed")
     assert found[:2] == [(0, 14, 19, 3, 1, 12, True), (1, 4, 8, 0, 0, 4, True)]
-    assert [(row[1], *row[5:]) for row in found[2:]] == [(49, 0, True), (60, 30, False), (59, 30, True)]
+    assert [(row[1], *row[5:]) for row in found[2:]] == [
+        (49, 0, True), (60, 30, False), (59, 30, True)
+    ]
 
 
 def test_merged_sketches_give_quartiles_within_a_hundredth(scattered):

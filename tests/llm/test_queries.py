@@ -1,4 +1,4 @@
-"""The corpus jobs on the shared tables: against SQL where it applies, else against held-out labels."""
+"""The corpus jobs on the shared tables, against SQL, brute force or held-out labels."""
 
 import os
 import zlib

@@ -40,7 +40,9 @@ def test_chains_and_hubs_are_one_component_each(scattered):
     links = [(n, n + 1) for n in range(12)] + [(100, n) for n in range(101, 140)] + [(7, 7)]
     found = rows(connected_components(frame(scattered, "a long, b long", links)))
     assert [node for node, _ in found] == [*range(13), *range(100, 140)]
-    assert len({(node < 100, label) for node, label in found}) == len(dict(map(reversed, found))) == 2
+    assert len(
+        {(node < 100, label) for node, label in found}
+    ) == len(dict(map(reversed, found))) == 2
 
 
 def test_groups_match_all_pairs_even_when_buckets_overflow(scattered):
