@@ -70,7 +70,7 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8. Splitting and lower-casing bytes touches only ASCII characters."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def split_words(texts: pa.Array) -> Words:

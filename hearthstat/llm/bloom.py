@@ -1,8 +1,8 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007), built and stored in shards.
 
-A key that was counted c times is inserted as (key, 1), (key, 2), ... up to 1 + floor(log2 c). Asking
-for these in turn until one is absent gives back the count within a factor of two, never less. Most
-n-grams are rare, so each takes little more than one byte.
+A key that was counted c times is inserted as (key, 1), (key, 2), ... up to 1 + floor(log2 c).
+Asking for these in turn until one is absent gives back the count within a factor of two, never
+less. Most n-grams are rare, so each takes little more than one byte.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 from hearthstat.llm.batches import scramble
 
 _MAX_LEVEL = 64
+_KEYS_AT_ONCE = 16_000
 
 
 def quantize(counts: np.ndarray) -> np.ndarray:
@@ -25,7 +26,7 @@ def quantize(counts: np.ndarray) -> np.ndarray:
 
 def typical_count(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that have each level."""
-    return np.where(levels > 0, (3 * 2.0 ** (levels - 1.0) - 1) / 2, 0.0)
+    return np.append(0.0, (3 * 2.0 ** np.arange(_MAX_LEVEL) - 1) / 2)[levels]
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -61,6 +62,12 @@ class BloomFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """For each key, how many levels in a row the filter holds."""
+        # A few sorted keys at a time touch only a few shards, which suits the processor's cache.
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        parts = np.array_split(distinct, len(distinct) // _KEYS_AT_ONCE + 1)
+        return np.concatenate([self._probe(part) for part in parts])[inverse]
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         levels, asked = np.zeros(len(keys), np.int8), np.arange(len(keys))
         shards = shard_of(keys, len(self.starts) - 1)
         starts, sizes = self.starts[shards], np.diff(self.starts)[shards]

@@ -42,9 +42,10 @@ _GRAMS_PER_SHARD = 1_000_000
 
 
 class Tokens(NamedTuple):
-    """Texts as token hashes, each between two end tokens, with every token's row and place."""
+    """Texts between two end tokens each: every token's row, place, and code in a list of hashes."""
 
-    hashes: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
     rows: np.ndarray
     places: np.ndarray
 
@@ -144,25 +145,31 @@ def score_texts(
     """
     smoothing, context = model.smoothing, docs.sparkSession.sparkContext
     common = model.vocabulary.where(F.col("count") >= smoothing.train_tokens / max_common_tokens)
-    common = context.broadcast(common.toArrow().combine_chunks())
-    baseline = chunked_udf(
-        lambda texts: _common_part(texts, common.value),
-        "struct<n_tokens: long, n_common: long, log_counts: double, rare: array<long>>",
-    )
+    common = context.broadcast(common.toArrow().sort_by("token").combine_chunks())
     in_reach = (model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_filter_bytes
-    if in_reach:
-        whole = context.broadcast(vars(_whole_filter(model)))
-        modelled = chunked_udf(
-            lambda texts: _probe_here(texts, BloomFilter(**whole.value), smoothing), "double"
-        )
-    else:
-        modelled = chunked_udf(partial(_gram_lists, order=smoothing.order), "array<long>")
-    rows = docs.select(
-        documents.doc_id(), *named(base=baseline(documents.text()), ours=modelled(documents.text()))
+    whole = context.broadcast(vars(_whole_filter(model))) if in_reach else None
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        tokens = tokenize(texts)
+        fields = _common_part(tokens, common.value)
+        if in_reach:
+            fields["ours"] = _probe_here(tokens, BloomFilter(**whole.value), smoothing)
+        else:
+            fields["ours"] = _gram_lists(tokens, smoothing.order)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    found = chunked_udf(
+        look_up,
+        "struct<n_tokens: long, n_common: long, log_counts: double, rare: array<long>, "
+        f"ours: {'double' if in_reach else 'array<long>'}>",
+    )
+    rows = docs.select(documents.doc_id(), found(documents.text()).alias("found"))
+    rows = materialize(
+        rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*")
+    )
+    scored = derive(rows, score="ours") if in_reach else rows.join(
+        _probe_shards(rows, model), "row"
     )
-    row = F.monotonically_increasing_id().alias("row")
-    rows = materialize(rows.select(row, "doc_id", "base.*", "ours"))
-    scored = derive(rows, score="ours") if in_reach else rows.join(_probe_shards(rows, model), "row")
 
     rare = rows.select("row", F.explode("rare").alias("token")).join(model.vocabulary, "token")
     sums = named(n_rare="count(*)", rare_logs=f"sum(log10(`count` / {ADDED_COUNT}D + 1))")
@@ -184,16 +191,16 @@ def tokenize(texts: pa.Array) -> Tokens:
     sizes = np.bincount(words.rows, minlength=len(texts)) + 2
     rows, places = expand_ranges(np.zeros_like(sizes), sizes)
     known = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)
-    hashes = np.full(len(rows), _END, np.uint64)
-    hashes[np.arange(len(words.rows)) + 2 * words.rows + 1] = known[words.codes]
-    return Tokens(hashes, rows, places)
+    codes = np.full(len(rows), len(known))
+    codes[np.arange(len(words.rows)) + 2 * words.rows + 1] = words.codes
+    return Tokens(np.append(known, np.uint64(_END)), codes, rows, places)
 
 
 def gram_keys(tokens: Tokens, order: int) -> np.ndarray:
     """For each order, the key of the n-gram that ends at each token, where its text has one."""
-    keys = [tokens.hashes]
+    keys = [tokens.vocabulary[tokens.codes]]
     for length in range(2, order + 1):
-        longer = scramble(np.roll(keys[-1], 1)) + tokens.hashes
+        longer = scramble(np.roll(keys[-1], 1)) + keys[0]
         keys.append(np.where(tokens.places >= length - 1, longer, _NO_GRAM))
     return np.stack(keys)
 
@@ -206,7 +213,7 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_tokens(chunk: pa.RecordBatch) -> list:
     tokens = tokenize(chunk["text"])
-    return list(_tally(tokens.hashes[tokens.places > 0].view(np.int64)))
+    return [tokens.vocabulary.view(np.int64), np.bincount(tokens.codes[tokens.places > 0])]
 
 
 def _count_grams(chunk: pa.RecordBatch, order: int, n_shards: int) -> list:
@@ -219,35 +226,39 @@ def _count_grams(chunk: pa.RecordBatch, order: int, n_shards: int) -> list:
     return [shards[starts], *([part.tobytes() for part in parts] for parts in packed)]
 
 
-def _common_part(texts: pa.Array, common: pa.Table) -> pa.Array:
-    tokens = tokenize(texts)
-    rows, hashes = tokens.rows[tokens.places > 0], tokens.hashes[tokens.places > 0].view(np.int64)
-    counts = common["count"].take(pc.index_in(hashes, common["token"])).fill_null(0).to_numpy()
-    fields = {
-        "n_tokens": np.bincount(rows),
-        "n_common": np.bincount(rows[counts > 0], minlength=len(texts)),
-        "log_counts": np.bincount(rows, np.log10(counts / ADDED_COUNT + 1)),
-        "rare": lists_by_row(rows[counts == 0], hashes[counts == 0], len(texts)),
+def _common_part(tokens: Tokens, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Per text, the exact unigram figures of its common tokens, and a list of its `rare` ones."""
+    listed, hashes = common["token"].to_numpy(), tokens.vocabulary.view(np.int64)
+    counts = np.zeros(len(hashes), np.int64)
+    if len(listed):
+        nearest = np.searchsorted(listed[:-1], hashes)
+        counts = np.where(listed[nearest] == hashes, common["count"].to_numpy()[nearest], 0)
+    rows, codes = tokens.rows[tokens.places > 0], tokens.codes[tokens.places > 0]
+    n_tokens, rare = np.bincount(rows), np.flatnonzero((counts == 0)[codes])
+    return {
+        "n_tokens": n_tokens,
+        "n_common": n_tokens - np.bincount(rows[rare], minlength=len(n_tokens)),
+        "log_counts": np.bincount(rows, np.log10(counts / ADDED_COUNT + 1)[codes]),
+        "rare": lists_by_row(rows[rare], hashes[codes[rare]], len(n_tokens)),
     }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _whole_filter(model: LanguageModel) -> BloomFilter:
     bits = dict(model.shards.toLocalIterator(prefetchPartitions=True))
-    return BloomFilter.of([bits.get(shard, b"\0") for shard in range(model.n_shards)], model.n_hashes)
+    return BloomFilter.of(
+        [bits.get(shard, b"\0") for shard in range(model.n_shards)], model.n_hashes
+    )
 
 
-def _probe_here(texts: pa.Array, whole: BloomFilter, smoothing: Smoothing) -> np.ndarray:
-    tokens = tokenize(texts)
-    distinct = pa.array(gram_keys(tokens, smoothing.order).ravel()).dictionary_encode()
-    levels = whole.levels(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-    return smoothing.log_probabilities(levels.reshape(smoothing.order, -1), tokens.rows)
+def _probe_here(tokens: Tokens, whole: BloomFilter, smoothing: Smoothing) -> np.ndarray:
+    levels = [whole.levels(tokens.vocabulary)[tokens.codes]]
+    levels += map(whole.levels, gram_keys(tokens, smoothing.order)[1:])
+    return smoothing.log_probabilities(np.stack(levels), tokens.rows)
 
 
-def _gram_lists(texts: pa.Array, order: int) -> pa.Array:
-    tokens = tokenize(texts)
+def _gram_lists(tokens: Tokens, order: int) -> pa.Array:
     keys = gram_keys(tokens, order).T.ravel().view(np.int64)
-    return lists_by_row(np.repeat(tokens.rows, order), keys, len(texts))
+    return lists_by_row(np.repeat(tokens.rows, order), keys, tokens.rows[-1] + 1)
 
 
 def _probe_shards(rows: DataFrame, model: LanguageModel) -> DataFrame:
@@ -268,7 +279,9 @@ def _probe_shards(rows: DataFrame, model: LanguageModel) -> DataFrame:
     grams = rows.select("row", F.posexplode("ours").alias("place", "key"))
     shard = f"shiftrightunsigned(shiftrightunsigned(key, 32) * {model.n_shards}, 32)"
     asked = derive(grams.select("key").distinct(), shard=shard).groupBy("shard")
-    answers = asked.cogroup(model.shards.groupBy("shard")).applyInArrow(probe, "key long, level byte")
+    answers = asked.cogroup(model.shards.groupBy("shard")).applyInArrow(
+        probe, "key long, level byte"
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"].alias("levels")
     levels = grams.join(materialize(answers), "key").groupBy("row").agg(in_order)
     return levels.select("row", smooth("levels").alias("score"))
