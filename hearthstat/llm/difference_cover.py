@@ -99,18 +99,18 @@ def _count_smaller(
     Ranges are cut by cell too, so that even one very common key spreads over tasks. Each task
     counts within its range, and one summary row per range gives the counts before it.
     """
-    carried, counters = [*_CELL, "kind", *kept, "key_hash"], [f"smaller_{k}" for k in range(kinds)]
-    ranges = rows.select(*carried[:-1], *keys).repartitionByRange(*keys, *_CELL)
-    ordered = ranges.sortWithinPartitions(*keys).withColumn("key_hash", F.xxhash64(*keys))
-    added = named(part="0L", tied="true", **dict.fromkeys(counters, "0L"))
+    carried, counters = [*_CELL, "kind", *kept], [f"smaller_{k}" for k in range(kinds)]
+    ranges = rows.select(*carried, *keys).repartitionByRange(*keys, *_CELL)
+    ordered = ranges.sortWithinPartitions(*keys)
+    added = named(part="0L", tied="true", key="''", **dict.fromkeys(counters, "0L"))
     schema = ordered.select(*carried, *added).schema.toNullable()
     count = partial(_count_in_range, keys=keys, carried=carried, counters=counters)
     counted = materialize(ordered.mapInArrow(count, schema))
 
     place = " + ".join(counters)
     summary = named(
-        first_key=f"min_by(key_hash, {place})",
-        last_key=f"max_by(key_hash, {place})",
+        first_key=f"min_by(key, {place}) FILTER (WHERE key IS NOT NULL)",
+        last_key=f"max_by(key, {place}) FILTER (WHERE key IS NOT NULL)",
         sizes=array_of(f"count_if(kind = {k})" for k in range(kinds)),
         below_last=array_of(f"max({name})" for name in counters),
         tied="bool_or(tied)",
@@ -146,14 +146,17 @@ def _count_in_range(
     last_key = None
     for batch in batches:
         tied = np.ones(len(batch), bool)
-        tied[0] = [batch[key][0].as_py() for key in keys] == last_key
+        ends = [repr([batch[key][at].as_py() for key in keys]) for at in (0, -1)]
+        tied[0], last_key = ends[0] == last_key, ends[1]
         for key in keys:
             tied[1:] &= pc.equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
         own = batch["kind"].to_numpy()[:, None] == np.arange(len(counters))
         before = seen + np.cumsum(own, axis=0) - own
         smaller = np.maximum.accumulate(np.where(tied[:, None], below_last, before))
         seen, below_last = before[-1] + own[-1], smaller[-1]
-        last_key = [batch[key][-1].as_py() for key in keys]
+        # Only the keys at a batch's ends are needed again, to compare one range with the next.
+        at_ends = np.full(len(batch), None)
+        at_ends[[0, -1]] = ends
         part = np.full(len(batch), TaskContext.get().partitionId())
-        columns = [*(batch[name] for name in carried), part, tied, *smaller.T]
-        yield pa.record_batch(columns, names=[*carried, "part", "tied", *counters])
+        columns = [*batch.select(carried).columns, part, tied, at_ends, *smaller.T]
+        yield pa.record_batch(columns, names=[*carried, "part", "tied", "key", *counters])

@@ -2,14 +2,15 @@
 
 A suffix array with a row for every byte would be dozens of times the corpus. This one is built in
 four steps that lose nothing. A *window* is a string of the length sought. Its *anchor* is the place
-in its first half with the smallest local hash, so equal windows have their anchor in the same place.
+in its first half with the smallest local hash, so equal windows have their anchor in the same
+place.
 
 1. Sieve: a window can only repeat if the bytes after its anchor do. The rest of the corpus is set
    aside, and equal passages are kept once with their number of copies.
 2. Sort: each anchor stands for the half window that starts at it. Those bytes also decide where
    the next anchor is, so sequences of these symbols sort exactly like the bytes do. The difference
    cover algorithm sorts their suffixes.
-3. Merge: every other suffix is ordered by the bytes up to its anchor and then by that anchor's rank.
+3. Merge: every other suffix is ordered by the bytes up to its anchor, then by that anchor's rank.
 4. Compare: a window repeats if its suffix shares that many bytes with a neighbour in this order.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from hearthstat.functions.expressions import derive, named
+from hearthstat.functions.expressions import derive
 from hearthstat.llm import documents
 from hearthstat.llm.arrays import gaps_between, let, spans_or_none, union_of_spans
 from hearthstat.llm.batches import as_bytes, chunked_udf, expand_ranges, map_chunks, run_starts
@@ -66,9 +67,10 @@ class Windows:
         Those run from the second array up to the third. The last anchors have no whole window.
         """
         places = len(data) - self.hashed + 1
-        grams = np.ndarray(places, "<u8", data + bytes(8), strides=(1,)) << 8 * (8 - self.hashed)
-        hashes = (grams + 1) * np.uint64(0x9E3779B97F4A7C15) >> 32
-        best, covered = hashes << 32 | np.arange(places, dtype=np.uint64), 1
+        grams = np.ndarray(places, "<u8", data + bytes(8), strides=(1,))
+        # Shifting the multiplier leaves out the bytes beyond those to be hashed.
+        hashes = grams * np.uint64((0x9E3779B97F4A7C15 << 8 * (8 - self.hashed)) % 2**64)
+        best, covered = hashes >> 32 << 32 | np.arange(places, dtype=np.uint64), 1
         while covered < self.choices:
             step = min(covered, self.choices - covered)
             best, covered = np.minimum(best[:-step], best[step:]), covered + step
@@ -178,22 +180,32 @@ def _parse(passages: pa.Array, windows: Windows) -> list[tuple]:
 
 def _rank_anchors(passages: DataFrame, windows: Windows) -> DataFrame:
     """For each `sequence`, the `ranks` of the suffixes that start at its anchors."""
-    anchors = passages.select("sequence", "data", F.posexplode("anchors").alias("position", "at"))
-    symbols = derive(anchors, symbol=f"substring(data, at + 1, {windows.symbol})")
+    size = F.lit(windows.symbol)
+    cut = let(
+        F.col("data"), lambda data: F.transform("anchors", lambda at: data.substr(at + 1, size))
+    )
+    symbols = passages.select("sequence", F.posexplode(cut).alias("position", "symbol"))
     depth = passages.agg(F.max("depth")).first()[0] or 1
-    ranks = suffix_ranks(symbols.drop("data", "at"), depth)
+    ranks = suffix_ranks(symbols, depth)
     in_order = F.sort_array(F.collect_list(F.struct("position", "rank")))
     return ranks.groupBy("sequence").agg(in_order["rank"].alias("ranks"))
 
 
 def _compare_neighbours(passages: DataFrame, ranks: DataFrame, windows: Windows) -> DataFrame:
     """For each passage with a repeated window, its `digest` and the `spans` of all such windows."""
-    each = F.inline(F.arrays_zip("ranks", "anchors", "firsts", "stops"))
-    anchors = passages.join(ranks, "sequence").select(
-        "sequence", "copies", "data", each.alias("rank", "anchor", "first", "stop")
+
+    def with_windows(data: Column) -> Column:
+        def extended(at: Column) -> Column:
+            size = at.anchors - at.firsts + windows.length
+            return at.withField("data", data.substr(at.firsts + 1, size))
+
+        anchors = F.arrays_zip("ranks", "anchors", "firsts", "stops")
+        return F.transform(F.filter(anchors, lambda at: at.firsts < at.stops), extended)
+
+    each = F.inline(let(F.col("data"), with_windows)).alias(
+        "rank", "anchor", "first", "stop", "data"
     )
-    around = f"substring(data, first + 1, anchor - first + {windows.length})"
-    rows = derive(anchors.where("first < stop"), data=around)
+    rows = passages.join(ranks, "sequence").select("sequence", "copies", each)
     order = ["rank", "sequence", "anchor"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions("rank")
 
