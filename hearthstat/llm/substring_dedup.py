@@ -2,14 +2,13 @@
 
 A suffix array with a row for every byte would be dozens of times the corpus. This one is built in
 four steps that lose nothing. A *window* is a string of the length sought. Its *anchor* is the place
-in its first half with the smallest local hash, so equal windows have their anchor in the same
-place.
-
-1. Sieve: a window can only repeat if the bytes after its anchor do. The rest of the corpus is set
-   aside, and equal passages are kept once with their number of copies.
-2. Sort: each anchor stands for the half window that starts at it. Those bytes also decide where
-   the next anchor is, so sequences of these symbols sort exactly like the bytes do. The difference
-   cover algorithm sorts their suffixes.
+in its first part with the smallest local hash, so equal windows have their anchors alike.
+
+1. Sieve: a window can only repeat if the half window after its anchor does. The rest of the corpus
+   is set aside, and equal passages are kept once with their number of copies.
+2. Sort: each anchor stands for as many bytes as decide where the next anchor is, so sequences of
+   these symbols sort exactly like the bytes do. The difference cover algorithm sorts their
+   suffixes.
 3. Merge: every other suffix is ordered by the bytes up to its anchor, then by that anchor's rank.
 4. Compare: a window repeats if its suffix shares that many bytes with a neighbour in this order.
 """
@@ -17,7 +16,7 @@ place.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -42,9 +41,14 @@ _BLOCK_CELLS = 1_000_000
 
 @dataclass(frozen=True)
 class Windows:
-    """Where the windows of a given length have their anchors."""
+    """Where the windows of a given length have their anchors.
+
+    A symbol lies within every window of its anchor, unless the anchors are `sparse`. Only the sieve
+    needs that, so the sort can do with a third fewer anchors.
+    """
 
     length: int
+    sparse: bool = False
 
     @property
     def hashed(self) -> int:
@@ -54,11 +58,12 @@ class Windows:
     @property
     def choices(self) -> int:
         """The places among which a window chooses its anchor."""
-        return (self.length + 1 - self.hashed) // 2
+        places = self.length + 1 - self.hashed
+        return 3 * places // 4 if self.sparse else places // 2
 
     @property
     def symbol(self) -> int:
-        """The bytes from an anchor that lie within all its windows and decide the next anchor."""
+        """The bytes from an anchor that decide where the next one is."""
         return self.choices + self.hashed
 
     def anchors(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,6 +113,7 @@ def dedup_substrings(docs: DataFrame, min_length: int = 400) -> DataFrame:
 
 def _repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     placed = materialize_result(_sieve, docs.select(documents.doc_id(), documents.text()), windows)
+    windows = replace(windows, sparse=True)
     distinct = placed.groupBy("digest", "data").agg(F.count("*").alias("copies"))
     parse = chunked_udf(
         partial(_parse, windows=windows),

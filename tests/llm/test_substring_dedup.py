@@ -36,13 +36,14 @@ def test_ranks_count_the_smaller_suffixes(scattered):
     assert rows(ranks) == [(n, at, suffixes.index(texts[n][at:])) for n, at, _ in cells]
 
 
-@given(st.integers(2, 40), st.text("ab\0", min_size=40, max_size=200))
-def test_a_symbol_lies_in_its_windows_and_decides_the_next_anchor(length, text):
-    windows, data = Windows(length), text.encode()
+@given(st.integers(2, 40), st.text("ab\0", min_size=40, max_size=200), st.booleans())
+def test_a_symbol_lies_in_its_windows_and_decides_the_next_anchor(length, text, sparse):
+    windows, data = Windows(length, sparse), text.encode()
     anchors, first, stop = windows.anchors(data)
     owned = [(at, start) for at, *span in zip(anchors, first, stop) for start in range(*span)]
     assert [start for _, start in owned] == list(range(len(data) - length + 1))
-    assert all(start <= at and at + windows.symbol <= start + length for at, start in owned)
+    inside = windows.hashed if sparse else windows.symbol
+    assert all(start <= at and at + inside <= start + length for at, start in owned)
     gaps = {}
     for at, following in zip(anchors, [*anchors[1:], None]):
         if at + windows.symbol <= len(data):
