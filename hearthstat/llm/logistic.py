@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 _MAX_STEPS = 100
 _TOLERANCE = 1e-2
+_ROWS_AT_ONCE = 1024
 # A slight pull towards zero, so that a sample of one class, or none, still has a finite fit.
 _MIN_RIDGE = 1e-2
 
@@ -19,6 +20,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))
 
 
+def logits_of(x: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """The log odds of each row, without a copy of `x` in double precision."""
+    return fit[0] + np.einsum("ij,j->i", x, fit[1:])
+
+
 def fit_logistic(
     x: np.ndarray,
     labels: np.ndarray,
@@ -27,19 +33,24 @@ def fit_logistic(
     offsets: np.ndarray | float = 0.0,
 ) -> np.ndarray:
     """The intercept and then the slopes, by Newton steps that are halved until they help."""
-    x = np.column_stack([np.ones(len(x)), x])
-    penalty = np.append(_MIN_RIDGE, np.full(x.shape[1] - 1, ridge))
+    penalty = np.append(_MIN_RIDGE, np.full(x.shape[1], ridge))
 
     def loss(at: np.ndarray) -> float:
-        logits = x @ at + offsets
+        logits = logits_of(x, at) + offsets
         return np.sum(weights * (np.logaddexp(0, logits) - labels * logits)) + penalty @ at**2 / 2
 
-    fit = np.zeros(x.shape[1])
+    fit = np.zeros(len(penalty))
     for _ in range(_MAX_STEPS):
-        p = sigmoid(x @ fit + offsets)
-        scaled = x * np.sqrt(weights * p * (1 - p))[:, None]
-        slope = x.T @ (weights * (p - labels)) + penalty * fit
-        step, before = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), slope), loss(fit)
+        p = sigmoid(logits_of(x, fit) + offsets)
+        errors, spreads = weights * (p - labels), np.sqrt(weights * p * (1 - p))
+        slope, curvature = penalty * fit, np.diag(penalty)
+        for start in range(0, len(x), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            block = np.column_stack([np.ones(len(x[rows])), x[rows]])
+            slope += errors[rows] @ block
+            block *= spreads[rows, None]
+            curvature += block.T @ block
+        step, before = np.linalg.solve(curvature, slope), loss(fit)
         while loss(fit - step) > before:
             step /= 2
         fit -= step
@@ -76,7 +87,7 @@ def fit_sparse_logistic(
     weights, evidence = np.zeros(n_features), np.zeros(len(labels))
     for _ in range(_MAX_STEPS):
         fit = fit_logistic(dense, labels, 1.0, offsets=evidence)
-        base, before = fit[0] + dense @ fit[1:], weights.copy()
+        base, before = logits_of(dense, fit), weights.copy()
         for feature, rows in enumerate(rows_of):
             p = sigmoid(base[rows] + evidence[rows])
             slope = (p - labels[rows]).sum() + sparsity + _MIN_RIDGE * weights[feature]

@@ -25,7 +25,7 @@ from hearthstat.llm import documents
 from hearthstat.llm.arrays import total
 from hearthstat.llm.batches import as_bytes, chunked_udf
 from hearthstat.llm.documents import KEY, uniform
-from hearthstat.llm.logistic import fit_logistic
+from hearthstat.llm.logistic import fit_logistic, logits_of
 from hearthstat.runtime import lookup_side, materialize, working_tables
 
 # Classes of ASCII characters. Other signs are one more class, and all other bytes are the last.
@@ -124,6 +124,8 @@ def _logit(features: Column, fit: np.ndarray) -> Column:
 def _collect(rows: DataFrame, one_per: list[str]) -> pa.Table:
     """A bounded set of rows in a fixed order, so that a rerun fits the same model."""
     first = F.min_by(F.struct(*rows.columns), F.struct(*KEY)).alias("row")
+    # Arrow would otherwise hold on to the memory of every earlier round's rows.
+    pa.default_memory_pool().release_unused()
     table = rows.groupBy(*one_per).agg(first).select("row.*").toArrow()
     return table.sort_by([(name, "ascending") for name in ("version", "doc")])
 
@@ -143,13 +145,16 @@ def _pseudo_labels(
     counts = sure.groupBy("teacher", "label").count().collect()
     shares = {f"{teacher}{label}": literal(1.1 * quotas[label] / n) for teacher, label, n in counts}
     drawn = sure.where(uniform(*KEY) < F.expr(choose("concat(teacher, label)", shares, "0")))
-    rows = _collect(described.join(lookup_side(drawn), KEY), [*KEY, "teacher"])
+    lessons = described.join(lookup_side(drawn), KEY).select(
+        *drawn.columns, *named(features=choose("teacher", _OTHER_VIEW))
+    )
+    rows = _collect(lessons, [*KEY, "teacher"])
     teacher, label = rows["teacher"].to_numpy(), rows["label"].to_numpy()
     return {
         view: pa.concat_tables(
             rows.filter((teacher == _OTHER_VIEW[view]) & (label == each))[:quota]
             for each, quota in enumerate(quotas)
-        )
+        ).rename_columns({"features": view})
         for view in views
     }
 
@@ -165,8 +170,8 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table) -> tuple[np.ndarr
     logits, mean_fit = np.zeros(len(rows)), np.zeros(_WIDTHS[view] + 1)
     for fold in range(_FOLDS):
         left_out = folds == fold
-        fit = fit_logistic(x[~left_out], labels[~left_out], _RIDGE, weights[~left_out])
-        logits[left_out] = fit[0] + x[left_out] @ fit[1:]
+        fit = fit_logistic(x, labels, _RIDGE, weights * ~left_out)
+        logits[left_out] = logits_of(x, fit)[left_out]
         mean_fit += fit / _FOLDS
     shift, scale = fit_logistic(logits[real, None], labels[real], 1.0)
     calibrated = np.append(shift + scale * mean_fit[0], scale * mean_fit[1:])
