@@ -20,13 +20,20 @@ from hearthstat.estimation.moments import CONSTANT_SHARE, centred_product
 from hearthstat.functions.expressions import all_present, choose, derive, fan_out, literal, named
 from hearthstat.operators.relational import attach
 from hearthstat.operators.skew import join_lookup
-from hearthstat.runtime import materialize, max_group_rows, release, ship_to_executors
+from hearthstat.runtime import (
+    materialize,
+    materialize_in_buckets,
+    max_group_rows,
+    release,
+    ship_to_executors,
+)
 
 # The iteration stops when the squared residual is this share of the variable's sum of squares.
 _CONVERGED_SHARE = 1e-26
 # The effects explain the regressor completely if they leave less than this share of its variation.
 _EXPLAINED_SHARE = 1e-13
 _NODE = ["system", "cell"]
+_ROUTE = ["system", "route"]
 
 ship_to_executors(__name__)
 
@@ -136,12 +143,14 @@ def _solve_by_joins(links: DataFrame, keys: list[str], max_iterations: int) -> D
     """The same iteration as Chronopoulos and Gear (1989) arrange it.
 
     Both step sizes then come from one aggregate, so an iteration stores one table of the cells.
+    The links are put in buckets by route once, and stay there while the cells fit in a broadcast.
     """
+    links = materialize_in_buckets(links, _ROUTE)
 
     def with_response(cells: DataFrame) -> DataFrame:
         pushed = join_lookup(links, cells.selectExpr(*_NODE, "residual / degree AS push"), _NODE)
-        means = pushed.groupBy("system", "route").agg(*named(mean="sum(share * push)"))
-        pulls = links.join(means, ["system", "route"]).groupBy(*_NODE)
+        means = pushed.groupBy(*_ROUTE).agg(*named(mean="sum(share * push)"))
+        pulls = links.join(means.hint("merge"), _ROUTE).groupBy(*_NODE)
         pulled = cells.join(pulls.agg(*named(pull="sum(visits * mean)")), _NODE)
         return materialize(derive(pulled, response="seen * residual / degree - pull").drop("pull"))
 

@@ -30,6 +30,7 @@ LOCAL_FOLDER = "HEARTHSTAT_LOCAL_FOLDER"
 _MAX_MEASURED_FILES = 200
 _MAX_CONCURRENT_STEPS = 32
 _MAX_INLINE_ROWS = 2000
+_MAX_BUCKETS = 100_000
 
 _folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _inline: WeakSet[DataFrame] = WeakSet()
@@ -82,11 +83,33 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     the table's true size. The table is removed by `release`, at the end of the enclosing
     `working_tables` block, or when the application ends.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
+    path = _working_path(df.sparkSession)
     df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
-    table = spark.read.schema(df.schema).parquet(path)
-    _folders[table] = folder = Location(spark, path)
+    return _as_working_table(df.sparkSession.read.schema(df.schema).parquet(path), path)
+
+
+def materialize_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`materialize` for a table that is joined or grouped by `keys` again and again.
+
+    It is shuffled this once, into buckets that later passes read in place of a shuffle. Spark
+    writes buckets only through its catalog, so the table has a name there until it is opened.
+    """
+    spark, name = df.sparkSession, f"hearthstat_{uuid.uuid4().hex}"
+    path, buckets = _working_path(spark), min(shuffle_partitions(spark), _MAX_BUCKETS)
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, format="parquet", mode="errorifexists", path=path)
+    try:
+        return _as_working_table(spark.table(name), path)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _working_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/working-{uuid.uuid4().hex}"
+
+
+def _as_working_table(table: DataFrame, path: str) -> DataFrame:
+    _folders[table] = folder = Location(table.sparkSession, path)
     folder.remove_at_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)

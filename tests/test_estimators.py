@@ -95,6 +95,23 @@ def test_an_entity_may_have_any_number_of_periods_and_an_iteration_stores_one_ta
     assert sum("response" in each.columns for each in stored) == found.iterations + 1 > 2
 
 
+def test_an_iteration_shuffles_sums_by_cell_but_not_the_links(spark, monkeypatch, capsys):
+    def explained(df):
+        if "response" in df.columns:
+            df.explain()
+        return materialize(df)
+
+    random = np.random.default_rng(6)
+    panel = pd.DataFrame({"hh": np.repeat(range(20), 3), "place": random.integers(0, 3, 60)})
+    panel = panel.assign(x=random.normal(size=60), y=random.normal(size=60))
+    monkeypatch.setattr(two_way, "materialize", explained)
+    settings = {MAX_GROUP_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+    two_way_effects(session_with(spark, settings).createDataFrame(panel), "y", "x", "hh", "place")
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line]
+    assert shuffles and not any("route" in line for line in shuffles)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_collinear_levels_count_once_in_a_comparison(spark):
     table = frame(spark, "county string, zone int, y double", NESTED)
     models = {("county", "zone"): "true", ("zone",): "y = 4"}
