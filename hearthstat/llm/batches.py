@@ -53,9 +53,7 @@ def map_chunks(
 
 
 def _chunks(texts: pa.Array) -> Iterator[slice]:
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
-    for start, end in pairwise([*run_starts(numbers).tolist(), len(texts)]):
-        yield slice(start, end)
+    return runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -90,6 +88,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def runs(values: np.ndarray) -> Iterator[slice]:
+    """The places of each run of equal values."""
+    for start, end in pairwise([*run_starts(values).tolist(), len(values)]):
+        yield slice(start, end)
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every member of every range: the number of its range, and its value."""
     owners = np.repeat(np.arange(len(starts)), lengths)
@@ -101,6 +105,18 @@ def lists_by_row(rows: np.ndarray, values: np.ndarray | pa.Array, n_rows: int) -
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), values)
 
 
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for the values from each of `starts` up to the next. Nothing is copied."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpacked(parts: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values in some results of `packed`, end to end."""
+    return np.frombuffer(b"".join(as_bytes(parts)), dtype)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed bijection of 64-bit integers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

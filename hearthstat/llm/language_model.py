@@ -8,6 +8,7 @@ training texts is counted and none is pruned.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,14 +23,17 @@ from xxhash import xxh3_64_intdigest
 from hearthstat.functions.expressions import derive, named
 from hearthstat.llm import documents
 from hearthstat.llm.batches import (
+    CHUNK_BYTES,
     as_bytes,
-    chunked_udf,
     expand_ranges,
     lists_by_row,
     map_chunks,
+    packed,
     run_starts,
+    runs,
     scramble,
     split_words,
+    unpacked,
 )
 from hearthstat.llm.bloom import BloomFilter, shard_of, typical_count
 from hearthstat.runtime import materialize
@@ -39,6 +43,10 @@ ADDED_COUNT = 0.5
 _END = xxh3_64_intdigest(b"")
 _NO_GRAM = 0
 _GRAMS_PER_SHARD = 1_000_000
+_EMPTY_SHARD = b"\0"
+_SCORED = (
+    "doc_id long, score double, n_tokens long, n_common long, log_counts double, rare array<long>"
+)
 
 
 class Tokens(NamedTuple):
@@ -100,8 +108,10 @@ def fit_language_model(
     """Count all n-grams of up to `order` tokens, and store them with `n_hashes` probes each.
 
     Counts are summed within each chunk of text before they are shuffled, so even the commonest
-    n-gram costs one entry per chunk. A null or empty text is one end token; repeated rows each
-    count. Without training texts, every token has probability 1.
+    n-gram costs one entry per chunk, and a task holds only its shard's distinct n-grams.
+
+    A null or empty text is one end token; repeated rows each count. Without training texts, every
+    token has probability 1.
     """
     if order < 1 or n_hashes < 1 or not 0 <= weight < 1:
         raise ValueError("need order >= 1, n_hashes >= 1 and 0 <= weight < 1")
@@ -111,14 +121,16 @@ def fit_language_model(
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(`count`), 0)", "count(*)").first()
     n_shards = math.ceil(max(order * tokens, 1) / _GRAMS_PER_SHARD)
 
-    def build(parts: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(parts["keys"].to_pylist()), "<u8")
-        counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), "<u4")
-        ordered = np.argsort(keys)
-        starts = run_starts(keys[ordered])
-        totals = np.add.reduceat(counts[ordered], starts, dtype=np.int64)
-        shard = BloomFilter.build(keys[ordered[starts]], totals, n_hashes)
-        return pa.table({"shard": parts["shard"][:1], "bits": [shard.bits.tobytes()]})
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, totals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for parts in batches:
+            keys = np.append(keys, unpacked(parts["keys"], np.uint64))
+            totals = np.append(totals, unpacked(parts["counts"], np.uint32))
+            ordered = np.argsort(keys)
+            starts = run_starts(keys[ordered])
+            keys, totals = keys[ordered[starts]], np.add.reduceat(totals[ordered], starts)
+        bits = BloomFilter.build(keys, totals, n_hashes).bits
+        yield pa.record_batch({"shard": parts["shard"][:1], "bits": [bits.tobytes()]})
 
     count_grams = partial(_count_grams, order=order, n_shards=n_shards)
     parts = map_chunks(texts, count_grams, "shard long, keys binary, counts binary")
@@ -146,35 +158,20 @@ def score_texts(
     smoothing, context = model.smoothing, docs.sparkSession.sparkContext
     common = model.vocabulary.where(F.col("count") >= smoothing.train_tokens / max_common_tokens)
     common = context.broadcast(common.toArrow().sort_by("token").combine_chunks())
+
+    def describe(ids: pa.Array, tokens: Tokens, levels: np.ndarray) -> list:
+        scores = smoothing.log_probabilities(levels, tokens.rows)
+        return [ids, scores, *_common_part(tokens, common.value)]
+
     in_reach = (model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_filter_bytes
-    whole = context.broadcast(vars(_whole_filter(model))) if in_reach else None
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        tokens = tokenize(texts)
-        fields = _common_part(tokens, common.value)
-        if in_reach:
-            fields["ours"] = _probe_here(tokens, BloomFilter(**whole.value), smoothing)
-        else:
-            fields["ours"] = _gram_lists(tokens, smoothing.order)
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    found = chunked_udf(
-        look_up,
-        "struct<n_tokens: long, n_common: long, log_counts: double, rare: array<long>, "
-        f"ours: {'double' if in_reach else 'array<long>'}>",
-    )
-    rows = docs.select(documents.doc_id(), found(documents.text()).alias("found"))
-    rows = materialize(
-        rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*")
-    )
-    scored = derive(rows, score="ours") if in_reach else rows.join(
-        _probe_shards(rows, model), "row"
-    )
+    probe = _probe_broadcast if in_reach else _probe_shards
+    scored = probe(docs.select(documents.doc_id(), documents.text()), model, describe)
+    rows = materialize(derive(scored, row="monotonically_increasing_id()"))
 
     rare = rows.select("row", F.explode("rare").alias("token")).join(model.vocabulary, "token")
     sums = named(n_rare="count(*)", rare_logs=f"sum(log10(`count` / {ADDED_COUNT}D + 1))")
     unseen = math.log10(ADDED_COUNT / smoothing.unigram_total)
-    return scored.join(rare.groupBy("row").agg(*sums), "row", "left").select(
+    return rows.join(rare.groupBy("row").agg(*sums), "row", "left").select(
         "doc_id",
         "n_tokens",
         *named(
@@ -222,12 +219,11 @@ def _count_grams(chunk: pa.RecordBatch, order: int, n_shards: int) -> list:
     keys, counts = _tally(keys[(keys != _NO_GRAM) & (tokens.places > 0)])
     shards = shard_of(keys, n_shards)
     starts = run_starts(shards)
-    packed = (np.split(each, starts[1:]) for each in (keys.astype("<u8"), counts.astype("<u4")))
-    return [shards[starts], *([part.tobytes() for part in parts] for parts in packed)]
+    return [shards[starts], packed(keys, starts), packed(counts.astype(np.uint32), starts)]
 
 
-def _common_part(tokens: Tokens, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    """Per text, the exact unigram figures of its common tokens, and a list of its `rare` ones."""
+def _common_part(tokens: Tokens, common: pa.Table) -> list:
+    """Per text: its tokens, how many are common, their summed log counts, and the other tokens."""
     listed, hashes = common["token"].to_numpy(), tokens.vocabulary.view(np.int64)
     counts = np.zeros(len(hashes), np.int64)
     if len(listed):
@@ -235,53 +231,81 @@ def _common_part(tokens: Tokens, common: pa.Table) -> dict[str, np.ndarray | pa.
         counts = np.where(listed[nearest] == hashes, common["count"].to_numpy()[nearest], 0)
     rows, codes = tokens.rows[tokens.places > 0], tokens.codes[tokens.places > 0]
     n_tokens, rare = np.bincount(rows), np.flatnonzero((counts == 0)[codes])
-    return {
-        "n_tokens": n_tokens,
-        "n_common": n_tokens - np.bincount(rows[rare], minlength=len(n_tokens)),
-        "log_counts": np.bincount(rows, np.log10(counts / ADDED_COUNT + 1)[codes]),
-        "rare": lists_by_row(rows[rare], hashes[codes[rare]], len(n_tokens)),
-    }
-
-
-def _whole_filter(model: LanguageModel) -> BloomFilter:
-    bits = dict(model.shards.toLocalIterator(prefetchPartitions=True))
-    return BloomFilter.of(
-        [bits.get(shard, b"\0") for shard in range(model.n_shards)], model.n_hashes
-    )
+    return [
+        n_tokens,
+        n_tokens - np.bincount(rows[rare], minlength=len(n_tokens)),
+        np.bincount(rows, np.log10(counts / ADDED_COUNT + 1)[codes]),
+        lists_by_row(rows[rare], hashes[codes[rare]], len(n_tokens)),
+    ]
 
 
-def _probe_here(tokens: Tokens, whole: BloomFilter, smoothing: Smoothing) -> np.ndarray:
-    levels = [whole.levels(tokens.vocabulary)[tokens.codes]]
-    levels += map(whole.levels, gram_keys(tokens, smoothing.order)[1:])
-    return smoothing.log_probabilities(np.stack(levels), tokens.rows)
+def _probe_broadcast(texts: DataFrame, model: LanguageModel, describe: Callable) -> DataFrame:
+    """`describe` each chunk of texts where it lies, from a copy of the whole filter."""
+    whole = texts.sparkSession.sparkContext.broadcast(vars(_whole_filter(model)))
+    order = model.smoothing.order
 
+    def score(chunk: pa.RecordBatch) -> list:
+        tokens, held = tokenize(chunk["text"]), BloomFilter(**whole.value)
+        levels = [held.levels(tokens.vocabulary)[tokens.codes]]
+        levels += map(held.levels, gram_keys(tokens, order)[1:])
+        return describe(chunk["doc_id"], tokens, np.stack(levels))
 
-def _gram_lists(tokens: Tokens, order: int) -> pa.Array:
-    keys = gram_keys(tokens, order).T.ravel().view(np.int64)
-    return lists_by_row(np.repeat(tokens.rows, order), keys, tokens.rows[-1] + 1)
+    return map_chunks(texts, score, _SCORED)
 
 
-def _probe_shards(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each `row` and its `score`, from keys that travel, once each, to their shards and back."""
-    smoothing, n_hashes = model.smoothing, model.n_hashes
+def _whole_filter(model: LanguageModel) -> BloomFilter:
+    bits = dict(model.shards.toLocalIterator(prefetchPartitions=True))
+    return BloomFilter.of(
+        [bits.get(shard, _EMPTY_SHARD) for shard in range(model.n_shards)], model.n_hashes
+    )
 
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = asked["key"].to_numpy()
-        own = BloomFilter.of(shard["bits"].to_pylist() or [b"\0"], n_hashes)
-        return pa.table({"key": keys, "level": own.levels(keys.view(np.uint64))})
 
-    @F.arrow_udf("double")
-    def smooth(levels: pa.Array) -> pa.Array:
-        by_order = levels.flatten().to_numpy().reshape(-1, smoothing.order).T
-        sizes = pc.list_value_length(levels).to_numpy() // smoothing.order
-        return pa.array(smoothing.log_probabilities(by_order, np.repeat(range(len(sizes)), sizes)))
+def _probe_shards(texts: DataFrame, model: LanguageModel, describe: Callable) -> DataFrame:
+    """`describe` each chunk of texts from the answers of shards that stay apart.
 
-    grams = rows.select("row", F.posexplode("ours").alias("place", "key"))
-    shard = f"shiftrightunsigned(shiftrightunsigned(key, 32) * {model.n_shards}, 32)"
-    asked = derive(grams.select("key").distinct(), shard=shard).groupBy("shard")
-    answers = asked.cogroup(model.shards.groupBy("shard")).applyInArrow(
-        probe, "key long, level byte"
+    A chunk sends each shard one row with its distinct keys, and gets back a byte for each. Rows are
+    dealt to chunks whatever they hold, so neither copies nor common n-grams crowd a task.
+    """
+    order, n_shards = model.smoothing.order, model.n_shards
+    lot = "xxhash64(monotonically_increasing_id())"
+    stored = materialize(derive(texts, lot=lot, size="octet_length(text) + 8"))
+    n_chunks = (stored.agg(F.sum("size")).first()[0] or 0) // CHUNK_BYTES + 1
+    chunks = stored.select(*named(chunk=f"pmod(lot, {n_chunks})"), *texts.columns).groupBy("chunk")
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        keys, _ = _tally(gram_keys(tokenize(chunk["text"].combine_chunks()), order).ravel())
+        shards = shard_of(keys, n_shards)
+        starts = run_starts(shards)
+        asker = pa.repeat(chunk["chunk"][0], len(starts))
+        return pa.table({"shard": shards[starts], "asker": asker, "keys": packed(keys, starts)})
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = tokenize(chunk["text"].combine_chunks())
+        _, places = np.unique(gram_keys(tokens, order).ravel(), return_inverse=True)
+        levels = unpacked(answers.sort_by("shard")["levels"], np.int8)[places].reshape(order, -1)
+        names = [field.split()[0] for field in _SCORED.split(", ")]
+        return pa.table(describe(chunk["doc_id"], tokens, levels), names=names)
+
+    questions = chunks.applyInArrow(ask, "shard long, asker long, keys binary")
+    both = model.shards.unionByName(questions, allowMissingColumns=True).repartition("shard")
+    answers = both.sortWithinPartitions("shard", F.asc_nulls_first("asker")).mapInArrow(
+        partial(_answer, n_hashes=model.n_hashes), "shard long, asker long, levels binary"
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"].alias("levels")
-    levels = grams.join(materialize(answers), "key").groupBy("row").agg(in_order)
-    return levels.select("row", smooth("levels").alias("score"))
+    return chunks.cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORED)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], n_hashes: int) -> Iterator[pa.RecordBatch]:
+    """The `levels` of the `keys` in each question. A shard's `bits` come before its questions."""
+    current = None
+    for batch in batches:
+        for run in runs(batch["shard"].to_numpy()):
+            rows = batch[run]
+            if (shard := rows["shard"][0].as_py()) != current:
+                bits = rows["bits"][0].as_py()
+                current, held = shard, BloomFilter.of([bits or _EMPTY_SHARD], n_hashes)
+                rows = rows[1:] if bits else rows
+            if len(rows):
+                sizes = pc.binary_length(rows["keys"]).to_numpy() // 8
+                levels = held.levels(unpacked(rows["keys"], np.uint64))
+                by_question = packed(levels, np.cumsum(sizes) - sizes)
+                yield rows.select(["shard", "asker"]).append_column("levels", by_question)

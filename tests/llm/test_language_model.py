@@ -61,11 +61,23 @@ def test_with_many_probes_scores_are_those_of_the_rounded_counts(scattered, monk
     assert found == [close_to(row, 1e-9) for row in in_order(expected)]
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(scattered, monkeypatch):
-    monkeypatch.setattr(language_model, "_GRAMS_PER_SHARD", 500)
-    docs = corpus(scattered, [None, *(prose(seed, 60) for seed in range(40))])
-    model = fit_language_model(docs.where("doc_id % 5 != 1"), order=3)
-    assert rows(score_texts(docs, model, max_filter_bytes=0)) == rows(score_texts(docs, model))
+@pytest.mark.parametrize("training", ["doc_id % 5 != 1", "doc_id = 8", "false"])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(scattered, monkeypatch, training):
+    """The second training text has so few distinct n-grams that most shards stay empty."""
+    monkeypatch.setattr(language_model, "_GRAMS_PER_SHARD", 5_000)
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 3_000)
+    others = [(10 + seed, prose(seed % 40, 60)) for seed in range(120)]
+    docs = odd_corpus(scattered, [*odd_rows(), (8, "ba " * 30_000), *others])
+    model = fit_language_model(docs.where(training), order=3)
+    expected = [close_to(row, 1e-12) for row in rows(score_texts(docs, model))]
+    assert rows(score_texts(docs, model, max_filter_bytes=-1)) == expected
+
+
+def test_a_shard_that_arrives_in_many_batches_has_the_same_bits(spark, scattered):
+    texts = [f"ba de {prose(seed, 5)}" for seed in range(200)]
+    at_once = fit_language_model(corpus(spark, texts).coalesce(1))
+    in_batches = fit_language_model(corpus(scattered, texts).repartition(40))
+    assert rows(in_batches.shards) == rows(at_once.shards)
 
 
 def test_held_out_sentences_beat_their_own_words_in_another_order(spark):
@@ -85,3 +97,4 @@ def test_empty_tables(spark):
     model = fit_language_model(corpus(spark, []))
     assert rows(score_texts(corpus(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, 0.0)]
     assert rows(score_texts(corpus(spark, []), model)) == []
+    assert rows(score_texts(corpus(spark, []), model, max_filter_bytes=-1)) == []
