@@ -5,7 +5,8 @@ four steps that lose nothing. A *window* is a string of the length sought. Its *
 in its first part with the smallest local hash, so equal windows have their anchors alike.
 
 1. Sieve: a window can only repeat if the half window after its anchor does. The rest of the corpus
-   is set aside, and equal passages are kept once with their number of copies.
+   is set aside, and equal passages are kept once with their number of copies. A long run of one
+   short pattern, which has an anchor per turn, is folded to the turns that show its windows twice.
 2. Sort: each anchor stands for as many bytes as decide where the next anchor is, so sequences of
    these symbols sort exactly like the bytes do. The difference cover algorithm sorts their
    suffixes.
@@ -27,7 +28,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from hearthstat.functions.expressions import derive
 from hearthstat.llm import documents
-from hearthstat.llm.arrays import gaps_between, let, spans_or_none, union_of_spans
+from hearthstat.llm.arrays import gaps_between, let, span, spans_or_none, total, union_of_spans
 from hearthstat.llm.batches import as_bytes, chunked_udf, expand_ranges, map_chunks, run_starts
 from hearthstat.llm.difference_cover import suffix_ranks
 from hearthstat.llm.documents import KEY
@@ -75,13 +76,14 @@ class Windows:
         grams = np.ndarray(places, "<u8", data + bytes(8), strides=(1,))
         # Shifting the multiplier leaves out the bytes beyond those to be hashed.
         hashes = grams * np.uint64((0x9E3779B97F4A7C15 << 8 * (8 - self.hashed)) % 2**64)
-        best, covered = hashes >> 32 << 32 | np.arange(places, dtype=np.uint64), 1
+        kind, place_bits = (np.uint32, 16) if places <= 2**16 else (np.uint64, 48)
+        best, covered = (hashes >> 48).astype(kind) << place_bits | np.arange(places, dtype=kind), 1
         while covered < self.choices:
             step = min(covered, self.choices - covered)
             best, covered = np.minimum(best[:-step], best[step:]), covered + step
         first = run_starts(best)
         stop = np.minimum(np.append(first[1:], len(best)), len(data) - self.length + 1)
-        return (best[first] & 0xFFFFFFFF).astype(np.int64), first, stop
+        return (best[first] % 2**place_bits).astype(np.int64), first, stop
 
 
 def dedup_substrings(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -117,10 +119,11 @@ def _repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     distinct = placed.groupBy("digest", "data").agg(F.count("*").alias("copies"))
     parse = chunked_udf(
         partial(_parse, windows=windows),
-        "struct<anchors: array<int>, firsts: array<int>, stops: array<int>, depth: int>",
+        "struct<data: binary, folds: array<struct<place: int, size: int>>, "
+        "anchors: array<int>, firsts: array<int>, stops: array<int>, depth: int>",
     )
     parsed = derive(distinct, parse=parse("data"), sequence="monotonically_increasing_id()")
-    passages = materialize(parsed.select("sequence", "digest", "data", "copies", "parse.*"))
+    passages = materialize(parsed.select("sequence", "digest", "copies", "parse.*"))
     ranks = materialize_result(_rank_anchors, passages, windows)
     spans = materialize_result(_compare_neighbours, passages, ranks, windows)
     in_documents = placed.join(spans, "digest").select(*KEY, "offset", F.inline("spans"))
@@ -133,10 +136,11 @@ def _sieve(docs: DataFrame, windows: Windows) -> DataFrame:
     marks = map_chunks(
         docs.select(*documents.key(), "text"),
         partial(_mark_anchors, windows=windows),
-        "doc long, version long, mark long, start int, end int",
+        "doc long, version long, mark long, anchors int, start int, end int",
     )
     marks = materialize(marks)
-    repeated = materialize(marks.groupBy("mark").count().where("`count` > 1").select("mark"))
+    counts = marks.groupBy("mark").agg(F.sum("anchors").alias("anchors"))
+    repeated = materialize(counts.where("anchors > 1").select("mark"))
     suspects = marks.join(repeated, "mark", "left_semi")
     regions = suspects.groupBy(*KEY).agg(union_of_spans("start", "end").alias("regions"))
 
@@ -157,7 +161,7 @@ def _sieve(docs: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _mark_anchors(chunk: pa.RecordBatch, windows: Windows) -> list:
-    """For each anchor: its document, a hash of its symbol, and the bytes that its windows cover."""
+    """For each run of anchors with one symbol: document, hash, number, and the bytes covered."""
     rows, marks, starts, ends = [], [], [], []
     size = windows.symbol
     for row, text in enumerate(as_bytes(chunk["text"])):
@@ -169,21 +173,54 @@ def _mark_anchors(chunk: pa.RecordBatch, windows: Windows) -> list:
             starts += (first[used] + offset).tolist()
             ends += (stop[used] + (offset + windows.length - 1)).tolist()
         rows += [row] * (len(marks) - len(rows))
-    keys = chunk.select(["doc", "version"]).take(np.array(rows, np.int64))
-    return [*keys.columns, np.array(marks, np.uint64).view(np.int64), starts, ends]
+    rows, starts, ends = (np.array(each, np.int32) for each in (rows, starts, ends))
+    marks = np.array(marks, np.uint64).view(np.int64)
+    firsts = np.union1d(run_starts(rows), run_starts(marks))
+    sizes = np.diff(firsts, append=len(marks))
+    keys = chunk.select(["doc", "version"]).take(rows[firsts])
+    return [*keys.columns, marks[firsts], sizes, starts[firsts], ends[firsts + sizes - 1]]
 
 
 def _parse(passages: pa.Array, windows: Windows) -> list[tuple]:
-    """Each passage's anchors, and the most symbols that it takes to cover a window's length."""
+    """Each passage folded, its folds and anchors, and the most symbols that a window takes."""
     parsed = []
     for data in as_bytes(passages):
         anchors, first, stop = windows.anchors(data)
+        data, folds = _fold(data, anchors, windows.length)
+        if folds:
+            anchors, first, stop = windows.anchors(data)
         last_needed = np.searchsorted(anchors, anchors + windows.length - windows.symbol)
         depth = int((last_needed - np.arange(len(anchors))).max()) + 1
-        parsed.append((anchors.tolist(), first.tolist(), stop.tolist(), depth))
+        parsed.append((data, folds, anchors.tolist(), first.tolist(), stop.tolist(), depth))
     return parsed
 
 
+def _fold(data: bytes, anchors: np.ndarray, length: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """Shorten periodic runs by whole periods. Also, where in the result how many bytes were cut.
+
+    Evenly spaced anchors give such a run away. What stays of it is a window and two periods long,
+    so the passage has the same windows as before, and those within the run still repeat.
+    """
+    gaps, octets = np.diff(anchors), np.frombuffer(data, np.uint8)
+    even = np.flatnonzero(gaps[:-1] == gaps[1:])
+    folded, folds, copied, run_end = b"", [], 0, 0
+    for start, period in zip(anchors[even].tolist(), gaps[even].tolist(), strict=True):
+        second, stays = start + period, length + 2 * period
+        if start >= run_end and data[second : second + stays] == data[start : start + stays]:
+            differs = np.append(octets[second:] != octets[start:-period], True)
+            run_end = second + int(differs.argmax())
+            surplus = (run_end - start - stays) // period * period
+            folded += data[copied:second]
+            folds.append((len(folded), surplus))
+            copied = second + surplus
+    return folded + data[copied:], folds
+
+
+def _unfolded(place: Column) -> Column:
+    """A place in a folded passage, as it was before the `folds`."""
+    return place + total(F.filter("folds", lambda fold: fold["place"] < place)["size"])
+
+
 def _rank_anchors(passages: DataFrame, windows: Windows) -> DataFrame:
     """For each `sequence`, the `ranks` of the suffixes that start at its anchors."""
     size = F.lit(windows.symbol)
@@ -228,7 +265,8 @@ def _compare_neighbours(passages: DataFrame, ranks: DataFrame, windows: Windows)
     across = at_edges.join(shared, "window", "left_semi")
     repeated = found.where("window IS NULL").unionByName(across)
     spans = repeated.groupBy("sequence").agg(union_of_spans("start", "end").alias("spans"))
-    return spans.join(passages, "sequence").select("digest", "spans")
+    whole = F.transform("spans", lambda each: span(_unfolded(each.start), _unfolded(each.end)))
+    return spans.join(passages, "sequence").select("digest", whole.alias("spans"))
 
 
 def _compare_block(block: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -82,3 +83,23 @@ def test_no_documents_give_no_rows(spark):
     assert rows(dedup_substrings(corpus(spark, []))) == []
     with pytest.raises(ValueError):
         dedup_substrings(corpus(spark, []), 1)
+
+
+def test_periodic_runs_are_removed_whole_and_match_their_single_windows_elsewhere(spark):
+    draw = random.Random(3)
+    patterns = ["-", "ab", "é ", "spam ", "aab", "abcabd", prose("pattern", 3)]
+
+    def stretch():
+        return (draw.choice(patterns) * 300)[draw.randrange(5) : draw.choice([20, 45, 60, 299])]
+
+    texts = ["".join(stretch() + prose(draw.random(), n % 9) for _ in range(4)) for n in range(60)]
+    texts += ["xyz" * 7000, f"({'yzx' * 13}y)", f"({'zxy' * 13})", "=" * 41, "+" * 40]
+    found = dedup_substrings(corpus(spark, texts), 40).collect()
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in found]
+    assert sorted(found) == list(brute_force(enumerate(texts), 40))
+
+
+def test_a_run_of_one_character_costs_no_more_suffixes_for_being_long():
+    runs = pa.array([b"-" * 1_000, b"-" * 16_000])
+    short, long = substring_dedup._parse(runs, substring_dedup.Windows(400, sparse=True))
+    assert short[0] == long[0] == b"-" * 402 and short[2:] == long[2:]
