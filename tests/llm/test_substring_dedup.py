@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hearthstat.llm import substring_dedup
 from hearthstat.llm.difference_cover import suffix_ranks
 from hearthstat.llm.substring_dedup import Windows, dedup_substrings
 from tests.llm.support import corpus, in_order, odd_corpus, odd_rows, prose
