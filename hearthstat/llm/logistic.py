@@ -31,15 +31,16 @@ def fit_logistic(
     ridge: float,
     weights: np.ndarray | float = 1.0,
     offsets: np.ndarray | float = 0.0,
+    guess: np.ndarray | float = 0.0,
 ) -> np.ndarray:
-    """The intercept and then the slopes, by Newton steps that are halved until they help."""
+    """The intercept and then the slopes, by Newton steps from `guess`, halved until they help."""
     penalty = np.append(_MIN_RIDGE, np.full(x.shape[1], ridge))
 
     def loss(at: np.ndarray) -> float:
         logits = logits_of(x, at) + offsets
         return np.sum(weights * (np.logaddexp(0, logits) - labels * logits)) + penalty @ at**2 / 2
 
-    fit = np.zeros(len(penalty))
+    fit = np.zeros(len(penalty)) + guess
     for _ in range(_MAX_STEPS):
         p = sigmoid(logits_of(x, fit) + offsets)
         errors, spreads = weights * (p - labels), np.sqrt(weights * p * (1 - p))

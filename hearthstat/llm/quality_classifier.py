@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthstat.functions.expressions import array_of, choose, derive, literal, named
@@ -44,6 +44,7 @@ _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
 _RIDGE = 0.02
 _FOLDS = 3
 _PSEUDO_LABEL_WEIGHT = 0.25
+_FITTED = "view string, fit array<double>, taught long, labels array<int>, logits array<double>"
 
 
 @dataclass(frozen=True)
@@ -79,19 +80,23 @@ def fit_quality(
         described = materialize(described.select(*KEY, "doc_id", "views.*"))
         known = materialize(documents.known_labels(labels, "quality"))
         sample = documents.sample_labelled(described, known, max_labelled)
-        labelled = _collect(sample, ["doc_id"])
+        labelled = materialize(_one_row_per(sample, ["doc_id"]))
         unlabelled = described.join(known, "doc_id", "left_anti")
-        truth = labelled["label"].to_numpy()
-        fits = {view: _fit_view(view, labelled, labelled[:0]) for view in _WIDTHS}
-        exchanged = []
+        classes = labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+        given = labelled.unpivot([*KEY, "label"], list(_WIDTHS), "view", "features")
+        given = derive(given, real="true")
+        fitted, exchanged = _fit_views(given, [0, 0]), []
+        if not fitted:
+            undecided = {view: np.zeros(width + 1) for view, width in _WIDTHS.items()}
+            return QualityModel(undecided, np.zeros(len(undecided) + 1), exchanged)
         for done in range(1, rounds + 1):
-            quotas = np.bincount(truth, minlength=2) * done // rounds
-            views = {view: fit for view, (fit, _) in fits.items()}
-            taught = _pseudo_labels(described, unlabelled, views, confidence, quotas.tolist())
-            fits = {view: _fit_view(view, labelled, taught[view]) for view in _WIDTHS}
-            exchanged.append({view: len(rows) for view, rows in taught.items()})
-    combination = fit_logistic(np.column_stack([logits for _, logits in fits.values()]), truth, 1.0)
-    return QualityModel({view: fit for view, (fit, _) in fits.items()}, combination, exchanged)
+            quotas = [size * done // rounds for size in classes]
+            taught = _pseudo_labels(described, unlabelled, _by_view(fitted), confidence, quotas)
+            fitted = _fit_views(given.unionByName(taught), quotas)
+            exchanged.append({each.view: each.taught for each in fitted})
+    logits = np.column_stack([each.logits for each in fitted])
+    combination = fit_logistic(logits, np.array(fitted[0].labels), 1.0)
+    return QualityModel(_by_view(fitted), combination, exchanged)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -121,13 +126,9 @@ def _logit(features: Column, fit: np.ndarray) -> Column:
     return total(F.zip_with(features, slopes, lambda value, slope: value * slope)) + float(fit[0])
 
 
-def _collect(rows: DataFrame, one_per: list[str]) -> pa.Table:
-    """A bounded set of rows in a fixed order, so that a rerun fits the same model."""
+def _one_row_per(rows: DataFrame, keys: list[str]) -> DataFrame:
     first = F.min_by(F.struct(*rows.columns), F.struct(*KEY)).alias("row")
-    # Arrow would otherwise hold on to the memory of every earlier round's rows.
-    pa.default_memory_pool().release_unused()
-    table = rows.groupBy(*one_per).agg(first).select("row.*").toArrow()
-    return table.sort_by([(name, "ascending") for name in ("version", "doc")])
+    return rows.groupBy(*keys).agg(first).select("row.*")
 
 
 def _pseudo_labels(
@@ -136,8 +137,8 @@ def _pseudo_labels(
     views: dict[str, np.ndarray],
     confidence: float,
     quotas: list[int],
-) -> dict[str, pa.Table]:
-    """For each view, up to a quota of the documents of each class that the other is sure of."""
+) -> DataFrame:
+    """For each `view`, a little over each class's quota of the documents the other is sure of."""
     scored = derive(unlabelled, **{view: _logit(F.col(view), fit) for view, fit in views.items()})
     opinions = scored.unpivot(KEY, list(views), "teacher", "logit")
     sure = opinions.where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
@@ -145,32 +146,46 @@ def _pseudo_labels(
     counts = sure.groupBy("teacher", "label").count().collect()
     shares = {f"{teacher}{label}": literal(1.1 * quotas[label] / n) for teacher, label, n in counts}
     drawn = sure.where(uniform(*KEY) < F.expr(choose("concat(teacher, label)", shares, "0")))
-    lessons = described.join(lookup_side(drawn), KEY).select(
-        *drawn.columns, *named(features=choose("teacher", _OTHER_VIEW))
-    )
-    rows = _collect(lessons, [*KEY, "teacher"])
-    teacher, label = rows["teacher"].to_numpy(), rows["label"].to_numpy()
-    return {
-        view: pa.concat_tables(
-            rows.filter((teacher == _OTHER_VIEW[view]) & (label == each))[:quota]
-            for each, quota in enumerate(quotas)
-        ).rename_columns({"features": view})
-        for view in views
-    }
-
-
-def _fit_view(view: str, labelled: pa.Table, taught: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A view's calibrated fit, and each labelled row's logit from a fit that left the row out."""
-    rows = pa.concat_tables(each.select([view, "label"]) for each in (labelled, taught))
-    x = rows[view].combine_chunks().flatten().to_numpy().reshape(-1, _WIDTHS[view])
-    labels, real = rows["label"].to_numpy(), np.arange(len(rows)) < len(labelled)
+    pupils = {teacher: literal(view) for teacher, view in _OTHER_VIEW.items()}
+    lesson = named(view=choose("teacher", pupils), features=choose("teacher", _OTHER_VIEW))
+    lessons = described.join(lookup_side(drawn), KEY).select(*KEY, "label", *lesson)
+    return derive(_one_row_per(lessons, [*KEY, "view"]), real="false")
+
+
+def _fit_views(examples: DataFrame, quotas: list[int]) -> list[Row]:
+    """Fit each view to its bounded sample in a task of its own; no features are collected."""
+    by_view = examples.groupBy("view")
+    return sorted(by_view.applyInArrow(lambda rows: _fit_view(rows, quotas), _FITTED).collect())
+
+
+def _by_view(fitted: list[Row]) -> dict[str, np.ndarray]:
+    return {each.view: np.array(each.fit) for each in fitted}
+
+
+def _fit_view(examples: pa.Table, quotas: list[int]) -> pa.Table:
+    """A view's calibrated fit, and each real label with its logit from a fit that left it out."""
+    # A fixed order, so that a rerun fits the same model and both views list the labels alike.
+    examples = examples.sort_by([(name, "ascending") for name in ("version", "doc")])
+    labels, real = examples["label"].to_numpy(), examples["real"].to_numpy()
+    taught = [np.flatnonzero(~real & (labels == each))[:quota] for each, quota in enumerate(quotas)]
+    used = np.concatenate([np.flatnonzero(real), *taught])
+    x = examples["features"].take(used).combine_chunks().flatten().to_numpy().reshape(len(used), -1)
+    labels, real = labels[used], real[used]
+    fit, logits = _calibrated_fit(x, labels, real)
+    result = dict(fit=[fit], taught=[sum(map(len, taught))], labels=[labels[real]], logits=[logits])
+    return pa.table({"view": examples["view"][:1], **result})
+
+
+def _calibrated_fit(
+    x: np.ndarray, labels: np.ndarray, real: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     weights = np.where(real, 1.0, _PSEUDO_LABEL_WEIGHT)
     # Dealing each class out in turn gives every fold its share of a rare one.
     folds = np.where(real, np.argsort(np.argsort(labels, kind="stable")) % _FOLDS, -1)
-    logits, mean_fit = np.zeros(len(rows)), np.zeros(_WIDTHS[view] + 1)
+    logits, fit, mean_fit = np.zeros(len(x)), 0.0, np.zeros(x.shape[1] + 1)
     for fold in range(_FOLDS):
         left_out = folds == fold
-        fit = fit_logistic(x, labels, _RIDGE, weights * ~left_out)
+        fit = fit_logistic(x, labels, _RIDGE, weights * ~left_out, guess=fit)
         logits[left_out] = logits_of(x, fit)[left_out]
         mean_fit += fit / _FOLDS
     shift, scale = fit_logistic(logits[real, None], labels[real], 1.0)
