@@ -5,7 +5,8 @@ m + 1 - q(k + 1) of its q-grams, on k + 1 adjacent diagonals. Shared q-grams are
 in overlapping bands of diagonals, and only bands that reach this bound are aligned (Rasmussen,
 Stoye and Myers, 2006). The filter loses no match, and the alignment admits no false one.
 
-The benchmark's index goes to the documents, which are never shuffled.
+The benchmark's index goes to the documents, which are judged as they are read, with no shuffle.
+Only a benchmark too large for one index takes several passes and a join of what they found.
 """
 
 from __future__ import annotations
@@ -18,12 +19,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.expressions import named
+from hearthstat.functions.expressions import derive, named
 from hearthstat.llm import documents
-from hearthstat.llm.batches import as_bytes, broadcast, expand_ranges, map_chunks, run_starts
+from hearthstat.llm.batches import (
+    as_bytes,
+    broadcast,
+    chunked_udf,
+    expand_ranges,
+    lists_by_row,
+    run_starts,
+)
 from hearthstat.llm.documents import KEY
 from hearthstat.operators.relational import stack
 from hearthstat.runtime import materialize
@@ -32,6 +40,7 @@ _CHARS_AT_ONCE = 2**17
 _HITS_AT_ONCE = 2**18
 _BANDS_AT_ONCE = 4096
 _BETWEEN_TEXTS = 0
+_MATCHES = "array<struct<item_id: long, edits: long>>"
 
 
 @dataclass(frozen=True)
@@ -77,14 +86,13 @@ def find_leaks(
     that size, a pass each, with the same result. Null and empty texts and items match nothing, and
     repeated rows or items change nothing. A null `item_id` is listed as null.
     """
-    found = documents.with_findings(docs, _leaks(docs, benchmark, matching, max_index_chars))
-    return found.select(
+    return _with_matches(docs, benchmark, matching, max_index_chars).select(
         *named(
             doc_id="bigint(row.doc_id)",
-            contaminated="item_ids IS NOT NULL",
-            item_ids="coalesce(item_ids, array())",
-        ),
-        "min_edits",
+            contaminated="size(matches) > 0",
+            item_ids="sort_array(array_distinct(matches.item_id))",
+            min_edits="int(array_min(matches.edits))",
+        )
     )
 
 
@@ -95,29 +103,37 @@ def drop_leaks(
     max_index_chars: int = 2_000_000,
 ) -> DataFrame:
     """The rows that `find_leaks` does not call contaminated, with all their columns."""
-    leaks = _leaks(docs, benchmark, matching, max_index_chars).select(*KEY)
-    return documents.with_findings(docs, leaks, "left_anti").select("row.*")
+    searched = _with_matches(docs, benchmark, matching, max_index_chars)
+    return searched.where("size(matches) = 0").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, max_chars: int) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, max_chars: int
+) -> DataFrame:
+    """Each document as struct `row`, with the `item_id` and fewest `edits` of its `matches`."""
     items = benchmark.select(F.col("item_id").cast("long"), documents.text()).distinct()
     parts = max(math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / max_chars), 1)
-    texts, found = docs.select(*documents.key(), documents.text()), []
-    for part in range(parts):
+
+    def matches(part: int) -> Column:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
         index = _Index(some["item_id"].combine_chunks(), as_bytes(some["text"]), matching)
         search = partial(_search, index=broadcast(docs.sparkSession, index))
-        matches = map_chunks(texts, search, "doc long, version long, item_id long, edits long")
-        found.append(materialize(matches))
-    summary = named(
-        item_ids="sort_array(collect_set(struct(item_id)).item_id)", min_edits="int(min(edits))"
+        return chunked_udf(search, _MATCHES)(documents.text())
+
+    if parts == 1:
+        return docs.select(F.struct("*").alias("row"), matches(0).alias("matches"))
+    passes = stack(
+        materialize(docs.select(*documents.key(), F.explode(matches(part)).alias("match")))
+        for part in range(parts)
     )
-    return stack(found).groupBy(*KEY).agg(*summary)
+    found = passes.groupBy(*KEY).agg(F.collect_set("match").alias("matches"))
+    return derive(documents.with_findings(docs, found), matches="coalesce(matches, array())")
 
 
-def _search(chunk: pa.RecordBatch, index: Broadcast) -> list:
-    rows, items, edits = index.value.search(as_bytes(chunk["text"]))
-    return [*chunk.select(KEY).take(rows).columns, index.value.item_ids.take(items), edits]
+def _search(texts: pa.Array, index: Broadcast) -> pa.Array:
+    rows, items, edits = index.value.search(as_bytes(texts))
+    found = pa.record_batch({"item_id": index.value.item_ids.take(items), "edits": edits})
+    return lists_by_row(rows, found.to_struct_array(), len(texts))
 
 
 class _Index:

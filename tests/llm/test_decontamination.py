@@ -8,6 +8,7 @@ import pytest
 
 from hearthstat.llm import decontamination
 from hearthstat.llm.decontamination import Matching, drop_leaks, find_leaks
+from hearthstat.runtime import materialize
 from tests.llm.support import corpus, in_order, odd_corpus, odd_rows, prose
 from tests.support import frame, rows
 
@@ -89,3 +90,11 @@ def test_empty_tables(spark):
 def test_settings_under_which_the_lemma_says_nothing_are_refused():
     with pytest.raises(ValueError, match="q is too long"):
         Matching(error_rate=0.2)
+
+
+@pytest.mark.parametrize("operator", [find_leaks, drop_leaks])
+def test_documents_are_searched_once_and_never_shuffled(scattered, operator, capsys):
+    benchmark = frame(scattered, "item_id long, text string", [(1, prose("item", 30))])
+    operator(materialize(odd_corpus(scattered)), benchmark).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("apply(") == 1 and "Exchange" not in plan
