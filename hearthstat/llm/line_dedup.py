@@ -21,15 +21,17 @@ from hearthstat.llm.prefix_doubling import suffix_array
 from hearthstat.runtime import materialize, materialize_result
 
 _STRETCH = [*KEY, "stretch"]
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 
 def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 32) -> DataFrame:
     """For each document that has any, its key and `runs`: the spans of lines that are later copies.
 
     Lines end at "\\n", are numbered from 0 and compare exactly. A line is a later copy if it lies
-    in a run of at least `min_lines` lines and `min_chars` characters, counting one for each line's
-    end, that also starts earlier: in a document with a smaller id, or further up in the same one.
-    So a short line such as "}" goes only as part of a longer copy. Runs never cross documents.
+    in a run of at least `min_lines` lines that also starts earlier: in a document with a smaller
+    id, or further up in the same one. Runs never cross documents. A run with a letter or digit
+    counts however short it is. Any other needs `min_chars` characters, counting one for each line's
+    end, so layout such as a blank line or "}" goes only as part of a longer copy.
 
     Rows that are equal in id and text are one document. Different texts under one id are ordered
     by their hash, and documents without an id come last.
@@ -104,8 +106,11 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     """
     split = F.posexplode(F.split("text", "\n")).alias("position", "line")
     lines = docs.select(*documents.key(), documents.text()).select(*KEY, split)
-    described = named(digest="unhex(md5(line))", chars="length(line) + 1")
-    lines = materialize(lines.select(*KEY, "position", *described))
+    size = F.length("line") + 1
+    # A short line with a word counts as `min_chars`, which makes any run through it long enough.
+    padded = (size < min_chars) & F.col("line").rlike(_LETTER_OR_DIGIT)
+    chars = F.when(padded, min_chars).otherwise(size).alias("chars")
+    lines = materialize(lines.select(*KEY, "position", *named(digest="unhex(md5(line))"), chars))
     repeated = lines.groupBy("digest").count().where("`count` > 1")
     ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
     kept = lines.join(ids, "digest").drop("digest").repartition(*KEY).distinct()

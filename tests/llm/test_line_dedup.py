@@ -10,15 +10,21 @@ from hearthstat.llm.prefix_doubling import suffix_array
 from tests.llm.support import corpus, in_order, odd_corpus, odd_rows, prose
 from tests.support import frame, rows
 
+WORDED = ["", "a", "bb", "héé", "a line that is long"]
+WORDLESS = ["", "}", "--", "«…»", "- - - - - - - - - -"]
+
 
 def brute_force(texts, min_lines, min_chars):
+    def counts(run):
+        return sum(map(len, run)) + len(run) >= min_chars or any(map(str.isalnum, "".join(run)))
+
     seen = set()
     for text in texts:
         lines, gone = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + min_lines, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and sum(map(len, run)) + len(run) >= min_chars:
+                if run in seen and counts(run):
                     gone.update(range(start, end))
                 seen.add(run)
         yield "\n".join(line for at, line in enumerate(lines) if at not in gone), len(lines)
@@ -38,10 +44,11 @@ def test_suffixes_are_sorted_with_their_common_prefixes(scattered):
     assert rows(found, "place", "n", "position", "shared") == expected
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 12), (3, 1)])
-def test_later_copies_match_brute_force(scattered, min_lines, min_chars):
+@pytest.mark.parametrize(
+    ("min_lines", "min_chars", "pool"), [(1, 12, WORDED), (3, 1, WORDED), (1, 12, WORDLESS)]
+)
+def test_later_copies_match_brute_force(scattered, min_lines, min_chars, pool):
     draw = random.Random(min_lines)
-    pool = ["", "a", "bb", "héé", "a line that is long"]
 
     def line():
         return draw.choice(pool) if draw.random() < 0.85 else str(draw.random())
@@ -53,6 +60,16 @@ def test_later_copies_match_brute_force(scattered, min_lines, min_chars):
     assert sum(row[1] != text for row, text in zip(found, texts)) > 20
 
 
+def test_short_lines_with_a_word_go_and_layout_stays(spark):
+    # The notices are made up for the test.
+    common, rare = "All rights reserved.", "Меню"
+    texts = [f"top {n}\n{common}\nbody {n}\n\n}}" for n in range(30)]
+    texts += [f"{rare}\none\n{rare}", f"two\n{rare}"]
+    expected = [texts[0], *(f"top {n}\nbody {n}\n\n}}" for n in range(1, 30))]
+    expected += [f"{rare}\none", "two"]
+    assert rows(dedup_lines(corpus(spark, texts)), "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows_keep_their_columns_and_the_first_copy(spark):
     notice = prose("notice", 12)
     given = [(None, f"{notice}\nlast"), (21, f"{notice}\n}}\nown\n}}"), (20, f"top\n{notice}\n}}")]
