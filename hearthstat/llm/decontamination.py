@@ -3,7 +3,8 @@
 By the q-gram lemma, a text within k edits of a passage of m characters shares at least
 m + 1 - q(k + 1) of its q-grams, on k + 1 adjacent diagonals. Shared q-grams are therefore counted
 in overlapping bands of diagonals, and only bands that reach this bound are aligned (Rasmussen,
-Stoye and Myers, 2006). The filter loses no match, and the alignment admits no false one.
+Stoye and Myers, 2006). The filter loses no match, and the alignment admits no false one. Items too
+short for that bound are looked up exactly, in a trie.
 
 The benchmark's index goes to the documents, which are judged as they are read, with no shuffle.
 Only a benchmark too large for one index takes several passes and a join of what they found.
@@ -49,12 +50,13 @@ class Matching:
 
     Texts are compared in lower case, with each run of other characters than letters and digits as
     one space. An item is cut into passages of `passage` characters that start every `stride`, and
-    one that ends with it; a shorter item is one passage, and one under `min_item` is too short to
-    tell a leak from chance. A document leaks if part of it is within `edits` of a passage.
+    one that ends with it; a shorter item is one passage. A document leaks if part of it is within
+    `edits` of a passage. An item under `min_item` is too short to tell an edited copy from chance,
+    so it leaks where it occurs unedited and as whole words.
     """
 
     passage: int = 64
-    stride: int = 16
+    stride: int = 1
     error_rate: float = 0.08
     q: int = 9
     min_item: int = 32
@@ -144,6 +146,7 @@ class _Index:
         self.half_band = int(matching.edits(matching.passage)) + 1
         self.chars, starts, ends = self._normalize(texts)
         long_enough = ends - starts >= matching.min_item
+        self.short = _Trie(self.chars, starts, ends, np.flatnonzero(~long_enough & (ends > starts)))
         spare = np.maximum(ends - starts - matching.passage, 0)
         counts = np.where(long_enough, -(-spare // matching.stride) + 1, 0)
         self.item, number = expand_ranges(np.zeros_like(counts), counts)
@@ -165,7 +168,7 @@ class _Index:
     def search(self, texts: Sequence[bytes]) -> np.ndarray:
         """The rows, items and fewest edits of each pair of a text and an item that it leaks."""
         chars, starts, ends = self._normalize(texts)
-        found = [np.empty((0, 3), np.int64)]
+        found = [np.empty((0, 3), np.int64), *self.short.search(chars, starts)]
         for at, place in self._hits(chars, 0, len(chars)):
             bands = self._promising_bands(at, place, starts)
             for first in range(0, len(bands), _BANDS_AT_ONCE):
@@ -218,13 +221,17 @@ class _Index:
             spread = keys[np.minimum(last, len(keys) - 1)] - keys
             dense = np.flatnonzero((spread <= matching.passage - matching.q) & (last < len(keys)))
             earliest = np.searchsorted(self.end, first[dense] + spread[dense] + matching.q)
-            holding = np.searchsorted(self.start, first[dense], "right") - earliest
-            which, passage = expand_ranges(earliest, np.maximum(holding, 0))
-            low = (keys[dense[which]] >> 32) * width - size - phase
+            beyond = np.searchsorted(self.start, first[dense], "right")
+            low = (keys[dense] >> 32) * width - size - phase
             # A band is narrow, but may still reach from the end of one text into the next.
             for edge in (0, width - 1):
-                row = np.searchsorted(starts, first[dense[which]] + low + edge, "right") - 1
-                bands.append(np.column_stack([np.maximum(row, 0), passage, low]))
+                row = np.maximum(np.searchsorted(starts, first[dense] + low + edge, "right") - 1, 0)
+                # Successive hits of a band lie in mostly the same passages, which are listed once.
+                follows = np.flatnonzero((low[1:] == low[:-1]) & (row[1:] == row[:-1])) + 1
+                fresh = earliest.copy()
+                fresh[follows] = np.maximum(earliest[follows], beyond[follows - 1])
+                which, passage = expand_ranges(fresh, np.maximum(beyond - fresh, 0))
+                bands.append(np.column_stack([row[which], passage, low[which]]))
         bands = np.concatenate(bands)
         bands = bands[np.lexsort(bands.T)]
         return bands[np.append(True, (bands[1:] != bands[:-1]).any(axis=1))[: len(bands)]]
@@ -258,6 +265,45 @@ class _Index:
         return edits
 
 
+class _Trie:
+    """Some of the items, each followed by a space, with one level of sorted edges per character."""
+
+    def __init__(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: np.ndarray):
+        self.levels = []
+        at, nodes = starts[items], np.zeros_like(items)
+        while len(items):
+            edges, nodes = np.unique(self._edges(nodes, chars[at]), return_inverse=True)
+            done = at == ends[items]
+            order = np.argsort(nodes[done])
+            first_of_node = np.searchsorted(nodes[done][order], np.arange(len(edges) + 1))
+            self.levels.append((edges, first_of_node, items[done][order]))
+            items, at, nodes = items[~done], at[~done] + 1, nodes[~done]
+
+    def search(self, chars: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """The row, item and 0 edits of each pair of a text and an item that it has as words."""
+        if not self.levels:
+            return
+        at = np.flatnonzero((chars[:-1] <= ord(" ")) & (chars[1:] > ord(" "))) + 1
+        nodes = np.zeros_like(at)
+        for edges, first_of_node, items in self.levels:
+            wanted = self._edges(nodes, chars[at])
+            nodes = np.searchsorted(edges, wanted)
+            known = edges.take(nodes, mode="clip") == wanted
+            at, nodes, counts = at[known], nodes[known], np.diff(first_of_node)
+            done = counts[nodes] > 0
+            pairs = np.unique((np.searchsorted(starts, at[done], "right") - 1) << 32 | nodes[done])
+            row, last = pairs >> 32, pairs & 0xFFFFFFFF
+            which, entry = expand_ranges(first_of_node[last], counts[last])
+            yield np.column_stack([row[which], items[entry], np.zeros_like(entry)])
+            inside = chars[at] != _BETWEEN_TEXTS
+            at, nodes = at[inside] + 1, nodes[inside]
+
+    @staticmethod
+    def _edges(nodes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """Each node and its next character as one number. The end of a text reads as a space."""
+        return nodes << 32 | np.maximum(chars, ord(" "))
+
+
 def _folding_table() -> np.ndarray:
     """For every code point, its lower case if it is a letter or digit, else a space."""
     points = np.arange(0x110000, dtype="<u4")

@@ -30,6 +30,8 @@ def brute_force(text, items, matching):
 
     found = {}
     for item_id, item in enumerate(map(plain, items)):
+        if 0 < len(item) < matching.min_item and f" {item} " in f" {plain(text)} ":
+            found[item_id] = 0
         spare = max(len(item) - matching.passage, 0)
         starts = [*range(0, spare, matching.stride), spare] * (len(item) >= matching.min_item)
         for passage in (item[at : at + matching.passage] for at in starts):
@@ -39,11 +41,13 @@ def brute_force(text, items, matching):
     return bool(found), sorted(found), min(found.values(), default=None)
 
 
-@pytest.mark.parametrize("max_index_chars", [10_000, 100])
-def test_the_filter_loses_no_match_and_admits_no_other(scattered, monkeypatch, max_index_chars):
+@pytest.mark.parametrize(("max_index_chars", "stride"), [(10_000, 7), (100, 7), (10_000, 1)])
+def test_the_filter_loses_no_match_and_admits_no_other(
+    scattered, monkeypatch, max_index_chars, stride
+):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 500)
     draw = random.Random(max_index_chars)
-    matching = Matching(passage=24, stride=7, error_rate=0.15, q=4, min_item=12)
+    matching = Matching(passage=24, stride=stride, error_rate=0.15, q=4, min_item=12)
 
     def noise(size):
         return "".join(draw.choices("abcdÉé ,", k=size))
@@ -78,7 +82,38 @@ def test_leaks_go_and_odd_rows_stay(spark):
     items = [(1, item), (1, item), (None, other), (2, None), (3, ""), (4, "solo")]
     kept = drop_leaks(docs, frame(spark, BENCHMARK, items))
     assert kept.dtypes == docs.dtypes
-    assert rows(kept, "doc_id", "text") == in_order(each[:2] for each in odd_rows())
+    clean = [each[:2] for each in odd_rows() if each[1] != "😀 solo"]
+    assert rows(kept, "doc_id", "text") == in_order(clean)
+
+
+@pytest.mark.parametrize("max_index_chars", [10_000, 40])
+def test_short_items_are_found_as_whole_words(scattered, max_index_chars):
+    # The questions and their altered copies are made up for the test.
+    items = ["Who wrote Émile?", "who wrote", "WHO WROTE", "7", "?!", "x" * 31]
+    cases = [
+        ("Quiz: WHO wrote\n émile, and when?", [0, 1, 2]),
+        ("who wrote émile", [0, 1, 2]),
+        ("who wrote émiles", [1, 2]),
+        ("anywho wrote émile in 1770", []),
+        ("guess who", []),
+        ("wrote émile", []),
+        ("?!", []),
+        ("7, 7 and 7", [3]),
+        ("x" * 32, []),
+        ("x" * 31, [5]),
+    ]
+    docs = corpus(scattered, [text for text, _ in cases]).coalesce(1)
+    benchmark = frame(scattered, BENCHMARK, list(enumerate(items)))
+    found = rows(find_leaks(docs, benchmark, max_index_chars=max_index_chars))
+    assert [row[1:] for row in found] == [(bool(ids), ids, 0 if ids else None) for _, ids in cases]
+
+
+def test_an_excerpt_is_judged_alike_at_every_offset(spark):
+    item = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=200))
+    excerpts = [item[at : at + size] for size in (58, 59) for at in range(len(item) - size + 1)]
+    docs = corpus(spark, [f"0123456789 {each} 0123456789" for each in excerpts])
+    found = rows(find_leaks(docs, frame(spark, BENCHMARK, [(1, item)])))
+    assert [row[1] for row in found] == [len(each) == 59 for each in excerpts]
 
 
 def test_empty_tables(spark):
