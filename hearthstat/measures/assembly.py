@@ -14,6 +14,7 @@ from hearthstat.functions.arithmetic import row_sum
 from hearthstat.functions.expressions import all_present, derive
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.measures.money import deflate
+from hearthstat.operators.skew import join_ids_first
 from hearthstat.operators.trimming import Cut, flag_outliers, trim_rows, trim_values
 from hearthstat.operators.variables import divide, one_hot, shifted_log
 from hearthstat.rules import STANDARD, Rules, Wave
@@ -66,7 +67,7 @@ def join_accounts(
     for account in accounts:
         wanted = {*COMPONENTS, *FURTHER_AMOUNTS} - {*joined.columns}
         amounts = [name for name in account.columns if name in wanted]
-        joined = joined.join(account.select(*keys, *amounts), keys, "left")
+        joined = join_ids_first(joined, account.select(*keys, *amounts), keys, "left")
     return joined
 
 
@@ -133,7 +134,7 @@ def assemble_waves(
     """The household file of every wave: totals, components, the head's traits, model variables."""
     traits = demographics.select(*HOUSEHOLD, *HEAD_TRAITS)
     households = derive(
-        household_totals(components, rules).join(traits, HOUSEHOLD, "left"),
+        join_ids_first(household_totals(components, rules), traits, HOUSEHOLD, "left"),
         **{name: row_sum(*parts) for name, parts in CONSUMPTION_VARIANTS.items()},
     )
     return model_variables(materialize(households))

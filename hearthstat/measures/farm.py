@@ -13,7 +13,7 @@ from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.measures.inputs import CROP_COSTS, PLOT
 from hearthstat.measures.money import deflate
 from hearthstat.operators.relational import join_modules
-from hearthstat.operators.skew import join_many_to_one
+from hearthstat.operators.skew import join_ids_first, join_many_to_one
 from hearthstat.operators.trimming import Cut, trim_entities
 from hearthstat.operators.variables import scale
 from hearthstat.rules import STANDARD, Rules
@@ -73,7 +73,8 @@ def farm_account(
     """`farm_holdings` with cropped area, crop cost, crop profit and land rents."""
     charged = rules.in_waves(lambda wave: wave.charges_hired_services)
     costs = [f"if({charged}, {c}, NULL)" if c in _HIRED_SERVICES else c for c in CROP_COSTS]
-    farms = holdings.join(inputs, HOUSEHOLD, "left").join(rents, HOUSEHOLD, "left")
+    with_inputs = join_ids_first(holdings, inputs, HOUSEHOLD, "left")
+    farms = join_ids_first(with_inputs, rents, HOUSEHOLD, "left")
     costed = derive(farms, crop_cost=row_sum(*costs, "rent_tools_cost"))
     closed = derive(costed, crop_profit="coalesce(crop_revenue, 0) - crop_cost")
     return closed.select(*HOUSEHOLD, *FARM_INCOME, *FARM_WEALTH, "stored_crops")

@@ -18,7 +18,7 @@ from hearthstat.functions.expressions import (
 from hearthstat.functions.text import normalize_key, slice_key
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import keep_first
-from hearthstat.operators.skew import join_many_to_one
+from hearthstat.operators.skew import join_ids_first, join_many_to_one
 from hearthstat.operators.variables import shifted_log
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize
@@ -87,16 +87,22 @@ def relink(df: DataFrame, crosswalk: DataFrame, scope: Sequence[str] = ()) -> Da
 
 
 def household_panel(waves: DataFrame, crosswalk: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per linked household and wave; of several, the one interviewed first stays."""
-    household = [*scope, "hh"]
-    unique = keep_first(relink(waves, crosswalk, scope), [*household, "wave"], "first_row")
+    """One row per linked household and wave; of several, the one interviewed first stays.
+
+    `waves` has one row per household and wave, and is read twice: who stays is settled on the ids
+    alone, so that the other columns are shuffled only once.
+    """
+    household, ids = [*scope, "hh"], [*scope, *HOUSEHOLD]
+    links = relink(waves.select(*ids), crosswalk, scope)
     waves_seen = f"int(count(*) OVER (PARTITION BY {', '.join(household)}))"
-    return derive(unique, waves_seen=waves_seen).drop("first_row")
+    staying = derive(keep_first(links, [*household, "wave"], "first_row"), waves_seen=waves_seen)
+    panel = waves.withColumnRenamed("hh", "source_hh").join(staying, ["source_hh", *scope, "wave"])
+    return panel.select(*household, "wave", *waves.drop(*ids).columns, "source_hh", "waves_seen")
 
 
 def link_problems(waves: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The households that are `unlinked`, or `repeated` because they share an id within a wave."""
-    links = materialize(waves.select(*HOUSEHOLD).join(crosswalk, HOUSEHOLD, "left"))
+    links = materialize(join_ids_first(waves.select(*HOUSEHOLD), crosswalk, HOUSEHOLD, "left"))
     linked_id = ["wave", "linked_hh"]
     shared_ids = links.groupBy(*linked_id).count().where("`count` > 1")
     counted = join_many_to_one(links, shared_ids, linked_id)

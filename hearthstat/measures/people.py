@@ -11,7 +11,7 @@ from hearthstat.functions.arithmetic import recode
 from hearthstat.functions.expressions import derive, literal, named
 from hearthstat.measures.geography import HOUSEHOLD
 from hearthstat.operators.relational import keep_first
-from hearthstat.operators.skew import join_lookup
+from hearthstat.operators.skew import ids_first, join_ids_first, join_lookup
 from hearthstat.rules import STANDARD, Rules
 from hearthstat.runtime import materialize
 
@@ -44,7 +44,7 @@ def persons(person_records: DataFrame) -> DataFrame:
         figures |= {name: f"min_by({name}, row_id) FILTER (WHERE {on_form})" for name in answers}
     on_health = "form = 'health'"
     rows = person_records.where("pid IS NOT NULL AND form <> 'jobs'")
-    return rows.groupBy(*PERSON).agg(
+    people = rows.groupBy(*ids_first(PERSON)).agg(
         *named(
             **figures,
             has_health=f"bool_or({on_health})",
@@ -53,6 +53,7 @@ def persons(person_records: DataFrame) -> DataFrame:
             ill_stop_activity=total("ill_stop_activity", on_health),
         )
     )
+    return people.select(*PERSON, *people.drop(*PERSON).columns)
 
 
 def household_health(people: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -61,8 +62,8 @@ def household_health(people: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     The roster decides a person's household and age. Someone of unknown age counts only in all.
     """
     child, adult = f"age < {rules.child_below_age}", f"age >= {rules.adult_from_age}"
-    households = people.where("has_roster AND has_health").groupBy(*HOUSEHOLD)
-    return households.agg(
+    households = people.where("has_roster AND has_health").groupBy(*ids_first(HOUSEHOLD))
+    health = households.agg(
         *named(
             ill_members=total("ill"),
             ill_children=total("ill", child),
@@ -73,6 +74,7 @@ def household_health(people: DataFrame, rules: Rules = STANDARD) -> DataFrame:
             stopped_days=total("ill_stop_activity"),
         )
     )
+    return health.select(*HOUSEHOLD, *health.drop(*HOUSEHOLD).columns)
 
 
 def household_demographics(person_records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -93,5 +95,6 @@ def household_demographics(person_records: DataFrame, rules: Rules = STANDARD) -
         keep_first(heads.drop("pid"), HOUSEHOLD).drop("row_id"),
         **{name: recode(name, codes) for name, codes in HEAD_RECODES.items()},
     )
-    sizes = roster.groupBy(*HOUSEHOLD).agg(*named(familysize="count(*)"))
-    return traits.join(sizes, HOUSEHOLD).join(household_health(people, rules), HOUSEHOLD, "left")
+    sizes = roster.groupBy(*ids_first(HOUSEHOLD)).agg(*named(familysize="count(*)"))
+    families = join_ids_first(traits, sizes, HOUSEHOLD, "inner")
+    return join_ids_first(families, household_health(people, rules), HOUSEHOLD, "left")

@@ -111,7 +111,9 @@ def _brackets(
         for j in range(len(ps))
         for end in ("_low", "_high")
     }
-    return inline_if_tiny(stack(passes).where(f"NOT ({crowded})").groupBy(*by).agg(*named(**ends)))
+    # Only oversized groups have brackets, so there are too few of them to be worth a shuffle.
+    narrow = stack(passes).where(f"NOT ({crowded})").coalesce(1)
+    return inline_if_tiny(narrow.groupBy(*by).agg(*named(**ends)))
 
 
 def _whole_ranges(
@@ -144,7 +146,7 @@ def _whole_ranges(
 def _narrow(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     """Shrink each bracket to the histogram bin that holds its two neighbouring ranks."""
     span = [*keys, "_low", "_high"]
-    spans = inline_if_tiny(brackets.select(span).distinct())
+    spans = inline_if_tiny(brackets.select(span).coalesce(1).distinct())
     # Bin 0 gathers everything below the bracket, so running totals are ranks in the whole group.
     binned = derive(
         join_lookup(values, spans, keys, "inner").where("_value <= _high"),
@@ -157,10 +159,11 @@ def _narrow(values: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFram
     holds_a_rank = "_upto > floor(_position) AND _upto - _ranks <= ceil(_position)"
     holding = ranked.join(brackets, span).where(holds_a_rank)
     # Ranks in two different bins are the last value of one and the first value of the other.
-    return holding.groupBy(*keys, "_target", "_position").agg(
+    narrowed = holding.groupBy(*span, "_target", "_position").agg(
         *named(
-            _low="if(count(*) = 1, min(_min), min(_max))",
-            _high="if(count(*) = 1, max(_max), max(_min))",
+            _from="if(count(*) = 1, min(_min), min(_max))",
+            _to="if(count(*) = 1, max(_max), max(_min))",
             _rows="if(count(*) = 1, sum(_count), 0)",
         )
     )
+    return derive(narrowed, _low="_from", _high="_to").drop("_from", "_to")

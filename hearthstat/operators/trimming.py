@@ -119,6 +119,7 @@ def trim_values(df: DataFrame, by: Sequence[str] = (), **sequences: Sequence[Cut
         for sequence in bounds.values()
     ]
     groups_fit = groups_fit_in_task(df, by)
+    applies = " OR ".join(f"({cut.where})" for cut in chain(*sequences.values()))
     bounded, known = df, []
     for step in zip_longest(*steps):
         new = {
@@ -129,7 +130,7 @@ def trim_values(df: DataFrame, by: Sequence[str] = (), **sequences: Sequence[Cut
             bounded = derive(bounded, **{name: _over_group(each, by) for name, each in new.items()})
         else:
             figures = {name: f"max({name})" for name in known} | new
-            table = inline_if_tiny(summarize(bounded, by, figures, groups_fit=groups_fit))
+            table = inline_if_tiny(summarize(bounded.where(applies), by, figures, groups_fit))
             bounded, known = join_groups(df, table, by), list(figures)
 
     blanks = {

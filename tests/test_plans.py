@@ -7,12 +7,13 @@ import re
 import pytest
 
 from hearthstat.analysis import samples
-from hearthstat.measures import consumption
+from hearthstat.measures import consumption, panels, people
 from hearthstat.operators.statistics import gini
 from hearthstat.plans import households
 from hearthstat.plans.panel_study import CompanionPanel
 from hearthstat.plans.study import Study
 from hearthstat.sources.tables import read_table
+from tests.support import frame, module, rows, session_with
 
 
 def plan_of(df):
@@ -54,3 +55,22 @@ def test_records_are_converted_and_priced_where_they_lie(regular, table):
     shuffled_columns = re.findall(r"\) Exchange\nInput (.*)", plan_of(records))
     assert not any("hh#" in columns for columns in shuffled_columns)
     assert not re.search("SortMergeJoin|Cartesian|NestedLoop|Python|Pandas", plan_of(records))
+
+
+def test_linking_the_panel_shuffles_its_amounts_once(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    links = [(2011, "7.0", 7, 1), (2013, "late", 7, 9), (2013, "early", 7, 5), (2013, "gone", 7, 2)]
+    crosswalk = frame(session, "wave int, hh string, linked_hh long, first_row long", links)
+    amounts = [(2011, "7.0", 1), (2013, "late", 2), (2013, "early", None)]
+    waves = frame(session, "wave int, hh string, ctotal double", amounts)
+    panel = panels.household_panel(waves, crosswalk)
+    shuffled_columns = re.findall(r"\) Exchange\nInput (.*)", plan_of(panel))
+    assert sum("ctotal#" in columns for columns in shuffled_columns) == 1
+    assert "min_by(ctotal" not in plan_of(panel)
+    assert rows(panel) == [(7, 2011, 1, "7.0", 2), (7, 2013, None, "early", 2)]
+
+
+def test_persons_are_sorted_by_their_id_before_their_wave(spark):
+    forms = module(spark, "person_records", [{"form": "roster", "pid": "1"}])
+    sorts = re.findall(r"\) Sort\n.*\nArguments: \[(\w+)#", plan_of(people.persons(forms)))
+    assert set(sorts) == {"pid"}
