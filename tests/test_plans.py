@@ -5,6 +5,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql.types import StructType
 
 from hearthstat.analysis import samples
 from hearthstat.measures import consumption, panels, people
@@ -12,6 +13,7 @@ from hearthstat.operators.statistics import gini
 from hearthstat.plans import households
 from hearthstat.plans.panel_study import CompanionPanel
 from hearthstat.plans.study import Study
+from hearthstat.sources import csv_files
 from hearthstat.sources.tables import read_table
 from tests.support import frame, module, rows, session_with
 
@@ -74,3 +76,13 @@ def test_persons_are_sorted_by_their_id_before_their_wave(spark):
     forms = module(spark, "person_records", [{"form": "roster", "pid": "1"}])
     sorts = re.findall(r"\) Sort\n.*\nArguments: \[(\w+)#", plan_of(people.persons(forms)))
     assert set(sorts) == {"pid"}
+
+
+@pytest.mark.parametrize("task_bytes, shuffled", [(100, False), (5, True), (0, True)])
+def test_only_the_lines_of_large_csv_files_are_shuffled(spark, monkeypatch, task_bytes, shuffled):
+    monkeypatch.setattr(csv_files, "TASK_BYTES", task_bytes)
+    sent = [(1, b"n\n10\n", [["n"]]), (2, b"x,N\n0,20\n\n0,many\n", [["n"]])]
+    files = frame(spark, "file_id long, payload binary, sources array<array<string>>", sent)
+    records = csv_files.parse_csv_files(files, StructType.fromDDL("n int"))
+    assert ("Exchange" in plan_of(records)) == shuffled
+    assert rows(records) == [(1, 2, 10, None), (2, 2, 20, None), (2, 4, None, "unreadable n")]
